@@ -39,6 +39,14 @@ def parse_objects(text: str, schema: str) -> Column:
     return F.expr(_let("items", items, "IF(forall(items, item -> item IS NOT NULL), items, NULL)"))
 
 
+def parsed_once(value: Column) -> Column:
+    """``value`` in a form that Spark won't copy into every later filter on it, but still skips if it is unused.
+
+    Shuffling a single item changes nothing, but Spark never repeats an expression that could be random.
+    """
+    return F.shuffle(F.array(value), seed=0)[0]
+
+
 def string_fields(names: Iterable[str]) -> str:
     """The DDL of one string field for each name, to be placed inside ``struct<...>``."""
     return ", ".join(f"`{name}`: string" for name in names)

@@ -22,6 +22,20 @@ def tokens(features: Sequence[str] = FEATURES) -> Column:
     return F.expr(f"array({items}) AS tokens")
 
 
+def pooled_tokens() -> Column:
+    """An example's ``tokens`` and one more for its creative, as a model over all creatives takes them."""
+    return F.expr("array_append(tokens, concat('creative_', creative)) AS tokens")
+
+
+def each_token() -> Column:
+    """One row for each of an example's ``tokens``, as the column ``token``.
+
+    Examples always have tokens, so the outer form changes no result. It keeps Spark from testing
+    for an empty array first, which would parse every payload again for each feature.
+    """
+    return F.explode_outer("tokens").alias("token")
+
+
 def feature_of(token: str = "token") -> Column:
     """The part of a token before its first ``_``; null without one."""
     return F.expr(f"IF(contains({token}, '_'), substring_index({token}, '_', 1), NULL) AS feature")

@@ -4,12 +4,15 @@ Every example carries ``copies``, the number of identical rows that it stands fo
 fitting honour it, so repeated clicks never have to multiply rows.
 """
 
+from typing import Literal, get_args
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import payloads
+from clickloom.functions.strict_json import parsed_once
 from clickloom.functions.times import local_time
-from clickloom.functions.tokens import FEATURE_COLUMNS
+from clickloom.functions.tokens import FEATURE_COLUMNS, FEATURES
 from clickloom.operators.joins import lookup
 
 # Where each feature comes from: a log field, a leaf of a JSON payload or the viewer's local time.
@@ -45,6 +48,9 @@ MISSING_TIME = {"hr": "21", "minute": "47", "day": "4"}
 
 # The features that sound records often lack. A gap in any other points to a broken record.
 OPTIONAL_FEATURES = ("modeltype", "ref", "zip", "city", "reg", "hr", "minute", "day")
+REQUIRED_FEATURES = tuple(feature for feature in FEATURES if feature not in OPTIONAL_FEATURES)
+
+OnIncomplete = Literal["fill", "skip", "fail"]
 
 
 def has_payloads() -> Column:
@@ -52,33 +58,43 @@ def has_payloads() -> Column:
     return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in payloads.PAYLOAD_COLUMNS))
 
 
+def identify_creatives(impressions: DataFrame) -> DataFrame:
+    """Add the ``creative`` that each impression showed and the ``rowid`` of its store; both can be null."""
+    parsed = impressions.withColumn("placement", parsed_once(payloads.placement("mainDSrowID", "rowID")))
+    ids = ["placement.ZIP.mainDSrowID AS creative", "placement.ZIP.rowID AS rowid"]
+    return parsed.selectExpr("* EXCEPT (placement)", *ids)
+
+
 def extract_features(impressions: DataFrame, *keep: str) -> DataFrame:
-    """One row per impression with all payloads: ``keep``, its ids and its features, nulls unfilled."""
-    parsed = impressions.where(has_payloads()).withColumns(
+    """Each impression's ids, the columns ``keep`` and its features, nulls unfilled."""
+    parsed = identify_creatives(impressions).withColumns(
         {
             "auction": payloads.auction("LI_NAME"),
             "shown": F.get(payloads.contents("html", "adSize", "dayofweek", "heading", "url"), 0),
-            "placement": payloads.placement("mainDSrowID", "rowID"),
             "local_time": local_time(),
         }
     )
-    return parsed.selectExpr(
-        *keep,
-        "placement.ZIP.mainDSrowID AS creative",
-        "placement.ZIP.rowID AS rowid",
-        "adrequestid",
-        "createdtime",
-        *(f"CAST({FEATURE_SOURCES[column]} AS STRING) AS `{column}`" for column in FEATURE_COLUMNS),
-    )
-
-
-def fill_features(examples: DataFrame) -> DataFrame:
+    ids = ["line_id", "log_hour", "creative", "rowid", "adrequestid", "createdtime"]
+    features = (f"CAST({FEATURE_SOURCES[column]} AS STRING) AS `{column}`" for column in FEATURE_COLUMNS)
+    return parsed.selectExpr(*ids, *keep, *features, "1L AS copies")
+
+
+def fill_features(examples: DataFrame, on_incomplete: OnIncomplete = "fill") -> DataFrame:
+    """Fill null features. An example that lacks a required one is filled too, is skipped, or fails the job."""
+    complete = F.expr(" AND ".join(f"`{feature.lower()}` IS NOT NULL" for feature in REQUIRED_FEATURES))
+    if on_incomplete == "skip":
+        examples = examples.where(complete)
+    elif on_incomplete == "fail":
+        problem = F.format_string("An example of request %s lacks a required feature.", "adrequestid")
+        examples = examples.where(F.assert_true(complete, problem).isNull())
+    elif on_incomplete != "fill":
+        raise ValueError(f"Choose one of {get_args(OnIncomplete)} for incomplete examples, not {on_incomplete!r}.")
     return examples.fillna(dict.fromkeys(FEATURE_COLUMNS, MISSING) | MISSING_TIME)
 
 
 def build_examples(impressions: DataFrame) -> DataFrame:
-    """Unlabelled examples, identified by ``line_id``. Works on streams too."""
-    return fill_features(extract_features(impressions, "line_id", "log_hour", "1L AS copies"))
+    """An unlabelled example for each impression with all payloads, identified by ``line_id``. Works on streams too."""
+    return fill_features(extract_features(impressions.where(has_payloads())))
 
 
 def label_examples(examples: DataFrame, clicks: DataFrame, copy_per_click: bool = False) -> DataFrame:

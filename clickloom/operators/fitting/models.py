@@ -10,11 +10,12 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickloom import settings
 from clickloom.operators.fitting import tasks
 from clickloom.operators.fitting.sharded import fit_sharded
-from clickloom.operators.fitting.solver import GradientSteps, QuasiNewton
+from clickloom.operators.fitting.solver import GradientSteps, Optimizer, QuasiNewton
 from clickloom.operators.joins import Lookup
 
 
@@ -40,9 +41,9 @@ def descend(rows: DataFrame, steps: int, rate: float, keys: Sequence[str] = ("cr
     return _fit(rows, keys, GradientSteps, steps=steps, rate=rate)
 
 
-def _fit(rows: DataFrame, keys: Sequence[str], method: type[tasks.Optimizer], **options) -> DataFrame:
+def _fit(rows: DataFrame, keys: Sequence[str], method: type[Optimizer], **options) -> DataFrame:
     option_fields = F.struct(*(F.lit(value).alias(name) for name, value in options.items()))
-    named = rows.select(
+    by_model = rows.select(
         F.to_json(F.struct(*keys, option_fields.alias("options"))).alias("model"),
         "line_id",
         "tokens",
@@ -50,18 +51,16 @@ def _fit(rows: DataFrame, keys: Sequence[str], method: type[tasks.Optimizer], **
         "copies",
         "offset" if "offset" in rows.columns else F.lit(0.0).alias("offset"),
     )
+    sizes = by_model.groupBy("model").agg(F.sum(F.octet_length(F.concat_ws(" ", "tokens"))).alias("size"))
+    large = Lookup(sizes.where(F.col("size") > settings.fit_bytes(rows.sparkSession)), ["model"])
 
-    text_bytes = F.sum(F.octet_length(F.concat_ws(" ", "tokens")))
-    sizes = named.groupBy("model").agg(F.ceil(text_bytes / settings.shard_bytes(rows.sparkSession)).alias("parts"))
-    large = Lookup(sizes.where(F.col("parts") > 1), ["model"])
-
-    def fit_whole(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fit_whole(key: tasks.Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return tasks.fit_whole(method, key[0].as_py(), batches)
 
-    small = large.join(named, "left_anti") if large.rows else named
-    fitted = small.drop("line_id").groupBy("model").applyInArrow(fit_whole, tasks.COEFFICIENTS)
+    small = large.join(by_model, "left_anti") if large.rows else by_model
+    fitted = small.drop("line_id").groupBy("model").applyInArrow(fit_whole, from_arrow_schema(tasks.COEFFICIENTS))
     if large.rows:
-        fitted = fitted.union(fit_sharded(large.join(named, "inner"), method))
+        fitted = fitted.union(fit_sharded(by_model, large, method))
     return _restore_keys(fitted, rows.select(*keys))
 
 

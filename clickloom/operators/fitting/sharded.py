@@ -1,65 +1,117 @@
 """Fit models that are too large for one task, all of them in the same Spark jobs.
 
-A model's rows are cut into shards, which are packed once and stay where they are. Its coefficients
-are cut into as many slices by a hash of the token. In each pass, slices send shards the weights
-they need, shards answer with their part of the gradient, and the slices' small summaries are added
-up per model. Neither the rows nor the coefficients of a model ever meet in one place, and each pass
-ends on shared storage, so a lost executor costs no more than one pass.
+A model's rows are cut into *shards*, which are packed once and stay where they are. Its
+coefficients are cut into *slices* by a hash of the token. A pass is two co-grouped joins: shards
+with the weights of their tokens, then slices with the resulting gradients. Neither the rows nor
+the coefficients of a model have to fit one machine, and each pass ends on shared storage, so a lost
+executor costs no more than one pass.
 """
 
 from contextlib import closing
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from clickloom import settings
+from clickloom.functions import named
 from clickloom.operators.fitting import tasks
-from clickloom.operators.joins import lookup
-from clickloom.storage import LoopState, checkpoint
+from clickloom.operators.fitting.solver import Optimizer
+from clickloom.operators.joins import Lookup, lookup
+from clickloom.storage import LoopState, checkpoint, checkpoint_with_totals
 
-_PART = ["model", "part"]
+_SHARD, _SLICE = ["model", "shard"], ["model", "slice"]
 
+# What the slices keep for the tokens of one shard: their text and, at most, 256 bytes for each.
+_SLICE_BYTES = "octet_length(concat_ws('', tokens)) + 256L * size(tokens)"
 
-def fit_sharded(rows: DataFrame, method: type[tasks.Optimizer]) -> DataFrame:
-    """``(model, token, coeff)`` for rows that carry the number of ``parts`` of their model."""
-    assigned = rows.withColumn("part", F.pmod(F.xxhash64("line_id"), "parts")).drop("line_id")
-    packed = checkpoint(assigned.groupBy(*_PART, "parts").applyInArrow(tasks.open_shard, tasks.MESSAGES))
-    by_slice = _of_kind(packed, "counts").groupBy(*_PART)
-    opened = checkpoint(by_slice.applyInArrow(lambda key, inbox: tasks.open_slice(method, key, inbox), tasks.MESSAGES))
 
-    shards = _of_kind(packed, "shard").repartition(*_PART).persist()
+def fit_sharded(rows: DataFrame, sizes: Lookup, method: type[Optimizer]) -> DataFrame:
+    """``(model, token, coeff)`` of the models whose ``size`` in bytes of tokens is listed in ``sizes``."""
+    shard_bytes = _piece_bytes(rows, sizes.table.agg(F.sum("size")).first()[0])
+    shard = F.pmod(F.xxhash64("line_id"), F.ceil(F.col("size") / shard_bytes))
+    assigned = sizes.join(rows, "inner").withColumn("shard", shard).drop("line_id", "size")
+    packed, found = checkpoint_with_totals(
+        _grouped(_placed(assigned, _SHARD), _SHARD).applyInArrow(tasks.pack_shard, from_arrow_schema(tasks.SHARDS)),
+        slice_bytes=F.sum(F.expr(_SLICE_BYTES)),
+    )
+    slices = checkpoint(_open_slices(packed.drop("packed"), _piece_bytes(rows, found["slice_bytes"]), method))
+
+    shards = _placed(packed.select(*_SHARD, "packed"), _SHARD).persist()
     try:
-        results = _optimize(shards, _of_kind(opened, "slice"))
+        results = _optimize(shards, slices.drop("tokens"))
     finally:
         shards.unpersist()
 
-    pieces = _by_part(_of_kind(opened, "tokens"), results).applyInArrow(tasks.name_result, tasks.COEFFICIENTS)
-    return pieces.groupBy("model", "token").agg(F.sum("coeff").alias("coeff"))
+    pairs = slices.join(results.hint("merge"), _SLICE).select("model", F.inline(F.arrays_zip("tokens", "coeffs")))
+    # Every slice holds a part of the bias.
+    return pairs.groupBy("model", F.col("tokens").alias("token")).agg(F.sum("coeffs").alias("coeff"))
+
+
+def _piece_bytes(rows: DataFrame, total: int) -> float:
+    """The size of shards or slices that gives every core about one, within what a task may hold."""
+    spark = rows.sparkSession
+    return min(total / spark.sparkContext.defaultParallelism + 1, settings.fit_bytes(spark) / 2)
+
+
+def _open_slices(shards: DataFrame, slice_bytes: float, method: type[Optimizer]) -> DataFrame:
+    """Deal each model's tokens out to slices. Slice 0, which owns the bias, always gets one."""
+    models = shards.groupBy("model").agg(
+        *named(
+            rows="sum(rows)",
+            clicks="sum(clicks)",
+            shards="max(shard) + 1",
+            slices=f"ceil(sum({_SLICE_BYTES}) / {slice_bytes}D)",
+            origin="min(hash(tokens[0]))",
+        )
+    )
+    uses = shards.selectExpr(*_SHARD, "posexplode(arrays_zip(tokens, per_token)) AS (slot, use)").selectExpr(
+        *_SHARD, "slot", "use.tokens AS token", "use.per_token AS n"
+    )
+    dealt = lookup(uses, models, ["model"]).selectExpr("*", "pmod(bigint(hash(token)) - origin, slices) AS slice")
+    by_slice = _grouped(_placed(dealt, _SLICE), _SLICE)
+    return by_slice.applyInArrow(lambda held: tasks.open_slice(method, held), from_arrow_schema(tasks.NEW_SLICES))
 
 
 def _optimize(shards: DataFrame, slices: DataFrame) -> DataFrame:
-    """Run passes until every slice has given its result. Models that finish early drop out."""
-    results = slices.sparkSession.createDataFrame([], tasks.MESSAGES).limit(0)
-    slices = slices.withColumn("total", F.lit(None).cast("binary"))
-    with closing(LoopState(slices.sparkSession)) as loop:
+    """Run passes until every slice has given its ``coeffs``. Models that finish early drop out."""
+    spark = slices.sparkSession
+    results = [spark.createDataFrame([], "model string, slice bigint, coeffs array<double>").limit(0)]
+    slices = _placed(slices, _SLICE).withColumn("summary", F.lit(None).cast("array<double>"))
+    with closing(LoopState(spark)) as loop:
         while True:
-            weights = slices.mapInArrow(tasks.send_weights, tasks.MESSAGES)
-            gradients = _by_part(shards, weights).applyInArrow(tasks.evaluate_shard, tasks.MESSAGES)
-            state, found = loop.store(
-                _by_part(slices, gradients).applyInArrow(tasks.update_slice, tasks.MESSAGES),
-                running=F.count_if(F.col("kind") == "slice"),
-                finished=F.count_if(F.col("kind") == "result"),
-            )
+            state, found = loop.store(_one_pass(shards, slices), running=F.count("state"), finished=F.count("coeffs"))
             if found["finished"]:
-                results = results.union(checkpoint(_of_kind(state, "result")))
+                results.append(checkpoint(state.where("coeffs IS NOT NULL").select(*_SLICE, "coeffs")))
             if not found["running"]:
-                return results
-            totals = _of_kind(state, "summary").groupBy("model").applyInArrow(tasks.add_summaries, tasks.MESSAGES)
-            slices = lookup(_of_kind(state, "slice"), totals.select(*_PART, F.col("body").alias("total")), _PART)
+                return reduce(DataFrame.union, results)
+            slices = _with_model_summaries(state.where("summary IS NOT NULL"))
+
+
+def _one_pass(shards: DataFrame, slices: DataFrame) -> DataFrame:
+    weights = slices.mapInArrow(tasks.send_weights, from_arrow_schema(tasks.WEIGHTS))
+    with_weights = _grouped(shards, _SHARD).cogroup(_grouped(_placed(weights, _SHARD), _SHARD))
+    gradients = with_weights.applyInArrow(tasks.evaluate_shard, from_arrow_schema(tasks.GRADIENTS))
+    with_gradients = _grouped(slices, _SLICE).cogroup(_grouped(_placed(gradients, _SLICE), _SLICE))
+    return with_gradients.applyInArrow(tasks.update_slice, from_arrow_schema(tasks.SLICES))
+
+
+def _with_model_summaries(slices: DataFrame) -> DataFrame:
+    """Replace each slice's summary, a kilobyte or so, by the sum over its model, so that all take the same step."""
+    in_order = "sort_array(collect_list(struct(slice, summary))).summary"
+    add = "(total, next) -> zip_with(total, next, (so_far, term) -> coalesce(so_far, 0) + term)"
+    models = slices.groupBy("model").agg(*named(last="max(slice)", summary=f"aggregate({in_order}, array(0D), {add})"))
+    summaries = _placed(models.selectExpr("model", "explode(sequence(0, last)) AS slice", "summary"), _SLICE)
+    return _placed(slices.select(*_SLICE, "state"), _SLICE).join(summaries.hint("shuffle_hash"), [*_SLICE, "task"])
 
 
-def _of_kind(messages: DataFrame, kind: str) -> DataFrame:
-    return messages.where(F.col("kind") == kind)
+def _placed(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Send a model's pieces to consecutive tasks. There are too few of them for a hash to spread them evenly."""
+    model, piece = key
+    count = settings.shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("task", F.pmod(F.hash(model) + F.col(piece), count).cast("int")).repartitionById(count, "task")
 
 
-def _by_part(left: DataFrame, right: DataFrame):
-    return left.groupBy(*_PART).cogroup(right.groupBy(*_PART))
+def _grouped(placed: DataFrame, key: list[str]) -> GroupedData:
+    return placed.groupBy(*key, "task")

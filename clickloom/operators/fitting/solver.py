@@ -6,7 +6,7 @@ numbers, and *advances* on the sum of all slices' summaries, so no step needs a
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +32,8 @@ class Evaluation(NamedTuple):
 
 @dataclass
 class Shard:
+    """Rows as arrays. ``slots[f, r]`` is the number, below ``size``, of the f-th token of row r."""
+
     slots: np.ndarray
     size: int
     copies: np.ndarray
@@ -47,17 +49,21 @@ class Shard:
             numbers.append(np.array([batch[name].to_numpy() for name in ("copies", "click", "offset")]))
         held = pa.chunked_array(encoded).unify_dictionaries().combine_chunks()
         copies, click, offset = np.hstack(numbers)
-        slots = np.ascontiguousarray(held.indices.to_numpy().reshape(len(click), -1).T)
+        slots = np.ascontiguousarray(held.indices.to_numpy().reshape(len(click), -1).T, np.intp)
         return cls(slots, len(held.dictionary), copies, click, offset), held.dictionary
 
+    def compact(self) -> "Shard":
+        """The same rows in half the space, for storing."""
+        return replace(self, slots=self.slots.astype(np.int32))
+
     def count(self) -> Counts:
         return Counts(self.copies.sum(), self.copies @ self.click, self._per_token(self.copies))
 
     def evaluate(self, bias: float, coeffs: np.ndarray) -> Evaluation:
         logit = self.offset + bias
         for feature in self.slots:
-            logit += coeffs.take(feature)
-        softplus = np.logaddexp(0, logit)
+            logit += coeffs.take(feature, mode="clip")
+        softplus = np.maximum(logit, 0) + np.log1p(np.exp(-np.abs(logit)))
         residual = self.copies * (np.exp(logit - softplus) - self.click)
         loss = self.copies @ (softplus - self.click * logit)
         return Evaluation(loss, bias * self.copies.sum(), residual.sum(), self._per_token(residual))
@@ -138,7 +144,7 @@ class QuasiNewton:
         coeffs, bias = self.weights()[1], found.bias / self.rows
         by_bias = found.residual / self.rows + self.bias_l2 * bias
         by_token = found.per_token / self.rows + self.l2 * coeffs - self.share * by_bias
-        self.trial_gradient = self.scale * np.r_[by_bias, by_token]
+        self.trial_gradient = self.scale * np.append(by_bias, by_token)
 
         value = self.owns_bias * (found.loss / self.rows + self.bias_l2 / 2 * bias**2)
         value += self.l1 * np.abs(coeffs).sum() + self.l2 / 2 * (coeffs @ coeffs)
@@ -146,7 +152,7 @@ class QuasiNewton:
         basis = self._basis()
         tolerance = self.l2 * 1e-4 or self.l1 / 20 or self.TOLERANCE
         unsettled = np.count_nonzero(np.abs(basis[-1]) > tolerance * self.scale)
-        return np.r_[value, expected_gain, unsettled, (basis @ basis.T).ravel()]
+        return np.append([value, expected_gain, unsettled], basis @ basis.T)
 
     def advance(self, summary: np.ndarray) -> None:
         value, expected_gain, unsettled = summary[:3]
@@ -182,7 +188,7 @@ class QuasiNewton:
         """The gradient with the absolute-value penalty added; at a kink, its smallest choice."""
         if not self.l1:
             return gradient
-        pull = np.r_[0, self.l1 * self.scale[1:]]
+        pull = np.append(0, self.l1 * self.scale[1:])
         return gradient + np.where(point != 0, pull * np.sign(point), -np.clip(gradient, -pull, pull))
 
     def _basis(self) -> np.ndarray:
@@ -192,6 +198,9 @@ class QuasiNewton:
         return np.vstack([self.history, move, change, self._slope(self.trial, self.trial_gradient)])
 
 
+Optimizer = GradientSteps | QuasiNewton
+
+
 def _two_loop(products: np.ndarray) -> np.ndarray:
     """The L-BFGS step as a mix of the basis vectors, given all their dot products."""
     moves = [i for i in range(0, len(products) - 1, 2) if products[i, i + 1] > 0]

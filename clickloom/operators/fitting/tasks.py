@@ -1,30 +1,61 @@
-"""The functions that Spark runs on each group of rows while fitting.
+"""The functions that Spark runs on each group of rows while fitting, and the frames they give.
 
-A model is named by a JSON text that holds its key columns and the options of its optimizer. In a
-sharded fit, part ``i`` of a model consists of one shard of its rows and one slice of its
-coefficients, and whatever passes between parts is a row of :data:`MESSAGES`.
+A model is named by a JSON text that holds its key columns and the options of its optimizer.
 """
 
 import json
-import zlib
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickloom.functions.tokens import BIAS
-from clickloom.operators.fitting.solver import Counts, Evaluation, GradientSteps, QuasiNewton, Shard
+from clickloom.operators.fitting.solver import Counts, Evaluation, Optimizer, Shard
 
-Optimizer = QuasiNewton | GradientSteps
+# The grouping columns of a task: the model, and in a sharded fit also the shard or slice and the task.
+Key = tuple[pa.Scalar, ...]
 
-_COEFFICIENT_FIELDS = pa.schema({"model": pa.string(), "token": pa.string(), "coeff": pa.float64()})
-_MESSAGE_FIELDS = pa.schema(
-    {"model": pa.string(), "kind": pa.string(), "part": pa.int64(), "sender": pa.int64(), "body": pa.binary()}
+_TEXT, _ID, _NUMBER = pa.string(), pa.int64(), pa.float64()
+_TEXTS, _NUMBERS = pa.list_(_TEXT), pa.list_(_NUMBER)
+
+COEFFICIENTS = pa.schema({"model": _TEXT, "token": _TEXT, "coeff": _NUMBER})
+SHARDS = pa.schema(
+    {"model": _TEXT, "shard": _ID, "packed": pa.binary()}
+    | {"rows": _NUMBER, "clicks": _NUMBER, "per_token": _NUMBERS, "tokens": _TEXTS}
+)
+NEW_SLICES = pa.schema({"model": _TEXT, "slice": _ID, "state": pa.binary(), "tokens": _TEXTS})
+SLICES = pa.schema({"model": _TEXT, "slice": _ID, "state": pa.binary(), "summary": _NUMBERS, "coeffs": _NUMBERS})
+WEIGHTS = pa.schema(
+    {"model": _TEXT, "shard": _ID, "slice": _ID, "bias": _NUMBER, "slots": pa.list_(pa.int32()), "coeffs": _NUMBERS}
 )
-COEFFICIENTS = from_arrow_schema(_COEFFICIENT_FIELDS)
-MESSAGES = from_arrow_schema(_MESSAGE_FIELDS)
+GRADIENTS = pa.schema(
+    {"model": _TEXT, "slice": _ID, "shard": _ID}
+    | {"loss": _NUMBER, "bias": _NUMBER, "residual": _NUMBER, "per_token": _NUMBERS}
+)
+
+
+@dataclass
+class Slice:
+    """Some of a model's coefficients, and which shards use them.
+
+    The uses of shard ``i`` lie between ``offsets[i]`` and ``offsets[i + 1]``. Each pairs a token's
+    place among the shard's ``slots`` with its place among the optimizer's coefficients.
+    """
+
+    optimizer: Optimizer
+    offsets: np.ndarray
+    slots: np.ndarray
+    places: np.ndarray
+
+    @staticmethod
+    def resume(row: dict) -> "Slice":
+        """A stored slice, after the step that its model's latest ``summary`` calls for."""
+        state = cloudpickle.loads(row["state"])
+        if row["summary"] is not None:
+            state.optimizer.advance(np.array(row["summary"]))
+        return state
 
 
 def fit_whole(method: type[Optimizer], model: str, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,118 +65,88 @@ def fit_whole(method: type[Optimizer], model: str, rows: Iterable[pa.RecordBatch
     while not optimizer.done:
         optimizer.advance(optimizer.summarize(shard.evaluate(*optimizer.weights())))
     if optimizer.has_optimum:
-        yield _coefficients(model, tokens, *optimizer.weights())
+        yield _batch(COEFFICIENTS, len(tokens) + 1, model, _after_bias(tokens), pa.array(_fitted(optimizer)))
 
 
-def open_shard(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack a shard with its tokens ordered by slice, and tell each slice which of its tokens occur."""
-    model, part, parts = (value.as_py() for value in key)
+def pack_shard(key: Key, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the tokens of a shard's rows once, so that no later pass touches text."""
+    model, number, _ = key
     shard, tokens = Shard.encode(rows)
-    owner = np.array([zlib.crc32(token.encode()) % parts for token in tokens.to_pylist()])
-    order = np.argsort(owner, kind="stable")
-    shard.slots = np.argsort(order).astype(np.int32)[shard.slots]
-    cuts = np.searchsorted(owner[order], np.arange(1, parts))
-    yield _messages(model, part, [("shard", part, (shard, cuts))])
+    packed = cloudpickle.dumps(shard.compact())
+    yield _batch(SHARDS, 1, model, number, packed, *shard.count(), _lists([0, len(tokens)], tokens))
 
-    news = zip((tokens.take(held) for held in np.split(order, cuts)), _scatter(shard.count(), cuts))
-    yield _messages(model, part, [("counts", target, body) for target, body in enumerate(news)])
 
-
-def open_slice(method: type[Optimizer], key: tuple[pa.Scalar, ...], inbox: pa.Table) -> pa.Table:
-    """Number the tokens that the shards reported and start their optimizer."""
-    model, part = (value.as_py() for value in key)
-    tokens, counts = zip(*_bodies(inbox))
-    numbered = pa.concat_arrays(tokens).dictionary_encode()
-    routes = np.split(numbered.indices.to_numpy(), np.cumsum([len(held) for held in tokens])[:-1])
-    optimizer = method(Counts(*_gather(counts, routes)), part == 0, **json.loads(model)["options"])
-    return _table(model, part, [("tokens", part, numbered.dictionary), ("slice", part, (optimizer, routes))])
+def open_slice(method: type[Optimizer], uses: pa.Table) -> pa.Table:
+    """Start the optimizer of a slice from the shards' uses of its tokens."""
+    uses = uses.sort_by([("shard", "ascending"), ("slot", "ascending")])
+    [about] = uses.slice(0, 1).to_pylist()
+    numbered = uses["token"].combine_chunks().dictionary_encode()
+    places = numbered.indices.to_numpy()
+    counts = Counts(about["rows"], about["clicks"], np.bincount(places, uses["n"].to_numpy()))
+    optimizer = method(counts, about["slice"] == 0, **json.loads(about["model"])["options"])
+    offsets = np.searchsorted(uses["shard"].to_numpy(), np.arange(about["shards"] + 1))
+    state = cloudpickle.dumps(Slice(optimizer, offsets, uses["slot"].to_numpy(), places))
+    tokens = _after_bias(numbered.dictionary)
+    return pa.table(_batch(NEW_SLICES, 1, about["model"], about["slice"], state, _lists([0, len(tokens)], tokens)))
 
 
 def send_weights(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give every shard of an unfinished model the weights to evaluate next."""
-    for batch in slices:
-        for row in batch.to_pylist():
-            optimizer, routes = _advanced(row)
-            if not optimizer.done:
-                bias, coeffs = optimizer.weights()
-                outbox = [("weights", target, (bias, coeffs[route])) for target, route in enumerate(routes)]
-                yield _messages(row["model"], row["part"], outbox)
+    for row in (row for batch in slices for row in batch.to_pylist()):
+        state = Slice.resume(row)
+        if not state.optimizer.done:
+            bias, coeffs = state.optimizer.weights()
+            shards = pa.array(np.arange(len(state.offsets) - 1))
+            slots, used = _lists(state.offsets, state.slots), _lists(state.offsets, coeffs[state.places])
+            yield _batch(WEIGHTS, len(shards), row["model"], shards, row["slice"], bias, slots, used)
 
 
-def evaluate_shard(key: tuple[pa.Scalar, ...], packed: pa.Table, inbox: pa.Table) -> pa.Table:
+def evaluate_shard(key: Key, packed: pa.Table, weights: pa.Table) -> pa.Table:
     """Evaluate the weights received and answer each slice with its piece of the gradient."""
-    model, part = (value.as_py() for value in key)
-    if not inbox:
-        return _table(model, part, [])
-    [(shard, cuts)] = _bodies(packed)
-    biases, coeffs = zip(*_bodies(inbox))
-    replies = _scatter(shard.evaluate(sum(biases), np.concatenate(coeffs)), cuts)
-    return _table(model, part, [("gradient", target, reply) for target, reply in enumerate(replies)])
-
-
-def update_slice(key: tuple[pa.Scalar, ...], own: pa.Table, inbox: pa.Table) -> pa.Table:
-    """Take in the shards' answers and summarize them; a finished slice gives its result instead."""
-    model, part = (value.as_py() for value in key)
-    optimizer, routes = _advanced(own.to_pylist()[0])
-    if optimizer.done:
-        return _table(model, part, [("result", part, optimizer.weights())] if optimizer.has_optimum else [])
-    summary = optimizer.summarize(Evaluation(*_gather(_bodies(inbox), routes)))
-    return _table(model, part, [("slice", part, (optimizer, routes)), ("summary", part, summary)])
-
-
-def add_summaries(key: tuple[pa.Scalar, ...], inbox: pa.Table) -> pa.Table:
-    """Give all slices of a model the same sum, so that they all take the same decision."""
-    total = sum(_bodies(inbox))
-    return _table(key[0].as_py(), 0, [("total", target, total) for target in range(len(inbox))])
-
-
-def name_result(key: tuple[pa.Scalar, ...], tokens: pa.Table, result: pa.Table) -> pa.Table:
-    """A slice's tokens with their fitted coefficients, and its part of the bias."""
-    [held] = _bodies(tokens)
-    batches = [_coefficients(key[0].as_py(), held, *weights) for weights in _bodies(result)]
-    return pa.Table.from_batches(batches, _COEFFICIENT_FIELDS)
-
-
-def _advanced(row: dict) -> tuple[Optimizer, list[np.ndarray]]:
-    """A stored slice after the step that its model's latest total calls for.
-
-    The step is cheap and exactly repeatable, so it is taken on reading and not stored by itself.
-    """
-    optimizer, routes = cloudpickle.loads(row["body"])
-    if row["total"] is not None:
-        optimizer.advance(cloudpickle.loads(row["total"]))
-    return optimizer, routes
-
-
-def _scatter(sums: Counts | Evaluation, cuts: np.ndarray) -> list[tuple]:
-    """A shard's sums as one reply per slice: the plain sums, then those of the slice's tokens."""
-    return [(*sums[:-1], piece) for piece in np.split(sums.per_token, cuts)]
+    model, number, _ = key
+    if not packed or not weights:
+        return GRADIENTS.empty_table()
+    shard = cloudpickle.loads(packed["packed"][0].as_buffer())
+    [sent] = weights.sort_by("slice").combine_chunks().to_batches()
+    slots, coeffs = sent["slots"].flatten().to_numpy(), np.empty(shard.size)
+    coeffs[slots] = sent["coeffs"].flatten().to_numpy()
+    *sums, per_token = shard.evaluate(sent["bias"].to_numpy().sum(), coeffs)
+    pieces = _lists(sent["slots"].offsets, per_token[slots])
+    return pa.table(_batch(GRADIENTS, len(sent), model, sent["slice"], number, *sums, pieces))
+
+
+def update_slice(key: Key, own: pa.Table, gradients: pa.Table) -> pa.Table:
+    """Take in the shards' answers and summarize them; a finished slice gives its ``coeffs`` instead."""
+    model, number, _ = key
+    state = Slice.resume(own.to_pylist()[0])
+    if not state.optimizer.has_optimum:
+        return SLICES.empty_table()
+    if state.optimizer.done:
+        return pa.table(_batch(SLICES, 1, model, number, None, None, _fitted(state.optimizer)))
+    answers = gradients.sort_by("shard")
+    sums = (answers[name].to_numpy().sum() for name in ("loss", "bias", "residual"))
+    per_token = np.bincount(state.places, answers["per_token"].combine_chunks().flatten().to_numpy())
+    summary = state.optimizer.summarize(Evaluation(*sums, per_token))
+    return pa.table(_batch(SLICES, 1, model, number, cloudpickle.dumps(state), summary, None))
+
+
+def _fitted(optimizer: Optimizer) -> np.ndarray:
+    # Adding zero turns -0.0 into 0.0, which reads better in a model file.
+    return np.hstack(optimizer.weights()) + 0.0
 
 
-def _gather(replies: Iterable[tuple], routes: list[np.ndarray]) -> tuple:
-    """Add up one reply per shard; ``routes`` holds the positions of each shard's tokens in the slice."""
-    *totals, per_token = zip(*replies)
-    return *map(sum, totals), np.bincount(np.concatenate(routes), np.concatenate(per_token))
+def _after_bias(tokens: pa.Array) -> pa.Array:
+    return pa.concat_arrays([pa.array([BIAS]), tokens.cast(_TEXT)])
 
 
-def _bodies(inbox: pa.Table) -> list:
-    """Message bodies by sender, so that sums don't depend on the order of arrival."""
-    return [cloudpickle.loads(inbox["body"][i].as_buffer()) for i in np.argsort(inbox["sender"].to_numpy())]
+def _lists(offsets, values) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def _messages(model: str, sender: int, outbox: list[tuple[str, int, object]]) -> pa.RecordBatch:
-    rows = [
-        {"model": model, "kind": kind, "part": target, "sender": sender, "body": cloudpickle.dumps(body)}
-        for kind, target, body in outbox
+def _batch(schema: pa.Schema, length: int, *values) -> pa.RecordBatch:
+    """``length`` rows. An Arrow array gives a whole column; any other value stands in every row."""
+    columns = [
+        value if isinstance(value, pa.Array) else pa.repeat(pa.scalar(value, field.type), length)
+        for field, value in zip(schema, values, strict=True)
     ]
-    return pa.RecordBatch.from_pylist(rows, _MESSAGE_FIELDS)
-
-
-def _table(model: str, sender: int, outbox: list[tuple[str, int, object]]) -> pa.Table:
-    return pa.Table.from_batches([_messages(model, sender, outbox)])
-
-
-def _coefficients(model: str, tokens: pa.Array, bias: float, coeffs: np.ndarray) -> pa.RecordBatch:
-    names = pa.concat_arrays([pa.array([BIAS]), tokens.cast(pa.string())])
-    # Adding zero turns -0.0 into 0.0, which reads better in a model file.
-    return pa.record_batch([pa.repeat(model, len(names)), names, np.r_[bias, coeffs] + 0.0], _COEFFICIENT_FIELDS)
+    return pa.record_batch(columns, schema)

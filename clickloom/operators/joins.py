@@ -12,22 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom import settings
-from clickloom.storage import checkpoint, checkpoint_with_totals
-
-# Bounds the broadcast list of hot keys. A key beyond it has under 1/10,000 of the rows and is
-# joined like any other.
-_MAX_HOT_KEYS = 10_000
-_SAMPLED_ROWS_PER_TASK = 100
+from clickloom.operators.hot_keys import SALT, HotKeys, each_below
+from clickloom.storage import checkpoint_with_totals
 
 
 class Lookup:
     """A table that is computed and measured once and can then be joined to many frames."""
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
-        self.table, totals = checkpoint_with_totals(table, rows=F.count("*"), size=F.sum(_row_bytes(table)))
+        self.table, totals = checkpoint_with_totals(table, rows=F.count("*"), size=F.sum(row_bytes(table)))
         self.on = list(on)
-        self.rows = totals["rows"]
-        self.is_small = (totals["size"] or 0) <= settings.broadcast_bytes(table.sparkSession)
+        self.rows, self.size = totals["rows"], totals["size"] or 0
+        self.is_small = settings.may_broadcast(table.sparkSession, self.size)
 
     def join(self, rows: DataFrame, how: str = "left", where: str = "TRUE") -> DataFrame:
         """An inner, left, semi or anti join of ``rows`` to the table rows of equal key that meet ``where``.
@@ -36,13 +32,8 @@ class Lookup:
         """
         if self.is_small:
             return _join(rows, self.table, self.on, how, where, "broadcast")
-        hot = _hot_keys(rows, self.on)
-        # An input partition holds the same rows when it is recomputed, so this salt survives
-        # retries, and it spreads even rows that are copies of each other.
-        salted = _with_ways(rows, hot, self.on).withColumn("_salt", F.spark_partition_id() % F.col("_ways"))
-        repeated = _with_ways(self.table, hot, self.on).withColumn("_salt", _each_below(F.col("_ways")))
-        joined = _join(salted.drop("_ways"), repeated.drop("_ways"), [*self.on, "_salt"], how, where, "merge")
-        return joined.drop("_salt")
+        hot = HotKeys(rows, self.on)
+        return _join(hot.spread(rows), hot.repeat(self.table), [*self.on, SALT], how, where, "merge").drop(SALT)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -76,13 +67,13 @@ def left_join_repeats(left: DataFrame, right: DataFrame, key: str, row_id: str)
         *left.columns,
         "_columns",
         F.when(F.col(key).isNull(), row_hash).otherwise(F.pmod(row_hash, "_rows")).alias("_row"),
-        _each_below(F.col("_columns")).alias("_column"),
+        each_below(F.col("_columns")).alias("_column"),
     )
     # Read from a checkpoint, the right rows get the same numbers in every attempt.
     numbered = measured.table.withColumn("_number", F.monotonically_increasing_id())
     right_tiles = busy.join(numbered).fillna(single_tile).select(
         *numbered.columns,
-        _each_below(F.col("_rows")).alias("_row"),
+        each_below(F.col("_rows")).alias("_row"),
         F.pmod(F.xxhash64("_number"), "_columns").alias("_column"),
     )
     tiles = left_tiles.join(right_tiles.hint("merge"), [key, "_row", "_column"], "left")
@@ -91,40 +82,17 @@ def left_join_repeats(left: DataFrame, right: DataFrame, key: str, row_id: str)
     return kept.drop("_row", "_column", "_columns", "_number")
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """A generous estimate of a row's size in a hash table."""
+    sizes = [f"{16 * len(table.columns)}L"]
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary") or "<" in kind:
+            sizes.append(f"coalesce(octet_length(CAST(`{name}` AS STRING)), 0)")
+    return F.expr(" + ".join(sizes))
+
+
 def _join(left: DataFrame, right: DataFrame, on: list[str], how: str, where: str, strategy: str) -> DataFrame:
     right_keys = {key: f"_right_{key}" for key in on}
     condition = " AND ".join([*(f"`{key}` = `{other}`" for key, other in right_keys.items()), f"({where})"])
     joined = left.join(right.withColumnsRenamed(right_keys).hint(strategy), F.expr(condition), how)
     return joined.drop(*right_keys.values())
-
-
-def _row_bytes(table: DataFrame) -> Column:
-    """A generous estimate of a row's size in a broadcast hash table."""
-    if nested := [name for name, kind in table.dtypes if "<" in kind]:
-        raise TypeError(f"Can't measure the nested columns {nested} of a lookup table.")
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind in ("string", "binary")]
-    return F.expr(" + ".join([f"{16 * len(table.columns)}L", *texts]))
-
-
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
-
-
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """Hashes of the keys too frequent for one task, each with the number of ``_ways`` to split it.
-
-    A sample is enough: it only decides where rows are joined, never whether they are.
-    """
-    spark = rows.sparkSession
-    task_rows = settings.hot_key_rows(spark)
-    rate = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
-    most_ways = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.sample(rate, seed=0).groupBy(F.xxhash64(*on).alias("_key")).count()
-    hot = counts.where(F.col("count") > rate * task_rows).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    ways = F.least(F.ceil(F.col("count") / (rate * task_rows)), F.lit(most_ways))
-    return checkpoint(hot.select("_key", ways.cast("int").alias("_ways")))
-
-
-def _with_ways(rows: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
-    keyed = rows.withColumn("_key", F.xxhash64(*on))
-    return keyed.join(F.broadcast(hot), "_key", "left").fillna({"_ways": 1}).drop("_key")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import named
 from clickloom.operators.examples import count_copies
+from clickloom.storage import checkpoint
 
 # The daily job's defaults: unclicked requests to remove, share of training rows, seed of the split.
 SAMPLE_SIZE = 100_000
@@ -24,30 +25,35 @@ def _digest(purpose: str) -> Column:
 
 
 def drop_negatives(examples: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
-    """Remove ``sample_size`` unclicked requests, but at most half of them, and rows without a request.
+    """Remove the examples :func:`in_negative_sample`, and those without a request."""
+    identified = examples.where(F.col("adrequestid").isNotNull())
+    return identified.where(~in_negative_sample(identified, sample_size))
+
 
-    The requests with the smallest digests go. Counting digests by their leading digits finds the
-    last one to go without sorting them all; removal is then a filter and needs no join.
-    ``examples`` is read three times, so it should be stored or cheap to compute.
+def in_negative_sample(examples: DataFrame, sample_size: int = SAMPLE_SIZE) -> Column:
+    """Whether an example belongs to a sample of exactly ``sample_size`` unclicked requests, at most half of all.
+
+    The sample is the requests with the smallest digests. Counting digests by their leading digits
+    finds its last one without sorting them all; membership is then a comparison and needs no join.
+    Only ``adrequestid`` and ``click`` of the examples are read.
     """
     if sample_size < 0:
         raise ValueError("The sample size can't be negative.")
-    identified = examples.where(F.col("adrequestid").isNotNull())
     position = F.concat(_digest("drop"), F.col("adrequestid"))
     bucket = F.substring("position", 1, _BUCKET_DIGITS)
-    negatives = identified.where(F.col("click") == 0).select(position.alias("position")).distinct()
+    unclicked = examples.where("click = 0 AND adrequestid IS NOT NULL").select("adrequestid").distinct()
+    negatives = checkpoint(unclicked.select(position.alias("position")))
 
     histogram = sorted(negatives.groupBy(bucket).count().collect())
     remaining = min(sample_size, sum(count for _, count in histogram) // 2)
     if remaining == 0:
-        return identified
+        return F.lit(False)
     for last_bucket, count in histogram:
         if remaining <= count:
             break
         remaining -= count
     chosen = negatives.where(bucket == last_bucket).orderBy("position").limit(remaining)
-    last_chosen = chosen.agg(F.max("position")).first()[0]
-    return identified.where((F.col("click") == 1) | (position > last_chosen))
+    return (F.col("click") == 0) & (position <= chosen.agg(F.max("position")).first()[0])
 
 
 def in_training(train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> Column:

@@ -10,6 +10,7 @@ from clickloom.functions.logistic import sigmoid
 from clickloom.functions.tokens import BIAS
 from clickloom.operators import stored_models
 from clickloom.operators.joins import Lookup
+from clickloom.operators.token_lookup import TokenLookup
 
 
 class Scorer:
@@ -21,7 +22,7 @@ class Scorer:
 
     def __init__(self, models: DataFrame, keys: Sequence[str] = ("creative",), logits: Mapping[str, str] | None = None):
         self.logits = logits or {"logit": "coeff"}
-        self.coefficients = Lookup(models.selectExpr(*keys, "token", *self.logits.values()), [*keys, "token"])
+        self.coefficients = TokenLookup(models.selectExpr(*keys, "token", *self.logits.values()), keys)
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Replace ``tokens`` by the logit and by ``matched``, the number of tokens that the model holds.
@@ -30,10 +31,10 @@ class Scorer:
         with every token, so pass only those that are needed afterwards.
         """
         others = [column for column in examples.columns if column != "tokens"]
-        held = examples.selectExpr(*others, f"explode(array_append(tokens, '{BIAS}')) AS token")
+        held = self.coefficients.join_tokens(examples.withColumn("tokens", F.array_append("tokens", BIAS)))
         sums = {logit: _repeatable_sum(coeff) for logit, coeff in self.logits.items()}
         matched = f"int(nullif(count(coalesce({', '.join(self.logits.values())})), 0)) - 1"
-        return self.coefficients.join(held).groupBy(*others).agg(*named(matched=matched, **sums))
+        return held.groupBy(*others).agg(*named(matched=matched, **sums))
 
 
 class CurrentModels:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.functions import named
-from clickloom.functions.tokens import FEATURES, feature_of, feature_position, value_of
-from clickloom.operators.joins import Lookup, lookup
+from clickloom.functions.tokens import FEATURES, each_token, feature_of, feature_position, value_of
+from clickloom.operators.joins import lookup
 from clickloom.operators.ordering import number_rows
+from clickloom.operators.token_lookup import TokenLookup
 from clickloom.storage import checkpoint, checkpoint_with_totals
 
 
@@ -22,7 +23,7 @@ def count_tokens(examples: DataFrame, *by: str, **also: str) -> DataFrame:
 
     All features are counted in one pass, and each task adds up its own rows before the shuffle.
     """
-    held = examples.withColumn("token", F.explode("tokens"))
+    held = examples.select("*", each_token())
     return held.groupBy(*by, "token").agg(*named(n="sum(copies)", **also))
 
 
@@ -53,10 +54,9 @@ def encode(examples: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     Tokens that the vocabulary lacks have no slot. The other columns must tell the examples apart.
     """
-    slots = Lookup(vocabulary.select("token", "index"), ["token"])
+    slots = TokenLookup(vocabulary.select("token", "index"))
     others = [column for column in examples.columns if column != "tokens"]
-    held = slots.join(examples.select(*others, F.explode("tokens").alias("token")))
-    encoded = held.groupBy(*others).agg(F.expr("sort_array(collect_list(index)) AS indices"))
+    encoded = slots.join_tokens(examples).groupBy(*others).agg(F.expr("sort_array(collect_list(index)) AS indices"))
     return encoded.withColumn("vector_size", F.expr(f"{slots.rows}L"))
 
 

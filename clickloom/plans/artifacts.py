@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickloom import storage
 from clickloom.concurrency import concurrently
 from clickloom.functions import named
-from clickloom.functions.tokens import feature_of, value_of
+from clickloom.functions.tokens import each_token, feature_of, value_of
 from clickloom.operators import stored_models
 from clickloom.operators.joins import Lookup, lookup
 from clickloom.operators.ordering import top_rows
@@ -117,7 +117,7 @@ def top_model_coefficients(spark: SparkSession, data_dir: str, k: int = 10) -> D
         return Lookup(top_rows(signed, ["creative", "direction"], [F.abs("coeff").desc(), "token"], k), key)
 
     top, examples = concurrently(spark, strongest, lambda: inputs.examples(spark, data_dir))
-    held = top.join(examples.selectExpr("creative", "explode(tokens) AS token"), "left_semi")
+    held = top.join(examples.select("creative", each_token()), "left_semi")
     return top.table.join(held.groupBy(*key).count(), key, "left").selectExpr(
         "creative", "direction", "rank", "token", "coeff", "coalesce(count, 0) AS support"
     )

@@ -8,9 +8,16 @@ from clickloom.concurrency import concurrently
 from clickloom.functions import named, payloads
 from clickloom.functions.strict_json import is_json
 from clickloom.functions.times import log_date
-from clickloom.functions.tokens import FEATURE_COLUMNS, FEATURES
+from clickloom.functions.tokens import FEATURE_COLUMNS
 from clickloom.operators import sampling
-from clickloom.operators.examples import OPTIONAL_FEATURES, extract_features, fill_features, label_examples
+from clickloom.operators.examples import (
+    REQUIRED_FEATURES,
+    extract_features,
+    fill_features,
+    has_payloads,
+    identify_creatives,
+    label_examples,
+)
 from clickloom.plans import inputs
 
 
@@ -24,7 +31,22 @@ def labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def negative_downsample(spark: SparkSession, data_dir: str, sample_size: int = sampling.SAMPLE_SIZE) -> DataFrame:
     """The examples that remain once ``sample_size`` unclicked requests, at most half of them, are removed."""
     labelled = inputs.labelled(spark, data_dir).select("line_id", "adrequestid", "creative", "click")
-    return sampling.drop_negatives(storage.checkpoint(labelled), sample_size)
+    return sampling.drop_negatives(labelled, sample_size)
+
+
+def downsampling_losses(spark: SparkSession, data_dir: str, sample_size: int = sampling.SAMPLE_SIZE) -> DataFrame:
+    """What downsampling takes from each creative, and the ``bias_shift`` that this gives its model.
+
+    The sample is drawn over all requests, so creatives lose different shares of their negatives.
+    Subtracting the shift from a fitted bias brings probabilities back to the real click rate. It is
+    null for a creative that keeps no negatives.
+    """
+    labelled = inputs.labelled(spark, data_dir).where("adrequestid IS NOT NULL")
+    marked = labelled.withColumn("removed", sampling.in_negative_sample(labelled, sample_size))
+    counts = marked.where("creative IS NOT NULL").groupBy("creative").agg(
+        *named(clicks="sum(click)", negatives="count_if(click = 0)", removed="count_if(removed)")
+    )
+    return counts.selectExpr("*", "ln(try_divide(negatives, negatives - removed)) AS bias_shift")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +67,10 @@ def example_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
              WHEN dsdata IS NULL THEN 'no_dsdata'
              WHEN dsmetadata_v2 IS NULL THEN 'no_dsmetadata'
              WHEN adrequestid IS NULL THEN 'no_request_id'
-             WHEN placement.ZIP.mainDSrowID IS NULL THEN 'no_creative'
+             WHEN creative IS NULL THEN 'no_creative'
              ELSE 'usable' END"""
-    placed = inputs.impressions(spark, data_dir).withColumn("placement", payloads.placement("mainDSrowID"))
-    judged = placed.select(log_date(), "adrequestid", *named(outcome=outcome))
+    impressions = identify_creatives(inputs.impressions(spark, data_dir))
+    judged = impressions.select(log_date(), "adrequestid", *named(outcome=outcome))
     labelled = label_examples(judged, inputs.clicks(spark, data_dir))
     counts = labelled.groupBy("log_date", "outcome").agg(*named(impressions="count(*)", clicked="sum(click)"))
     return counts.selectExpr("*", "impressions / sum(impressions) OVER (PARTITION BY log_date) AS share")
@@ -61,11 +83,10 @@ def quarantine_incomplete_examples(spark: SparkSession, data_dir: str, output_di
     """
     folder = storage.output_folder(spark, output_dir, "validation")
     bad_json = _names_where({column: ~is_json(column) for column in payloads.PAYLOAD_COLUMNS})
-    required = [feature for feature in FEATURES if feature not in OPTIONAL_FEATURES]
-    null_features = _names_where({feature: F.isnull(feature.lower()) for feature in required})
+    null_features = _names_where({feature: F.isnull(feature.lower()) for feature in REQUIRED_FEATURES})
 
-    impressions = inputs.impressions(spark, data_dir).withColumn("bad_json", bad_json)
-    examples = extract_features(impressions, "line_id", "log_hour", "bad_json")
+    impressions = inputs.impressions(spark, data_dir).where(has_payloads())
+    examples = extract_features(impressions.withColumn("bad_json", bad_json), "bad_json").drop("copies")
     checked = storage.checkpoint(examples.withColumn("null_features", null_features))
     fails = "size(bad_json) + size(null_features) > 0"
     failing = checked.where(fails).select("line_id", "creative", "bad_json", "null_features")

@@ -49,6 +49,16 @@ SELECT line_id, adrequestid, maindsrowid AS creative, click
 FROM examples ANTI JOIN chosen USING (adrequestid)
 WHERE adrequestid IS NOT NULL"""
 
+DOWNSAMPLING_LOSSES = f"""
+SELECT maindsrowid AS creative,
+       count(*) FILTER (click = 1) AS clicks,
+       count(*) FILTER (click = 0) AS negatives,
+       count(*) FILTER (kept IS NULL) AS removed,
+       ln(negatives / nullif(negatives - removed, 0)) AS bias_shift
+FROM ({LABELLED_EXAMPLES}) LEFT JOIN (SELECT line_id, TRUE AS kept FROM ({NEGATIVE_DOWNSAMPLE})) USING (line_id)
+WHERE maindsrowid IS NOT NULL AND adrequestid IS NOT NULL
+GROUP BY maindsrowid"""
+
 TRAIN_TEST_SPLIT = f"""
 SELECT line_id, adrequestid, maindsrowid AS creative, click,
        IF(left(md5('42#' || adrequestid), 8) < 'b3333333', 'train', 'test') AS split

@@ -4,11 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom import storage
 from clickloom.concurrency import concurrently
+from clickloom.functions.times import log_date
 from clickloom.sources import logs
-from clickloom.sources.logs import HOURLY_LAYOUT, LogKind
+from clickloom.sources.logs import CLICKS, HOURLY_LAYOUT, IMPRESSIONS, LogKind
+from clickloom.sources.tables import SCHEMAS
 
 
 def ingest_logs(
@@ -47,6 +50,23 @@ def ingest_logs(
     return table
 
 
+def load_tables(spark: SparkSession, impression_dir: str, click_dir: str, data_dir: str) -> DataFrame:
+    """Make a new data folder's tables ``ad_impressions`` and ``ad_clicks`` from both raw logs.
+
+    Returns the number of records of each log and day.
+    """
+
+    def load(kind: LogKind, log_dir: str, table: str) -> DataFrame:
+        records = ingest_logs(spark, log_dir, kind, data_dir).withColumn("line_id", F.monotonically_increasing_id())
+        stored = storage.write_table(records.to(StructType.fromDDL(SCHEMAS[table])), f"{data_dir}/{table}.parquet")
+        return stored.groupBy(F.lit(kind.name).alias("log_kind"), log_date()).agg(F.count("*").alias("records"))
+
+    impressions, clicks = concurrently(
+        spark, lambda: load(IMPRESSIONS, impression_dir, "ad_impressions"), lambda: load(CLICKS, click_dir, "ad_clicks")
+    )
+    return impressions.union(clicks)
+
+
 def ingest_dumps(spark: SparkSession, dump_dir: str, output_dir: str) -> DataFrame:
     """The impression records of JSON files that each hold one object or one array of objects.
 

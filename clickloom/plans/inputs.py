@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from clickloom.concurrency import concurrently
-from clickloom.functions.tokens import tokens
+from clickloom.functions.tokens import pooled_tokens, tokens
 from clickloom.operators import stored_models
 from clickloom.operators.examples import build_examples, label_examples
 from clickloom.operators.sampling import split_examples
 from clickloom.operators.scoring import Scorer
 from clickloom.sources.run_files import parse_model_lines, parse_vocabulary_lines
 from clickloom.sources.tables import read_table, spread_for_parsing
+from clickloom.storage import checkpoint
 
 
 def impressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,11 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.selectExpr("line_id", "adrequestid", "creative", "split", "click", "copies", "tokens")
 
 
+def pooled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides of the split, checkpointed, with the tokens of a model over all creatives."""
+    return checkpoint(split_rows(spark, data_dir).drop("adrequestid").withColumn("tokens", pooled_tokens()))
+
+
 def model_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_model_lines(read_table(spark, data_dir, "model_lines"))
 

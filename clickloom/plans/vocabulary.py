@@ -10,11 +10,13 @@ from clickloom.functions.tokens import FEATURES
 from clickloom.operators.joins import lookup
 from clickloom.operators.sampling import in_training
 from clickloom.operators.vocabulary import (
+    active_slots,
     append_tokens,
     build_vocabulary,
     count_tokens,
     encode,
     stored_vocabularies,
+    to_ml_vector,
     with_index,
 )
 from clickloom.plans import inputs
@@ -34,6 +36,18 @@ def encode_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode(examples.drop("copies"), build_vocabulary(count_tokens(examples)))
 
 
+def feature_vector_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the examples to ``feature_vectors`` as one-hot vectors that any ``pyspark.ml`` estimator takes.
+
+    Returns the active slots of each stored vector.
+    """
+    folder = f"{storage.output_folder(spark, output_dir, 'vectors')}/feature_vectors"
+    example = ["line_id", "creative", "click"]
+    vectors = encode_examples(spark, data_dir).select(*example, to_ml_vector().alias("features"))
+    stored = storage.write_table(vectors, folder)
+    return stored.select(*example, active_slots(F.col("features")).cast("array<bigint>").alias("indices"))
+
+
 def active_training_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that each creative's model will hold.
 

@@ -20,6 +20,8 @@ SELECT line_id, creative, click, list(index ORDER BY place) AS indices,
 FROM ({EXAMPLE_TOKENS}) JOIN vocabulary USING (token)
 GROUP BY line_id, creative, click"""
 
+FEATURE_VECTOR_EXPORT = f"SELECT line_id, creative, click, indices FROM ({ENCODE_EXAMPLES})"
+
 ACTIVE_TRAINING_TOKENS = f"""
 WITH counts AS (
     SELECT creative, token, count(*) AS n, count(*) FILTER (click = 1) AS clicks

@@ -1,29 +1,36 @@
 """Size limits that choose between execution strategies. They never change what a job computes.
 
-All are ordinary Spark settings, for example ``--conf spark.clickloom.shardBytes=268435456``.
+All are ordinary Spark settings, for example ``--conf spark.clickloom.fitBytes=268435456``.
 """
 
 from pyspark.sql import SparkSession
 
-BROADCAST_BYTES = "spark.clickloom.broadcastBytes"
+LOOKUP_BYTES = "spark.clickloom.lookupBytes"
 HOT_KEY_ROWS = "spark.clickloom.hotKeyRows"
-SHARD_BYTES = "spark.clickloom.shardBytes"
+FIT_BYTES = "spark.clickloom.fitBytes"
 
 _MIB = 1 << 20
 
 
-def broadcast_bytes(spark: SparkSession) -> int:
-    """Largest measured size at which a join side is broadcast; -1 where the session forbids it."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * _MIB)))
+def lookup_bytes(spark: SparkSession) -> int:
+    """Size of the hash table that one task may build for a join."""
+    return int(spark.conf.get(LOOKUP_BYTES, str(64 * _MIB)))
+
+
+def may_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether a table of the measured ``size`` fits every task, in a session that allows broadcasts at all."""
+    return size <= lookup_bytes(spark) and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
 def hot_key_rows(spark: SparkSession) -> int:
     """Rows of one join key that a task may take before the key is salted."""
-    return int(spark.conf.get(HOT_KEY_ROWS, "1000000"))
+    return int(spark.conf.get(HOT_KEY_ROWS, "250000"))
+
+
+def fit_bytes(spark: SparkSession) -> int:
+    """Token text that one fitting task may read; a model with more is fitted by many tasks."""
+    return int(spark.conf.get(FIT_BYTES, str(512 * _MIB)))
 
 
-def shard_bytes(spark: SparkSession) -> int:
-    """Token text that one fitting task may read; a model with more is fitted in shards of this size."""
-    return int(spark.conf.get(SHARD_BYTES, str(512 * _MIB)))
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom import settings
 from clickloom.functions.times import from_epoch_ms
 from clickloom.functions.tokens import BIAS, single_line
 from clickloom.operators.ordering import number_rows
@@ -72,7 +73,8 @@ def write_models(models: DataFrame, folder: str, keep_others: bool = False) -> N
     Spark's external sort streams each file out, so a model needn't fit in memory.
     """
     lines = format_models(models).select(model_name(), F.nullif("token", F.lit(BIAS)).alias("order"), "line")
-    ordered = lines.repartition("model").sortWithinPartitions("model", "order").drop("order")
+    by_model = lines.repartition(settings.shuffle_partitions(models.sparkSession), "model")
+    ordered = by_model.sortWithinPartitions("model", "order").drop("order")
     writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     writer.partitionBy("model").text(folder)
 
