@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 
-from clickloom.functions.strict_json import parse_document, parse_objects, string_fields
+from clickloom.functions.strict_json import parse_object, parse_objects, string_fields
 
 PAYLOAD_COLUMNS = ("exconfig", "dsdata", "dsmetadata_v2")
 
@@ -26,14 +26,14 @@ _PLACEMENT = f"{string_fields(CREATIVE_FIELDS)}, data: struct<{string_fields(STO
 
 def auction(*only: str) -> Column:
     """``exconfig`` parsed: the auction details under ``pdata``, or ``only`` some of its leaves."""
-    return parse_document("exconfig", f"struct<pdata: struct<{string_fields(only) or _AUCTION}>>")
+    return parse_object("exconfig", f"pdata: struct<{string_fields(only) or _AUCTION}>")
 
 
 def contents(*only: str) -> Column:
     """``dsdata`` parsed: the content rows sent, of which the first was shown."""
-    return parse_objects("dsdata", f"struct<{string_fields(only or CONTENT_FIELDS)}>")
+    return parse_objects("dsdata", string_fields(only or CONTENT_FIELDS))
 
 
 def placement(*only: str) -> Column:
     """``dsmetadata_v2`` parsed: the creative and the store matched to the viewer, under ``ZIP``."""
-    return parse_document("dsmetadata_v2", f"struct<ZIP: struct<{string_fields(only) or _PLACEMENT}>>")
+    return parse_object("dsmetadata_v2", f"ZIP: struct<{string_fields(only) or _PLACEMENT}>")

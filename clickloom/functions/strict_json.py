@@ -2,14 +2,16 @@
 
 ``from_json`` alone stops after the first value and salvages what it can of broken input, so two
 records glued together, or a record followed by debris, would pass as sound. Here the text is
-parsed inside an envelope, and the envelope has to come out intact.
+put into an array before a seal that it can't know, and the seal has to come out as the second item.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SEAL = f"seal{uuid.uuid4().hex[:16]}"
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 
 
@@ -22,21 +24,19 @@ def is_json(text: str) -> Column:
     return F.expr(_is_json(text))
 
 
-def parse_document(text: str, schema: str) -> Column:
-    """The text as a value of the DDL type ``schema``; null if it is invalid or of another shape.
+def parse_object(text: str, fields: str) -> Column:
+    """The text as a struct with the DDL ``fields``; null if it is invalid or no object.
 
     A nested field of the wrong shape is null and leaves its siblings intact. String fields take
-    other values as their JSON text. Only texts that don't fit the schema are parsed a second time,
+    other values as their JSON text. Only texts that don't fit the fields are parsed a second time,
     to tell a wrong shape from bad syntax.
     """
-    return F.expr(_document(text, schema))
+    return F.expr(f"get({_objects(text, fields, is_bare='TRUE')}, 0)")
 
 
-def parse_objects(text: str, schema: str) -> Column:
-    """An array of objects of struct type ``schema``, a bare object counting as one; else null."""
-    bare, listed = _document(text, schema), _document(text, f"array<{schema}>")
-    items = rf"IF({text} RLIKE r'\A\s*+\{{', array({bare}), {listed})"
-    return F.expr(_let("items", items, "IF(forall(items, item -> item IS NOT NULL), items, NULL)"))
+def parse_objects(text: str, fields: str) -> Column:
+    """Like :func:`parse_object` for an array of objects, a bare object counting as an array of one."""
+    return F.expr(_objects(text, fields, is_bare=rf"{text} RLIKE r'\A\s*+\{{'"))
 
 
 def parsed_once(value: Column) -> Column:
@@ -48,7 +48,7 @@ def parsed_once(value: Column) -> Column:
 
 
 def string_fields(names: Iterable[str]) -> str:
-    """The DDL of one string field for each name, to be placed inside ``struct<...>``."""
+    """The DDL of one string field for each name."""
     return ", ".join(f"`{name}`: string" for name in names)
 
 
@@ -82,15 +82,19 @@ def _let(name: str, value: str, formula: str) -> str:
 
 
 def _is_json(text: str) -> str:
-    seal = f"string(xxhash64({text}))"
-    items = f"from_json(concat('[', {text}, ',', {seal}, ']'), 'array<string>', map({_STRICT}))"
-    return f"(slice({items}, 2, 2) <=> array({seal}))"
+    items = f"""from_json(concat('[', {text}, ',"{_SEAL}"]'), 'array<string>', map({_STRICT}))"""
+    return f"(slice({items}, 2, 2) <=> array('{_SEAL}'))"
 
 
-def _document(text: str, schema: str) -> str:
+def _objects(text: str, fields: str, is_bare: str) -> str:
+    # The array stands in an object because only then does from_json tell whether something was amiss.
+    opening, closing = f"""'{{"{_SEAL}":['""", f"""',[{{"{_SEAL}":true}}]]}}'"""
     envelope = f"""from_json(
-        concat('{{"body":[', {text}, '],"sealed":true}}'),
-        'body array<{schema}>, sealed boolean, misfit string',
+        IF({is_bare}, concat({opening}, '[', {text}, ']', {closing}), concat({opening}, {text}, {closing})),
+        '{_SEAL} array<array<struct<{fields}, {_SEAL}: boolean>>>, misfit string',
         map({_STRICT}, 'columnNameOfCorruptRecord', 'misfit'))"""
-    intact = f"envelope.sealed AND size(envelope.body) = 1 AND (envelope.misfit IS NULL OR {_is_json(text)})"
-    return _let("envelope", envelope, f"IF({intact}, get(envelope.body, 0), NULL)")
+    items, seal = f"get(envelope.{_SEAL}, 0)", f"get(get(envelope.{_SEAL}, 1), 0).{_SEAL}"
+    intact = f"""
+        {seal} AND (size({items}) = 1 OR NOT ({is_bare})) AND forall({items}, item -> item IS NOT NULL)
+        AND (envelope.misfit IS NULL OR {_is_json(text)})"""
+    return _let("envelope", envelope, f"IF({intact}, {items}, NULL)")

@@ -81,10 +81,11 @@ def _optimize(shards: DataFrame, slices: DataFrame) -> DataFrame:
     slices = _placed(slices, _SLICE).withColumn("summary", F.lit(None).cast("array<double>"))
     with closing(LoopState(spark)) as loop:
         while True:
-            state, found = loop.store(_one_pass(shards, slices), running=F.count("state"), finished=F.count("coeffs"))
-            if found["finished"]:
+            state = loop.store(_one_pass(shards, slices))
+            running, finished = state.agg(F.count("summary"), F.count("coeffs")).first()
+            if finished:
                 results.append(checkpoint(state.where("coeffs IS NOT NULL").select(*_SLICE, "coeffs")))
-            if not found["running"]:
+            if not running:
                 return reduce(DataFrame.union, results)
             slices = _with_model_summaries(state.where("summary IS NOT NULL"))
 

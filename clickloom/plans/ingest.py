@@ -26,7 +26,7 @@ def ingest_logs(
     hour_folder = "concat('log_date=', CAST(log_hour AS DATE), '/hour=', hour(log_hour))"
     parsed, found = storage.checkpoint_with_totals(
         logs.without_sound_text(logs.parse_lines(logs.read_log_folders(spark, log_dir, kind, day), kind)),
-        hours=F.expr(f"collect_set(struct({hour_folder}, status))"),
+        hours=F.expr(f"collect_set(array({hour_folder}, status))"),
     )
     loaded = {hour for hour, _ in found["hours"]}
 

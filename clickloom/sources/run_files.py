@@ -91,7 +91,9 @@ def write_tsv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None
 
 
 def read_tsv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).options(**_TSV, multiLine=True, mode="FAILFAST").csv(folder)
+    # Unless some other text stands for null, a quoted empty string would be read as null too.
+    options = {"multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+    return spark.read.schema(schema).options(**_TSV, **options).csv(folder)
 
 
 def write_summary(summary: DataFrame, folder: str) -> None:

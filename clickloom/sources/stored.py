@@ -4,7 +4,7 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,12 +39,11 @@ class Journal:
     def record(self, step: str, **facts) -> None:
         storage.write_note(self.spark, self._note(step), json.dumps(facts))
 
-    def record_table(self, step: str, rows: DataFrame, /, **totals: Column) -> DataFrame:
-        """Store ``rows`` as the step's table, with their count and the given aggregates as its facts."""
+    def record_table(self, step: str, rows: DataFrame, **facts) -> DataFrame:
+        """Store ``rows`` as the step's table and return that."""
         table = f"{step}-{uuid.uuid4().hex}"
-        observed, observation = storage.observe(rows, rows=F.count("*"), **totals)
-        stored = storage.write_table(observed, f"{self.folder}/{table}")
-        self.record(step, **observation.get, table=table, schema=rows.schema.jsonValue())
+        stored = storage.write_table(rows, f"{self.folder}/{table}")
+        self.record(step, **facts, table=table, schema=rows.schema.jsonValue())
         return stored
 
     def latest(self) -> DataFrame | None:

@@ -3,10 +3,11 @@
 Paths go through Hadoop's file system API, so any scheme that Spark can write to works here too.
 """
 
+import json
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,16 +34,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def observe(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, Observation]:
-    """``rows``, and an observation that holds the given aggregates once they have been computed."""
-    observation = Observation()
-    return rows.observe(observation, *(total.alias(name) for name, total in totals.items())), observation
-
-
 def checkpoint_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint ``rows`` and evaluate whole-table aggregates in the same pass."""
-    observed, observation = observe(rows, **totals)
-    return checkpoint(observed), observation.get
+    """Checkpoint ``rows`` and evaluate whole-table aggregates, of types that JSON has, in the same pass."""
+    name, aggregates = uuid.uuid4().hex, [total.alias(alias) for alias, total in totals.items()]
+    observed = rows.observe(name, *aggregates)
+    stored = checkpoint(observed)
+    # An Observation object would wait for a listener event, which a busy cluster may drop. In Spark 4.1
+    # it also leaves the session unserializable, which breaks any pyspark.ml model fitted later.
+    metrics = observed._jdf.queryExecution().observedMetrics().get(name)
+    return stored, json.loads((metrics.get() if metrics.isDefined() else stored.agg(*aggregates)._jdf.first()).json())
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -62,14 +62,13 @@ class LoopState:
         self._spark = spark
         self._latest: str | None = None
 
-    def store(self, rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
-        """Write the next state to a new folder, evaluating whole-table aggregates on the way."""
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the next state to a new folder and return it."""
         folder = output_folder(self._spark, None, "loop-state")
-        observed, observation = observe(rows, **totals)
-        stored = write_table(observed, folder)
+        stored = write_table(rows, folder)
         self.close()
         self._latest = folder
-        return stored, observation.get
+        return stored
 
     def close(self) -> None:
         """Remove the folder that the latest call of :meth:`store` created."""

@@ -135,7 +135,7 @@ class OnlineModels:
             settled = max(settled_before, (batch.last_click_ms or 0) - self.SETTLING_MS)
             examples = self._settled_examples(batch, settled_before, settled)
             updated = self._update(self._models(previous), examples, run_id)
-            self.journal.record_table(run_id, updated, settled_ms=F.lit(settled))
+            self.journal.record_table(run_id, updated, settled_ms=settled)
         changed = self.journal.table(run_id).where(F.col("run_id") == run_id)
         run_files.write_models(changed, f"{self.folder}/models_{run_id}")
 

@@ -33,12 +33,14 @@ def sql_rows(statement: str, data_dir: str) -> list[tuple]:
     return connect(data_dir).sql(statement).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The same columns, types and rows, in any order of rows."""
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """The same columns, types and rows, in any order of rows. Returns the number of rows."""
     connection = connect(data_dir)
     described = connection.sql(f"DESCRIBE {statement}").fetchall()
     assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
-    assert_same_rows(result, connection.sql(statement).fetchall())
+    expected = connection.sql(statement).fetchall()
+    assert_same_rows(result, expected)
+    return len(expected)
 
 
 def assert_same_rows(found: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple], tolerance=1e-9) -> None:
