@@ -58,8 +58,9 @@ def field_types(text: str) -> Column:
     A name that is repeated counts once, by its last value.
     """
     # With string values emptied, the remaining text of a value tells its type: "5" is no longer 5.
-    inside = r'(?:[^"\\]++|\\.)*+'
-    skeleton = rf"""regexp_replace({text}, r'("{inside}"\s*+:)|("){inside}(")', '$1$2$3')"""
+    inside = r'[^"\\]*(?:\\.[^"\\]*)*+'
+    name, string = rf'("{inside}"\s*:\s*)', f'("){inside}(")'
+    skeleton = f"regexp_replace({text}, r'{name}(?:{string})?|{string}', '$1$2$3$4$5')"
     entries = f"map_entries(from_json({skeleton}, 'map<string, string>', map({_STRICT})))"
     last_of_each = """
         IF(size(array_distinct(entries.key)) = size(entries), entries,

@@ -10,7 +10,6 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickloom import settings
 from clickloom.operators.fitting import tasks
@@ -44,27 +43,38 @@ def descend(rows: DataFrame, steps: int, rate: float, keys: Sequence[str] = ("cr
 def _fit(rows: DataFrame, keys: Sequence[str], method: type[Optimizer], **options) -> DataFrame:
     option_fields = F.struct(*(F.lit(value).alias(name) for name, value in options.items()))
     by_model = rows.select(
-        F.to_json(F.struct(*keys, option_fields.alias("options"))).alias("model"),
+        F.struct(*keys, option_fields.alias("options")).alias("model"),
         "line_id",
         "tokens",
         "click",
         "copies",
         "offset" if "offset" in rows.columns else F.lit(0.0).alias("offset"),
     )
-    sizes = by_model.groupBy("model").agg(F.sum(F.octet_length(F.concat_ws(" ", "tokens"))).alias("size"))
-    large = Lookup(sizes.where(F.col("size") > settings.fit_bytes(rows.sparkSession)), ["model"])
+    largest = _largest_models(by_model)
+    fitted = _fit_in_tasks(largest.join(by_model).where("size IS NULL OR place IS NOT NULL"), method)
+    too_large = largest.table.where("place IS NULL").drop("place")
+    if too_large.count():
+        fitted = fitted.union(fit_sharded(by_model, Lookup(too_large, ["model"]), method))
+    return fitted.select(*(f"model.{key}" for key in keys), "token", "coeff")
 
-    def fit_whole(key: tasks.Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return tasks.fit_whole(method, key[0].as_py(), batches)
 
-    small = large.join(by_model, "left_anti") if large.rows else by_model
-    fitted = small.drop("line_id").groupBy("model").applyInArrow(fit_whole, from_arrow_schema(tasks.COEFFICIENTS))
-    if large.rows:
-        fitted = fitted.union(fit_sharded(by_model, large, method))
-    return _restore_keys(fitted, rows.select(*keys))
+def _largest_models(rows: DataFrame) -> Lookup:
+    """The ``size`` of all models too large for a task, and that of the next largest with their ``place`` from 0."""
+    spark = rows.sparkSession
+    sizes = rows.groupBy("model").agg(F.sum(F.octet_length(F.concat_ws(" ", "tokens"))).alias("size"))
+    fits = F.col("size") <= settings.fit_bytes(spark)
+    next_largest = sizes.where(fits).orderBy(F.desc("size")).limit(settings.shuffle_partitions(spark))
+    placed = next_largest.withColumn("place", F.monotonically_increasing_id())
+    return Lookup(placed.unionByName(sizes.where(~fits), allowMissingColumns=True), ["model"])
+
 
+def _fit_in_tasks(rows: DataFrame, method: type[Optimizer]) -> DataFrame:
+    """Models with a ``place`` get tasks of their own, which start first; the small rest share as many again."""
+    count = settings.shuffle_partitions(rows.sparkSession)
+    task = F.coalesce(F.col("place") % count, count + F.pmod(F.hash("model"), count)).cast("int")
+    placed = rows.withColumn("task", task).drop("line_id", "size", "place").repartitionById(2 * count, "task")
+
+    def fit_whole(key: tasks.Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return tasks.fit_whole(method, key[0], batches)
 
-def _restore_keys(fitted: DataFrame, keys: DataFrame) -> DataFrame:
-    if not keys.columns:
-        return fitted.drop("model")
-    return fitted.withColumn("model", F.from_json("model", keys.schema)).select("model.*", "token", "coeff")
+    return placed.groupBy("model", "task").applyInArrow(fit_whole, tasks.spark_schema(rows, tasks.COEFFICIENTS))

@@ -12,12 +12,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickloom import settings
 from clickloom.functions import named
 from clickloom.operators.fitting import tasks
 from clickloom.operators.fitting.solver import Optimizer
+from clickloom.operators.fitting.tasks import spark_schema
 from clickloom.operators.joins import Lookup, lookup
 from clickloom.storage import LoopState, checkpoint, checkpoint_with_totals
 
@@ -33,7 +33,7 @@ def fit_sharded(rows: DataFrame, sizes: Lookup, method: type[Optimizer]) -> Data
     shard = F.pmod(F.xxhash64("line_id"), F.ceil(F.col("size") / shard_bytes))
     assigned = sizes.join(rows, "inner").withColumn("shard", shard).drop("line_id", "size")
     packed, found = checkpoint_with_totals(
-        _grouped(_placed(assigned, _SHARD), _SHARD).applyInArrow(tasks.pack_shard, from_arrow_schema(tasks.SHARDS)),
+        _grouped(_placed(assigned, _SHARD), _SHARD).applyInArrow(tasks.pack_shard, spark_schema(rows, tasks.SHARDS)),
         slice_bytes=F.sum(F.expr(_SLICE_BYTES)),
     )
     slices = checkpoint(_open_slices(packed.drop("packed"), _piece_bytes(rows, found["slice_bytes"]), method))
@@ -66,20 +66,19 @@ def _open_slices(shards: DataFrame, slice_bytes: float, method: type[Optimizer])
             origin="min(hash(tokens[0]))",
         )
     )
-    uses = shards.selectExpr(*_SHARD, "posexplode(arrays_zip(tokens, per_token)) AS (slot, use)").selectExpr(
-        *_SHARD, "slot", "use.tokens AS token", "use.per_token AS n"
+    uses = shards.selectExpr(*_SHARD, "posexplode(arrays_zip(tokens, n)) AS (slot, use)").selectExpr(
+        *_SHARD, "slot", "use.tokens AS token", "use.n"
     )
     dealt = lookup(uses, models, ["model"]).selectExpr("*", "pmod(bigint(hash(token)) - origin, slices) AS slice")
-    by_slice = _grouped(_placed(dealt, _SLICE), _SLICE)
-    return by_slice.applyInArrow(lambda held: tasks.open_slice(method, held), from_arrow_schema(tasks.NEW_SLICES))
+    by_slice, schema = _grouped(_placed(dealt, _SLICE), _SLICE), spark_schema(shards, tasks.NEW_SLICES)
+    return by_slice.applyInArrow(lambda key, held: tasks.open_slice(method, key, held), schema)
 
 
 def _optimize(shards: DataFrame, slices: DataFrame) -> DataFrame:
     """Run passes until every slice has given its ``coeffs``. Models that finish early drop out."""
-    spark = slices.sparkSession
-    results = [spark.createDataFrame([], "model string, slice bigint, coeffs array<double>").limit(0)]
+    results = [slices.selectExpr(*_SLICE, "array(0D) AS coeffs").limit(0)]
     slices = _placed(slices, _SLICE).withColumn("summary", F.lit(None).cast("array<double>"))
-    with closing(LoopState(spark)) as loop:
+    with closing(LoopState(slices.sparkSession)) as loop:
         while True:
             state = loop.store(_one_pass(shards, slices))
             running, finished = state.agg(F.count("summary"), F.count("coeffs")).first()
@@ -91,11 +90,11 @@ def _optimize(shards: DataFrame, slices: DataFrame) -> DataFrame:
 
 
 def _one_pass(shards: DataFrame, slices: DataFrame) -> DataFrame:
-    weights = slices.mapInArrow(tasks.send_weights, from_arrow_schema(tasks.WEIGHTS))
+    weights = slices.mapInArrow(tasks.send_weights, spark_schema(slices, tasks.WEIGHTS))
     with_weights = _grouped(shards, _SHARD).cogroup(_grouped(_placed(weights, _SHARD), _SHARD))
-    gradients = with_weights.applyInArrow(tasks.evaluate_shard, from_arrow_schema(tasks.GRADIENTS))
+    gradients = with_weights.applyInArrow(tasks.evaluate_shard, spark_schema(slices, tasks.GRADIENTS))
     with_gradients = _grouped(slices, _SLICE).cogroup(_grouped(_placed(gradients, _SLICE), _SLICE))
-    return with_gradients.applyInArrow(tasks.update_slice, from_arrow_schema(tasks.SLICES))
+    return with_gradients.applyInArrow(tasks.update_slice, spark_schema(slices, tasks.SLICES))
 
 
 def _with_model_summaries(slices: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ a slice of the model's coefficients. After each evaluation it *summarizes* its s
 numbers, and *advances* on the sum of all slices' summaries, so no step needs a whole vector.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +32,10 @@ class Evaluation(NamedTuple):
 
 @dataclass
 class Shard:
-    """Rows as arrays. ``slots[f, r]`` is the number, below ``size``, of the f-th token of row r."""
+    """Rows as arrays. ``slots[r, f]`` is the number, below ``size``, of the f-th token of row r."""
+
+    # Rows are worked through in blocks whose intermediate arrays stay in the processor's cache.
+    BLOCK_ROWS = 2048
 
     slots: np.ndarray
     size: int
@@ -49,30 +52,30 @@ class Shard:
             numbers.append(np.array([batch[name].to_numpy() for name in ("copies", "click", "offset")]))
         held = pa.chunked_array(encoded).unify_dictionaries().combine_chunks()
         copies, click, offset = np.hstack(numbers)
-        slots = np.ascontiguousarray(held.indices.to_numpy().reshape(len(click), -1).T, np.intp)
+        slots = held.indices.to_numpy().reshape(len(click), -1)
         return cls(slots, len(held.dictionary), copies, click, offset), held.dictionary
 
-    def compact(self) -> "Shard":
-        """The same rows in half the space, for storing."""
-        return replace(self, slots=self.slots.astype(np.int32))
-
     def count(self) -> Counts:
-        return Counts(self.copies.sum(), self.copies @ self.click, self._per_token(self.copies))
+        per_token = np.zeros(self.size)
+        for slots, copies, _, _ in self._blocks():
+            _add_to_tokens(per_token, slots, copies)
+        return Counts(self.copies.sum(), self.copies @ self.click, per_token)
 
     def evaluate(self, bias: float, coeffs: np.ndarray) -> Evaluation:
-        logit = self.offset + bias
-        for feature in self.slots:
-            logit += coeffs.take(feature, mode="clip")
-        softplus = np.maximum(logit, 0) + np.log1p(np.exp(-np.abs(logit)))
-        residual = self.copies * (np.exp(logit - softplus) - self.click)
-        loss = self.copies @ (softplus - self.click * logit)
-        return Evaluation(loss, bias * self.copies.sum(), residual.sum(), self._per_token(residual))
-
-    def _per_token(self, per_row: np.ndarray) -> np.ndarray:
-        sums = np.zeros(self.size)
-        for feature in self.slots:
-            np.add.at(sums, feature, per_row)
-        return sums
+        loss, residual, per_token = 0.0, 0.0, np.zeros(self.size)
+        for slots, copies, click, offset in self._blocks():
+            logit = coeffs.take(slots, mode="clip") @ np.ones(slots.shape[1]) + offset + bias
+            softplus = np.maximum(logit, 0) + np.log1p(np.exp(-np.abs(logit)))
+            residuals = copies * (np.exp(logit - softplus) - click)
+            loss += copies @ (softplus - click * logit)
+            residual += residuals.sum()
+            _add_to_tokens(per_token, slots, residuals)
+        return Evaluation(loss, bias * self.copies.sum(), residual, per_token)
+
+    def _blocks(self) -> Iterator[tuple[np.ndarray, ...]]:
+        for start in range(0, len(self.slots), self.BLOCK_ROWS):
+            rows = slice(start, start + self.BLOCK_ROWS)
+            yield self.slots[rows].astype(np.intp), self.copies[rows], self.click[rows], self.offset[rows]
 
 
 class GradientSteps:
@@ -201,6 +204,10 @@ class QuasiNewton:
 Optimizer = GradientSteps | QuasiNewton
 
 
+def _add_to_tokens(sums: np.ndarray, slots: np.ndarray, per_row: np.ndarray) -> None:
+    np.add.at(sums, slots.ravel(), per_row.repeat(slots.shape[1]))
+
+
 def _two_loop(products: np.ndarray) -> np.ndarray:
     """The L-BFGS step as a mix of the basis vectors, given all their dot products."""
     moves = [i for i in range(0, len(products) - 1, 2) if products[i, i + 1] > 0]

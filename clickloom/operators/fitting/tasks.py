@@ -1,41 +1,43 @@
 """The functions that Spark runs on each group of rows while fitting, and the frames they give.
 
-A model is named by a JSON text that holds its key columns and the options of its optimizer.
+Every frame starts with the column ``model``, a struct of the model's key columns and the ``options``
+of its optimizer. The schemas below list the columns after it.
 """
 
-import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from clickloom.functions.tokens import BIAS
 from clickloom.operators.fitting.solver import Counts, Evaluation, Optimizer, Shard
 
-# The grouping columns of a task: the model, and in a sharded fit also the shard or slice and the task.
+# The grouping columns of a task: the model, in a sharded fit the shard or slice, and the task's number.
 Key = tuple[pa.Scalar, ...]
 
-_TEXT, _ID, _NUMBER = pa.string(), pa.int64(), pa.float64()
-_TEXTS, _NUMBERS = pa.list_(_TEXT), pa.list_(_NUMBER)
+_ID, _NUMBER, _BYTES = pa.int64(), pa.float64(), pa.binary()
+_NUMBERS, _TOKENS = pa.list_(_NUMBER), pa.list_(pa.string())
 
-COEFFICIENTS = pa.schema({"model": _TEXT, "token": _TEXT, "coeff": _NUMBER})
-SHARDS = pa.schema(
-    {"model": _TEXT, "shard": _ID, "packed": pa.binary()}
-    | {"rows": _NUMBER, "clicks": _NUMBER, "per_token": _NUMBERS, "tokens": _TEXTS}
-)
-NEW_SLICES = pa.schema({"model": _TEXT, "slice": _ID, "state": pa.binary(), "tokens": _TEXTS})
-SLICES = pa.schema({"model": _TEXT, "slice": _ID, "state": pa.binary(), "summary": _NUMBERS, "coeffs": _NUMBERS})
-WEIGHTS = pa.schema(
-    {"model": _TEXT, "shard": _ID, "slice": _ID, "bias": _NUMBER, "slots": pa.list_(pa.int32()), "coeffs": _NUMBERS}
-)
+COEFFICIENTS = pa.schema({"token": pa.string(), "coeff": _NUMBER})
+SHARDS = pa.schema({"shard": _ID, "packed": _BYTES, "rows": _NUMBER, "clicks": _NUMBER, "n": _NUMBERS, "tokens": _TOKENS})
+NEW_SLICES = pa.schema({"slice": _ID, "state": _BYTES, "tokens": _TOKENS})
+SLICES = pa.schema({"slice": _ID, "state": _BYTES, "summary": _NUMBERS, "coeffs": _NUMBERS})
+WEIGHTS = pa.schema({"shard": _ID, "slice": _ID, "bias": _NUMBER, "slots": pa.list_(pa.int32()), "coeffs": _NUMBERS})
 GRADIENTS = pa.schema(
-    {"model": _TEXT, "slice": _ID, "shard": _ID}
-    | {"loss": _NUMBER, "bias": _NUMBER, "residual": _NUMBER, "per_token": _NUMBERS}
+    {"slice": _ID, "shard": _ID, "loss": _NUMBER, "bias": _NUMBER, "residual": _NUMBER, "per_token": _NUMBERS}
 )
 
 
+def spark_schema(source: DataFrame, columns: pa.Schema) -> StructType:
+    """The schema of a frame that has the ``model`` of ``source`` and then ``columns``."""
+    return StructType([source.schema["model"], *from_arrow_schema(columns)]).toNullable()
+
+
 @dataclass
 class Slice:
     """Some of a model's coefficients, and which shards use them.
@@ -50,84 +52,87 @@ class Slice:
     places: np.ndarray
 
     @staticmethod
-    def resume(row: dict) -> "Slice":
-        """A stored slice, after the step that its model's latest ``summary`` calls for."""
-        state = cloudpickle.loads(row["state"])
-        if row["summary"] is not None:
-            state.optimizer.advance(np.array(row["summary"]))
-        return state
+    def resume(state: pa.BinaryScalar, summary: pa.ListScalar) -> "Slice":
+        """A stored slice, after the step that its model's latest summary, if any, calls for."""
+        resumed = cloudpickle.loads(state.as_buffer())
+        if summary.is_valid:
+            resumed.optimizer.advance(summary.values.to_numpy())
+        return resumed
 
 
-def fit_whole(method: type[Optimizer], model: str, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def fit_whole(method: type[Optimizer], model: pa.Scalar, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fit a model whose rows are known to fit one task."""
     shard, tokens = Shard.encode(rows)
-    optimizer = method(shard.count(), True, **json.loads(model)["options"])
+    optimizer = method(shard.count(), owns_bias=True, **model["options"].as_py())
     while not optimizer.done:
         optimizer.advance(optimizer.summarize(shard.evaluate(*optimizer.weights())))
     if optimizer.has_optimum:
-        yield _batch(COEFFICIENTS, len(tokens) + 1, model, _after_bias(tokens), pa.array(_fitted(optimizer)))
+        yield _rows(COEFFICIENTS, model, token=_after_bias(tokens), coeff=pa.array(_fitted(optimizer)))
 
 
 def pack_shard(key: Key, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the tokens of a shard's rows once, so that no later pass touches text."""
     model, number, _ = key
     shard, tokens = Shard.encode(rows)
-    packed = cloudpickle.dumps(shard.compact())
-    yield _batch(SHARDS, 1, model, number, packed, *shard.count(), _lists([0, len(tokens)], tokens))
+    total, clicks, n = shard.count()
+    packed = cloudpickle.dumps(shard)
+    yield _rows(SHARDS, model, shard=number, packed=packed, rows=total, clicks=clicks, n=n, tokens=_one_list(tokens))
 
 
-def open_slice(method: type[Optimizer], uses: pa.Table) -> pa.Table:
+def open_slice(method: type[Optimizer], key: Key, uses: pa.Table) -> pa.Table:
     """Start the optimizer of a slice from the shards' uses of its tokens."""
-    uses = uses.sort_by([("shard", "ascending"), ("slot", "ascending")])
-    [about] = uses.slice(0, 1).to_pylist()
+    model, number, _ = key
+    uses = uses.drop_columns("model").sort_by([("shard", "ascending"), ("slot", "ascending")])
+    rows, clicks, shards = (uses[name][0].as_py() for name in ("rows", "clicks", "shards"))
     numbered = uses["token"].combine_chunks().dictionary_encode()
-    places = numbered.indices.to_numpy()
-    counts = Counts(about["rows"], about["clicks"], np.bincount(places, uses["n"].to_numpy()))
-    optimizer = method(counts, about["slice"] == 0, **json.loads(about["model"])["options"])
-    offsets = np.searchsorted(uses["shard"].to_numpy(), np.arange(about["shards"] + 1))
+    places, tokens = numbered.indices.to_numpy(), _after_bias(numbered.dictionary)
+
+    counts = Counts(rows, clicks, np.bincount(places, uses["n"].to_numpy()))
+    optimizer = method(counts, owns_bias=number.as_py() == 0, **model["options"].as_py())
+    offsets = np.searchsorted(uses["shard"].to_numpy(), np.arange(shards + 1))
     state = cloudpickle.dumps(Slice(optimizer, offsets, uses["slot"].to_numpy(), places))
-    tokens = _after_bias(numbered.dictionary)
-    return pa.table(_batch(NEW_SLICES, 1, about["model"], about["slice"], state, _lists([0, len(tokens)], tokens)))
+    return pa.table(_rows(NEW_SLICES, model, slice=number, state=state, tokens=_one_list(tokens)))
 
 
 def send_weights(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give every shard of an unfinished model the weights to evaluate next."""
-    for row in (row for batch in slices for row in batch.to_pylist()):
-        state = Slice.resume(row)
-        if not state.optimizer.done:
-            bias, coeffs = state.optimizer.weights()
-            shards = pa.array(np.arange(len(state.offsets) - 1))
-            slots, used = _lists(state.offsets, state.slots), _lists(state.offsets, coeffs[state.places])
-            yield _batch(WEIGHTS, len(shards), row["model"], shards, row["slice"], bias, slots, used)
+    for batch in slices:
+        for model, number, state, summary in zip(batch["model"], batch["slice"], batch["state"], batch["summary"]):
+            own = Slice.resume(state, summary)
+            if not own.optimizer.done:
+                bias, coeffs = own.optimizer.weights()
+                shards = pa.array(np.arange(len(own.offsets) - 1))
+                slots, used = _lists(own.offsets, own.slots), _lists(own.offsets, coeffs[own.places])
+                yield _rows(WEIGHTS, model, shard=shards, slice=number, bias=bias, slots=slots, coeffs=used)
 
 
 def evaluate_shard(key: Key, packed: pa.Table, weights: pa.Table) -> pa.Table:
     """Evaluate the weights received and answer each slice with its piece of the gradient."""
     model, number, _ = key
     if not packed or not weights:
-        return GRADIENTS.empty_table()
+        return pa.table({})
     shard = cloudpickle.loads(packed["packed"][0].as_buffer())
     [sent] = weights.sort_by("slice").combine_chunks().to_batches()
     slots, coeffs = sent["slots"].flatten().to_numpy(), np.empty(shard.size)
     coeffs[slots] = sent["coeffs"].flatten().to_numpy()
-    *sums, per_token = shard.evaluate(sent["bias"].to_numpy().sum(), coeffs)
-    pieces = _lists(sent["slots"].offsets, per_token[slots])
-    return pa.table(_batch(GRADIENTS, len(sent), model, sent["slice"], number, *sums, pieces))
+    found = shard.evaluate(sent["bias"].to_numpy().sum(), coeffs)
+    answers = found._replace(per_token=_lists(sent["slots"].offsets, found.per_token[slots]))
+    return pa.table(_rows(GRADIENTS, model, slice=sent["slice"], shard=number, **answers._asdict()))
 
 
-def update_slice(key: Key, own: pa.Table, gradients: pa.Table) -> pa.Table:
+def update_slice(key: Key, stored: pa.Table, gradients: pa.Table) -> pa.Table:
     """Take in the shards' answers and summarize them; a finished slice gives its ``coeffs`` instead."""
     model, number, _ = key
-    state = Slice.resume(own.to_pylist()[0])
-    if not state.optimizer.has_optimum:
-        return SLICES.empty_table()
-    if state.optimizer.done:
-        return pa.table(_batch(SLICES, 1, model, number, None, None, _fitted(state.optimizer)))
+    own = Slice.resume(stored["state"][0], stored["summary"][0])
+    if not own.optimizer.has_optimum:
+        return pa.table({})
+    if own.optimizer.done:
+        return pa.table(_rows(SLICES, model, slice=number, coeffs=_fitted(own.optimizer)))
     answers = gradients.sort_by("shard")
     sums = (answers[name].to_numpy().sum() for name in ("loss", "bias", "residual"))
-    per_token = np.bincount(state.places, answers["per_token"].combine_chunks().flatten().to_numpy())
-    summary = state.optimizer.summarize(Evaluation(*sums, per_token))
-    return pa.table(_batch(SLICES, 1, model, number, cloudpickle.dumps(state), summary, None))
+    per_token = np.bincount(own.places, answers["per_token"].combine_chunks().flatten().to_numpy())
+    summary = own.optimizer.summarize(Evaluation(*sums, per_token))
+    return pa.table(_rows(SLICES, model, slice=number, state=cloudpickle.dumps(own), summary=summary))
 
 
 def _fitted(optimizer: Optimizer) -> np.ndarray:
@@ -136,17 +141,30 @@ def _fitted(optimizer: Optimizer) -> np.ndarray:
 
 
 def _after_bias(tokens: pa.Array) -> pa.Array:
-    return pa.concat_arrays([pa.array([BIAS]), tokens.cast(_TEXT)])
+    return pa.concat_arrays([pa.array([BIAS]), tokens.cast(pa.string())])
 
 
 def _lists(offsets, values) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def _batch(schema: pa.Schema, length: int, *values) -> pa.RecordBatch:
-    """``length`` rows. An Arrow array gives a whole column; any other value stands in every row."""
-    columns = [
-        value if isinstance(value, pa.Array) else pa.repeat(pa.scalar(value, field.type), length)
-        for field, value in zip(schema, values, strict=True)
-    ]
-    return pa.record_batch(columns, schema)
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return _lists([0, len(values)], values)
+
+
+def _rows(schema: pa.Schema, model: pa.Scalar, **values) -> pa.RecordBatch:
+    """An Arrow array gives a whole column. Any other value, null by default, stands in every row."""
+    arrays = {name: value for name, value in values.items() if isinstance(value, pa.Array)}
+    length = max(map(len, arrays.values()), default=1)
+
+    def column(field: pa.Field) -> pa.Array:
+        if field.name in arrays:
+            return arrays[field.name]
+        return pa.repeat(pa.scalar(values.get(field.name), field.type), length)
+
+    models = pa.repeat(model, length).cast(_nullable(model.type))
+    return pa.record_batch([models, *map(column, schema)], ["model", *schema.names])
+
+
+def _nullable(kind: pa.DataType) -> pa.DataType:
+    return pa.struct({field.name: _nullable(field.type) for field in kind}) if pa.types.is_struct(kind) else kind

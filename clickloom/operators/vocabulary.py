@@ -54,9 +54,12 @@ def encode(examples: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     Tokens that the vocabulary lacks have no slot. The other columns must tell the examples apart.
     """
-    slots = TokenLookup(vocabulary.select("token", "index"))
+    slots = TokenLookup(vocabulary.select("token", "index", feature_position()))
     others = [column for column in examples.columns if column != "tokens"]
-    encoded = slots.join_tokens(examples).groupBy(*others).agg(F.expr("sort_array(collect_list(index)) AS indices"))
+    # One aggregate per feature, unlike a collected list, lets Spark group without sorting.
+    per_feature = ", ".join(f"max(IF(position = {i}, index, NULL))" for i in range(len(FEATURES)))
+    indices = named(indices=f"sort_array(array_compact(array({per_feature})))")
+    encoded = slots.join_tokens(examples).groupBy(*others).agg(*indices)
     return encoded.withColumn("vector_size", F.expr(f"{slots.rows}L"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom import storage
 from clickloom.concurrency import concurrently
-from clickloom.functions import named, payloads
+from clickloom.functions import named
 from clickloom.functions.strict_json import is_json
 from clickloom.functions.times import log_date
 from clickloom.functions.tokens import FEATURE_COLUMNS
@@ -82,12 +82,14 @@ def quarantine_incomplete_examples(spark: SparkSession, data_dir: str, output_di
     They are written to ``quarantined_examples``, and all others, filled, to ``accepted_examples``.
     """
     folder = storage.output_folder(spark, output_dir, "validation")
-    bad_json = _names_where({column: ~is_json(column) for column in payloads.PAYLOAD_COLUMNS})
-    null_features = _names_where({feature: F.isnull(feature.lower()) for feature in REQUIRED_FEATURES})
-
-    impressions = inputs.impressions(spark, data_dir).where(has_payloads())
-    examples = extract_features(impressions.withColumn("bad_json", bad_json), "bad_json").drop("copies")
-    checked = storage.checkpoint(examples.withColumn("null_features", null_features))
+    # A payload that yields a value is valid, so only the few others need to be looked at again.
+    yielded = {"exconfig": "li", "dsdata": "html", "dsmetadata_v2": "creative"}
+    findings = {
+        "bad_json": _names_where({payload: F.isnull(value) & ~is_json(payload) for payload, value in yielded.items()}),
+        "null_features": _names_where({feature: F.isnull(feature.lower()) for feature in REQUIRED_FEATURES}),
+    }
+    examples = extract_features(inputs.impressions(spark, data_dir).where(has_payloads()), *yielded)
+    checked = storage.checkpoint(examples.withColumns(findings).drop("copies", *yielded))
     fails = "size(bad_json) + size(null_features) > 0"
     failing = checked.where(fails).select("line_id", "creative", "bad_json", "null_features")
     accepted = fill_features(checked.where(f"NOT {fails}").drop("bad_json", "null_features"))

@@ -10,7 +10,7 @@ from clickloom.functions.logistic import sigmoid
 from clickloom.functions.times import to_epoch_ms
 from clickloom.functions.tokens import feature_of
 from clickloom.operators import stored_models
-from clickloom.operators.joins import Lookup
+from clickloom.operators.joins import as_of_join
 from clickloom.operators.scoring import CurrentModels, Scorer
 from clickloom.operators.segments import best_creatives
 from clickloom.operators.stored_models import MODEL_KEY
@@ -33,18 +33,14 @@ def score_as_of_serving_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every example with the model that was in force when it was served, so that no later one leaks in."""
     lines = inputs.model_lines(spark, data_dir)
     terms = stored_models.in_sequence(stored_models.versions(lines)).select(
-        *MODEL_KEY,
-        "model_time",
-        to_epoch_ms("model_time").alias("from_ms"),
-        to_epoch_ms("replaced_at").alias("until_ms"),
+        *MODEL_KEY, "model_time", to_epoch_ms("model_time").alias("since"), to_epoch_ms("replaced_at").alias("until")
     )
-    in_force, scorer, examples = concurrently(
+    examples = inputs.examples(spark, data_dir).select("line_id", "creative", "createdtime", "tokens")
+    served, scorer = concurrently(
         spark,
-        lambda: Lookup(terms, ["creative"]),
+        lambda: as_of_join(examples, terms, "creative", "createdtime"),
         lambda: Scorer(stored_models.coefficients(lines), MODEL_KEY),
-        lambda: inputs.examples(spark, data_dir).select("line_id", "creative", "createdtime", "tokens"),
     )
-    served = in_force.join(examples, where="createdtime >= from_ms AND (until_ms IS NULL OR createdtime < until_ms)")
     shown = ["line_id", *MODEL_KEY, "model_time"]
     return scorer.score(served.select(*shown, "tokens")).selectExpr(*shown, f"{sigmoid('logit')} AS probability")
 

@@ -1,12 +1,14 @@
 """Joins give the rows of a plain join on every path, and no task is left alone with a hot key."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom import settings
 from clickloom.operators.attribution import delay_to_next_click
-from clickloom.operators.joins import Lookup, left_join_repeats, lookup
+from clickloom.operators.joins import Lookup, as_of_join, left_join_repeats, lookup
 from clickloom.operators.scoring import Scorer
 from clickloom.operators.token_lookup import TokenLookup
 from tests.compare import assert_same_rows
@@ -81,6 +83,19 @@ def test_a_score_does_not_depend_on_the_order_of_its_terms(spark, either_join):
     assert scored.select("matched", "logit").distinct().collect() == [(20, pytest.approx(sum(weights.values())))]
 
 
+def test_as_of_join(spark, either_join):
+    starts = {"regular": list(range(0, 100, 5)), "bursty": [-7, 40, 40, 41, 42, 99], "once": [50]}
+    terms = [(key, i, *span) for key, times in starts.items() for i, span in enumerate(pairwise([*times, None]))]
+    events = [(key, time) for key in (*starts, "never", None) for time in (None, -(2**63), *range(-10, 110), 2**63 - 1)]
+
+    def in_force(key: str | None, time: int | None) -> int | None:
+        return max((i for i, since in enumerate(starts.get(key, [])) if time is not None and since <= time), default=None)
+
+    rows = spark.createDataFrame(events, "key string, time long")
+    joined = as_of_join(rows, spark.createDataFrame(terms, "key string, term int, since long, until long"), "key", "time")
+    assert_same_rows(joined, [(*event, in_force(*event)) for event in events])
+
+
 def test_delay_to_the_next_click(spark, either_join):
     shown = [(request, time) for request in ("hot", "cold", None) for time in range(-25, 60)] + [("hot", 3), ("hot", None)]
     clicked = [("hot", time) for time in (-12, 0, 0, 10, 19, 20, 45, None)] + [(None, 5), ("other", 5)]
