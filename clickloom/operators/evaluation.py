@@ -106,7 +106,8 @@ def approximate_auc(scored: DataFrame, by: Sequence[str], max_error: float, bin_
     """
     bins = _score_levels(scored, by, f"rint({rank_score()} / {bin_width}D)")
     error = "try_divide(sum(double(clicked) * (seen - clicked)) / 2, double(sum(clicked)) * sum(seen - clicked))"
-    binned = checkpoint(bins.groupBy(*by).agg(*_auc_from_levels(), *named(close=f"coalesce({error}, 0) <= {max_error}")))
+    close = named(close=f"coalesce({error}, 0) <= {max_error}")
+    binned = checkpoint(bins.groupBy(*by).agg(*_auc_from_levels(), *close))
     unsure = Lookup(binned.where("NOT close").select(*by), by)
     sure = binned.where("close").drop("close")
     if not unsure.rows:
@@ -134,9 +135,8 @@ def threshold_errors(scored: DataFrame, by: Sequence[str], percents: Sequence[in
 
 def decile_lift(scored: DataFrame) -> DataFrame:
     """Predicted against real click rates by exact tenth of all examples, highest scores first."""
-    ranked = number_rows(
-        scored.selectExpr("line_id", "click", "logit", f"{rank_score()} AS score"), [], [F.desc("score"), "line_id"], "place"
-    )
+    scores = scored.selectExpr("line_id", "click", "logit", f"{rank_score()} AS score")
+    ranked = number_rows(scores, [], [F.desc("score"), "line_id"], "place")
     deciles = ranked.groupBy(F.expr("int(10 * place DIV place_total) + 1 AS decile")).agg(
         *named(n="count(*)", clicks="sum(click)", mean_probability=f"avg({sigmoid('logit')})", click_rate="avg(click)")
     )
@@ -150,7 +150,8 @@ def decile_lift(scored: DataFrame) -> DataFrame:
 
 def _score_levels(scored: DataFrame, by: Sequence[str], score: str, **also: str) -> DataFrame:
     """Per distinct score, the examples ``seen`` and ``clicked``, and the same ``_so_far`` from the top."""
-    levels = scored.groupBy(*by, *named(score=score)).agg(*named(seen="sum(copies)", clicked="sum(copies * click)", **also))
+    counts = named(seen="sum(copies)", clicked="sum(copies * click)", **also)
+    levels = scored.groupBy(*by, *named(score=score)).agg(*counts)
     return running_totals(levels, by, [F.desc("score")], seen_so_far=F.col("seen"), clicked_so_far=F.col("clicked"))
 
 

@@ -51,30 +51,31 @@ def _fit(rows: DataFrame, keys: Sequence[str], method: type[Optimizer], **option
         "offset" if "offset" in rows.columns else F.lit(0.0).alias("offset"),
     )
     largest = _largest_models(by_model)
-    fitted = _fit_in_tasks(largest.join(by_model).where("size IS NULL OR place IS NOT NULL"), method)
-    too_large = largest.table.where("place IS NULL").drop("place")
+    fitted = _fit_in_tasks(largest.join(by_model).where("too_large IS NOT TRUE"), method)
+    too_large = largest.table.where("too_large").select("model", "size")
     if too_large.count():
         fitted = fitted.union(fit_sharded(by_model, Lookup(too_large, ["model"]), method))
     return fitted.select(*(f"model.{key}" for key in keys), "token", "coeff")
 
 
 def _largest_models(rows: DataFrame) -> Lookup:
-    """The ``size`` of all models too large for a task, and that of the next largest with their ``place`` from 0."""
+    """All models ``too_large`` for a task, and the next largest, one per partition, with their ``place`` from 0."""
     spark = rows.sparkSession
-    sizes = rows.groupBy("model").agg(F.sum(F.octet_length(F.concat_ws(" ", "tokens"))).alias("size"))
-    fits = F.col("size") <= settings.fit_bytes(spark)
-    next_largest = sizes.where(fits).orderBy(F.desc("size")).limit(settings.shuffle_partitions(spark))
+    size = F.sum(F.octet_length(F.concat_ws(" ", "tokens")))
+    sizes = rows.groupBy("model").agg(size.alias("size"), (size > settings.fit_bytes(spark)).alias("too_large"))
+    next_largest = sizes.where("NOT too_large").orderBy(F.desc("size")).limit(settings.shuffle_partitions(spark))
     placed = next_largest.withColumn("place", F.monotonically_increasing_id())
-    return Lookup(placed.unionByName(sizes.where(~fits), allowMissingColumns=True), ["model"])
+    return Lookup(placed.unionByName(sizes.where("too_large"), allowMissingColumns=True), ["model"])
 
 
 def _fit_in_tasks(rows: DataFrame, method: type[Optimizer]) -> DataFrame:
     """Models with a ``place`` get tasks of their own, which start first; the small rest share as many again."""
     count = settings.shuffle_partitions(rows.sparkSession)
     task = F.coalesce(F.col("place") % count, count + F.pmod(F.hash("model"), count)).cast("int")
-    placed = rows.withColumn("task", task).drop("line_id", "size", "place").repartitionById(2 * count, "task")
+    needed = rows.select("model", "tokens", "click", "copies", "offset", task.alias("task"))
+    by_model = needed.repartitionById(2 * count, "task").groupBy("model", "task")
 
     def fit_whole(key: tasks.Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return tasks.fit_whole(method, key[0], batches)
 
-    return placed.groupBy("model", "task").applyInArrow(fit_whole, tasks.spark_schema(rows, tasks.COEFFICIENTS))
+    return by_model.applyInArrow(fit_whole, tasks.spark_schema(rows, tasks.COEFFICIENTS))

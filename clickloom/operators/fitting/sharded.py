@@ -110,7 +110,8 @@ def _placed(rows: DataFrame, key: list[str]) -> DataFrame:
     """Send a model's pieces to consecutive tasks. There are too few of them for a hash to spread them evenly."""
     model, piece = key
     count = settings.shuffle_partitions(rows.sparkSession)
-    return rows.withColumn("task", F.pmod(F.hash(model) + F.col(piece), count).cast("int")).repartitionById(count, "task")
+    task = F.pmod(F.hash(model) + F.col(piece), count).cast("int")
+    return rows.withColumn("task", task).repartitionById(count, "task")
 
 
 def _grouped(placed: DataFrame, key: list[str]) -> GroupedData:

@@ -113,7 +113,9 @@ class QuasiNewton:
     """
 
     MEMORY = 6
-    # Without a penalty the optimum may lie at infinity, so the search ends on slow progress.
+    # A step is accepted if it gains this share of what the slope promised; otherwise it is shortened.
+    SUFFICIENT_GAIN, SHORTENING, SHORTEST_STEP = 1e-4, 3, 1e-6
+    # Without a penalty the optimum may lie at infinity, so the search also ends on slow progress.
     TOLERANCE, USUAL_ITERATIONS, SLOW_PROGRESS = 1e-6, 100, 1e-5
     MAX_ITERATIONS = 5_000
 
@@ -123,17 +125,14 @@ class QuasiNewton:
         self.has_optimum = self.bias_l2 > 0 or 0 < counts.clicks < counts.rows
         self.done = not self.has_optimum
 
-        rate = (counts.clicks + 0.5) / (counts.rows + 1)
+        click_rate = (counts.clicks + 0.5) / (counts.rows + 1)
         self.share = counts.per_token / counts.rows
-        noise = rate * (1 - rate)
-        curvature = np.r_[noise + self.bias_l2, noise * self.share * (1 - self.share) + l2 + self.bias_l2 * self.share**2]
-        # A scale of 0 pins a coefficient at 0: an unpenalized token that all rows hold, a foreign bias.
-        self.scale = np.divide(1, np.sqrt(curvature), out=np.zeros_like(curvature), where=curvature > 0)
-        self.scale[0] *= owns_bias
+        self.scale = self._standard_units(click_rate)
 
+        # ``point`` is the best one so far, and ``trial`` the one being evaluated.
         self.trial = np.zeros_like(self.scale)
         if owns_bias and not self.bias_l2:
-            self.trial[0] = np.log(rate / (1 - rate)) / self.scale[0]
+            self.trial[0] = np.log(click_rate / (1 - click_rate)) / self.scale[0]
         self.point, self.value, self.step, self.iterations = self.trial, np.inf, 1.0, 0
         self.gradient = self.trial_gradient = self.direction = np.zeros_like(self.scale)
         self.history = np.zeros((2 * self.MEMORY - 2, len(self.scale)), np.float32)
@@ -144,6 +143,7 @@ class QuasiNewton:
         return plain[0] - self.share @ plain[1:], plain[1:]
 
     def summarize(self, found: Evaluation) -> np.ndarray:
+        """This slice's terms of the objective, the expected gain, the unsettled weights and the dot products."""
         coeffs, bias = self.weights()[1], found.bias / self.rows
         by_bias = found.residual / self.rows + self.bias_l2 * bias
         by_token = found.per_token / self.rows + self.l2 * coeffs - self.share * by_bias
@@ -153,25 +153,18 @@ class QuasiNewton:
         value += self.l1 * np.abs(coeffs).sum() + self.l2 / 2 * (coeffs @ coeffs)
         expected_gain = self._slope(self.point, self.gradient) @ (self.point - self.trial)
         basis = self._basis()
-        tolerance = self.l2 * 1e-4 or self.l1 / 20 or self.TOLERANCE
-        unsettled = np.count_nonzero(np.abs(basis[-1]) > tolerance * self.scale)
+        unsettled = np.count_nonzero(np.abs(basis[-1]) > self._flat_slope() * self.scale)
         return np.append([value, expected_gain, unsettled], basis @ basis.T)
 
     def advance(self, summary: np.ndarray) -> None:
+        """Weigh the trial by the sum of all slices' summaries, and either finish or choose the next one."""
         value, expected_gain, unsettled = summary[:3]
-        gain = self.value - value
         if not unsettled:
             self.done = True
-        elif gain > max(1e-4 * expected_gain, 0):
-            basis = self._basis()
-            self.direction = -_two_loop(summary[3:].reshape(len(basis), -1)) @ basis
-            self.history = basis[2:-1].astype(np.float32)
-            self.point, self.gradient, self.value, self.step = self.trial, self.trial_gradient, value, 1.0
-            self.iterations += 1
-            enough = self.SLOW_PROGRESS if self.iterations > self.USUAL_ITERATIONS else self.TOLERANCE * value
-            self.done = not (self.l1 or self.l2) and max(gain, expected_gain) < enough
-        elif self.step > 1e-6:
-            self.step /= 3
+        elif self.value - value > max(self.SUFFICIENT_GAIN * expected_gain, 0):
+            self._accept_trial(value, expected_gain, summary[3:])
+        elif self.step > self.SHORTEST_STEP:
+            self.step /= self.SHORTENING
         elif self.history.any():
             self.history, self.step = np.zeros_like(self.history), 1.0
             self.direction = -self._slope(self.point, self.gradient)
@@ -179,14 +172,40 @@ class QuasiNewton:
             # Not even a short step straight downhill helps: the point is as good as doubles allow.
             self.trial, self.done = self.point, True
 
-        if self.iterations > self.MAX_ITERATIONS:
-            raise ArithmeticError(f"A model did not converge in {self.MAX_ITERATIONS} iterations.")
         if not self.done:
             self.trial = self.point + self.step * self.direction
             if self.l1:
                 orthant = np.where(self.point != 0, self.point, -self._slope(self.point, self.gradient))
                 self.trial[1:] *= (self.trial * orthant > 0)[1:]
 
+    def _accept_trial(self, value: float, expected_gain: float, products: np.ndarray) -> None:
+        self.iterations += 1
+        if self.iterations > self.MAX_ITERATIONS:
+            raise ArithmeticError(f"A model did not converge in {self.MAX_ITERATIONS} iterations.")
+        enough = self.SLOW_PROGRESS if self.iterations > self.USUAL_ITERATIONS else self.TOLERANCE * value
+        self.done = not (self.l1 or self.l2) and max(self.value - value, expected_gain) < enough
+
+        basis = self._basis()
+        self.direction = -_two_loop(products.reshape(len(basis), -1)) @ basis
+        self.history = basis[2:-1].astype(np.float32)
+        self.point, self.gradient, self.value, self.step = self.trial, self.trial_gradient, value, 1.0
+
+    def _standard_units(self, click_rate: float) -> np.ndarray:
+        """The unit of each weight in which the objective first curves by 1.
+
+        A unit of 0 pins a weight at 0: that of an unpenalized token in all rows, and another slice's bias.
+        """
+        noise = click_rate * (1 - click_rate)
+        of_tokens = noise * self.share * (1 - self.share) + self.l2 + self.bias_l2 * self.share**2
+        curvature = np.append((noise + self.bias_l2) * self.owns_bias, of_tokens)
+        return np.divide(1, np.sqrt(curvature), out=np.zeros_like(curvature), where=curvature > 0)
+
+    def _flat_slope(self) -> float:
+        """The slope at which a weight counts as settled. Under a squared penalty it is then about 1e-4 off."""
+        if self.l2:
+            return self.l2 * 1e-4
+        return self.l1 / 20 if self.l1 else self.TOLERANCE
+
     def _slope(self, point: np.ndarray, gradient: np.ndarray) -> np.ndarray:
         """The gradient with the absolute-value penalty added; at a kink, its smallest choice."""
         if not self.l1:

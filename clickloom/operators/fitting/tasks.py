@@ -24,7 +24,9 @@ _ID, _NUMBER, _BYTES = pa.int64(), pa.float64(), pa.binary()
 _NUMBERS, _TOKENS = pa.list_(_NUMBER), pa.list_(pa.string())
 
 COEFFICIENTS = pa.schema({"token": pa.string(), "coeff": _NUMBER})
-SHARDS = pa.schema({"shard": _ID, "packed": _BYTES, "rows": _NUMBER, "clicks": _NUMBER, "n": _NUMBERS, "tokens": _TOKENS})
+SHARDS = pa.schema(
+    {"shard": _ID, "packed": _BYTES, "rows": _NUMBER, "clicks": _NUMBER, "n": _NUMBERS, "tokens": _TOKENS}
+)
 NEW_SLICES = pa.schema({"slice": _ID, "state": _BYTES, "tokens": _TOKENS})
 SLICES = pa.schema({"slice": _ID, "state": _BYTES, "summary": _NUMBERS, "coeffs": _NUMBERS})
 WEIGHTS = pa.schema({"shard": _ID, "slice": _ID, "bias": _NUMBER, "slots": pa.list_(pa.int32()), "coeffs": _NUMBERS})

@@ -71,10 +71,12 @@ def left_join_repeats(left: DataFrame, right: DataFrame, key: str, row_id: str)
     each. A left row belongs to one row of the grid and a right row to one column.
     """
     measured = Lookup(right.where(F.col(key).isNotNull()), [key])
+    side = max(1, int(settings.hot_key_rows(left.sparkSession) ** 0.5))
     if measured.is_small:
-        return measured.join(left)
+        multiplies = measured.table.groupBy(key).count().where(F.col("count") > side).count() > 0
+        evenly = left.repartition(settings.shuffle_partitions(left.sparkSession), row_id)
+        return measured.join(evenly if multiplies else left)
 
-    side = max(1, int(settings.hot_key_rows(left.sparkSession) ** 0.5))
     sides = left.select(key, F.lit(True).alias("_left")).union(measured.table.select(key, F.lit(False)))
     m, k = F.count_if("_left"), F.count_if(~F.col("_left"))
 

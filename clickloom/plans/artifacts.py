@@ -75,7 +75,9 @@ def run_artifact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         per_run(files, model_files="count(*)", rejected_model_lines="sum(rejected)"),
         per_run(vocabularies, rejected_vocab_lines="count_if(NOT is_valid)"),
         per_run(creatives, models="count_if(has_bias)", biasless="count_if(NOT has_bias)"),
-        per_run(indices, vocabulary_size="count(*)", index_gaps="max(index) + 1 - count(*)", conflicts="sum(conflicts)"),
+        per_run(
+            indices, vocabulary_size="count(*)", index_gaps="max(index) + 1 - count(*)", conflicts="sum(conflicts)"
+        ),
         per_run(tokens, unknown_tokens="count_if(NOT listed)"),
     ]
     return reduce(lambda left, right: left.join(right, "run_id", "full"), findings).fillna(0)

@@ -58,7 +58,8 @@ SELECT run_id,
        (SELECT count(DISTINCT creative) - count(DISTINCT creative) FILTER (token = 'bias')
         FROM weights WHERE run_id = run.run_id) AS biasless,
        (SELECT count(DISTINCT index) FROM entries WHERE run_id = run.run_id) AS vocabulary_size,
-       (SELECT coalesce(max(index) + 1 - count(DISTINCT index), 0) FROM entries WHERE run_id = run.run_id) AS index_gaps,
+       (SELECT coalesce(max(index) + 1 - count(DISTINCT index), 0)
+        FROM entries WHERE run_id = run.run_id) AS index_gaps,
        (SELECT count(*) FROM entries WHERE run_id = run.run_id AND conflict) AS conflicts,
        (SELECT count(DISTINCT token) FROM weights ANTI JOIN entries USING (run_id, token)
         WHERE run_id = run.run_id AND token != 'bias') AS unknown_tokens

@@ -1,4 +1,4 @@
-"""Judge the stored models against the clicks of the loaded logs."""
+"""Measure the stored models against the clicks of the loaded logs."""
 
 from pyspark.sql import DataFrame, SparkSession
 

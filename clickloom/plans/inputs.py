@@ -15,7 +15,7 @@ from clickloom.storage import checkpoint
 
 def impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions, for jobs that go on to parse their JSON payloads."""
-    return spread_for_parsing(read_table(spark, data_dir, "ad_impressions"))
+    return spread_for_parsing(read_table(spark, data_dir, "ad_impressions"), "line_id")
 
 
 def clicks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,10 +52,11 @@ def model_registry_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def publish_current_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Make ``current_models`` hold one clean file per creative, and return the files' lines as read back."""
-    folder = f"{storage.output_folder(spark, output_dir, 'publish')}/current_models"
+    """Make ``models_current`` hold one clean file per creative, and return the files' lines as read back."""
+    output_dir = storage.output_folder(spark, output_dir, "publish")
     models = storage.checkpoint(inputs.current_models(spark, data_dir))
-    run_files.write_models(models, folder)
+    run_files.write_models(models, output_dir, "current")
+    folder = run_files.run_folder(output_dir, "models", "current")
 
     # Lines may show an altered creative, so a file is traced back to its own by name.
     owners = models.where("token = 'bias'").select(run_files.model_name(), "creative")

@@ -30,7 +30,13 @@ SUMMARY_SCHEMA = """
     tp bigint, tn bigint, fp bigint, fn bigint"""
 SUMMARY_FIELDS = [field.split()[0] for field in SUMMARY_SCHEMA.split(",")]
 
-_TSV = {"sep": "\t", "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_TSV = {
+    "sep": "\t",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _DECIMAL = r"\A[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?+\z"
 
 
@@ -39,10 +45,11 @@ def new_run_id() -> str:
     return base64.b32encode(uuid.uuid4().bytes).decode()[:7]
 
 
-def check_run_id(run_id: str) -> str:
+def run_folder(output_dir: str, output: str, run_id: str) -> str:
+    """Where a run keeps one of its outputs. Writers replace nothing but such a folder."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9.-]*", run_id):
         raise ValueError(f"A run id consists of letters, digits, '.' and '-', unlike {run_id!r}.")
-    return run_id
+    return f"{output_dir}/{output}_{run_id}"
 
 
 def model_name() -> Column:
@@ -66,28 +73,28 @@ def format_models(models: DataFrame) -> DataFrame:
     return entries.withColumn("line", F.concat_ws("\t", "entry", "coeff"))
 
 
-def write_models(models: DataFrame, folder: str, keep_others: bool = False) -> None:
+def write_models(models: DataFrame, output_dir: str, run_id: str, keep_others: bool = False) -> None:
     """Write one file per creative of ``(creative, run_id, token, coeff)``: the bias, then tokens in order.
 
-    The folder ends up with these models only, or with ``keep_others`` also with those it had before.
+    ``models_<run id>`` ends up with these models only, or with ``keep_others`` also with those it had before.
     Spark's external sort streams each file out, so a model needn't fit in memory.
     """
     lines = format_models(models).select(model_name(), F.nullif("token", F.lit(BIAS)).alias("order"), "line")
     by_model = lines.repartition(settings.shuffle_partitions(models.sparkSession), "model")
     ordered = by_model.sortWithinPartitions("model", "order").drop("order")
     writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    writer.partitionBy("model").text(folder)
+    writer.partitionBy("model").text(run_folder(output_dir, "models", run_id))
 
 
-def write_vocabulary(vocabulary: DataFrame, folder: str) -> None:
+def write_vocabulary(vocabulary: DataFrame, output_dir: str, run_id: str) -> None:
     """Write ``(index, token)`` as lines. The part files, taken by name, are in index order."""
     lines = vocabulary.select("index", F.concat_ws("\t", "index", single_line("token")).alias("line"))
-    lines.orderBy("index").select("line").write.mode("overwrite").text(folder)
+    lines.orderBy("index").select("line").write.mode("overwrite").text(run_folder(output_dir, "tokens", run_id))
 
 
-def write_tsv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+def write_tsv(rows: DataFrame, folder: str) -> None:
     """Write tab-separated records without header, quoted as in RFC 4180 so that nothing is lost."""
-    rows.write.mode(mode).options(**_TSV).csv(folder)
+    rows.write.options(**_TSV).csv(folder)
 
 
 def read_tsv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -96,12 +103,13 @@ def read_tsv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**_TSV, **options).csv(folder)
 
 
-def write_summary(summary: DataFrame, folder: str) -> None:
-    write_tsv(summary.selectExpr(*SUMMARY_FIELDS), folder, "overwrite")
+def write_summary(summary: DataFrame, output_dir: str, run_id: str) -> None:
+    writer = summary.selectExpr(*SUMMARY_FIELDS).write.mode("overwrite").options(**_TSV)
+    writer.csv(run_folder(output_dir, "summary", run_id))
 
 
-def read_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return read_tsv(spark, folder, SUMMARY_SCHEMA)
+def read_summary(spark: SparkSession, output_dir: str, run_id: str) -> DataFrame:
+    return read_tsv(spark, run_folder(output_dir, "summary", run_id), SUMMARY_SCHEMA)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

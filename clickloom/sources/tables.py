@@ -47,11 +47,11 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(folder)
 
 
-def spread_for_parsing(scan: DataFrame) -> DataFrame:
-    """Rows that are costly to parse, spread over all cores if their scan would leave most idle.
+def spread_for_parsing(scan: DataFrame, *row_key: str) -> DataFrame:
+    """Rows that are costly to parse, spread over all cores by their unique key if the scan would leave most idle.
 
     JSON compresses so well that a single split can hold a lot of parsing. A scan with enough
     splits, as any large one has, is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *row_key) if 2 * scan.rdd.getNumPartitions() < cores else scan

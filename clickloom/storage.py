@@ -45,9 +45,9 @@ def checkpoint_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFr
     return stored, json.loads((metrics.get() if metrics.isDefined() else stored.agg(*aggregates)._jdf.first()).json())
 
 
-def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``rows`` as Parquet and return the stored table."""
-    rows.write.mode(mode).parquet(path)
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder and return the stored table."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

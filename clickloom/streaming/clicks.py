@@ -1,5 +1,8 @@
 """Live tables of clicks, kept by Spark's stateful deduplication and aggregation."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +25,7 @@ class FirstClicks:
 
     def start(self, clicks: DataFrame, every: str | None = None) -> StreamingQuery:
         delivered = clicks.select("adrequestid", "createdtime").where("adrequestid IS NOT NULL")
-        distinct = delivered.where("createdtime IS NOT NULL").dropDuplicates()
+        distinct = _thin_out_copies(delivered.where("createdtime IS NOT NULL")).dropDuplicates()
         both = delivered.selectExpr("*", "FALSE AS is_distinct").union(distinct.selectExpr("*", "TRUE AS is_distinct"))
         requests = both.groupBy("adrequestid").agg(
             *named(deliveries="count_if(NOT is_distinct)", distinct_clicks="count_if(is_distinct)"),
@@ -46,8 +49,9 @@ class HourlyClickRate:
         self.folder, self.table = folder, BatchTable(spark, f"{folder}/hourly_counts", schema)
 
     def start(self, impressions: DataFrame, clicks: DataFrame, every: str | None = None) -> StreamingQuery:
-        shown = self._by_hour(impressions).selectExpr("hour", "adid", "1 AS shown", "0 AS clicked")
-        requests = self._by_hour(clicks).dropDuplicates()
+        watermark = "hour", f"{MAX_FILING_DELAY_MS + 2 * HOUR_MS} milliseconds"
+        shown = _by_hour(impressions).withWatermark(*watermark).selectExpr("hour", "adid", "1 AS shown", "0 AS clicked")
+        requests = _thin_out_copies(_by_hour(clicks)).withWatermark(*watermark).dropDuplicates()
         clicked = requests.selectExpr("hour", "adid", "0 AS shown", "int(adrequestid IS NOT NULL) AS clicked")
         counts = shown.union(clicked).groupBy("hour", "adid").agg(
             *named(impressions="sum(shown)", clicked_requests="sum(clicked)")
@@ -59,8 +63,17 @@ class HourlyClickRate:
         counts = self.table.latest(["hour_start", "adid"])
         return counts.selectExpr("*", "try_divide(clicked_requests, impressions) AS click_rate")
 
-    @staticmethod
-    def _by_hour(records: DataFrame) -> DataFrame:
-        hour = f"timestamp_millis(createdtime - pmod(createdtime, {HOUR_MS})) AS hour"
-        counted = records.where(is_timely()).where("adid IS NOT NULL").selectExpr(hour, "adid", "adrequestid")
-        return counted.withWatermark("hour", f"{MAX_FILING_DELAY_MS + 2 * HOUR_MS} milliseconds")
+
+def _by_hour(records: DataFrame) -> DataFrame:
+    hour = f"timestamp_millis(createdtime - pmod(createdtime, {HOUR_MS})) AS hour"
+    return records.where(is_timely()).where("adid IS NOT NULL").selectExpr(hour, "adid", "adrequestid")
+
+
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch, since ``dropDuplicates`` on a stream sends every copy to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

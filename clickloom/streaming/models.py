@@ -137,7 +137,7 @@ class OnlineModels:
             updated = self._update(self._models(previous), examples, run_id)
             self.journal.record_table(run_id, updated, settled_ms=settled)
         changed = self.journal.table(run_id).where(F.col("run_id") == run_id)
-        run_files.write_models(changed, f"{self.folder}/models_{run_id}")
+        run_files.write_models(changed, self.folder, run_id)
 
     def _settled_examples(self, batch: LabelBatch, settled_before: int, settled: int) -> DataFrame:
         """The examples that settled in this batch, and those that arrived in it already settled."""

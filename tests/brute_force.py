@@ -44,7 +44,8 @@ def digest(purpose: str, request: str) -> str:
 @cache
 def loaded_examples(data_dir: str) -> list[Example]:
     columns = "click, maindsrowid, e.adrequestid, line_id, e.createdtime, log_hour"
-    return _examples(f"SELECT [{_VALUES}], {columns} FROM ({LABELLED_EXAMPLES}) e JOIN ad_impressions USING (line_id)", data_dir)
+    source = f"({LABELLED_EXAMPLES}) e JOIN ad_impressions USING (line_id)"
+    return _examples(f"SELECT [{_VALUES}], {columns} FROM {source}", data_dir)
 
 
 @cache

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[*]", overrides)
     session.sparkContext.setLogLevel("ERROR")

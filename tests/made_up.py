@@ -95,7 +95,8 @@ def odd_traffic(start: datetime, hours: int) -> tuple[list[dict], list[dict]]:
     payloads = (
         None, "", " ", "null", "7", '"text"', "[]", "{}", "[1]", "[null]", '{"ZIP": {"mainDSrowID": "cut',
         '{"pdata": {"LI_NAME": "glued"}}{}', "{'ZIP': {}}", '{"pdata": 5, "ZIP": []}', '[{"html": "first"}, 5]',
-        '{"html": "bare", "url": null}', '{"zip": {"maindsrowid": "case"}}', '{"pdata": {"intent": 1, "LI_NAME": true}}',
+        '{"html": "bare", "url": null}', '{"zip": {"maindsrowid": "case"}}',
+        '{"pdata": {"intent": 1, "LI_NAME": true}}',
         '[{"html": "a\\tb\\n", "heading": 5, "url": {"a":[1]}}, {"html": "second"}, {"html": "second"}]',
         '{"ZIP": {"data": "flat", "mainDSrowID": "c1", "extra": [1]}}',
     )
@@ -176,14 +177,17 @@ def vocabulary_file(run_id: str, written_at: datetime, *texts: str) -> list[dict
 def odd_run_files() -> tuple[list[dict], list[dict]]:
     """Three runs whose names say nothing of their age, with ties, huge weights and damaged lines."""
     draw = random.Random(1)
-    known = ["dev_Desk", "dev_Phone", "reg_EA", "reg_NO", "adid_7529", "br_Fox", "city_tab\there", "ref_null", "cat_old"]
+    known = "dev_Desk,dev_Phone,reg_EA,reg_NO,adid_7529,br_Fox,city_tab\there,ref_null,cat_old".split(",")
 
     def weights(**fixed) -> dict:
         return {token: round(draw.gauss(0, 1), 3) for token in ["bias", *draw.sample(known, 7)]} | fixed
 
     first, second, third = START - 24 * HOUR, START + 20 * HOUR, START + 40 * HOUR
-    damage = ("", "cr_hot#br_Owl 0.5", "cr_hot#os_Pear\tnan", "cr_hot#os_Pear\t", "cr_#bias\t1", "cr_hot#\t1", "rest\t2")
-    unusual = ("cr_hot#br_Fox\t9", "cr_hot#br_Fox\t-2.5E-1", "cr_hot#zid_4\t0", "cr_hot#day_4\t1e999", "cr_hot#plain\t+.5")
+    damage = (
+        "", "cr_hot#br_Owl 0.5", "cr_hot#os_Pear\tnan", "cr_hot#os_Pear\t", "cr_hot#day_4\t1e999", "cr_#bias\t1",
+        "cr_hot#\t1", "rest\t2",
+    )
+    unusual = ("cr_hot#br_Fox\t9", "cr_hot#br_Fox\t-2.5E-1", "cr_hot#zid_4\t0", "cr_hot#plain\t+.5")
     models = [
         *model_file("hot", "ZZ", first, weights()),
         *model_file("hot", "MM", second, weights()),
@@ -210,7 +214,8 @@ def odd_run_files() -> tuple[list[dict], list[dict]]:
 
 def odd_dumps() -> list[dict]:
     one, other = (log_text(IMPRESSIONS, impression(i, adid=adid), indent=2) for i, adid in enumerate([7529, "x"]))
-    texts = (one, f"[\n{one},\n{other},\n{one}\n]", "[]", "", " \n", f"[{one}, {other[:50]}", f"[{one}, 5]", one + one, "7")
+    readable = (one, f"[\n{one},\n{other},\n{one}\n]", "[]", "", " \n")
+    texts = (*readable, f"[{one}, {other[:50]}", f"[{one}, 5]", one + one, "7")
     return [{"file_path": f"dump-{i}.json", "file_text": text} for i, text in enumerate(texts)]
 
 

@@ -48,7 +48,8 @@ def test_cardinalities(spark, data_dir):
 def test_frequent_values(spark, data_dir):
     examples = loaded_examples(data_dir)
     counts = Counter(token for example in examples for token in example.tokens)
-    result = {f"{name}_{value}": rows for name, value, rows in features.approx_frequent_values(spark, data_dir).collect()}
+    frequent = features.approx_frequent_values(spark, data_dir).collect()
+    result = {f"{feature}_{value}": estimate for feature, value, estimate in frequent}
     assert {token for token, n in counts.items() if n >= 0.01 * len(examples)} | {"zid_"} <= result.keys()
     for token, estimate in result.items():
         assert counts[token] >= 0.005 * len(examples) >= abs(estimate - counts[token])

@@ -23,7 +23,8 @@ def parse(line: str):
 
 
 def test_options_take_the_types_and_defaults_of_the_job():
-    found = parse("run-daily-job --impression-dir a --click-dir b --output-dir c --day 2024-02-29 --ad-ids 1 2 --start-over")
+    folders = "--impression-dir a --click-dir b --output-dir c"
+    found = parse(f"run-daily-job {folders} --day 2024-02-29 --ad-ids 1 2 --start-over")
     assert (found.job, found.day, found.ad_ids) == (daily.run_daily_job, date(2024, 2, 29), [1, 2])
     assert (found.start_over, found.copy_per_click, found.sample_size, found.run_id) == (True, True, 100_000, None)
     assert parse("ingest-logs --log-dir a --kind click --output-dir b").kind is CLICKS

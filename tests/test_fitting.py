@@ -24,14 +24,16 @@ def examples() -> list[Example]:
         tokens = (f"dev_{device}", f"ref_{draw.randrange(12)}", "adv_1")
         return Example(tokens, int(draw.random() < rates[device]), creative)
 
-    sizes = [("large", 600, (0.2, 0.5, 0.7)), ("unclicked", 300, (0, 0, 0)), ('sm"all', 40, (0.5,) * 3), (None, 40, (0.5,) * 3)]
+    even = (0.5, 0.5, 0.5)
+    sizes = [("large", 600, (0.2, 0.5, 0.7)), ("unclicked", 300, (0, 0, 0)), ('sm"all', 40, even), (None, 40, even)]
     return [one(creative, rates) for creative, count, rates in sizes for _ in range(count)]
 
 
 @pytest.fixture(scope="module")
 def rows(spark, examples):
     listed = [(i, example.creative, example.tokens, example.click, 1) for i, example in enumerate(examples)]
-    return checkpoint(spark.createDataFrame(listed, "line_id long, creative string, tokens array<string>, click int, copies long"))
+    schema = "line_id long, creative string, tokens array<string>, click int, copies long"
+    return checkpoint(spark.createDataFrame(listed, schema))
 
 
 @pytest.fixture

@@ -54,16 +54,25 @@ def test_a_hot_key_is_spread_even_if_its_rows_are_copies(rows, table, many_tasks
 
 
 def test_a_key_that_is_hot_on_both_sides(spark, rows, many_tasks):
-    repeats = spark.range(90).selectExpr("IF(id < 60, 'k0', nullif(concat('k', id % 9), 'k2')) AS key", "id % 7 AS value")
+    key = "IF(id < 60, 'k0', nullif(concat('k', id % 9), 'k2')) AS key"
+    repeats = spark.range(90).selectExpr(key, "id % 7 AS value")
     joined, plain = left_join_repeats(rows, repeats, "key", "id"), rows.join(repeats, "key", "left")
     assert_same_rows(joined.select(plain.columns), plain)
     assert largest_task_share(joined) < 0.15
 
 
+def test_a_small_table_that_multiplies_rows(spark, rows):
+    repeats = spark.range(600).selectExpr("'k0' AS key", "id AS value")
+    joined = left_join_repeats(rows.coalesce(1), repeats, "key", "id")
+    assert joined.count() == rows.join(repeats, "key", "left").count()
+    assert largest_task_share(joined) < 0.3
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize("pages, wide_features", [(5, []), (400, ["ref"])])
 def test_token_lookup(spark, rows, many_tasks, keys, pages, wide_features):
-    examples = rows.selectExpr("*", "array(concat('dev_', id % 3), concat('ref_', IF(id % 4 = 0, id % 500, 0))) AS tokens")
+    page = "IF(id % 4 = 0, id % 500, 0)"
+    examples = rows.selectExpr("*", f"array(concat('dev_', id % 3), concat('ref_', {page})) AS tokens")
     known = ["dev_0", "dev_1", *(f"ref_{page}" for page in range(pages))]
     entries = [("k0", token, i) for i, token in enumerate(known)] + [("k1", "dev_2", -1)]
     table = spark.createDataFrame(entries, "key string, token string, value int").select(*keys, "token", "value")
@@ -89,15 +98,17 @@ def test_as_of_join(spark, either_join):
     events = [(key, time) for key in (*starts, "never", None) for time in (None, -(2**63), *range(-10, 110), 2**63 - 1)]
 
     def in_force(key: str | None, time: int | None) -> int | None:
-        return max((i for i, since in enumerate(starts.get(key, [])) if time is not None and since <= time), default=None)
+        begun = [i for i, since in enumerate(starts.get(key, [])) if time is not None and since <= time]
+        return max(begun, default=None)
 
     rows = spark.createDataFrame(events, "key string, time long")
-    joined = as_of_join(rows, spark.createDataFrame(terms, "key string, term int, since long, until long"), "key", "time")
+    history = spark.createDataFrame(terms, "key string, term int, since long, until long")
+    joined = as_of_join(rows, history, "key", "time")
     assert_same_rows(joined, [(*event, in_force(*event)) for event in events])
 
 
 def test_delay_to_the_next_click(spark, either_join):
-    shown = [(request, time) for request in ("hot", "cold", None) for time in range(-25, 60)] + [("hot", 3), ("hot", None)]
+    shown = [(request, time) for request in ("hot", "cold", None) for time in (*range(-25, 60), 3, None)]
     clicked = [("hot", time) for time in (-12, 0, 0, 10, 19, 20, 45, None)] + [(None, 5), ("other", 5)]
 
     def delay(request: str | None, time: int | None) -> int | None:

@@ -14,7 +14,8 @@ ORDER = "PARTITION BY part ORDER BY score DESC, id"
 def rows(spark, configure) -> DataFrame:
     """One group holds most rows, and partitions aren't merged, so it has to span several."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return spark.range(2_000).selectExpr("id", "IF(id % 4 > 0, 5, id % 11) AS part", "nullif(hash(id) % 50, 0) AS score")
+    columns = ["id", "IF(id % 4 > 0, 5, id % 11) AS part", "nullif(hash(id) % 50, 0) AS score"]
+    return spark.range(2_000).selectExpr(*columns)
 
 
 def test_running_totals(rows):

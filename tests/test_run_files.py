@@ -1,5 +1,7 @@
 """The text formats of models and vocabularies, written and read back. All lines are made up."""
 
+from sys import float_info
+
 import pytest
 
 from clickloom.plans import artifacts, registry
@@ -20,17 +22,17 @@ def test_model_lines(spark):
         "cr_1#ref_a_b#c\td \t+2E-3": ("1", "ref_a_b#c\td ", 0.002),
         "cr_\U0001f381#x\t5.": ("\U0001f381", "x", 5.0),
     }
-    invalid = ["", "cr_1#bias  1", "cr_1#bias\tnan", "cr_1#bias\t1d", "cr_1#bias\t 1", "cr_1#bias\t1\n", "cr_1\t1", "1#a\t1"]
+    invalid = ["", "cr_1#bias  1", "cr_1\t1", "1#a\t1", *(f"cr_1#bias\t{end}" for end in ("nan", "1d", " 1", "1\n"))]
     lines = spark.createDataFrame([(text,) for text in [*expected, *invalid]], "line_text string")
     valid = run_files.parse_model_lines(lines).where("is_valid").collect()
     assert {row.line_text: (row.creative, row.token, row.coeff) for row in valid} == expected
 
 
 def test_written_runs_can_be_archived_and_imported(spark, tmp_path):
-    models = [("7", "NEW", "bias", 0.1 + 0.2), ("7", "NEW", "adid_1", 5e-324), ("8", "NEW", "bias", -1.7976931348623157e308)]
-    run_files.write_models(spark.createDataFrame(models, MODELS), str(tmp_path / "runs/models_NEW"))
+    models = [("7", "NEW", "bias", 0.1 + 0.2), ("7", "NEW", "adid_1", 5e-324), ("8", "NEW", "bias", -float_info.max)]
+    run_files.write_models(spark.createDataFrame(models, MODELS), str(tmp_path / "runs"), "NEW")
     vocabulary = spark.createDataFrame([(0, "adid_1"), (1, "zip_00501")], "index long, token string")
-    run_files.write_vocabulary(vocabulary, str(tmp_path / "runs/tokens_NEW"))
+    run_files.write_vocabulary(vocabulary, str(tmp_path / "runs"), "NEW")
     made_up.write_files(tmp_path / "runs", [("lr_cr_7_OLD.txt", "cr_7#bias\t1"), ("lr_cr_7_OLD.txt", "cr_7#bias\t2")])
 
     data_dir = str(tmp_path / "data")
@@ -44,15 +46,15 @@ def test_written_runs_can_be_archived_and_imported(spark, tmp_path):
 def test_creatives_cannot_choose_their_path(spark, tmp_path):
     creatives = ["../up", "a/b", "a-b", "a b", "", "%41", "x" * 500]
     models = spark.createDataFrame([(creative, "RUN", "bias", 1.0) for creative in creatives], MODELS)
-    run_files.write_models(models, str(tmp_path / "models"))
-    files = list(tmp_path.glob("models/model=lr_cr_*_RUN/*.txt"))
+    run_files.write_models(models, str(tmp_path), "RUN")
+    files = list(tmp_path.glob("models_RUN/model=lr_cr_*_RUN/*.txt"))
     assert sorted(map(lines_in, files)) == sorted([f"cr_{creative}#bias\t1.0"] for creative in creatives)
 
 
 @pytest.mark.parametrize("run_id", ["", "..", "a/b", "a_b", "*"])
 def test_run_ids_cannot_choose_their_path(run_id):
     with pytest.raises(ValueError, match="A run id consists of"):
-        run_files.check_run_id(run_id)
+        run_files.run_folder("runs", "models", run_id)
 
 
 def test_tab_separated_records_lose_nothing(spark, tmp_path):
@@ -66,7 +68,8 @@ def test_rejected_lines_are_written_with_their_place(spark, odd_dir, tmp_path):
     artifacts.import_vocabulary_files(spark, odd_dir, str(tmp_path))
     for table in ("model_lines", "vocab_lines"):
         rejected = spark.read.parquet(str(tmp_path / f"rejected_{table}")).collect()
-        assert set(map(tuple, rejected)) <= set(sql_rows(f"SELECT run_id, file_path, line_no, line_text FROM {table}", odd_dir))
+        all_lines = sql_rows(f"SELECT run_id, file_path, line_no, line_text FROM {table}", odd_dir)
+        assert set(map(tuple, rejected)) <= set(all_lines)
         assert [(len(rejected),)] == sql_rows(f"SELECT sum(rejected_{table}) FROM ({RUN_ARTIFACT_AUDIT})", odd_dir)
 
 
@@ -80,4 +83,4 @@ def test_publishing_twice_leaves_one_clean_file_per_creative(spark, request, tmp
     by_creative = {}
     for row in result.orderBy("line_no").collect():
         by_creative.setdefault(row.creative, []).append(row.line)
-    assert sorted(map(lines_in, tmp_path.glob("current_models/*/*.txt"))) == sorted(by_creative.values())
+    assert sorted(map(lines_in, tmp_path.glob("models_current/*/*.txt"))) == sorted(by_creative.values())

@@ -14,6 +14,7 @@ from clickloom.plans.examples import labelled_examples
 from clickloom.plans.vocabulary import feature_vector_export
 from clickloom.storage import checkpoint
 from tests import made_up
+from tests.compare import assert_same_rows
 
 
 def test_exported_vectors_are_those_of_indexer_encoder_and_assembler(spark, tmp_path):
@@ -30,11 +31,12 @@ def test_exported_vectors_are_those_of_indexer_encoder_and_assembler(spark, tmp_
 
     feature_vector_export(spark, data_dir, str(tmp_path))
     exported = spark.read.parquet(str(tmp_path / "feature_vectors"))
-    assert dict(exported.select("line_id", "features").collect()) == dict(assembled.select("line_id", "features").collect())
+    assert_same_rows(exported.select("line_id", "features"), assembled.select("line_id", "features"))
 
 
 def test_active_slots_of_sparse_and_dense_vectors(spark):
-    vectors = spark.createDataFrame([(Vectors.dense(0, 1, 0, 1),), (Vectors.sparse(4, {1: 1, 2: 0, 3: 1}),)], ["vector"])
+    dense, sparse = Vectors.dense(0, 1, 0, 1), Vectors.sparse(4, {1: 1, 2: 0, 3: 1})
+    vectors = spark.createDataFrame([(dense,), (sparse,)], ["vector"])
     assert vectors.select(active_slots(F.col("vector"))).collect() == [([1, 3],)] * 2
 
 
@@ -43,15 +45,17 @@ def test_active_slots_of_sparse_and_dense_vectors(spark):
 )
 def test_metrics_of_predictions(spark, tp, tn, fp, fn):
     cells = [(1, 1.0)] * tp + [(0, 0.0)] * tn + [(0, 1.0)] * fp + [(1, 0.0)] * fn
-    scored = spark.createDataFrame(cells, "click int, prediction double").selectExpr("*", "prediction AS logit", "1 AS copies")
+    predicted = spark.createDataFrame(cells, "click int, prediction double")
+    scored = predicted.selectExpr("*", "prediction AS logit", "1 AS copies")
     counts = scored.agg(*evaluation.confusion())
     found = evaluation.summary_metrics(counts).select("*", *evaluation.class_metrics()).first()
 
     assert found[:4] == (tp, tn, fp, fn)
     roc = BinaryClassificationEvaluator(rawPredictionCol="prediction", labelCol="click").evaluate(scored)
     assert found.roc == pytest.approx(roc)
-    for ours, theirs in {"accuracy": "accuracy", "weighted_precision": "weightedPrecision", "weighted_f1": "f1"}.items():
-        assert found[ours] == pytest.approx(MulticlassClassificationEvaluator(labelCol="click", metricName=theirs).evaluate(scored))
+    for ours, theirs in [("accuracy", "accuracy"), ("weighted_precision", "weightedPrecision"), ("weighted_f1", "f1")]:
+        evaluator = MulticlassClassificationEvaluator(labelCol="click", metricName=theirs)
+        assert found[ours] == pytest.approx(evaluator.evaluate(scored))
 
 
 def test_ranked_auc_with_ties_and_copies(spark):

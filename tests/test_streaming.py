@@ -33,7 +33,8 @@ def in_any_order(row: dict) -> int:
 
 def deliver_tables(folder: Path, tables: dict, order: Callable[[dict], int], number: int) -> None:
     for name in ("ad_impressions", "ad_clicks"):
-        made_up.write_table(folder / name / f"{number}.parquet", name, [row for row in tables[name] if order(row) == number])
+        rows = [row for row in tables[name] if order(row) == number]
+        made_up.write_table(folder / name / f"{number}.parquet", name, rows)
 
 
 def replay(deliver: Callable[[int], None], run: Callable, crash):
@@ -63,7 +64,8 @@ def test_log_ingest(spark, odd_dir, tmp_path):
     def deliver(number: int) -> None:
         made_up.write_files(tmp_path / "raw", (line for line in lines if in_any_order(line[0]) == number))
 
-    run = partial(jobs.stream_log_ingest, spark, *(str(tmp_path / name) for name in ("raw/impression", "raw/click", "out")))
+    folders = (str(tmp_path / name) for name in ("raw/impression", "raw/click", "out"))
+    run = partial(jobs.stream_log_ingest, spark, *folders)
     result = replay(deliver, run, stopped_at(BatchTable, "write", after=True))
     assert_matches_sql(with_relative_paths(result), jobs_sql.STREAM_LOG_INGEST, odd_dir)
     stored = spark.read.parquet(str(tmp_path / "out/click/records")).drop("log_date", "hour", "batch")
@@ -110,7 +112,8 @@ def test_growing_vocabulary(spark, odd_dir, replay_tables, tmp_path):
 def test_scores(spark, odd_dir, replay_tables, tmp_path):
     result = replay_tables(jobs.stream_score_impressions, in_any_order, data_dir=odd_dir)
     scored = assert_matches_sql(result, jobs_sql.STREAM_SCORE_IMPRESSIONS, odd_dir)
-    assert spark.read.parquet(str(tmp_path / "out/unscored")).count() == len(brute_force.loaded_examples(odd_dir)) - scored
+    unscored = spark.read.parquet(str(tmp_path / "out/unscored")).count()
+    assert scored + unscored == len(brute_force.loaded_examples(odd_dir))
 
 
 def test_model_monitor(odd_dir, replay_tables):
@@ -125,7 +128,10 @@ def test_online_models_learn_from_each_settled_example_once(replay_tables, tmp_p
     tables = {
         "ad_impressions": impressions,
         "ad_clicks": [record for record in clicks if record["log_hour"] < START + 57 * HOUR],
-        "model_lines": [line for c in ("hot", "idle") for line in made_up.model_file(c, "OLD", START + 2 * HOUR, wrong)],
+        "model_lines": [
+            *made_up.model_file("hot", "OLD", START + 2 * HOUR, wrong),
+            *made_up.model_file("idle", "OLD", START + 2 * HOUR, wrong),
+        ],
     }
     data_dir = made_up.write_data_dir(tmp_path / "data", **tables)
     crash = stopped_at(run_files, "write_models")
@@ -135,7 +141,8 @@ def test_online_models_learn_from_each_settled_example_once(replay_tables, tmp_p
     settled = max(record["createdtime"] for record in tables["ad_clicks"]) - 4 * 3_600_000
     examples = brute_force.group(brute_force.loaded_examples(data_dir))["hot"]
     learnt = sum(made_up.millis(START + 2 * HOUR) <= example.createdtime < settled for example in examples)
-    assert {(row.creative, row.run_id, row.learnt) for row in result} == {("hot", "online-00000002", learnt), ("idle", "OLD", 0)}
+    states = {(row.creative, row.run_id, row.learnt) for row in result}
+    assert states == {("hot", "online-00000002", learnt), ("idle", "OLD", 0)}
     assert models["idle"] == wrong and models["hot"]["cat_retired"] == 0.25
 
     unseen = [example for example in examples if example.createdtime >= settled]

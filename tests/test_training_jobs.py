@@ -44,7 +44,8 @@ def models_in(result) -> dict:
 
 def pooled(examples: list[Example], without: tuple[str, ...] = ()) -> list[Example]:
     def tokens(example: Example) -> tuple[str, ...]:
-        return *(token for token in example.tokens if token.split("_")[0] not in without), f"creative_{example.creative}"
+        kept = (token for token in example.tokens if token.split("_")[0] not in without)
+        return *kept, f"creative_{example.creative}"
 
     return [replace(example, tokens=tokens(example)) for example in examples]
 
@@ -72,7 +73,8 @@ def test_predictions(spark, odd_dir, examples, either_join):
         [(*row[:4], row.probability is None) for row in result.values()],
         [(e.line_id, e.creative, e.split, e.click, e.creative not in trained) for e in usable],
     )
-    assert all(row.prediction == (None if row.probability is None else row.probability > 0.5) for row in result.values())
+    for row in result.values():
+        assert row.prediction == (None if row.probability is None else row.probability > 0.5)
     for rows in trained.values():
         residuals = mean_residuals([result[example.line_id].probability for example in rows], rows)
         assert max(map(abs, residuals.values())) < 0.002
@@ -90,7 +92,7 @@ def test_models_learn_what_holds_for_unseen_rows(spark, tmp_path):
 
 def test_ridge_models(spark, odd_dir, examples):
     result = training.ridge_creative_models(spark, odd_dir)
-    expected = {creative: pytest.approx(fit_ridge(rows, 0.01), abs=5e-4) for creative, rows in fittable(examples).items()}
+    expected = {name: pytest.approx(fit_ridge(rows, 0.01), abs=5e-4) for name, rows in fittable(examples).items()}
     assert models_in(result) == expected
     assert result.where("odds_ratio != exp(coeff)").isEmpty()
 
@@ -137,8 +139,9 @@ def test_warm_start(spark, odd_dir, examples, tmp_path, either_join):
         since = model_times(odd_dir)[creative]
         fresh = [e for e in examples if e.creative == creative and e.createdtime is not None and e.createdtime >= since]
         refreshed = stored | (fit_ridge(fresh, 0.01, stored) if fresh else {})
-        expected += [((creative, token not in stored), token, pytest.approx(c, abs=5e-4)) for token, c in refreshed.items()]
-    assert as_models(((row.creative, row.is_new), row.token, row.coeff) for row in result.collect()) == as_models(expected)
+        for token, coeff in refreshed.items():
+            expected.append((creative, token, token not in stored, pytest.approx(coeff, abs=5e-4)))
+    assert sorted(row[:4] for row in result.collect()) == sorted(expected, key=lambda row: row[:2])
 
     assert len(list(tmp_path.glob("models_FRESH/*/*.txt"))) == len(current_models(odd_dir))
     with pytest.raises(FileExistsError):
