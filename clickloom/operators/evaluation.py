@@ -137,14 +137,15 @@ def decile_lift(scored: DataFrame) -> DataFrame:
     """Predicted against real click rates by exact tenth of all examples, highest scores first."""
     scores = scored.selectExpr("line_id", "click", "logit", f"{rank_score()} AS score")
     ranked = number_rows(scores, [], [F.desc("score"), "line_id"], "place")
-    deciles = ranked.groupBy(F.expr("int(10 * place DIV place_total) + 1 AS decile")).agg(
+    deciles = ranked.groupBy(F.expr("int(10 * place DIV place_total) + 1 AS decile"), "place_total").agg(
         *named(n="count(*)", clicks="sum(click)", mean_probability=f"avg({sigmoid('logit')})", click_rate="avg(click)")
     )
-    # The windows below see ten rows.
+    all_ten = "PARTITION BY place_total"
+    all_clicks = f"sum(clicks) OVER ({all_ten})"
     return deciles.selectExpr(
-        "*",
-        "try_divide(click_rate, sum(clicks) OVER () / sum(n) OVER ()) AS lift",
-        "try_divide(sum(clicks) OVER (ORDER BY decile), sum(clicks) OVER ()) AS cumulative_gain",
+        "* EXCEPT (place_total)",
+        f"try_divide(click_rate, {all_clicks} / place_total) AS lift",
+        f"try_divide(sum(clicks) OVER ({all_ten} ORDER BY decile), {all_clicks}) AS cumulative_gain",
     )
 
 

@@ -13,7 +13,7 @@ from clickloom.functions import payloads
 from clickloom.functions.strict_json import parsed_once
 from clickloom.functions.times import local_time
 from clickloom.functions.tokens import FEATURE_COLUMNS, FEATURES
-from clickloom.operators.joins import lookup
+from clickloom.operators.joins import Lookup
 
 # Where each feature comes from: a log field, a leaf of a JSON payload or the viewer's local time.
 FEATURE_SOURCES = {
@@ -97,14 +97,18 @@ def build_examples(impressions: DataFrame) -> DataFrame:
     return fill_features(extract_features(impressions.where(has_payloads())))
 
 
-def label_examples(examples: DataFrame, clicks: DataFrame, copy_per_click: bool = False) -> DataFrame:
+def label_examples(
+    examples: DataFrame, clicks: DataFrame, copy_per_click: bool = False, source: DataFrame | None = None
+) -> DataFrame:
     """Add ``click``: 1 if any click has the row's request id, else 0.
 
     With ``copy_per_click``, a row matched by k clicks stands for k rows. Either way clicks are
-    reduced to one row per request before the join.
+    reduced to one row per request before the join. Given the ``source`` table of the examples, hot
+    request ids are found from that one column of it.
     """
     clicked = clicks.where(F.col("adrequestid").isNotNull()).groupBy("adrequestid").agg(F.count("*").alias("_clicks"))
-    labelled = lookup(examples, clicked, ["adrequestid"]).withColumn("click", F.col("_clicks").isNotNull().cast("int"))
+    matched = Lookup(clicked, ["adrequestid"]).join(examples, keys_like=source)
+    labelled = matched.withColumn("click", F.col("_clicks").isNotNull().cast("int"))
     if copy_per_click:
         labelled = labelled.withColumn("copies", F.coalesce("_clicks", "copies"))
     return labelled.drop("_clicks")

@@ -42,8 +42,10 @@ def descend(rows: DataFrame, steps: int, rate: float, keys: Sequence[str] = ("cr
 
 def _fit(rows: DataFrame, keys: Sequence[str], method: type[Optimizer], **options) -> DataFrame:
     option_fields = F.struct(*(F.lit(value).alias(name) for name, value in options.items()))
+    # Without keys the struct would be a constant, on which Spark can't make a hash join.
+    key_fields = keys or [(F.size("tokens") > 0).alias("has_tokens")]
     by_model = rows.select(
-        F.struct(*keys, option_fields.alias("options")).alias("model"),
+        F.struct(*key_fields, option_fields.alias("options")).alias("model"),
         "line_id",
         "tokens",
         "click",

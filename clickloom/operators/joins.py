@@ -25,14 +25,17 @@ class Lookup:
         self.rows, self.size = totals["rows"], totals["size"] or 0
         self.is_small = settings.may_broadcast(table.sparkSession, self.size)
 
-    def join(self, rows: DataFrame, how: str = "left", where: str = "TRUE") -> DataFrame:
+    def join(
+        self, rows: DataFrame, how: str = "left", where: str = "TRUE", keys_like: DataFrame | None = None
+    ) -> DataFrame:
         """An inner, left, semi or anti join of ``rows`` to the table rows of equal key that meet ``where``.
 
-        ``rows`` may be as skewed as they like; the table should hold few rows per key.
+        ``rows`` may be as skewed as they like; the table should hold few rows per key. Hot keys are
+        looked for in ``rows``, or in ``keys_like`` if a frame with much the same keys is cheaper to read.
         """
         if self.is_small:
             return _join(rows, self.table, self.on, how, where, "broadcast")
-        hot = HotKeys(rows, self.on)
+        hot = HotKeys(rows if keys_like is None else keys_like, self.on)
         return _join(hot.spread(rows), hot.repeat(self.table), [*self.on, SALT], how, where, "merge").drop(SALT)
 
 

@@ -20,6 +20,9 @@ def running_totals(
     For an amount ``x``, the column ``x_total`` holds the sum over the whole group. Group columns
     must not be null, and ``order`` must tell all rows of a group apart.
     """
+    if not groups:
+        return running_totals(rows.withColumn("_all", F.lit(0)), ["_all"], order, **amounts).drop("_all")
+
     # Range boundaries come from a sample; the checkpoint makes both readers see the same blocks.
     blocks = checkpoint(rows.repartitionByRange(*groups, *order).withColumn("_block", F.spark_partition_id()))
     block = [*groups, "_block"]

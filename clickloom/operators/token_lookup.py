@@ -35,18 +35,21 @@ class TokenLookup(Lookup):
         if self.is_small:
             return self.join(_unpacked(examples))
 
-        spark = examples.sparkSession
         route = [*self.keys, "_wide_token"]
-        parcels, entries = self._parcels(examples), self.table.withColumn("_wide_token", self._if_wide(F.col("token")))
+        parcels = self._parcels(examples)
         hot = HotKeys(parcels, route)
-        tasks = max(settings.shuffle_partitions(spark), math.ceil(self.size / settings.lookup_bytes(spark)))
+        entries = hot.repeat(self.table.withColumn("_wide_token", self._if_wide(F.col("token"))))
+
+        spark = examples.sparkSession
+        size = entries.agg(F.sum(row_bytes(self.table))).first()[0] if hot.count and self.rows else self.size
+        tasks = max(settings.shuffle_partitions(spark), math.ceil(size / settings.lookup_bytes(spark)))
 
         def routed(rows: DataFrame) -> DataFrame:
             task = F.pmod(F.hash(*route).cast("long") + F.col(SALT), tasks).cast("int")
-            return rows.withColumn("_task", task).drop("_wide_token", SALT).repartitionById(tasks, "_task")
+            return rows.withColumn("_task", task).drop("_wide_token").repartitionById(tasks, "_task")
 
-        held = _unpacked(routed(hot.spread(parcels)))
-        return held.join(routed(hot.repeat(entries)).hint("shuffle_hash"), ["_task", *self.on], "left").drop("_task")
+        held, placement = _unpacked(routed(hot.spread(parcels))), ["_task", SALT]
+        return held.join(routed(entries).hint("shuffle_hash"), [*placement, *self.on], "left").drop(*placement)
 
     @cached_property
     def wide_features(self) -> list[str]:

@@ -28,7 +28,8 @@ def examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_examples(examples(spark, data_dir), clicks(spark, data_dir))
+    source = read_table(spark, data_dir, "ad_impressions")
+    return label_examples(examples(spark, data_dir), clicks(spark, data_dir), source=source)
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Label impressions continuously by the clicks that follow them within an hour."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -43,10 +43,17 @@ class LabelJoin:
     doesn't depend on the order of arrival. Records that aren't timely go to the table ``untimely``.
 
     ``payload`` declares further columns of the impressions, which are stored with their labels.
+    ``prepare`` is applied to each batch's timely impressions first; it may add those columns, or drop rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, payload: dict[str, str] | None = None):
-        self.folder, self.payload = folder, payload or {}
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        payload: dict[str, str] | None = None,
+        prepare: Callable[[DataFrame], DataFrame] = lambda impressions: impressions,
+    ):
+        self.folder, self.payload, self.prepare = folder, payload or {}, prepare
         impression = ", ".join(["line_id bigint", _EVENT, *(f"{name} {kind}" for name, kind in self.payload.items())])
         self.labels = BatchTable(spark, f"{folder}/labels", f"{impression}, {_CHANGE}", ["event_date"])
         self.clicks = BatchTable(spark, f"{folder}/clicks", _EVENT, ["event_date"])
@@ -57,11 +64,15 @@ class LabelJoin:
         impressions: DataFrame,
         clicks: DataFrame,
         every: str | None = None,
+        keep: Sequence[str] = (),
         then: Callable[[LabelBatch], None] | None = None,
     ) -> StreamingQuery:
-        """Start labelling. ``then`` is called after each batch, and again if that batch is replayed."""
+        """Start labelling. ``then`` is called after each batch, and again if that batch is replayed.
+
+        Of the impressions, only the ids, the times and the columns ``keep`` are read.
+        """
         common = ["adrequestid", "createdtime", "log_hour"]
-        shown = impressions.selectExpr("FALSE AS is_click", "line_id", *common, *self.payload)
+        shown = impressions.selectExpr("FALSE AS is_click", "line_id", *common, *keep)
         events = shown.unionByName(clicks.selectExpr("TRUE AS is_click", *common), allowMissingColumns=True)
 
         def store(arrived: DataFrame, batch: int) -> None:
@@ -96,8 +107,8 @@ class LabelJoin:
             return table.read(batch, dates).where(f"createdtime BETWEEN {first} AND {last}").drop("batch")
 
         def upsert() -> None:
-            clicks = new_clicks.unionByName(near(self.clicks))
-            self.labels.write(self._changes(timely.where("NOT is_click"), near(self.labels), clicks), batch)
+            new, clicks = self.prepare(timely.where("NOT is_click")), new_clicks.unionByName(near(self.clicks))
+            self.labels.write(self._changes(new, near(self.labels), clicks), batch)
 
         concurrently(arrived.sparkSession, upsert, set_aside, lambda: self.clicks.write(new_clicks.distinct(), batch))
         changes = self.labels.read(partitions=dates).where(f"batch = {batch}")
@@ -109,8 +120,9 @@ class LabelJoin:
         candidates = stored.selectExpr(*impression, "delay_ms AS known_delay", "FALSE AS is_new").union(
             new.selectExpr(*impression, "NULL AS known_delay", "TRUE AS is_new")
         )
-        matched = delay_to_next_click(candidates, clicks, MATCH_WINDOW_MS).where("is_new OR delay_ms IS NOT NULL")
+        matched = delay_to_next_click(candidates, clicks, MATCH_WINDOW_MS)
         # Delays only ever shrink, so the smallest of an impression's stored ones is its current one.
-        merged = matched.groupBy(*impression, "is_new", "delay_ms").agg(*named(known_delay="min(known_delay)"))
-        changed = merged.where("is_new OR NOT delay_ms <=> known_delay")
+        clicked = matched.where("NOT is_new AND delay_ms IS NOT NULL").groupBy(*impression, "is_new", "delay_ms")
+        corrected = clicked.agg(*named(known_delay="min(known_delay)")).where("NOT delay_ms <=> known_delay")
+        changed = matched.where("is_new").unionByName(corrected)
         return changed.selectExpr("*", "delay_ms IS NOT NULL AND known_delay IS NULL AS became_click")

@@ -19,7 +19,7 @@ from clickloom.storage import checkpoint
 from clickloom.streaming.batches import MAX_FILING_DELAY_MS, start_batches
 from clickloom.streaming.labels import MATCH_WINDOW_MS, LabelBatch, LabelJoin
 
-_EXAMPLE_PAYLOAD = {"creative": "string", "tokens": "array<string>"}
+_MODEL_INPUT = ("creative", "tokens")
 
 
 def _examples(impressions: DataFrame) -> DataFrame:
@@ -54,8 +54,9 @@ class LiveScores:
 class ModelMonitor:
     """Each model's predicted against real clicks in six-hour windows that start every three hours.
 
-    All figures are sums, so a batch adds its new impressions and its newly found clicks to the
-    stored windows that they fall in, and never goes over a window's impressions again.
+    An impression is scored once, on arrival, and keeps that probability even if the job is later
+    restarted with newer models. All figures are sums, so a batch adds its new impressions and its
+    newly found clicks to the stored windows that they fall in, and never goes over a window again.
     """
 
     SLIDE_MS, WINDOW_MS = 3 * HOUR_MS, 6 * HOUR_MS
@@ -63,26 +64,30 @@ class ModelMonitor:
     _SUMS = ("n", "clicks", "expected_clicks", "squared_error")
 
     def __init__(self, spark: SparkSession, folder: str, models: DataFrame):
-        self.scorer, self.join = Scorer(models), LabelJoin(spark, folder, _EXAMPLE_PAYLOAD)
+        self.scorer = Scorer(models)
+        self.join = LabelJoin(spark, folder, {"creative": "string", "p": "double"}, prepare=self._score)
         schema = """window_date date, window_start timestamp_ntz, creative string,
                     n bigint, clicks bigint, expected_clicks double, squared_error double"""
         self.windows = BatchTable(spark, f"{folder}/windows", schema, ["window_date"])
 
     def start(self, impressions: DataFrame, clicks: DataFrame, every: str | None = None) -> StreamingQuery:
-        return self.join.start(_examples(impressions), clicks, every, then=self._add)
+        return self.join.start(_examples(impressions), clicks, every, _MODEL_INPUT, then=self._add)
 
     def read(self) -> DataFrame:
         return self.windows.latest(self._KEY).selectExpr(
             "window_start", "creative", "n", "clicks", "expected_clicks", "greatest(squared_error / n, 0) AS brier"
         )
 
+    def _score(self, examples: DataFrame) -> DataFrame:
+        needed = examples.select("line_id", "adrequestid", "createdtime", "event_date", *_MODEL_INPUT)
+        scored = self.scorer.score(needed).where("logit IS NOT NULL")
+        return checkpoint(scored.selectExpr("*", f"{sigmoid('logit')} AS p"))
+
     def _add(self, batch: LabelBatch) -> None:
-        changes = batch.changes.where("is_new OR became_click").drop("adrequestid", "event_date", "delay_ms", "batch")
-        scored = self.scorer.score(changes).where("logit IS NOT NULL").selectExpr(
-            "*", f"{sigmoid('logit')} AS p", f"explode(sequence(0, {self.WINDOW_MS - 1}, {self.SLIDE_MS})) AS earlier"
-        )
+        changes = batch.changes.where("is_new OR became_click")
+        in_windows = changes.selectExpr("*", f"explode(sequence(0, {self.WINDOW_MS - 1}, {self.SLIDE_MS})) AS earlier")
         start = from_epoch_ms(f"createdtime - pmod(createdtime, {self.SLIDE_MS}) - earlier")
-        increments = scored.select(
+        increments = in_windows.select(
             start.cast("date").alias("window_date"),
             start.alias("window_start"),
             "creative",
@@ -113,10 +118,11 @@ class OnlineModels:
 
     def __init__(self, spark: SparkSession, folder: str, stored: DataFrame, inertia: float = 25.0):
         self.folder, self.stored, self.inertia = folder, stored, inertia
-        self.join, self.journal = LabelJoin(spark, folder, _EXAMPLE_PAYLOAD), Journal(spark, f"{folder}/versions")
+        self.join = LabelJoin(spark, folder, {"creative": "string", "tokens": "array<string>"})
+        self.journal = Journal(spark, f"{folder}/versions")
 
     def start(self, impressions: DataFrame, clicks: DataFrame, every: str | None = None) -> StreamingQuery:
-        return self.join.start(_examples(impressions), clicks, every, then=self._learn)
+        return self.join.start(_examples(impressions), clicks, every, _MODEL_INPUT, then=self._learn)
 
     def read(self) -> DataFrame:
         """The models now: their coefficients, the run that last changed them and how many examples they ``learnt``."""

@@ -122,6 +122,18 @@ def test_model_monitor(odd_dir, replay_tables):
     assert_matches_sql(result, jobs_sql.STREAM_MODEL_MONITOR, odd_dir)
 
 
+def test_a_late_click_is_held_against_the_model_that_scored_its_impression(spark, tmp_path):
+    def run(number: int, bias: float, **arrived):
+        lines = made_up.model_file("c1", "RUN", START, {"bias": bias})
+        deliver_tables(tmp_path / "inbox", arrived, lambda row: number, number)
+        data_dir = made_up.write_data_dir(tmp_path / f"models-{number}", model_lines=lines)
+        return jobs.stream_model_monitor(spark, str(tmp_path / "inbox"), str(tmp_path / "out"), data_dir)
+
+    run(0, bias=0, ad_impressions=[impression(1)], ad_clicks=[])
+    result = run(1, bias=5, ad_impressions=[], ad_clicks=[click("r1", START + HOUR)])
+    assert_same_rows(result, [(start, "c1", 1, 1, 0.5, 0.25) for start in (START - 3 * HOUR, START)])
+
+
 def test_online_models_learn_from_each_settled_example_once(replay_tables, tmp_path):
     impressions, clicks = made_up.traffic(1_500, START, hours=57)
     wrong = {"bias": 0.0, "dev_Desk": -1.0, "cat_retired": 0.25}
