@@ -1,12 +1,13 @@
 """The command line. Every job is a subcommand, and its parameters are the subcommand's options.
 
 A job is a public function of one of :data:`JOB_MODULES` that takes the session first and returns a
-DataFrame, so a new job needs no code here.
+DataFrame. A parameter means the same in every job and is explained once, in :data:`OPTION_HELP`.
 """
 
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from datetime import date
 from types import NoneType, UnionType
@@ -52,6 +53,40 @@ JOB_MODULES = (
     streams,
 )
 
+OPTION_HELP = {
+    "data_dir": "folder of the Parquet tables",
+    "output_dir": "folder for what the job writes; if optional, a new one under spark.checkpoint.dir",
+    "impression_dir": "root of the hourly folders of the impression log",
+    "click_dir": "root of the hourly folders of the click log",
+    "log_dir": "root of the hourly folders of the log",
+    "kind": "which log it is: impression or click",
+    "dump_dir": "folder of whole-file JSON dumps",
+    "runs_dir": "folder with the files of earlier runs",
+    "inbox_dir": "folder whose subfolders ad_impressions and ad_clicks receive Parquet files",
+    "every": "keep running and take new files at this interval, such as '5 minutes'",
+    "day": "the day that the records were filed under, as YYYY-MM-DD",
+    "first_day": "leave out earlier days",
+    "last_day": "leave out later days",
+    "ad_ids": "the ads to train on",
+    "run_id": "names the run's files; a daily run is otherwise named after its day",
+    "sample_size": "unclicked requests to remove, at most half of them",
+    "on_incomplete": "what to do with examples that lack a required feature",
+    "copy_per_click": "count an impression once for each of its clicks",
+    "ridge_strength": "weight of a squared penalty on the coefficients",
+    "waves": "fit and write creatives in this many parts, each of which survives a stop",
+    "start_over": "do the run afresh and replace its files",
+    "strength": "weight of the penalty",
+    "steps": "number of gradient steps",
+    "rate": "length of a gradient step",
+    "folds": "number of cross-validation folds",
+    "k": "how many to list",
+    "step_pct": "distance between cut-offs, in percent",
+    "max_error": "largest error allowed in the AUC",
+    "accuracy": "ranks are exact to one part in this many",
+    "precision_bits": "each sketch has 2 to the power of this many registers",
+    "share": "the share of examples from which a value counts as frequent",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by the names of their subcommands."""
@@ -72,7 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickloom", description="Click models for every ad creative.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
+        description = re.sub(r":\w+:(?=`)|`", "", inspect.getdoc(job))
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description, parents=[common])
         command.set_defaults(job=job)
@@ -101,11 +136,15 @@ def _is_job(function: Callable) -> bool:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.default is parameter.empty:
-        presence = {"required": True}
-    else:
-        presence = {"default": parameter.default, "help": "default: %(default)s"}
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", **presence, **_conversion(parameter.annotation))
+    required = parameter.default is parameter.empty
+    default = None if required else parameter.default
+    command.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        required=required,
+        default=default,
+        help=OPTION_HELP[parameter.name] + ("" if default is None else " (default: %(default)s)"),
+        **_conversion(parameter.annotation),
+    )
 
 
 def _conversion(annotation) -> dict:

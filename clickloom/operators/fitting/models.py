@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from clickloom import settings
 from clickloom.operators.fitting import tasks
-from clickloom.operators.fitting.sharded import fit_sharded
+from clickloom.operators.fitting.sharded import ShardedFit
 from clickloom.operators.fitting.solver import GradientSteps, Optimizer, QuasiNewton
-from clickloom.operators.joins import Lookup
+from clickloom.operators.joins import lookup
+from clickloom.storage import checkpoint_with_totals
 
 
 def fit_models(
@@ -52,29 +53,30 @@ def _fit(rows: DataFrame, keys: Sequence[str], method: type[Optimizer], **option
         "copies",
         "offset" if "offset" in rows.columns else F.lit(0.0).alias("offset"),
     )
-    largest = _largest_models(by_model)
-    fitted = _fit_in_tasks(largest.join(by_model).where("too_large IS NOT TRUE"), method)
-    too_large = largest.table.where("too_large").select("model", "size")
-    if too_large.count():
-        fitted = fitted.union(fit_sharded(by_model, Lookup(too_large, ["model"]), method))
+    size, limit = F.sum(F.octet_length(F.concat_ws(" ", "tokens"))), settings.fit_bytes(rows.sparkSession)
+    sizes, found = checkpoint_with_totals(
+        by_model.groupBy("model").agg(size.alias("size"), (size > limit).alias("too_large")),
+        large_models=F.count_if("too_large"),
+        size_of_others=F.expr("sum(IF(too_large, 0, size))"),
+    )
+    task_count = settings.fitting_tasks(rows.sparkSession, found["size_of_others"] or 0)
+    fitted = _fit_in_tasks(by_model, sizes, task_count, method)
+    if found["large_models"]:
+        fitted = fitted.union(ShardedFit(sizes.where("too_large").drop("too_large"), method).run(by_model))
     return fitted.select(*(f"model.{key}" for key in keys), "token", "coeff")
 
 
-def _largest_models(rows: DataFrame) -> Lookup:
-    """All models ``too_large`` for a task, and the next largest, one per partition, with their ``place`` from 0."""
-    spark = rows.sparkSession
-    size = F.sum(F.octet_length(F.concat_ws(" ", "tokens")))
-    sizes = rows.groupBy("model").agg(size.alias("size"), (size > settings.fit_bytes(spark)).alias("too_large"))
-    next_largest = sizes.where("NOT too_large").orderBy(F.desc("size")).limit(settings.shuffle_partitions(spark))
-    placed = next_largest.withColumn("place", F.monotonically_increasing_id())
-    return Lookup(placed.unionByName(sizes.where("too_large"), allowMissingColumns=True), ["model"])
-
+def _fit_in_tasks(rows: DataFrame, sizes: DataFrame, count: int, method: type[Optimizer]) -> DataFrame:
+    """Fit each model that isn't ``too_large`` in one task.
 
-def _fit_in_tasks(rows: DataFrame, method: type[Optimizer]) -> DataFrame:
-    """Models with a ``place`` get tasks of their own, which start first; the small rest share as many again."""
-    count = settings.shuffle_partitions(rows.sparkSession)
-    task = F.coalesce(F.col("place") % count, count + F.pmod(F.hash("model"), count)).cast("int")
-    needed = rows.select("model", "tokens", "click", "copies", "offset", task.alias("task"))
+    The ``count`` largest get tasks of their own, which start first. The rest share as many again.
+    """
+    largest = sizes.where("NOT too_large").orderBy(F.desc("size")).limit(count)
+    alone = largest.withColumn("own_task", F.monotonically_increasing_id() % count)
+    notable = alone.unionByName(sizes.where("too_large"), allowMissingColumns=True)
+    small = lookup(rows, notable, ["model"]).where("too_large IS NOT TRUE")
+    task = F.coalesce("own_task", count + F.pmod(F.hash("model"), count)).cast("int")
+    needed = small.select("model", "tokens", "click", "copies", "offset", task.alias("task"))
     by_model = needed.repartitionById(2 * count, "task").groupBy("model", "task")
 
     def fit_whole(key: tasks.Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,91 +27,89 @@ _SHARD, _SLICE = ["model", "shard"], ["model", "slice"]
 _SLICE_BYTES = "octet_length(concat_ws('', tokens)) + 256L * size(tokens)"
 
 
-def fit_sharded(rows: DataFrame, sizes: Lookup, method: type[Optimizer]) -> DataFrame:
-    """``(model, token, coeff)`` of the models whose ``size`` in bytes of tokens is listed in ``sizes``."""
-    shard_bytes = _piece_bytes(rows, sizes.table.agg(F.sum("size")).first()[0])
-    shard = F.pmod(F.xxhash64("line_id"), F.ceil(F.col("size") / shard_bytes))
-    assigned = sizes.join(rows, "inner").withColumn("shard", shard).drop("line_id", "size")
-    packed, found = checkpoint_with_totals(
-        _grouped(_placed(assigned, _SHARD), _SHARD).applyInArrow(tasks.pack_shard, spark_schema(rows, tasks.SHARDS)),
-        slice_bytes=F.sum(F.expr(_SLICE_BYTES)),
-    )
-    slices = checkpoint(_open_slices(packed.drop("packed"), _piece_bytes(rows, found["slice_bytes"]), method))
-
-    shards = _placed(packed.select(*_SHARD, "packed"), _SHARD).persist()
-    try:
-        results = _optimize(shards, slices.drop("tokens"))
-    finally:
-        shards.unpersist()
-
-    pairs = slices.join(results.hint("merge"), _SLICE).select("model", F.inline(F.arrays_zip("tokens", "coeffs")))
-    # Every slice holds a part of the bias.
-    return pairs.groupBy("model", F.col("tokens").alias("token")).agg(F.sum("coeffs").alias("coeff"))
-
-
-def _piece_bytes(rows: DataFrame, total: int) -> float:
-    """The size of shards or slices that gives every core about one, within what a task may hold."""
-    spark = rows.sparkSession
-    return min(total / spark.sparkContext.defaultParallelism + 1, settings.fit_bytes(spark) / 2)
-
-
-def _open_slices(shards: DataFrame, slice_bytes: float, method: type[Optimizer]) -> DataFrame:
-    """Deal each model's tokens out to slices. Slice 0, which owns the bias, always gets one."""
-    models = shards.groupBy("model").agg(
-        *named(
-            rows="sum(rows)",
-            clicks="sum(clicks)",
-            shards="max(shard) + 1",
-            slices=f"ceil(sum({_SLICE_BYTES}) / {slice_bytes}D)",
-            origin="min(hash(tokens[0]))",
+class ShardedFit:
+    """The fit of the models that ``sizes`` lists, each with its ``size`` in bytes of tokens."""
+
+    def __init__(self, sizes: DataFrame, method: type[Optimizer]):
+        self.spark, self.method, self.sizes = sizes.sparkSession, method, Lookup(sizes, ["model"])
+        self.total_size = self.sizes.table.agg(F.sum("size")).first()[0]
+        self.task_count = settings.fitting_tasks(self.spark, self.total_size)
+
+    def run(self, rows: DataFrame) -> DataFrame:
+        """``(model, token, coeff)`` of the listed models; the rows of others are ignored."""
+        packed, found = checkpoint_with_totals(self._pack_shards(rows), slice_bytes=F.sum(F.expr(_SLICE_BYTES)))
+        slices = checkpoint(self._open_slices(packed.drop("packed"), found["slice_bytes"]))
+
+        shards = self._place(packed.select(*_SHARD, "packed"), _SHARD).persist()
+        try:
+            results = self._optimize(shards, slices.drop("tokens"))
+        finally:
+            shards.unpersist()
+
+        pairs = slices.join(results.hint("merge"), _SLICE).select("model", F.inline(F.arrays_zip("tokens", "coeffs")))
+        # Every slice holds a part of the bias.
+        return pairs.groupBy("model", F.col("tokens").alias("token")).agg(F.sum("coeffs").alias("coeff"))
+
+    def _pack_shards(self, rows: DataFrame) -> DataFrame:
+        shard_count = F.ceil(F.col("size") / self.total_size * self.task_count)
+        dealt = self.sizes.join(rows, "inner").withColumn("shard", F.pmod(F.xxhash64("line_id"), shard_count))
+        by_shard = _grouped(self._place(dealt.drop("line_id", "size"), _SHARD), _SHARD)
+        return by_shard.applyInArrow(tasks.pack_shard, spark_schema(rows, tasks.SHARDS))
+
+    def _open_slices(self, shards: DataFrame, total_bytes: int) -> DataFrame:
+        """Deal each model's tokens out to slices. Slice 0, which owns the bias, always gets one."""
+        models = shards.groupBy("model").agg(
+            *named(
+                rows="sum(rows)",
+                clicks="sum(clicks)",
+                shards="max(shard) + 1",
+                slices=f"ceil(sum({_SLICE_BYTES}) / {total_bytes} * {settings.fitting_tasks(self.spark, total_bytes)})",
+                origin="min(hash(tokens[0]))",
+            )
         )
-    )
-    uses = shards.selectExpr(*_SHARD, "posexplode(arrays_zip(tokens, n)) AS (slot, use)").selectExpr(
-        *_SHARD, "slot", "use.tokens AS token", "use.n"
-    )
-    dealt = lookup(uses, models, ["model"]).selectExpr("*", "pmod(bigint(hash(token)) - origin, slices) AS slice")
-    by_slice, schema = _grouped(_placed(dealt, _SLICE), _SLICE), spark_schema(shards, tasks.NEW_SLICES)
-    return by_slice.applyInArrow(lambda key, held: tasks.open_slice(method, key, held), schema)
-
-
-def _optimize(shards: DataFrame, slices: DataFrame) -> DataFrame:
-    """Run passes until every slice has given its ``coeffs``. Models that finish early drop out."""
-    results = [slices.selectExpr(*_SLICE, "array(0D) AS coeffs").limit(0)]
-    slices = _placed(slices, _SLICE).withColumn("summary", F.lit(None).cast("array<double>"))
-    with closing(LoopState(slices.sparkSession)) as loop:
-        while True:
-            state = loop.store(_one_pass(shards, slices))
-            running, finished = state.agg(F.count("summary"), F.count("coeffs")).first()
-            if finished:
-                results.append(checkpoint(state.where("coeffs IS NOT NULL").select(*_SLICE, "coeffs")))
-            if not running:
-                return reduce(DataFrame.union, results)
-            slices = _with_model_summaries(state.where("summary IS NOT NULL"))
-
-
-def _one_pass(shards: DataFrame, slices: DataFrame) -> DataFrame:
-    weights = slices.mapInArrow(tasks.send_weights, spark_schema(slices, tasks.WEIGHTS))
-    with_weights = _grouped(shards, _SHARD).cogroup(_grouped(_placed(weights, _SHARD), _SHARD))
-    gradients = with_weights.applyInArrow(tasks.evaluate_shard, spark_schema(slices, tasks.GRADIENTS))
-    with_gradients = _grouped(slices, _SLICE).cogroup(_grouped(_placed(gradients, _SLICE), _SLICE))
-    return with_gradients.applyInArrow(tasks.update_slice, spark_schema(slices, tasks.SLICES))
-
-
-def _with_model_summaries(slices: DataFrame) -> DataFrame:
-    """Replace each slice's summary, a kilobyte or so, by the sum over its model, so that all take the same step."""
-    in_order = "sort_array(collect_list(struct(slice, summary))).summary"
-    add = "(total, next) -> zip_with(total, next, (so_far, term) -> coalesce(so_far, 0) + term)"
-    models = slices.groupBy("model").agg(*named(last="max(slice)", summary=f"aggregate({in_order}, array(0D), {add})"))
-    summaries = _placed(models.selectExpr("model", "explode(sequence(0, last)) AS slice", "summary"), _SLICE)
-    return _placed(slices.select(*_SLICE, "state"), _SLICE).join(summaries.hint("shuffle_hash"), [*_SLICE, "task"])
-
-
-def _placed(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Send a model's pieces to consecutive tasks. There are too few of them for a hash to spread them evenly."""
-    model, piece = key
-    count = settings.shuffle_partitions(rows.sparkSession)
-    task = F.pmod(F.hash(model) + F.col(piece), count).cast("int")
-    return rows.withColumn("task", task).repartitionById(count, "task")
+        uses = shards.selectExpr(*_SHARD, "posexplode(arrays_zip(tokens, n)) AS (slot, use)").selectExpr(
+            *_SHARD, "slot", "use.tokens AS token", "use.n"
+        )
+        dealt = lookup(uses, models, ["model"]).selectExpr("*", "pmod(bigint(hash(token)) - origin, slices) AS slice")
+        method, schema = self.method, spark_schema(shards, tasks.NEW_SLICES)
+        by_slice = _grouped(self._place(dealt, _SLICE), _SLICE)
+        return by_slice.applyInArrow(lambda key, held: tasks.open_slice(method, key, held), schema)
+
+    def _optimize(self, shards: DataFrame, slices: DataFrame) -> DataFrame:
+        """Run passes until every slice has given its ``coeffs``. Models that finish early drop out."""
+        results = [slices.selectExpr(*_SLICE, "array(0D) AS coeffs").limit(0)]
+        slices = self._place(slices, _SLICE).withColumn("summary", F.lit(None).cast("array<double>"))
+        with closing(LoopState(self.spark)) as loop:
+            while True:
+                state = loop.store(self._one_pass(shards, slices))
+                running, finished = state.agg(F.count("summary"), F.count("coeffs")).first()
+                if finished:
+                    results.append(checkpoint(state.where("coeffs IS NOT NULL").select(*_SLICE, "coeffs")))
+                if not running:
+                    return reduce(DataFrame.union, results)
+                slices = self._with_model_summaries(state.where("summary IS NOT NULL"))
+
+    def _one_pass(self, shards: DataFrame, slices: DataFrame) -> DataFrame:
+        weights = slices.mapInArrow(tasks.send_weights, spark_schema(slices, tasks.WEIGHTS))
+        with_weights = _grouped(shards, _SHARD).cogroup(_grouped(self._place(weights, _SHARD), _SHARD))
+        gradients = with_weights.applyInArrow(tasks.evaluate_shard, spark_schema(slices, tasks.GRADIENTS))
+        with_gradients = _grouped(slices, _SLICE).cogroup(_grouped(self._place(gradients, _SLICE), _SLICE))
+        return with_gradients.applyInArrow(tasks.update_slice, spark_schema(slices, tasks.SLICES))
+
+    def _with_model_summaries(self, slices: DataFrame) -> DataFrame:
+        """Replace each slice's summary, a kilobyte or so, by the sum over its model, so that all take the same step."""
+        in_order = "sort_array(collect_list(struct(slice, summary))).summary"
+        add = "(total, next) -> zip_with(total, next, (so_far, term) -> coalesce(so_far, 0) + term)"
+        sums = named(last="max(slice)", summary=f"aggregate({in_order}, array(0D), {add})")
+        each = slices.groupBy("model").agg(*sums).selectExpr("model", "explode(sequence(0, last)) AS slice", "summary")
+        states = self._place(slices.select(*_SLICE, "state"), _SLICE)
+        return states.join(self._place(each, _SLICE).hint("shuffle_hash"), [*_SLICE, "task"])
+
+    def _place(self, rows: DataFrame, key: list[str]) -> DataFrame:
+        """Send a model's pieces to consecutive tasks. There are too few of them for a hash to spread them evenly."""
+        model, piece = key
+        task = F.pmod(F.hash(model) + F.col(piece), self.task_count).cast("int")
+        return rows.withColumn("task", task).repartitionById(self.task_count, "task")
 
 
 def _grouped(placed: DataFrame, key: list[str]) -> GroupedData:

@@ -3,6 +3,8 @@
 All are ordinary Spark settings, for example ``--conf spark.clickloom.fitBytes=268435456``.
 """
 
+import math
+
 from pyspark.sql import SparkSession
 
 LOOKUP_BYTES = "spark.clickloom.lookupBytes"
@@ -32,5 +34,10 @@ def fit_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(FIT_BYTES, str(512 * _MIB)))
 
 
+def fitting_tasks(spark: SparkSession, size: int) -> int:
+    """How many tasks share ``size`` bytes of fitting: enough to fill each only by half, and one per core at least."""
+    return max(math.ceil(2 * size / fit_bytes(spark)), spark.sparkContext.defaultParallelism)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
