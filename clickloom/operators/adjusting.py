@@ -33,8 +33,8 @@ def refresh_models(models: DataFrame, fresh: DataFrame, l2: float | Column) -> D
 def calibrating_shifts(scored: DataFrame) -> DataFrame:
     """Per creative, ``n``, ``clicks``, ``expected_clicks`` and the ``shift`` of the bias that equates the two.
 
-    The shift is null if all examples have one label. Examples are read once, into a fine histogram
-    of logits, on which all creatives' shifts are then narrowed down together.
+    The shift is null if all examples have one label or a logit overflows. Examples are read once, into
+    a fine histogram of logits, on which all creatives' shifts are then narrowed down together.
     """
     bins = checkpoint(
         scored.groupBy("creative", F.expr(f"rint(logit / {_BIN_WIDTH}D) AS bin")).agg(
@@ -55,6 +55,7 @@ def calibrating_shifts(scored: DataFrame) -> DataFrame:
     ranges = totals.where("clicks > 0 AND clicks < n").selectExpr(
         "creative", "clicks AS wanted", f"{target} - highest - 1 AS low", f"{target} - lowest + 1 AS high"
     )
+    ranges = ranges.where("high - low < double('Infinity')")
     width = ranges.agg(F.expr("max(high - low)")).first()[0] or 1.0
     while width > _BIN_WIDTH:
         ranges = _narrow(bins, Lookup(ranges.select("creative", "wanted", "low", "high"), ["creative"]))

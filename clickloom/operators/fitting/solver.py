@@ -224,7 +224,8 @@ Optimizer = GradientSteps | QuasiNewton
 
 
 def _add_to_tokens(sums: np.ndarray, slots: np.ndarray, per_row: np.ndarray) -> None:
-    np.add.at(sums, slots.ravel(), per_row.repeat(slots.shape[1]))
+    # Unpickled arrays carry a copy of their dtype, with which add.at is ten times slower; the view drops it.
+    np.add.at(sums, slots.ravel(), per_row.view(np.float64).repeat(slots.shape[1]))
 
 
 def _two_loop(products: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Find the join keys that are too frequent for one task, and salt them over several."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +20,17 @@ class HotKeys:
     """The hot values of the columns ``on`` in ``rows``, each with the number of ways to split it.
 
     A sample is enough to find them: it only decides where rows are joined, never whether they are.
+    If the rows to join have yet to be made from ``rows``, ``derive`` does so for the sample alone.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, on: Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda sample: sample
+    ):
         spark = rows.sparkSession
         self._key = F.xxhash64(*on)
         task_rows = settings.hot_key_rows(spark)
         rate = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
-        counts = rows.sample(rate, seed=0).groupBy(self._key.alias("_key")).count()
+        counts = derive(rows.sample(rate, seed=0)).groupBy(self._key.alias("_key")).count()
         hot = counts.where(F.col("count") > rate * task_rows).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
         ways = F.least(F.ceil(F.col("count") / (rate * task_rows)), F.lit(settings.shuffle_partitions(spark)))
         self._ways, totals = checkpoint_with_totals(hot.select("_key", ways.alias("_ways")), keys=F.count("*"))

@@ -35,9 +35,11 @@ class TokenLookup(Lookup):
         if self.is_small:
             return self.join(_unpacked(examples))
 
+        if self.wide_features:
+            # Finding hot tokens reads the examples a second time, which mustn't parse them again.
+            examples = checkpoint(examples)
         route = [*self.keys, "_wide_token"]
-        parcels = self._parcels(examples)
-        hot = HotKeys(parcels, route)
+        parcels, hot = self._parcels(examples), HotKeys(examples, route, derive=self._parcels)
         entries = hot.repeat(self.table.withColumn("_wide_token", self._if_wide(F.col("token"))))
 
         spark = examples.sparkSession
@@ -68,8 +70,7 @@ class TokenLookup(Lookup):
             return examples.withColumn("_wide_token", no_token)
         wide_tokens = F.array_compact(F.transform("tokens", self._if_wide))
         others = F.filter("tokens", lambda token: self._if_wide(token).isNull())
-        # Finding hot tokens reads the examples a second time, which mustn't parse them again.
-        parcels = checkpoint(examples).withColumn("_wide_token", F.explode(F.array_append(wide_tokens, no_token)))
+        parcels = examples.withColumn("_wide_token", F.explode(F.array_append(wide_tokens, no_token)))
         contents = F.when(F.col("_wide_token").isNull(), others).otherwise(F.array("_wide_token"))
         return parcels.withColumn("tokens", contents).where(F.size("tokens") > 0)
 

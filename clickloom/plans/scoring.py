@@ -16,17 +16,27 @@ from clickloom.operators.segments import best_creatives
 from clickloom.operators.stored_models import MODEL_KEY
 from clickloom.operators.vocabulary import count_tokens
 from clickloom.plans import inputs
+from clickloom.sources.run_files import rejected_lines
 
 PERCENTS = (1, 10, 25, 50, 75, 90, 99)
 
 
 def score_impressions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every example with its creative's current model into the table ``scores``; null without a model."""
-    models, examples = _models_and_examples(spark, data_dir)
+    """Score every example with its creative's current model into the table ``scores``; null without a model.
+
+    Lines of the stored model files that aren't valid take no part and go to ``rejected_model_lines``.
+    """
+    folder, lines = storage.output_folder(spark, output_dir, "scoring"), inputs.model_lines(spark, data_dir)
+    models, examples, _ = concurrently(
+        spark,
+        lambda: CurrentModels(lines),
+        lambda: inputs.examples(spark, data_dir),
+        lambda: rejected_lines(lines).write.parquet(f"{folder}/rejected_model_lines"),
+    )
     scores = models.score(examples.select("line_id", "creative", "tokens")).selectExpr(
         "line_id", "creative", "run_id", "matched", "logit", "probability", "prediction"
     )
-    return storage.write_table(scores, f"{storage.output_folder(spark, output_dir, 'scoring')}/scores")
+    return storage.write_table(scores, f"{folder}/scores")
 
 
 def score_as_of_serving_time(spark: SparkSession, data_dir: str) -> DataFrame:

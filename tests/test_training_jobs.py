@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from clickloom.operators.adjusting import calibrating_shifts
 from clickloom.plans import experiments, training
 from clickloom.plans.vocabulary_sql import SHARED_VOCABULARY
 from tests import made_up
@@ -164,6 +165,12 @@ def test_recalibration(spark, odd_dir, examples):
             assert found.odds_factor is found.new_bias is None
 
 
+def test_an_overflowing_model_does_not_hold_up_the_recalibration_of_others(spark):
+    rows = [("sound", 0.0, 1, 3), ("sound", 0.0, 0, 1), ("overflowing", math.inf, 0, 1), ("overflowing", 0.0, 1, 1)]
+    shifts = calibrating_shifts(spark.createDataFrame(rows, "creative string, logit double, click int, copies long"))
+    assert_same_rows(shifts.select("creative", "shift"), [("sound", math.log(3)), ("overflowing", None)], 1e-6)
+
+
 def test_regularization_search(spark, odd_dir, examples):
     expected = []
     for creative, rows in fittable(examples).items():
