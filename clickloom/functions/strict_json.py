@@ -88,7 +88,10 @@ def _is_json(text: str) -> str:
 
 
 def _objects(text: str, fields: str, is_bare: str) -> str:
-    # The array stands in an object because only then does from_json tell whether something was amiss.
+    """Parse ``{"SEAL": [<the text as an array>, [{"SEAL": true}]]}`` and give the first item.
+
+    The outer object is there because only then does ``from_json`` tell, in ``misfit``, that something was amiss.
+    """
     opening, closing = f"""'{{"{_SEAL}":['""", f"""',[{{"{_SEAL}":true}}]]}}'"""
     envelope = f"""from_json(
         IF({is_bare}, concat({opening}, '[', {text}, ']', {closing}), concat({opening}, {text}, {closing})),

@@ -68,26 +68,39 @@ def as_of_join(rows: DataFrame, terms: DataFrame, key: str, time: str) -> DataFr
 
 
 def left_join_repeats(left: DataFrame, right: DataFrame, key: str, row_id: str) -> DataFrame:
-    """A left join where both sides may repeat a key very often; ``row_id`` is unique in ``left``.
-
-    The matches of a busy key are cut into a grid of tiles with at most about ``hotKeyRows`` results
-    each. A left row belongs to one row of the grid and a right row to one column.
-    """
+    """A left join where both sides may repeat a key very often; ``row_id`` is unique in ``left``."""
     measured = Lookup(right.where(F.col(key).isNotNull()), [key])
     side = max(1, int(settings.hot_key_rows(left.sparkSession) ** 0.5))
-    if measured.is_small:
-        multiplies = measured.table.groupBy(key).count().where(F.col("count") > side).count() > 0
-        evenly = left.repartition(settings.shuffle_partitions(left.sparkSession), row_id)
-        return measured.join(evenly if multiplies else left)
+    if not measured.is_small:
+        return _tiled_left_join(left, measured.table, key, row_id, side)
+    if measured.table.groupBy(key).count().where(F.col("count") > side).count():
+        # Rows that multiply this much mustn't lie together.
+        left = left.repartition(settings.shuffle_partitions(left.sparkSession), row_id)
+    return measured.join(left)
+
+
+def row_bytes(table: DataFrame) -> Column:
+    """A generous estimate of a row's size in a hash table."""
+    sizes = [f"{16 * len(table.columns)}L"]
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary") or "<" in kind:
+            sizes.append(f"coalesce(octet_length(CAST(`{name}` AS STRING)), 0)")
+    return F.expr(" + ".join(sizes))
+
 
-    sides = left.select(key, F.lit(True).alias("_left")).union(measured.table.select(key, F.lit(False)))
-    m, k = F.count_if("_left"), F.count_if(~F.col("_left"))
+def _tiled_left_join(left: DataFrame, right: DataFrame, key: str, row_id: str, side: int) -> DataFrame:
+    """Cut the matches of each busy key into a grid of tiles with at most about ``side ** 2`` results.
+
+    A left row belongs to one row of the grid and a row of the checkpointed ``right`` to one column.
+    """
+    sides = left.select(key, F.lit(True).alias("_left")).union(right.select(key, F.lit(False)))
+    on_left, on_right = F.count_if("_left"), F.count_if(~F.col("_left"))
 
     def cuts(own: Column, other: Column) -> Column:
         tile_depth = F.greatest(F.least(other, F.lit(side)), F.lit(1))
         return F.greatest(F.ceil(own * tile_depth / side**2), F.lit(1))
 
-    grids = sides.groupBy(key).agg(cuts(m, k).alias("_rows"), cuts(k, m).alias("_columns"))
+    grids = sides.groupBy(key).agg(cuts(on_left, on_right).alias("_rows"), cuts(on_right, on_left).alias("_columns"))
     busy = Lookup(grids.where(F.col("_rows") * F.col("_columns") > 1), [key])
     single_tile = {"_rows": 1, "_columns": 1}
     row_hash = F.xxhash64(row_id)
@@ -98,7 +111,7 @@ def left_join_repeats(left: DataFrame, right: DataFrame, key: str, row_id: str)
         each_below(F.col("_columns")).alias("_column"),
     )
     # Read from a checkpoint, the right rows get the same numbers in every attempt.
-    numbered = measured.table.withColumn("_number", F.monotonically_increasing_id())
+    numbered = right.withColumn("_number", F.monotonically_increasing_id())
     right_tiles = busy.join(numbered).fillna(single_tile).select(
         *numbered.columns,
         each_below(F.col("_rows")).alias("_row"),
@@ -110,15 +123,6 @@ def left_join_repeats(left: DataFrame, right: DataFrame, key: str, row_id: str)
     return kept.drop("_row", "_column", "_columns", "_number")
 
 
-def row_bytes(table: DataFrame) -> Column:
-    """A generous estimate of a row's size in a hash table."""
-    sizes = [f"{16 * len(table.columns)}L"]
-    for name, kind in table.dtypes:
-        if kind in ("string", "binary") or "<" in kind:
-            sizes.append(f"coalesce(octet_length(CAST(`{name}` AS STRING)), 0)")
-    return F.expr(" + ".join(sizes))
-
-
 def _join(left: DataFrame, right: DataFrame, on: list[str], how: str, where: str, strategy: str) -> DataFrame:
     right_keys = {key: f"_right_{key}" for key in on}
     condition = " AND ".join([*(f"`{key}` = `{other}`" for key, other in right_keys.items()), f"({where})"])
