@@ -9,7 +9,7 @@ while the queries stream past, merges the candidates of its buckets and reranks
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -47,39 +47,38 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``. The score is the inner product in double precision. A query
     never finds the row of its own id, and ties go to the smaller id. Up to ``sampled_queries`` queries are first
     answered by brute force over all vectors. Slot width, projections and probes are the cheapest that find
-    ``recall`` of those answers, and the column ``sample_recall`` gives the share measured.
+    ``recall`` of those answers, and the column ``sample_recall`` gives the share measured. Queries that find fewer
+    than ``k`` are searched again with tables fitted to them, and the last few exhaustively.
 
     A row takes no part if its id or vector is null, or the vector is zero or has a null or non-finite
     component. Shorter vectors are padded with zeros. Of the rows that repeat an id, the least vector counts.
     With ``k`` or fewer candidates a query gets all of them. Other columns are ignored, and no rows give no rows.
     """
-    spark = vectors.sparkSession
     queries, asked = _usable(queries)
     vectors, held = _usable(vectors)
-    if not asked["rows"] or not held["rows"]:
-        return _ranked(spark.createDataFrame([], _BEST), 1.0)
-
-    space = _Sphere(max(asked["dimensions"], held["dimensions"]), held["norm"])
-    if held["rows"] <= k + 1:
-        hashing, measured = HashTables.random(space.dimensions + 1, 1, 0, 1.0, seed), 1.0
-    else:
-        sample = _sample(queries, asked["rows"], sampled_queries)
+    space = _Sphere(max(asked["dimensions"] or 0, held["dimensions"] or 0), held["norm"])
+    answers = [_ranked(vectors.sparkSession.createDataFrame([], _BEST).limit(0), 1.0)]
+    waiting, exhaustive = asked["rows"] if held["rows"] else 0, held["rows"] <= k + 1
+
+    while waiting and not exhaustive:
+        sample = _sample(queries, waiting, sampled_queries)
         truth = [space.lift(found) for found in _true_neighbours(sample, vectors, space, k)]
-        others = space.lift(_sample(vectors, held["rows"], _SAMPLED_VECTORS)["embedding"])
-        hashing, measured = fit_tables(space.aim(sample["embedding"]), truth, others, held["rows"], tables, recall, seed)
+        points, others = space.aim(sample["embedding"]), _sample(vectors, held["rows"], _SAMPLED_VECTORS)["embedding"]
+        hashing, measured = fit_tables(points, truth, space.lift(others), held["rows"], tables, recall, seed)
 
-    entries = tables * held["rows"]
-    cells = max(math.ceil(entries / cell_rows), spark.sparkContext.defaultParallelism)
-    crowded = _crowded_buckets(vectors, space, hashing, max(cell_rows // 4, math.ceil(entries / _MAX_CROWDED)))
-    layout = _Layout(space, hashing, cells, crowded["bucket"].to_numpy(), np.minimum(crowded["ways"].to_numpy(), cells))
+        is_full = F.size("best") == k
+        lists = _search(queries, vectors, _Layout.of(vectors, held["rows"], space, hashing, cell_rows), k)
+        lists, found = checkpoint_with_totals(lists, full=F.count_if(is_full))
+        answers.append(_ranked(lists.where(is_full), measured))
+        queries = queries.join(lists.where(is_full).selectExpr("query_id AS vec_id"), "vec_id", "anti")
+        waiting -= found["full"]
+        exhaustive = not sampled_queries < waiting < found["full"]
 
-    def routed(rows: DataFrame, asks: bool) -> DataFrame:
-        schema = StructType([*rows.schema, *StructType.fromDDL("cell long, buckets array<long>")])
-        return rows.mapInArrow(partial(layout.route, asks), schema).withColumn("asks", F.lit(asks))
-
-    together = routed(vectors, False).unionByName(routed(queries, True))
-    ordered = together.repartition(settings.shuffle_partitions(spark), "cell").sortWithinPartitions("cell", "asks")
-    return _ranked(_merge(ordered.mapInArrow(partial(_search_cells, space, k), _BEST), cells, k), measured)
+    if waiting:
+        one_bucket = HashTables.exhaustive(space.dimensions + 1)
+        layout = _Layout.of(vectors, held["rows"], space, one_bucket, cell_rows)
+        answers.append(_ranked(_search(queries, vectors, layout, k), 1.0))
+    return reduce(DataFrame.union, answers)
 
 
 @dataclass(frozen=True)
@@ -114,6 +113,22 @@ class _Layout:
     crowded: np.ndarray
     ways: np.ndarray
 
+    @classmethod
+    def of(cls, vectors: DataFrame, rows: int, space: _Sphere, hashing: HashTables, cell_rows: int) -> "_Layout":
+        """Count every bucket, and split those that would fill more than a quarter of a cell."""
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                buckets, counts = np.unique(hashing.buckets(space.lift(batch["embedding"])), return_counts=True)
+                yield pa.record_batch({"bucket": buckets, "count": counts})
+
+        entries = len(hashing.table_codes) * rows
+        cells = max(math.ceil(entries / cell_rows), vectors.sparkSession.sparkContext.defaultParallelism)
+        ways = F.ceil(F.sum("count") / max(cell_rows / 4, entries / _MAX_CROWDED)).alias("ways")
+        split = vectors.mapInArrow(tally, "bucket long, count long").groupBy("bucket").agg(ways).where("ways > 1")
+        crowded = split.toArrow().sort_by("bucket")
+        return cls(space, hashing, cells, crowded["bucket"].to_numpy(), np.minimum(crowded["ways"].to_numpy(), cells))
+
     def route(self, asks: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each row once per cell that it goes to, with its buckets there.
 
@@ -170,23 +185,24 @@ def _true_neighbours(sample: pa.Table, vectors: DataFrame, space: _Sphere, k: in
             best = [_top(query, ids, own, k) for query, own in zip(query_ids, scores)]
             yield _best_rows(query_ids, _spread(ids)[0], best)
 
+    # There is a list per batch, and a partition holds far fewer batches than are merged at once.
     best = _merge(vectors.mapInArrow(search, _BEST), _MERGED_AT_ONCE * vectors.rdd.getNumPartitions(), k)
     wanted = best.select("query_id", F.explode("best.vec_id").alias("vec_id"))
     found = vectors.join(F.broadcast(wanted), "vec_id").toArrow()
     return [found["embedding"].filter(found["query_id"].to_numpy() == query) for query in query_ids]
 
 
-def _crowded_buckets(vectors: DataFrame, space: _Sphere, hashing: HashTables, limit: int) -> pa.Table:
-    """The buckets with more than ``limit`` vectors, in order, and the number of ``ways`` to split each."""
+def _search(queries: DataFrame, vectors: DataFrame, layout: _Layout, k: int) -> DataFrame:
+    """Each query's ``best`` candidates from all the buckets that it probes."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            buckets, counts = np.unique(hashing.buckets(space.lift(batch["embedding"])), return_counts=True)
-            yield pa.record_batch({"bucket": buckets, "count": counts})
+    def routed(rows: DataFrame, asks: bool) -> DataFrame:
+        schema = StructType([*rows.schema, *StructType.fromDDL("cell long, buckets array<long>")])
+        return rows.mapInArrow(partial(layout.route, asks), schema).withColumn("asks", F.lit(asks))
 
-    tallies = vectors.mapInArrow(tally, "bucket long, count long")
-    split = tallies.groupBy("bucket").agg(F.ceil(F.sum("count") / limit).alias("ways"))
-    return split.where("ways > 1").toArrow().sort_by("bucket")
+    together = routed(vectors, False).unionByName(routed(queries, True))
+    by_cell = together.repartition(settings.shuffle_partitions(vectors.sparkSession), "cell")
+    lists = by_cell.sortWithinPartitions("cell", "asks").mapInArrow(partial(_search_cells, layout.space, k), _BEST)
+    return _merge(lists, layout.cells, k)
 
 
 def _search_cells(space: _Sphere, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

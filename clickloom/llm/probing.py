@@ -38,6 +38,11 @@ class HashTables:
             likeliest_perturbations(hashes, _MAX_PROBES),
         )
 
+    @classmethod
+    def exhaustive(cls, dimensions: int) -> "HashTables":
+        """One table without projections. Its only bucket misses nothing."""
+        return cls.random(dimensions, tables=1, hashes=0, width=1.0, seed=0)
+
     def buckets(self, points: np.ndarray) -> np.ndarray:
         """Each point's bucket in each table."""
         return self._code(np.floor(self._slots(points)))
@@ -82,8 +87,7 @@ def fit_tables(
     distances = np.concatenate([np.linalg.norm(near - query, axis=1) for query, near in zip(queries, neighbours)])
     needed = math.ceil(recall * len(distances)) - 1
     width = _WIDTH * max(np.sort(distances)[needed], 1e-6)
-    # Without projections a table is one bucket, which misses nothing.
-    choices = [(math.inf, HashTables.random(queries.shape[1], 1, 0, width, seed), 1.0)]
+    choices = [(math.inf, HashTables.exhaustive(queries.shape[1]), 1.0)]
     for hashes in _HASHES_TRIED:
         tried = HashTables.random(queries.shape[1], tables, hashes, width, seed)
         probes = tried.probes(queries)
