@@ -6,6 +6,7 @@ that it is good. One failed rule so need not cost a document that the others spe
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -23,8 +24,8 @@ MAX_RULES = 12
 
 _WINDOW = 3
 _POSITION_BITS = 31
-# Before the data is seen, a rule is taken to be right, silent and wrong as in these few made-up documents.
-_PRIOR_COUNTS = {1: 1.5, 0: 1.0, -1: 0.5}
+# Before the data is seen, a rule counts as having been right twice and wrong once on either kind of document.
+_PRIOR_RIGHT, _PRIOR_WRONG = 2.0, 1.0
 _TOLERANCE = 1e-9
 _MAX_PASSES = 1000
 
@@ -34,7 +35,7 @@ class Rule:
     """Two SQL conditions over the columns of :func:`measure`. If neither is true, the rule abstains."""
 
     bad: str
-    good: str = "false"
+    good: str
 
     def vote(self) -> Column:
         return F.when(F.expr(self.bad), BAD).when(F.expr(self.good), GOOD).otherwise(ABSTAIN)
@@ -42,11 +43,11 @@ class Rule:
 
 RULES = {
     "symbols": Rule("n_symbols > 0.1 * n_words", "n_symbols < 0.01 * n_words"),
-    "letters": Rule("n_non_letters > 0.1 * word_chars", "n_non_letters < 0.05 * word_chars"),
-    "capitals": Rule("n_capitals > 0.3 * word_chars"),
+    "punctuation": Rule("n_punctuation > 0.1 * word_chars", "n_punctuation < 0.05 * word_chars"),
+    "capitals": Rule("n_capitals > 0.3 * word_chars", "n_capitals < 0.1 * word_chars"),
     "word_length": Rule("word_chars NOT BETWEEN 3 * n_words AND 10 * n_words", "word_chars < 7 * n_words"),
     "line_ends": Rule("n_ended_lines < 0.5 * n_lines", "n_ended_lines > 0.9 * n_lines"),
-    "repeated_lines": Rule("n_dup_lines > 0.3 * n_lines"),
+    "repeated_lines": Rule("n_dup_lines > 0.3 * n_lines", "n_dup_lines = 0 AND n_lines > 2"),
     "repeated_phrases": Rule("n_repeat_words > 0.3 * n_words", "n_repeat_words < 0.1 * n_words"),
     "vocabulary": Rule("n_distinct_words < 0.2 * n_words", "n_distinct_words > 0.5 * n_words"),
 }
@@ -54,10 +55,13 @@ RULES = {
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and for each rule the chance of a vote given the truth: ``chances[truth, vote]``."""
+    """The share of good documents, and how often each rule's votes are right on ``GOOD`` and on ``BAD`` ones.
+
+    Rules are taken to err independently, and an abstention to say nothing.
+    """
 
     prior: float
-    chances: list[dict[tuple[int, int], float]]
+    accuracies: list[dict[int, float]]
 
     @classmethod
     def fit(cls, patterns: Mapping[tuple[int, ...], int], rules: int) -> "LabelModel":
@@ -75,24 +79,18 @@ class LabelModel:
 
     @classmethod
     def _most_likely(cls, patterns: Mapping[tuple, int], beliefs: Mapping[tuple, float], rules: int) -> "LabelModel":
-        totals = dict.fromkeys((GOOD, BAD), sum(_PRIOR_COUNTS.values()))
-        start = {(truth, vote): _PRIOR_COUNTS[truth * vote] for truth in totals for vote in (GOOD, ABSTAIN, BAD)}
-        tallies = [dict(start) for _ in range(rules)]
+        cases = Counter()
         for votes, belief in beliefs.items():
             for truth, share in ((GOOD, belief), (BAD, 1 - belief)):
-                totals[truth] += share * patterns[votes]
-                for tally, vote in zip(tallies, votes):
-                    tally[truth, vote] += share * patterns[votes]
-        chances = [{case: count / totals[case[0]] for case, count in tally.items()} for tally in tallies]
-        return cls(totals[GOOD] / sum(totals.values()), chances)
-
-    def accuracies(self) -> list[float]:
-        """How often each rule is right when it votes."""
+                for case in [truth, *((truth, rule, vote) for rule, vote in enumerate(votes))]:
+                    cases[case] += share * patterns[votes]
 
-        def share(chances: dict, side: int) -> float:
-            return self.prior * chances[GOOD, side * GOOD] + (1 - self.prior) * chances[BAD, side * BAD]
+        def accuracy(rule: int, truth: int) -> float:
+            right, wrong = cases[truth, rule, truth] + _PRIOR_RIGHT, cases[truth, rule, -truth] + _PRIOR_WRONG
+            return right / (right + wrong)
 
-        return [share(chances, 1) / (share(chances, 1) + share(chances, -1)) for chances in self.chances]
+        prior = (cases[GOOD] + 1) / (cases[GOOD] + cases[BAD] + 2)
+        return cls(prior, [{truth: accuracy(rule, truth) for truth in (GOOD, BAD)} for rule in range(rules)])
 
     def posterior(self, votes: tuple[int, ...]) -> float:
         log_odds = self._prior_log_odds() + sum(self._evidence(rule, vote) for rule, vote in enumerate(votes))
@@ -108,7 +106,10 @@ class LabelModel:
         return math.log(self.prior / (1 - self.prior))
 
     def _evidence(self, rule: int, vote: int) -> float:
-        return math.log(self.chances[rule][GOOD, vote] / self.chances[rule][BAD, vote])
+        """What a vote adds to the log-odds of being good."""
+        if vote == ABSTAIN:
+            return 0.0
+        return vote * math.log(self.accuracies[rule][vote] / (1 - self.accuracies[rule][-vote]))
 
 
 def judge_documents(docs: DataFrame, rules: Mapping[str, Rule] = RULES, threshold: float = 0.5) -> DataFrame:
@@ -143,7 +144,7 @@ def measure(docs: DataFrame) -> DataFrame:
     """Each document's ``doc_id`` and what rules can ask about it, all as longs:
 
     - ``n_words``, ``n_distinct_words``, and ``n_repeat_words``: those in a run of three that the text has twice;
-    - ``word_chars``: the code points in words, of which ``n_capitals``, ``n_non_letters`` and ``n_symbols``;
+    - ``word_chars``: the code points in words, of which ``n_capitals``, ``n_punctuation`` and ``n_symbols``;
     - ``n_lines``: those with a word, of which ``n_ended_lines`` end a sentence and ``n_dup_lines`` repeat another.
     """
     text = F.coalesce("text", F.lit(""))
@@ -165,7 +166,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_repeat_words": F.aggregate(covered, F.lit(0), lambda total, count: total + count),
         "n_distinct_words": F.size(F.array_distinct("words")),
         "n_capitals": characters(r"\p{Lu}"),
-        "n_non_letters": characters(r"[^\p{L}\p{M}]"),
+        "n_punctuation": characters(r"[^\p{L}\p{M}\p{N}]"),
         "n_lines": F.size("lines"),
         "n_ended_lines": F.size(ended),
     }
