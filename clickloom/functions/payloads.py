@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 
-from clickloom.functions.strict_json import parse_object, parse_objects, string_fields
+from clickloom.functions.strict_json import parse_first_object, parse_object, parse_objects, string_fields
 
 PAYLOAD_COLUMNS = ("exconfig", "dsdata", "dsmetadata_v2")
 
@@ -29,9 +29,14 @@ def auction(*only: str) -> Column:
     return parse_object("exconfig", f"pdata: struct<{string_fields(only) or _AUCTION}>")
 
 
-def contents(*only: str) -> Column:
-    """``dsdata`` parsed: the content rows sent, of which the first was shown."""
-    return parse_objects("dsdata", string_fields(only or CONTENT_FIELDS))
+def contents() -> Column:
+    """``dsdata`` parsed: all content rows that were sent."""
+    return parse_objects("dsdata", string_fields(CONTENT_FIELDS))
+
+
+def shown_content(*only: str) -> Column:
+    """``only`` some leaves of the first content row, which is the one that was shown, whatever follows it."""
+    return parse_first_object("dsdata", string_fields(only))
 
 
 def placement(*only: str) -> Column:

@@ -3,6 +3,9 @@
 ``from_json`` alone stops after the first value and salvages what it can of broken input, so two
 records glued together, or a record followed by debris, would pass as sound. Here the text is
 put into an array before a seal that it can't know, and the seal has to come out as the second item.
+
+``from_json`` also rewrites a number with a fraction or exponent that stands in a string field: 1.50
+becomes 1.5. The few texts that hold one are parsed again, with those numbers marked as strings.
 """
 
 import uuid
@@ -10,9 +13,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 _SEAL = f"seal{uuid.uuid4().hex[:16]}"
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+# The text up to the next number with a fraction or exponent outside strings, and that number.
+_NEXT_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
+# How such a number looks once rewritten, alone or inside an object or array.
+_REWRITTEN = r'\A(?:-?\d++\.|"-?Infinity|[\[{](?:[^.]++|\.(?!\d))*+\.)'
 
 
 def is_blank(text: str) -> Column:
@@ -36,7 +44,13 @@ def parse_object(text: str, fields: str) -> Column:
 
 def parse_objects(text: str, fields: str) -> Column:
     """Like :func:`parse_object` for an array of objects, a bare object counting as an array of one."""
-    return F.expr(_objects(text, fields, is_bare=rf"{text} RLIKE r'\A\s*+\{{'"))
+    return F.expr(_objects(text, fields, _is_bare(text)))
+
+
+def parse_first_object(text: str, fields: str) -> Column:
+    """The first of :func:`parse_objects`, even if later elements of a valid array are no objects."""
+    starts_well = rf"{text} RLIKE r'\A\s*+\[\s*+\{{' AND {_is_json(text)}"
+    return F.expr(f"get({_objects(text, fields, _is_bare(text), or_if=starts_well)}, 0)")
 
 
 def parsed_once(value: Column) -> Column:
@@ -87,7 +101,37 @@ def _is_json(text: str) -> str:
     return f"(slice({items}, 2, 2) <=> array('{_SEAL}'))"
 
 
-def _objects(text: str, fields: str, is_bare: str) -> str:
+def _is_bare(text: str) -> str:
+    return rf"{text} RLIKE r'\A\s*+\{{'"
+
+
+def _objects(text: str, fields: str, is_bare: str, or_if: str = "FALSE") -> str:
+    """The elements of a valid array of objects, ``or_if`` a condition holds those of any array; else null."""
+    leaves = ", ".join(_string_leaves("item", StructType.fromDDL(f"struct<{fields}>")))
+    rewritten = f"""exists(items, item -> exists(array({leaves}), leaf -> leaf RLIKE r'{_REWRITTEN}')) IS TRUE
+        AND {text} RLIKE r'{_NEXT_FRACTION}'"""
+    kind = f"struct<{fields}, {_SEAL}: boolean>"
+    chosen = f"IF(IF(items IS NULL, {or_if}, {rewritten}), {_elements_as_written(text, kind, is_bare)}, items)"
+    return _let("items", _sealed_objects(text, kind, is_bare), chosen)
+
+
+def _string_leaves(path: str, kind) -> list[str]:
+    if isinstance(kind, StructType):
+        return [leaf for field in kind for leaf in _string_leaves(f"{path}.`{field.name}`", field.dataType)]
+    return [path] if isinstance(kind, StringType) else []
+
+
+def _elements_as_written(text: str, kind: str, is_bare: str) -> str:
+    """Parse a valid text element by element, its numbers passing through as strings that start with the seal."""
+    listed = f"IF({is_bare}, concat('[', {text}, ']'), {text})"
+    marked = f"""regexp_replace({listed}, r'{_NEXT_FRACTION}', '$1"{_SEAL}$2"')"""
+    # Written out again, a mark inside a leaf's JSON text has escaped quotes around it, which go with it.
+    parsed = f"to_json(from_json(element, '{kind}'))"
+    unmarked = rf"""regexp_replace({parsed}, r'\\"{_SEAL}([\d.eE+-]++)\\"|{_SEAL}', '$1')"""
+    return f"transform(from_json({marked}, 'array<string>'), element -> from_json({unmarked}, '{kind}'))"
+
+
+def _sealed_objects(text: str, kind: str, is_bare: str) -> str:
     """Parse ``{"SEAL": [<the text as an array>, [{"SEAL": true}]]}`` and give the first item.
 
     The outer object is there because only then does ``from_json`` tell, in ``misfit``, that something was amiss.
@@ -95,7 +139,7 @@ def _objects(text: str, fields: str, is_bare: str) -> str:
     opening, closing = f"""'{{"{_SEAL}":['""", f"""',[{{"{_SEAL}":true}}]]}}'"""
     envelope = f"""from_json(
         IF({is_bare}, concat({opening}, '[', {text}, ']', {closing}), concat({opening}, {text}, {closing})),
-        '{_SEAL} array<array<struct<{fields}, {_SEAL}: boolean>>>, misfit string',
+        '{_SEAL} array<array<{kind}>>, misfit string',
         map({_STRICT}, 'columnNameOfCorruptRecord', 'misfit'))"""
     items, seal = f"get(envelope.{_SEAL}, 0)", f"get(get(envelope.{_SEAL}, 1), 0).{_SEAL}"
     intact = f"""

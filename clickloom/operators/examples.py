@@ -70,7 +70,7 @@ def extract_features(impressions: DataFrame, *keep: str) -> DataFrame:
     parsed = identify_creatives(impressions).withColumns(
         {
             "auction": payloads.auction("LI_NAME"),
-            "shown": F.get(payloads.contents("html", "adSize", "dayofweek", "heading", "url"), 0),
+            "shown": payloads.shown_content("html", "adSize", "dayofweek", "heading", "url"),
             "local_time": local_time(),
         }
     )

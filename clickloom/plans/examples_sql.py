@@ -2,10 +2,10 @@
 
 from clickloom.functions.tokens import FEATURES
 from clickloom.plans.impressions_sql import (
-    EXPLODE_CREATIVE_CONTENT,
     FLATTEN_EXCHANGE_CONFIG,
     FLATTEN_STORE_METADATA,
     LOCAL_TIME_FEATURES,
+    SHOWN_CONTENT,
 )
 
 _IS_CLICKED = "EXISTS (SELECT 1 FROM ad_clicks c WHERE c.adrequestid = i.adrequestid)"
@@ -22,7 +22,7 @@ FROM ad_impressions i
 JOIN ({FLATTEN_EXCHANGE_CONFIG}) auction USING (line_id)
 JOIN ({FLATTEN_STORE_METADATA}) store USING (line_id)
 JOIN ({LOCAL_TIME_FEATURES}) clock USING (line_id)
-LEFT JOIN ({EXPLODE_CREATIVE_CONTENT}) shown ON shown.line_id = i.line_id AND shown.position = 0
+JOIN ({SHOWN_CONTENT}) shown USING (line_id)
 WHERE i.dsdata IS NOT NULL"""
 
 LABELLED_EXAMPLES = f"""

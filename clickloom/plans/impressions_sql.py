@@ -47,6 +47,11 @@ SELECT line_id, place::INT AS "position", {_leaves("$", payloads.CONTENT_FIELDS)
 FROM elements
 QUALIFY bool_and(coalesce(json_type(doc) = 'OBJECT', FALSE)) OVER (PARTITION BY line_id)"""
 
+SHOWN_CONTENT = f"""
+WITH valid AS (SELECT line_id, IF(json_valid(dsdata), dsdata, NULL)::JSON AS sent FROM ad_impressions)
+SELECT line_id, {_leaves("$", payloads.CONTENT_FIELDS)}
+FROM (SELECT line_id, IF(json_type(sent) = 'ARRAY', json_extract(sent, '$[0]'), sent) AS doc FROM valid)"""
+
 IMPRESSION_CLICK_JOIN = """
 SELECT i.line_id, i.adrequestid, i.adid, i.createdtime,
        c.adrequestid AS click_req, c.createdtime AS click_time, (c.adrequestid IS NOT NULL)::INT AS click
