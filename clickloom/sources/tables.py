@@ -1,8 +1,12 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet``, and their schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# By default a stream silently skips files that were last changed a week before the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 _LOG_LINES = "file_path string, line_no bigint, line_text string"
 _RUN_LINES = f"{_LOG_LINES}, run_id string, written_at timestamp_ntz"
 
@@ -43,8 +47,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet files of table ``name`` as they land anywhere under ``folder``."""
-    return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(folder)
+    """The Parquet files of table ``name`` as they land anywhere under ``folder``, however old they are."""
+    return spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **ANY_FILE_AGE).parquet(folder)
+
+
+def source_path() -> Column:
+    """The ``file_path`` that a row was read from, as it is spelled there. Spark gives it with %-escapes."""
+    return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path")
 
 
 def spread_for_parsing(scan: DataFrame, *row_key: str) -> DataFrame:

@@ -6,6 +6,7 @@ Paths go through Hadoop's file system API, so any scheme that Spark can write to
 import json
 import tempfile
 import uuid
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -94,6 +95,26 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
 
 
+def hidden_files(spark: SparkSession, folder: str, name_part: str = "") -> list[str]:
+    """The files at any depth under ``folder`` whose name holds ``name_part``, but which Spark won't read for
+    starting with '_' or '.'. Checksum files, and files in hidden folders, aren't among them.
+    """
+    files, root = _locate(spark, folder)
+    found = []
+    for depth in count():
+        level = root.toString() + "/[^_.]*" * depth
+        if not files.globStatus(_locate(spark, level)[1]):
+            break
+        hidden = files.globStatus(_locate(spark, f"{level}/[_.]*{name_part}*")[1]) or ()
+        found += [status.getPath().toString() for status in hidden if status.isFile()]
+    return sorted(path for path in found if not path.endswith(".crc"))
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     files, location = _locate(spark, path)
     files.mkdirs(location)
@@ -107,6 +128,19 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
+    rename(spark, _write_draft(spark, path, text), path)
+
+
+def replace_note(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small text file new contents in one step, as far as the file system can."""
+    hadoop, (files, location) = spark._jvm.org.apache.hadoop.fs, _locate(spark, path)
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(hadoop.Path(_write_draft(spark, path, text)), location, overwrite)
+
+
+def _write_draft(spark: SparkSession, path: str, text: str) -> str:
     folder, name = path.rsplit("/", 1)
     draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
     files, location = _locate(spark, draft)
@@ -115,7 +149,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    rename(spark, draft, path)
+    return draft
 
 
 def read_note(spark: SparkSession, path: str) -> str:
