@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import settings
@@ -15,22 +15,26 @@ SALT = "_salt"
 _MAX_HOT_KEYS = 100_000
 _SAMPLED_ROWS_PER_TASK = 100
 
+# Gives about the asked share of some rows. Spark samples a frame only after computing it, so rows that
+# are costly to make should come with a sampler that makes them from a sample of their source.
+Sampler = Callable[[float], DataFrame]
+
+
+def sampler(rows: DataFrame | Sampler) -> Sampler:
+    return (lambda share: rows.sample(share, seed=0)) if isinstance(rows, DataFrame) else rows
+
 
 class HotKeys:
-    """The hot values of the columns ``on`` in ``rows``, each with the number of ways to split it.
+    """The hot values of the columns ``on`` in some rows, each with the number of ways to split it.
 
-    A sample is enough to find them: it only decides where rows are joined, never whether they are.
-    If the rows to join have yet to be made from ``rows``, ``derive`` does so for the sample alone.
+    A ``sample`` is enough to find them: it only decides where rows are joined, never whether they are.
     """
 
-    def __init__(
-        self, rows: DataFrame, on: Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda sample: sample
-    ):
-        spark = rows.sparkSession
+    def __init__(self, spark: SparkSession, sample: Sampler, on: Sequence[str]):
         self._key = F.xxhash64(*on)
         task_rows = settings.hot_key_rows(spark)
         rate = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
-        counts = derive(rows.sample(rate, seed=0)).groupBy(self._key.alias("_key")).count()
+        counts = sample(rate).groupBy(self._key.alias("_key")).count()
         hot = counts.where(F.col("count") > rate * task_rows).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
         ways = F.least(F.ceil(F.col("count") / (rate * task_rows)), F.lit(settings.shuffle_partitions(spark)))
         self._ways, totals = checkpoint_with_totals(hot.select("_key", ways.alias("_ways")), keys=F.count("*"))
@@ -38,9 +42,11 @@ class HotKeys:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts."""
-        # An input partition holds the same rows when it is recomputed, so this salt survives
-        # retries, and it spreads even rows that are copies of each other.
-        return self._salted(rows, F.spark_partition_id() % F.col("_ways"))
+        # Neither the salt of a row's content nor that of its input partition changes when a task is retried.
+        # The second spreads even rows that are copies of each other.
+        hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        identity = ["line_id"] if "line_id" in rows.columns else [*hashable, F.spark_partition_id()]
+        return self._salted(rows, F.when(F.col("_ways") > 1, F.pmod(F.hash(*identity), "_ways")).otherwise(0))
 
     def repeat(self, table: DataFrame) -> DataFrame:
         """Give each row once for every one of its key's salts."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom import settings
-from clickloom.operators.hot_keys import SALT, HotKeys, each_below
+from clickloom.operators.hot_keys import SALT, HotKeys, Sampler, each_below, sampler
 from clickloom.storage import checkpoint_with_totals
 
 
@@ -26,16 +26,16 @@ class Lookup:
         self.is_small = settings.may_broadcast(table.sparkSession, self.size)
 
     def join(
-        self, rows: DataFrame, how: str = "left", where: str = "TRUE", keys_like: DataFrame | None = None
+        self, rows: DataFrame, how: str = "left", where: str = "TRUE", keys_like: DataFrame | Sampler | None = None
     ) -> DataFrame:
         """An inner, left, semi or anti join of ``rows`` to the table rows of equal key that meet ``where``.
 
         ``rows`` may be as skewed as they like; the table should hold few rows per key. Hot keys are
-        looked for in ``rows``, or in ``keys_like`` if a frame with much the same keys is cheaper to read.
+        looked for in ``rows``, or in ``keys_like`` if rows with much the same keys are cheaper to sample.
         """
         if self.is_small:
             return _join(rows, self.table, self.on, how, where, "broadcast")
-        hot = HotKeys(rows if keys_like is None else keys_like, self.on)
+        hot = HotKeys(rows.sparkSession, sampler(keys_like or rows), self.on)
         return _join(hot.spread(rows), hot.repeat(self.table), [*self.on, SALT], how, where, "merge").drop(SALT)
 
 

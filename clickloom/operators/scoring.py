@@ -9,6 +9,7 @@ from clickloom.functions import named
 from clickloom.functions.logistic import sigmoid
 from clickloom.functions.tokens import BIAS
 from clickloom.operators import stored_models
+from clickloom.operators.hot_keys import Sampler
 from clickloom.operators.joins import Lookup
 from clickloom.operators.token_lookup import TokenLookup
 
@@ -24,14 +25,15 @@ class Scorer:
         self.logits = logits or {"logit": "coeff"}
         self.coefficients = TokenLookup(models.selectExpr(*keys, "token", *self.logits.values()), keys)
 
-    def score(self, examples: DataFrame) -> DataFrame:
+    def score(self, examples: DataFrame, keys_like: Sampler | None = None) -> DataFrame:
         """Replace ``tokens`` by the logit and by ``matched``, the number of tokens that the model holds.
 
         Both are null without a model. The other columns must tell the examples apart; they travel
-        with every token, so pass only those that are needed afterwards.
+        with every token, so pass only those that are needed afterwards. Examples that have yet to be
+        parsed should come with ``keys_like``, to find their hot keys in.
         """
         others = [column for column in examples.columns if column != "tokens"]
-        held = self.coefficients.join_tokens(examples.withColumn("tokens", F.array_append("tokens", BIAS)))
+        held = self.coefficients.join_tokens(examples.withColumn("tokens", F.array_append("tokens", BIAS)), keys_like)
         sums = {logit: _repeatable_sum(coeff) for logit, coeff in self.logits.items()}
         matched = f"int(nullif(count(coalesce({', '.join(self.logits.values())})), 0)) - 1"
         return held.groupBy(*others).agg(*named(matched=matched, **sums))
@@ -46,9 +48,10 @@ class CurrentModels:
         lines = self.runs.join(parsed_lines, "left_semi", where="run_id = current_run")
         self.scorer = Scorer(stored_models.coefficients(lines))
 
-    def score(self, examples: DataFrame) -> DataFrame:
+    def score(self, examples: DataFrame, keys_like: Sampler | None = None) -> DataFrame:
         """:meth:`Scorer.score`, plus the ``run_id``, the ``probability`` of a click and the 0/1 ``prediction``."""
-        scored = self.runs.join(self.scorer.score(examples)).withColumnRenamed("current_run", "run_id")
+        logits = self.scorer.score(examples, keys_like)
+        scored = self.runs.join(logits, keys_like=keys_like or examples).withColumnRenamed("current_run", "run_id")
         return scored.selectExpr("*", f"{sigmoid('logit')} AS probability", "int(logit > 0) AS prediction")
 
 

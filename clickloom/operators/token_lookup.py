@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickloom import settings
 from clickloom.functions.tokens import each_token
-from clickloom.operators.hot_keys import SALT, HotKeys
+from clickloom.operators.hot_keys import SALT, HotKeys, Sampler, sampler
 from clickloom.operators.joins import Lookup, row_bytes
 from clickloom.storage import checkpoint
 
@@ -30,19 +30,21 @@ class TokenLookup(Lookup):
         super().__init__(table, [*keys, "token"])
         self.keys = list(keys)
 
-    def join_tokens(self, examples: DataFrame) -> DataFrame:
-        """One row for each of the examples' ``tokens``, with the table's columns; null where it has no entry."""
+    def join_tokens(self, examples: DataFrame, keys_like: Sampler | None = None) -> DataFrame:
+        """One row for each of the examples' ``tokens``, with the table's columns; null where it has no entry.
+
+        Hot models and tokens are looked for in ``keys_like``, or else in the examples themselves.
+        """
         if self.is_small:
             return self.join(_unpacked(examples))
 
-        if self.wide_features:
+        if self.wide_features and not keys_like:
             # Finding hot tokens reads the examples a second time, which mustn't parse them again.
             examples = checkpoint(examples)
-        route = [*self.keys, "_wide_token"]
-        parcels, hot = self._parcels(examples), HotKeys(examples, route, derive=self._parcels)
+        spark, route, sample = examples.sparkSession, [*self.keys, "_wide_token"], sampler(keys_like or examples)
+        parcels, hot = self._parcels(examples), HotKeys(spark, lambda share: self._parcels(sample(share)), route)
         entries = hot.repeat(self.table.withColumn("_wide_token", self._if_wide(F.col("token"))))
 
-        spark = examples.sparkSession
         size = entries.agg(F.sum(row_bytes(self.table))).first()[0] if hot.count and self.rows else self.size
         tasks = max(settings.shuffle_partitions(spark), math.ceil(size / settings.lookup_bytes(spark)))
 

@@ -119,7 +119,8 @@ def top_model_coefficients(spark: SparkSession, data_dir: str, k: int = 10) -> D
         return Lookup(top_rows(signed, ["creative", "direction"], [F.abs("coeff").desc(), "token"], k), key)
 
     top, examples = concurrently(spark, strongest, lambda: inputs.examples(spark, data_dir))
-    held = top.join(examples.select("creative", each_token()), "left_semi")
+    sample, pairs = inputs.example_sampler(spark, data_dir), ["creative", each_token()]
+    held = top.join(examples.select(pairs), "left_semi", keys_like=lambda share: sample(share).select(pairs))
     return top.table.join(held.groupBy(*key).count(), key, "left").selectExpr(
         "creative", "direction", "rank", "token", "coeff", "coalesce(count, 0) AS support"
     )

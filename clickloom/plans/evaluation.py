@@ -50,8 +50,9 @@ def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     (contests, scorer), labelled = concurrently(
         spark, lambda: _contests(inputs.model_lines(spark, data_dir)), lambda: inputs.labelled(spark, data_dir)
     )
-    later = contests.join(labelled, "left_semi", where="createdtime >= from_ms")
-    losses = scorer.score(later.select("line_id", "creative", "click", "tokens")).groupBy("creative").agg(
+    sample = inputs.example_sampler(spark, data_dir)
+    later = contests.join(labelled, "left_semi", where="createdtime >= from_ms", keys_like=sample)
+    losses = scorer.score(later.select("line_id", "creative", "click", "tokens"), sample).groupBy("creative").agg(
         *named(n="count(*)", **{f"{role}_log_loss": f"avg({log_loss(role)})" for role in scorer.logits})
     )
     return contests.table.join(losses, "creative", "left").selectExpr(

@@ -6,6 +6,7 @@ from clickloom.concurrency import concurrently
 from clickloom.functions.tokens import pooled_tokens, tokens
 from clickloom.operators import stored_models
 from clickloom.operators.examples import build_examples, label_examples
+from clickloom.operators.hot_keys import Sampler, sampler
 from clickloom.operators.sampling import split_examples
 from clickloom.operators.scoring import Scorer
 from clickloom.sources.run_files import parse_model_lines, parse_vocabulary_lines
@@ -27,6 +28,12 @@ def examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_examples(impressions(spark, data_dir)).select("*", tokens())
 
 
+def example_sampler(spark: SparkSession, data_dir: str) -> Sampler:
+    """Samples of :func:`examples` for which only the sampled impressions are parsed."""
+    sample = sampler(read_table(spark, data_dir, "ad_impressions"))
+    return lambda share: build_examples(sample(share)).select("*", tokens())
+
+
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     source = read_table(spark, data_dir, "ad_impressions")
     return label_examples(examples(spark, data_dir), clicks(spark, data_dir), source=source)
@@ -61,4 +68,4 @@ def scored(spark: SparkSession, data_dir: str, *keep: Column) -> DataFrame:
         spark, lambda: Scorer(current_models(spark, data_dir)), lambda: labelled(spark, data_dir)
     )
     needed = rows.select("line_id", "creative", "click", "copies", "tokens", *keep)
-    return scorer.score(needed).where("logit IS NOT NULL")
+    return scorer.score(needed, example_sampler(spark, data_dir)).where("logit IS NOT NULL")

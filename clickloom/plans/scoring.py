@@ -33,9 +33,8 @@ def score_impressions(spark: SparkSession, data_dir: str, output_dir: str | None
         lambda: inputs.examples(spark, data_dir),
         lambda: rejected_lines(lines).write.parquet(f"{folder}/rejected_model_lines"),
     )
-    scores = models.score(examples.select("line_id", "creative", "tokens")).selectExpr(
-        "line_id", "creative", "run_id", "matched", "logit", "probability", "prediction"
-    )
+    scored = models.score(examples.select("line_id", "creative", "tokens"), inputs.example_sampler(spark, data_dir))
+    scores = scored.selectExpr("line_id", "creative", "run_id", "matched", "logit", "probability", "prediction")
     return storage.write_table(scores, f"{folder}/scores")
 
 
@@ -82,7 +81,8 @@ def model_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_score_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Percentiles of each current model's probabilities, from mergeable summaries exact to ``1 / accuracy`` in rank."""
     models, examples = _models_and_examples(spark, data_dir)
-    scored = models.scorer.score(examples.select("line_id", "creative", "tokens")).where("logit IS NOT NULL")
+    needed = examples.select("line_id", "creative", "tokens")
+    scored = models.scorer.score(needed, inputs.example_sampler(spark, data_dir)).where("logit IS NOT NULL")
     quantiles = F.percentile_approx(F.expr(sigmoid("logit")), [percent / 100 for percent in PERCENTS], accuracy)
     summaries = scored.groupBy("creative").agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
     by_percent = f"explode(map_from_arrays(array{PERCENTS}, quantiles)) AS (percent, probability)"

@@ -53,6 +53,11 @@ def test_a_hot_key_is_spread_even_if_its_rows_are_copies(rows, table, many_tasks
     assert largest_task_share(lookup(rows.drop("id"), table, ["key"])) < 0.15
 
 
+@pytest.mark.parametrize("identity", ["line_id", "other"])
+def test_a_hot_key_is_spread_even_if_it_lies_in_one_partition(rows, table, many_tasks, identity):
+    assert largest_task_share(lookup(rows.coalesce(1).withColumnRenamed("id", identity), table, ["key"])) < 0.15
+
+
 def test_a_key_that_is_hot_on_both_sides(spark, rows, many_tasks):
     key = "IF(id < 60, 'k0', nullif(concat('k', id % 9), 'k2')) AS key"
     repeats = spark.range(90).selectExpr(key, "id % 7 AS value")
