@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import named
-from clickloom.functions.logistic import log_odds, sigmoid
-from clickloom.operators.fitting import fit_models
+from clickloom.functions.logistic import sigmoid
+from clickloom.operators.fitting import try_fit_models
 from clickloom.operators.joins import Lookup
+from clickloom.operators.ordering import running_totals
 from clickloom.operators.scoring import Scorer
-from clickloom.storage import checkpoint
+from clickloom.storage import checkpoint, checkpoint_with_totals
 
 # Logits in a bin this wide act like their mean, to within width ** 2 / 8 in the shift.
 _BIN_WIDTH = 0.002
@@ -17,24 +18,28 @@ _SECTIONS = 16
 
 
 def refresh_models(models: DataFrame, fresh: DataFrame, l2: float | Column) -> DataFrame:
-    """``(creative, token, is_new, coeff)`` after learning from ``fresh`` training rows.
+    """``(creative, token, is_new, coeff, converged)`` after learning from ``fresh`` training rows.
 
     Minimizes their mean log-loss plus ``l2 / 2`` times the squared distance from the stored
     coefficients, bias included. That is a ridge fit of the *change*, with the stored model's logit
     as each row's offset. Rows of creatives without a model are ignored. Both inputs are read twice.
+    A model's bias row tells whether its fit ``converged``.
     """
     stored_logits = Scorer(models).score(fresh.select("line_id", "creative", "tokens"))
     offsets = stored_logits.where("logit IS NOT NULL").selectExpr("line_id", "logit AS offset")
-    changes = fit_models(checkpoint(fresh.join(offsets.hint("merge"), "line_id")), l2=l2, penalize_bias=True)
-    terms = models.selectExpr("creative", "token", "coeff", "FALSE AS is_new").union(changes.selectExpr("*", "TRUE"))
-    return terms.groupBy("creative", "token").agg(*named(is_new="bool_and(is_new)", coeff="sum(coeff)"))
+    changes = try_fit_models(checkpoint(fresh.join(offsets.hint("merge"), "line_id")), l2=l2, penalize_bias=True)
+    stored = models.selectExpr("creative", "token", "coeff", "TRUE AS converged", "FALSE AS is_new")
+    return stored.union(changes.selectExpr("*", "TRUE")).groupBy("creative", "token").agg(
+        *named(is_new="bool_and(is_new)", coeff="sum(coeff)", converged="bool_and(converged)")
+    )
 
 
 def calibrating_shifts(scored: DataFrame) -> DataFrame:
     """Per creative, ``n``, ``clicks``, ``expected_clicks`` and the ``shift`` of the bias that equates the two.
 
     The shift is null if all examples have one label or a logit overflows. Examples are read once, into
-    a fine histogram of logits, on which all creatives' shifts are then narrowed down together.
+    a fine histogram of logits, on which all creatives' shifts are then narrowed down together. The number of
+    passes grows with the double logarithm of the number of examples, and not with the size of any logit.
     """
     bins = checkpoint(
         scored.groupBy("creative", F.expr(f"rint(logit / {_BIN_WIDTH}D) AS bin")).agg(
@@ -46,22 +51,26 @@ def calibrating_shifts(scored: DataFrame) -> DataFrame:
             )
         )
     )
-    totals = bins.groupBy("creative").agg(
-        *named(n="sum(n)", clicks="sum(clicks)", expected_clicks="sum(expected_clicks)"),
-        *named(lowest="min(mean_logit)", highest="max(mean_logit)"),
+    # With k clicks, take the shift that puts the k-th highest logit and the next equally far from 0. Moving it
+    # by more than ln(n) lets one of these two outweigh all examples on the other side, so the shift is nearer.
+    ranked = running_totals(bins, ["creative"], [F.desc("bin")], place=F.col("n"), k=F.col("clicks"))
+    kth, following = (f"max(IF(place {reaches} k_total, mean_logit, NULL))" for reaches in (">=", ">"))
+    totals, found = checkpoint_with_totals(
+        ranked.groupBy("creative").agg(
+            *named(n="sum(n)", clicks="sum(clicks)", expected_clicks="sum(expected_clicks)"),
+            *named(middle=f"-{kth} / 2 - {following} / 2", reach="ln(sum(n)) + 1", largest="max(abs(mean_logit))"),
+        ),
+        reach=F.max("reach"),
     )
-    # At the ends of this range, every single example is predicted below or above the real rate.
-    target = log_odds("clicks", "n")
-    ranges = totals.where("clicks > 0 AND clicks < n").selectExpr(
-        "creative", "clicks AS wanted", f"{target} - highest - 1 AS low", f"{target} - lowest + 1 AS high"
+    ranges = totals.where("clicks > 0 AND clicks < n AND largest < double('Infinity')").selectExpr(
+        "creative", "clicks AS wanted", "middle - reach AS low", "middle + reach AS high"
     )
-    ranges = ranges.where("high - low < double('Infinity')")
-    width = ranges.agg(F.expr("max(high - low)")).first()[0] or 1.0
+    width = 2 * (found["reach"] or 1.0)
     while width > _BIN_WIDTH:
         ranges = _narrow(bins, Lookup(ranges.select("creative", "wanted", "low", "high"), ["creative"]))
         width /= _SECTIONS
     shifts = ranges.selectExpr("creative", "low + (high - low) * coalesce(try_divide(under, under - over), 0) AS shift")
-    return totals.drop("lowest", "highest").join(shifts, "creative", "left")
+    return totals.drop("middle", "reach", "largest").join(shifts, "creative", "left")
 
 
 def _narrow(bins: DataFrame, ranges: Lookup) -> DataFrame:

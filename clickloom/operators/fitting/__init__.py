@@ -1,17 +1,18 @@
 """Fit many logistic models at once, whatever the size of each.
 
 ``models`` routes every model by its measured size. One that fits a task is solved there after a
-single shuffle. Any other goes to ``sharded``, which spreads both its rows and its coefficients over
-the cluster. Both run the arithmetic of ``solver`` and give the same result.
+single shuffle. Any other, and any pooled one, goes to ``sharded``, which spreads its rows over the
+cluster, and its coefficients too unless ``central`` can broadcast them. All run the arithmetic of
+``solver`` and give the same result.
 """
 
 import sys
 
 from pyspark import cloudpickle
 
-from clickloom.operators.fitting.models import descend, fit_models
+from clickloom.operators.fitting.models import descend, fit_models, try_fit_models
 
 # Task code travels with the job, so executors need only numpy and pyarrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__all__ = ["descend", "fit_models"]
+__all__ = ["descend", "fit_models", "try_fit_models"]

@@ -6,6 +6,7 @@ are read more than once, so they should be stored or checkpointed.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,29 +20,43 @@ from clickloom.operators.joins import lookup
 from clickloom.storage import checkpoint_with_totals
 
 
-def fit_models(
+def try_fit_models(
     rows: DataFrame,
     keys: Sequence[str] = ("creative",),
     l1: float | Column = 0.0,
     l2: float | Column = 0.0,
     penalize_bias: bool = False,
+    pooled: bool = False,
+    max_iterations: int | Column = QuasiNewton.MAX_ITERATIONS,
 ) -> DataFrame:
-    """One logistic regression per value of ``keys``, as ``(*keys, token, coeff)`` with a bias row.
+    """One logistic regression per value of ``keys``, as ``(*keys, token, coeff, converged)`` with a bias row.
 
     Each minimizes mean log-loss plus ``l1`` times the sum of absolute coefficients plus ``l2 / 2``
     times the sum of their squares. A penalty may be a column that depends on the keys. A model with
     only one label has no finite optimum and gives no rows, unless ``penalize_bias`` extends the
-    squared penalty to its bias.
+    squared penalty to its bias. One that hasn't ``converged`` after ``max_iterations`` is given as it stands.
+
+    Models are ``pooled`` if each takes all of the data, as one without keys does. Their rows are
+    spread over all cores at any size.
     """
-    return _fit(rows, keys, QuasiNewton, l1=l1, l2=l2, penalize_bias=penalize_bias)
+    options = {"l1": l1, "l2": l2, "penalize_bias": penalize_bias, "max_iterations": max_iterations}
+    return _fit(rows, keys, QuasiNewton, pooled or not keys, **options)
+
+
+def fit_models(rows: DataFrame, keys: Sequence[str] = ("creative",), **options) -> DataFrame:
+    """:func:`try_fit_models` for results that need every model: one that doesn't converge fails the job, by name."""
+    problem = F.concat_ws(" ", F.lit("A model did not converge:"), *(F.col(key).cast("string") for key in keys))
+    checked = F.when(F.col("converged"), F.col("coeff")).otherwise(F.raise_error(problem))
+    return try_fit_models(rows, keys, **options).withColumn("coeff", checked).drop("converged")
 
 
 def descend(rows: DataFrame, steps: int, rate: float, keys: Sequence[str] = ("creative",)) -> DataFrame:
     """Every model's weights after ``steps`` full-batch gradient steps on mean log-loss, from zero."""
-    return _fit(rows, keys, GradientSteps, steps=steps, rate=rate)
+    return _fit(rows, keys, GradientSteps, not keys, steps=steps, rate=rate).drop("converged")
 
 
-def _fit(rows: DataFrame, keys: Sequence[str], method: type[Optimizer], **options) -> DataFrame:
+def _fit(rows: DataFrame, keys: Sequence[str], method: type[Optimizer], pooled: bool, **options) -> DataFrame:
+    spark = rows.sparkSession
     option_fields = F.struct(*(F.lit(value).alias(name) for name, value in options.items()))
     # Without keys the struct would be a constant, on which Spark can't make a hash join.
     key_fields = keys or [(F.size("tokens") > 0).alias("has_tokens")]
@@ -53,17 +68,20 @@ def _fit(rows: DataFrame, keys: Sequence[str], method: type[Optimizer], **option
         "copies",
         "offset" if "offset" in rows.columns else F.lit(0.0).alias("offset"),
     )
-    size, limit = F.sum(F.octet_length(F.concat_ws(" ", "tokens"))), settings.fit_bytes(rows.sparkSession)
+    size, limit = F.sum(F.octet_length(F.concat_ws(" ", "tokens"))), 0 if pooled else settings.fit_bytes(spark)
     sizes, found = checkpoint_with_totals(
         by_model.groupBy("model").agg(size.alias("size"), (size > limit).alias("too_large")),
         large_models=F.count_if("too_large"),
         size_of_others=F.expr("sum(IF(too_large, 0, size))"),
     )
-    task_count = settings.fitting_tasks(rows.sparkSession, found["size_of_others"] or 0)
-    fitted = _fit_in_tasks(by_model, sizes, task_count, method)
+    fitted = []
+    if found["size_of_others"] or not found["large_models"]:
+        task_count = settings.fitting_tasks(spark, found["size_of_others"] or 0)
+        fitted.append(_fit_in_tasks(by_model, sizes, task_count, method))
     if found["large_models"]:
-        fitted = fitted.union(ShardedFit(sizes.where("too_large").drop("too_large"), method).run(by_model))
-    return fitted.select(*(f"model.{key}" for key in keys), "token", "coeff")
+        min_shards = max(2, spark.sparkContext.defaultParallelism) if pooled else 1
+        fitted.append(ShardedFit(sizes.where("too_large").drop("too_large"), method, min_shards).run(by_model))
+    return reduce(DataFrame.union, fitted).select(*(f"model.{key}" for key in keys), "token", "coeff", "converged")
 
 
 def _fit_in_tasks(rows: DataFrame, sizes: DataFrame, count: int, method: type[Optimizer]) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Fit models that are too large for one task, all of them in the same Spark jobs.
+"""Fit models whose rows are spread over many tasks, all of them in the same Spark jobs.
 
-A model's rows are cut into *shards*, which are packed once and stay where they are. Its
-coefficients are cut into *slices* by a hash of the token. A pass is two co-grouped joins: shards
-with the weights of their tokens, then slices with the resulting gradients. Neither the rows nor
-the coefficients of a model have to fit one machine, and each pass ends on shared storage, so a lost
+A model's rows are cut into *shards*, which are packed once and stay where they are. If the
+coefficients of all these models are few enough to broadcast, ``central`` takes over. Otherwise they
+are cut into *slices* by a hash of the token, and a pass is two co-grouped joins: shards with the
+weights of their tokens, then slices with the resulting gradients. Neither the rows nor the
+coefficients of a model then have to fit one machine, and each pass ends on shared storage, so a lost
 executor costs no more than one pass.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickloom import settings
 from clickloom.functions import named
-from clickloom.operators.fitting import tasks
+from clickloom.operators.fitting import central, tasks
 from clickloom.operators.fitting.solver import Optimizer
 from clickloom.operators.fitting.tasks import spark_schema
 from clickloom.operators.joins import Lookup, lookup
@@ -23,35 +24,41 @@ from clickloom.storage import LoopState, checkpoint, checkpoint_with_totals
 
 _SHARD, _SLICE = ["model", "shard"], ["model", "slice"]
 
-# What the slices keep for the tokens of one shard: their text and, at most, 256 bytes for each.
-_SLICE_BYTES = "octet_length(concat_ws('', tokens)) + 256L * size(tokens)"
+# The most that an optimizer keeps per token besides its text, and so what slices keep for the tokens of one shard.
+_STATE_BYTES = 256
+_SLICE_BYTES = f"octet_length(concat_ws('', tokens)) + {_STATE_BYTES}L * size(tokens)"
 
 
 class ShardedFit:
-    """The fit of the models that ``sizes`` lists, each with its ``size`` in bytes of tokens."""
+    """The fit of the models that ``sizes`` lists with their ``size`` in bytes, each in ``min_shards`` or more."""
 
-    def __init__(self, sizes: DataFrame, method: type[Optimizer]):
+    def __init__(self, sizes: DataFrame, method: type[Optimizer], min_shards: int = 1):
         self.spark, self.method, self.sizes = sizes.sparkSession, method, Lookup(sizes, ["model"])
+        self.min_shards = min_shards
         self.total_size = self.sizes.table.agg(F.sum("size")).first()[0]
         self.task_count = settings.fitting_tasks(self.spark, self.total_size)
 
     def run(self, rows: DataFrame) -> DataFrame:
-        """``(model, token, coeff)`` of the listed models; the rows of others are ignored."""
+        """``(model, token, coeff, converged)`` of the listed models; the rows of others are ignored."""
         packed, found = checkpoint_with_totals(self._pack_shards(rows), slice_bytes=F.sum(F.expr(_SLICE_BYTES)))
-        slices = checkpoint(self._open_slices(packed.drop("packed"), found["slice_bytes"]))
+        counts = Lookup(central.token_counts(packed), ["model", "token"])
+        if counts.size + _STATE_BYTES * counts.rows <= settings.optimizer_bytes(self.spark):
+            return central.fit(packed, counts.table, self.method)
 
+        slices = checkpoint(self._open_slices(packed.drop("packed"), found["slice_bytes"]))
         shards = self._place(packed.select(*_SHARD, "packed"), _SHARD).persist()
         try:
             results = self._optimize(shards, slices.drop("tokens"))
         finally:
             shards.unpersist()
 
-        pairs = slices.join(results.hint("merge"), _SLICE).select("model", F.inline(F.arrays_zip("tokens", "coeffs")))
+        joined = slices.join(results.hint("merge"), _SLICE)
+        pairs = joined.selectExpr("model", "converged", "inline(arrays_zip(tokens, coeffs)) AS (token, coeff)")
         # Every slice holds a part of the bias.
-        return pairs.groupBy("model", F.col("tokens").alias("token")).agg(F.sum("coeffs").alias("coeff"))
+        return pairs.groupBy("model", "token").agg(*named(coeff="sum(coeff)", converged="bool_and(converged)"))
 
     def _pack_shards(self, rows: DataFrame) -> DataFrame:
-        shard_count = F.ceil(F.col("size") / self.total_size * self.task_count)
+        shard_count = F.greatest(F.ceil(F.col("size") / self.total_size * self.task_count), F.lit(self.min_shards))
         dealt = self.sizes.join(rows, "inner").withColumn("shard", F.pmod(F.xxhash64("line_id"), shard_count))
         by_shard = _grouped(self._place(dealt.drop("line_id", "size"), _SHARD), _SHARD)
         return by_shard.applyInArrow(tasks.pack_shard, spark_schema(rows, tasks.SHARDS))
@@ -77,14 +84,14 @@ class ShardedFit:
 
     def _optimize(self, shards: DataFrame, slices: DataFrame) -> DataFrame:
         """Run passes until every slice has given its ``coeffs``. Models that finish early drop out."""
-        results = [slices.selectExpr(*_SLICE, "array(0D) AS coeffs").limit(0)]
+        results = [slices.selectExpr(*_SLICE, "array(0D) AS coeffs", "TRUE AS converged").limit(0)]
         slices = self._place(slices, _SLICE).withColumn("summary", F.lit(None).cast("array<double>"))
         with closing(LoopState(self.spark)) as loop:
             while True:
                 state = loop.store(self._one_pass(shards, slices))
                 running, finished = state.agg(F.count("summary"), F.count("coeffs")).first()
                 if finished:
-                    results.append(checkpoint(state.where("coeffs IS NOT NULL").select(*_SLICE, "coeffs")))
+                    results.append(checkpoint(state.where("coeffs IS NOT NULL").select(*_SLICE, "coeffs", "converged")))
                 if not running:
                     return reduce(DataFrame.union, results)
                 slices = self._with_model_summaries(state.where("summary IS NOT NULL"))

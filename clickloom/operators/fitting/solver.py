@@ -81,7 +81,7 @@ class Shard:
 class GradientSteps:
     """A fixed number of full-batch gradient steps from zero."""
 
-    has_optimum = True
+    has_optimum = converged = True
 
     def __init__(self, counts: Counts, owns_bias: bool, steps: int, rate: float):
         self.owns_bias, self.steps_left, self.rate = owns_bias, steps, rate / counts.rows
@@ -119,8 +119,17 @@ class QuasiNewton:
     TOLERANCE, USUAL_ITERATIONS, SLOW_PROGRESS = 1e-6, 100, 1e-5
     MAX_ITERATIONS = 5_000
 
-    def __init__(self, counts: Counts, owns_bias: bool, l1: float, l2: float, penalize_bias: bool):
+    def __init__(
+        self,
+        counts: Counts,
+        owns_bias: bool,
+        l1: float,
+        l2: float,
+        penalize_bias: bool,
+        max_iterations: int = MAX_ITERATIONS,
+    ):
         self.rows, self.owns_bias, self.l1, self.l2 = counts.rows, owns_bias, l1, l2
+        self.max_iterations, self.converged = max_iterations, True
         self.bias_l2 = l2 * penalize_bias
         self.has_optimum = self.bias_l2 > 0 or 0 < counts.clicks < counts.rows
         self.done = not self.has_optimum
@@ -180,10 +189,10 @@ class QuasiNewton:
 
     def _accept_trial(self, value: float, expected_gain: float, products: np.ndarray) -> None:
         self.iterations += 1
-        if self.iterations > self.MAX_ITERATIONS:
-            raise ArithmeticError(f"A model did not converge in {self.MAX_ITERATIONS} iterations.")
         enough = self.SLOW_PROGRESS if self.iterations > self.USUAL_ITERATIONS else self.TOLERANCE * value
         self.done = not (self.l1 or self.l2) and max(self.value - value, expected_gain) < enough
+        if not self.done and self.iterations >= self.max_iterations:
+            self.done, self.converged = True, False
 
         basis = self._basis()
         self.direction = -_two_loop(products.reshape(len(basis), -1)) @ basis

@@ -23,12 +23,12 @@ Key = tuple[pa.Scalar, ...]
 _ID, _NUMBER, _BYTES = pa.int64(), pa.float64(), pa.binary()
 _NUMBERS, _TOKENS = pa.list_(_NUMBER), pa.list_(pa.string())
 
-COEFFICIENTS = pa.schema({"token": pa.string(), "coeff": _NUMBER})
+COEFFICIENTS = pa.schema({"token": pa.string(), "coeff": _NUMBER, "converged": pa.bool_()})
 SHARDS = pa.schema(
     {"shard": _ID, "packed": _BYTES, "rows": _NUMBER, "clicks": _NUMBER, "n": _NUMBERS, "tokens": _TOKENS}
 )
 NEW_SLICES = pa.schema({"slice": _ID, "state": _BYTES, "tokens": _TOKENS})
-SLICES = pa.schema({"slice": _ID, "state": _BYTES, "summary": _NUMBERS, "coeffs": _NUMBERS})
+SLICES = pa.schema({"slice": _ID, "state": _BYTES, "summary": _NUMBERS, "coeffs": _NUMBERS, "converged": pa.bool_()})
 WEIGHTS = pa.schema({"shard": _ID, "slice": _ID, "bias": _NUMBER, "slots": pa.list_(pa.int32()), "coeffs": _NUMBERS})
 GRADIENTS = pa.schema(
     {"slice": _ID, "shard": _ID, "loss": _NUMBER, "bias": _NUMBER, "residual": _NUMBER, "per_token": _NUMBERS}
@@ -68,8 +68,14 @@ def fit_whole(method: type[Optimizer], model: pa.Scalar, rows: Iterable[pa.Recor
     optimizer = method(shard.count(), owns_bias=True, **model["options"].as_py())
     while not optimizer.done:
         optimizer.advance(optimizer.summarize(shard.evaluate(*optimizer.weights())))
-    if optimizer.has_optimum:
-        yield _rows(COEFFICIENTS, model, token=_after_bias(tokens), coeff=pa.array(_fitted(optimizer)))
+    return coefficients(model, tokens, optimizer)
+
+
+def coefficients(model: pa.Scalar, tokens: pa.Array, finished: Optimizer) -> Iterator[pa.RecordBatch]:
+    """The rows of a model whose optimizer held all its ``tokens``; none if it has no optimum."""
+    if finished.has_optimum:
+        coeffs = pa.array(_fitted(finished))
+        yield _rows(COEFFICIENTS, model, token=_after_bias(tokens), coeff=coeffs, converged=finished.converged)
 
 
 def pack_shard(key: Key, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +135,8 @@ def update_slice(key: Key, stored: pa.Table, gradients: pa.Table) -> pa.Table:
     if not own.optimizer.has_optimum:
         return pa.table({})
     if own.optimizer.done:
-        return pa.table(_rows(SLICES, model, slice=number, coeffs=_fitted(own.optimizer)))
+        coeffs, converged = _fitted(own.optimizer), own.optimizer.converged
+        return pa.table(_rows(SLICES, model, slice=number, coeffs=coeffs, converged=converged))
     answers = gradients.sort_by("shard")
     sums = (answers[name].to_numpy().sum() for name in ("loss", "bias", "residual"))
     per_token = np.bincount(own.places, answers["per_token"].combine_chunks().flatten().to_numpy())

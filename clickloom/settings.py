@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 LOOKUP_BYTES = "spark.clickloom.lookupBytes"
 HOT_KEY_ROWS = "spark.clickloom.hotKeyRows"
 FIT_BYTES = "spark.clickloom.fitBytes"
+OPTIMIZER_BYTES = "spark.clickloom.optimizerBytes"
 
 _MIB = 1 << 20
 
@@ -34,6 +35,11 @@ def fit_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(FIT_BYTES, str(512 * _MIB)))
 
 
+def optimizer_bytes(spark: SparkSession) -> int:
+    """Memory for the optimizers of spread fits where the job is submitted; with more, they are spread too."""
+    return int(spark.conf.get(OPTIMIZER_BYTES, str(256 * _MIB)))
+
+
 def fitting_tasks(spark: SparkSession, size: int) -> int:
     """How many tasks share ``size`` bytes of fitting: enough to fill each only by half, and one per core at least."""
     return max(math.ceil(2 * size / fit_bytes(spark)), spark.sparkContext.defaultParallelism)

@@ -8,7 +8,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import functions as F
 
 from clickloom import settings
-from clickloom.operators.fitting import descend, fit_models, sharded
+from clickloom.operators.fitting import central, descend, fit_models, sharded, try_fit_models
 from clickloom.storage import checkpoint
 from tests import brute_force
 from tests.brute_force import Example
@@ -36,25 +36,55 @@ def rows(spark, examples):
     return checkpoint(spark.createDataFrame(listed, schema))
 
 
+@pytest.fixture(params=["broadcast weights", "sliced weights"])
+def either_weights(request, configure):
+    if request.param == "sliced weights":
+        configure(settings.OPTIMIZER_BYTES, 0)
+
+
 @pytest.fixture
-def small_tasks(configure):
-    """Tasks hold 150 rows, so the two larger models need several shards and several slices each."""
+def small_tasks(configure, either_weights):
+    """Tasks hold 150 rows, so the two larger models need several shards, and several slices if they have any."""
     configure(settings.FIT_BYTES, 2_600)
 
 
-def test_gradient_steps_are_the_same_in_shards(rows, configure):
+def test_gradient_steps_are_the_same_in_shards(rows, configure, either_weights):
     in_one_task = descend(rows, steps=3, rate=0.25).collect()
     configure(settings.FIT_BYTES, 2_600)
     assert_same_rows(descend(rows, steps=3, rate=0.25), in_one_task, tolerance=1e-12)
 
 
-def test_shards_may_outnumber_rows(rows, configure):
+def test_shards_may_outnumber_rows(rows, configure, either_weights):
     few = rows.where("line_id < 3")
     in_one_task = descend(few, steps=1, rate=0.25).collect()
     configure(settings.FIT_BYTES, 12)
     assert_same_rows(descend(few, steps=1, rate=0.25), in_one_task, tolerance=1e-12)
 
 
+def test_no_task_gets_all_rows_of_a_pooled_model_under_default_settings(rows, examples, monkeypatch):
+    fit, rows_by_task = central.fit, []
+
+    def count_and_fit(shards, *others):
+        rows_by_task.extend(count for _, count in shards.groupBy(F.spark_partition_id()).sum("rows").collect())
+        return fit(shards, *others)
+
+    monkeypatch.setattr(central, "fit", count_and_fit)
+    model = dict(fit_models(rows, keys=(), l2=0.01).collect())
+    assert model == pytest.approx(brute_force.fit_ridge(examples, 0.01), abs=5e-4)
+    assert sum(rows_by_task) == len(examples) and max(rows_by_task) < 0.6 * len(examples)
+
+
+def test_a_model_that_does_not_converge_in_shards_is_marked(rows, small_tasks):
+    limit = F.when(F.col("creative") == "large", 2).otherwise(1000)
+    outcomes = try_fit_models(rows, max_iterations=limit).select("creative", "converged").distinct()
+    assert_same_rows(outcomes, [("large", False), ('sm"all', True), (None, True)])
+
+
+def test_a_result_that_needs_every_model_names_one_that_does_not_converge(rows):
+    with pytest.raises(Exception, match="did not converge: large"):
+        fit_models(rows.where("creative = 'large'"), max_iterations=2).collect()
+
+
 def test_ridge_fit_in_shards(rows, examples, small_tasks):
     models = brute_force.as_models(fit_models(rows, l2=0.01).collect())
     assert set(models) == {"large", 'sm"all', None}
@@ -81,7 +111,9 @@ def test_offsets_in_shards(rows, examples, small_tasks):
     assert refreshed == pytest.approx(brute_force.fit_ridge(examples, 0.1, stored), abs=5e-4)
 
 
-def test_losing_the_cached_shards_between_passes_changes_nothing(spark, rows, small_tasks, monkeypatch):
+def test_losing_the_cached_shards_between_passes_changes_nothing(spark, rows, configure, monkeypatch):
+    configure(settings.OPTIMIZER_BYTES, 0)
+    configure(settings.FIT_BYTES, 2_600)
     undisturbed = descend(rows, steps=2, rate=0.25).collect()
     store = sharded.LoopState.store
 

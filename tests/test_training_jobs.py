@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from clickloom.operators import adjusting
 from clickloom.operators.adjusting import calibrating_shifts
 from clickloom.plans import experiments, training
 from clickloom.plans.vocabulary_sql import SHARED_VOCABULARY
@@ -171,6 +172,16 @@ def test_an_overflowing_model_does_not_hold_up_the_recalibration_of_others(spark
     assert_same_rows(shifts.select("creative", "shift"), [("sound", math.log(3)), ("overflowing", None)], 1e-6)
 
 
+def test_an_extreme_logit_adds_no_passes(spark, monkeypatch):
+    narrow, passes = adjusting._narrow, []
+    monkeypatch.setattr(adjusting, "_narrow", lambda *given: passes.append(1) or narrow(*given))
+    rows = [("extreme", 1e30, 1, 1), ("extreme", 0.0, 1, 3), ("extreme", 0.0, 0, 1)]
+    rows += [("far", 700.0, 1, 1), ("far", 100.0, 0, 1)]
+    shifts = calibrating_shifts(spark.createDataFrame(rows, "creative string, logit double, click int, copies long"))
+    assert_same_rows(shifts.select("creative", "shift"), [("extreme", math.log(3)), ("far", -400.0)], 1e-6)
+    assert len(passes) == 3
+
+
 def test_regularization_search(spark, odd_dir, examples):
     expected = []
     for creative, rows in fittable(examples).items():
