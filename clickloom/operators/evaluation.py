@@ -56,11 +56,15 @@ def summary_metrics(counts: DataFrame) -> DataFrame:
 
 
 def run_summary(scored: DataFrame) -> DataFrame:
-    """Per creative (``rowid``), the counts of both sides of the ``split``, held-out metrics and a status."""
+    """Per creative (``rowid``), the counts of both sides of the ``split``, held-out metrics and a status.
+
+    The status is 'skipped' without both labels in training, 'unconverged' if there is no model all the
+    same, and else 'fitted'.
+    """
     counts = scored.groupBy(F.col("creative").alias("rowid")).agg(
         *split_counts(), *confusion("split = 'test'"), *confusion("split = 'train'", "train_")
     )
-    status = F.when(is_trainable(), "fitted").otherwise("skipped")
+    status = F.when(~is_trainable(), "skipped").when(F.isnull("tp"), "unconverged").otherwise("fitted")
     return summary_metrics(counts).withColumns({"train_roc": F.expr(prediction_auc("train_")), "status": status})
 
 

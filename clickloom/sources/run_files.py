@@ -6,8 +6,8 @@
     tokens_<run>/part-*.txt                                 <index> TAB <token>
     summary_<run>/part-*.csv                                17 tab-separated columns
 
-Executors write all of them through Spark's commit protocol. The readers also take models kept as
-flat ``lr_cr_<creative>_<run>.txt`` files.
+Executors write all of them through Spark's commit protocol. Models can also be delivered as flat files,
+``models/lr_cr_<creative>_<run>.txt``, which the readers take too.
 """
 
 import base64
@@ -21,6 +21,8 @@ from clickloom import settings
 from clickloom.functions.times import from_epoch_ms
 from clickloom.functions.tokens import BIAS, single_line
 from clickloom.operators.ordering import number_rows
+from clickloom.sources import named_files
+from clickloom.sources.tables import source_path
 
 # The columns of the summary file, in the order that its readers expect.
 SUMMARY_SCHEMA = """
@@ -86,6 +88,40 @@ def write_models(models: DataFrame, output_dir: str, run_id: str, keep_others: b
     writer.partitionBy("model").text(run_folder(output_dir, "models", run_id))
 
 
+def compare_with_files(models: DataFrame, output_dir: str, run_id: str) -> DataFrame:
+    """Whether each ``creative`` ``is_written``: it has just one file, of the very size and checksum of its model.
+
+    The files of other models give a row with a null creative.
+    """
+    spark, folder = models.sparkSession, run_folder(output_dir, "models", run_id)
+    expected = format_models(models).groupBy(model_name(), "creative").agg(
+        F.expr("array(1, sum(octet_length(line) + 1), sum(crc32(line))) AS expected")
+    )
+    files = read_lines(spark, folder, ignoreCorruptFiles=True).groupBy("file_path", "file_size")
+    found = files.agg(F.expr("sum(crc32(line_text)) AS checksum")).groupBy(model_name_in_path()).agg(
+        F.expr("array(count(*), sum(file_size), sum(checksum)) AS found")
+    )
+    return expected.join(found, "model", "full").selectExpr("creative", "expected <=> found AS is_written")
+
+
+def deliver_models(models: DataFrame, output_dir: str, run_id: str) -> None:
+    """Write each model as one plain file that a server can open by name, and then list them in ``manifest_<run id>``.
+
+    A file is ``models/lr_cr_<creative>_<run id>.txt``. Unless the creative is 1 to 64 letters, digits and
+    hyphens, '_' and its SHA-256 stand in its place.
+    """
+    manifest = run_folder(output_dir, "manifest", run_id)
+    name = r"IF(creative RLIKE r'\A[A-Za-z0-9-]{1,64}\z', creative, concat('_', sha2(creative, 256)))"
+    placed = models.withColumn("path", F.expr(f"concat('models/lr_cr_', {name}, '_{run_id}.txt')"))
+    lines = format_models(placed).select("path", F.nullif("token", F.lit(BIAS)).alias("order"), "line")
+    written = named_files.write_files(lines, output_dir).join(placed.where(F.col("token") == BIAS), "path")
+    written.select("creative", "path", "line_count").write.mode("overwrite").parquet(manifest)
+
+
+def read_manifest(spark: SparkSession, output_dir: str, run_id: str) -> DataFrame:
+    return spark.read.parquet(run_folder(output_dir, "manifest", run_id))
+
+
 def write_vocabulary(vocabulary: DataFrame, output_dir: str, run_id: str) -> None:
     """Write ``(index, token)`` as lines. The part files, taken by name, are in index order."""
     lines = vocabulary.select("index", F.concat_ws("\t", "index", single_line("token")).alias("line"))
@@ -112,11 +148,12 @@ def read_summary(spark: SparkSession, output_dir: str, run_id: str) -> DataFrame
     return read_tsv(spark, run_folder(output_dir, "summary", run_id), SUMMARY_SCHEMA)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The lines of all ``.txt`` files under a folder; ``position`` orders the lines of a file."""
-    files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.txt")
+    files = spark.read.options(**options).text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.txt")
     return files.select(
-        F.expr("_metadata.file_path AS file_path"),
+        source_path(),
+        F.expr("_metadata.file_size AS file_size"),
         F.expr("struct(_metadata.file_block_start, monotonically_increasing_id() AS row) AS position"),
         F.expr("value AS line_text"),
         from_epoch_ms("unix_millis(_metadata.file_modification_time)").alias("written_at"),
