@@ -1,62 +1,114 @@
-"""The registry of each creative's current model, and its publication to the ad server."""
+"""The registry of each creative's current model: merging runs, promoting new models, and publishing."""
+
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import storage
+from clickloom.concurrency import concurrently
+from clickloom.functions import named
+from clickloom.functions.logistic import log_loss
 from clickloom.operators import stored_models
 from clickloom.operators.joins import Lookup, lookup
+from clickloom.operators.scoring import side_by_side
 from clickloom.plans import inputs
+from clickloom.plans.daily import AD_IDS, DAY, daily_run
+from clickloom.plans.training import RIDGE_STRENGTH
 from clickloom.sources import run_files
-from clickloom.sources.stored import Journal
+from clickloom.sources.logs import LogArchive
+from clickloom.sources.model_store import ModelStore
 
+# Publishing alternates between the folders of these two names.
+_SLOTS = ("current-a", "current-b")
 
-class ModelRegistry:
-    """A stored table of current models. Each merge adds a version, so a stopped one harms nothing."""
 
-    SCHEMA = "creative string, token string, coeff double, run_id string, model_time timestamp_ntz"
+class ModelRegistry:
+    """A stored table of current models. A merge writes only the models that it takes over, and can stop anywhere."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.journal = spark, Journal(spark, folder)
+        self.store = ModelStore(spark, folder, "run_id string, model_time timestamp_ntz")
 
     def read(self) -> DataFrame:
-        return self.journal.latest() or self.spark.createDataFrame([], self.SCHEMA).limit(0)
+        return self.store.read()
 
-    def merge(self, parsed_lines: DataFrame) -> int:
-        """Take over, whole, each model of the given lines that is newer than the registered one.
+    def merge(self, models: DataFrame) -> int:
+        """Take over, whole, each of the ``models`` that is newer than the registered one. They are read twice.
 
         Returns how many were taken over. If there are none, nothing is written.
         """
-        registered = self.read()
         head = ["creative", "run_id", "model_time"]
-        offered = stored_models.versions(parsed_lines).selectExpr(*head, "FALSE AS registered")
-        rivals = offered.union(registered.where("token = 'bias'").selectExpr(*head, "TRUE AS registered"))
+        offered = models.where("token = 'bias'").selectExpr(*head, "FALSE AS registered")
+        rivals = offered.union(self.store.heads().selectExpr(*head, "TRUE AS registered"))
         best = rivals.groupBy("creative").agg(F.expr("max(struct(model_time, run_id, registered)) AS best"))
-        newer = best.where("NOT best.registered").selectExpr("creative", "best.run_id AS winner", "best.model_time")
-        winners = Lookup(newer, ["creative"])
+        newer = best.where("NOT best.registered").select("creative", "best.run_id", "best.model_time")
+        winners = Lookup(newer, stored_models.MODEL_KEY)
         if winners.rows:
-            lines = winners.join(parsed_lines, "inner", where="run_id = winner")
-            incoming = stored_models.coefficients(lines, "model_time").drop("written_at")
-            self.journal.append(winners.join(registered, "left_anti").unionByName(incoming))
+            self.store.replace(winners.table, winners.join(models, "left_semi"))
         return winners.rows
 
 
 def model_registry_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the stored runs, oldest first, into ``model_registry`` and return it."""
+    """Merge the stored runs one by one into ``model_registry`` and return it.
+
+    The lines are parsed once and laid out by run. The newest run goes first, so that few models are
+    written only to be replaced.
+    """
     registry = ModelRegistry(spark, f"{storage.output_folder(spark, output_dir, 'registry')}/model_registry")
-    lines = inputs.model_lines(spark, data_dir)
-    runs = lines.groupBy("run_id").agg(F.min("written_at").alias("begun")).collect()
-    for run in sorted(runs, key=lambda run: (run.begun, run.run_id)):
-        registry.merge(lines.where(F.col("run_id") == run.run_id))
+    lines, by_run = inputs.model_lines(spark, data_dir), storage.output_folder(spark, None, "models-by-run")
+    versions = storage.checkpoint(stored_models.versions(lines).drop("bias").withColumn("run", F.xxhash64("run_id")))
+    stored_models.models_of(lines, versions).hint("rebalance", "run").write.partitionBy("run").parquet(by_run)
+    runs = versions.groupBy("run").agg(F.max("model_time").alias("ended")).orderBy(F.desc("ended"), "run")
+    for run, _ in runs.toLocalIterator():
+        registry.merge(spark.read.parquet(f"{by_run}/run={run}"))
     return registry.read()
 
 
+def daily_model_promotion(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    day: date = DAY,
+    ad_ids: Sequence[int] = AD_IDS,
+    run_id: str | None = None,
+    strength: float = RIDGE_STRENGTH,
+) -> DataFrame:
+    """Retrain on one day of the archived logs, and put into ``model_registry`` only the models that beat those there.
+
+    Both are judged by their log-loss on the day's test rows. The ``decision`` is 'first' for a creative that had
+    no model, 'promoted' if the candidate's loss is lower, and else 'kept'. Decisions are stored with the run,
+    by default 'NEW' with month and day, before they take effect, so running it again changes nothing.
+    """
+    output_dir = storage.output_folder(spark, output_dir, "promotion")
+    registry, source = ModelRegistry(spark, f"{output_dir}/model_registry"), LogArchive(data_dir)
+    run = daily_run(spark, source, output_dir, day, ad_ids, run_id or f"NEW{day:%m%d}", ridge_strength=strength)
+    candidates, _ = concurrently(
+        spark, run.fitted_models, lambda: registry.merge(storage.checkpoint(inputs.current_models(spark, data_dir)))
+    )
+    held_out = run.split_rows().where("split = 'test'").drop("split")
+    decisions = run.stage("promotion", lambda: _decide(candidates, registry.read(), held_out, day))
+
+    chosen = decisions.where("decision != 'kept'").select("creative", "model_time")
+    registry.merge(lookup(candidates, chosen, ["creative"], "inner"))
+    serving = registry.read().groupBy("creative").agg(*named(serving_run="max(run_id)", serving_tokens="count(*) - 1"))
+    return decisions.drop("model_time").join(serving, "creative")
+
+
 def publish_current_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Make ``models_current`` hold one clean file per creative, and return the files' lines as read back."""
+    """Publish one clean file per creative, and return the files' lines as read back.
+
+    ``models_current.txt`` names the folder to serve from. New files replace those of the other of two folders,
+    and the name is switched last, so there is always a whole set. If nothing changed, nothing is written.
+    """
     output_dir = storage.output_folder(spark, output_dir, "publish")
-    models = storage.checkpoint(inputs.current_models(spark, data_dir))
-    run_files.write_models(models, output_dir, "current")
-    folder = run_files.run_folder(output_dir, "models", "current")
+    models, pointer = storage.checkpoint(inputs.current_models(spark, data_dir)), f"{output_dir}/models_current.txt"
+    slot = storage.read_note(spark, pointer).removeprefix("models_") if storage.exists(spark, pointer) else None
+    if not slot or not run_files.compare_with_files(models, output_dir, slot).where("NOT is_written").isEmpty():
+        slot = next(other for other in _SLOTS if other != slot)
+        run_files.write_models(models, output_dir, slot)
+        storage.replace_note(spark, pointer, f"models_{slot}")
+    folder = run_files.run_folder(output_dir, "models", slot)
 
     # Lines may show an altered creative, so a file is traced back to its own by name.
     owners = models.where("token = 'bias'").select(run_files.model_name(), "creative")
@@ -68,3 +120,22 @@ def publish_current_models(spark: SparkSession, data_dir: str, output_dir: str |
         r"double(substring_index(line_text, '\t', -1)) AS coeff",
         "line_text AS line",
     )
+
+
+def _decide(candidates: DataFrame, incumbents: DataFrame, held_out: DataFrame, day: date) -> DataFrame:
+    """Each creative's losses and decision, and a ``model_time`` that makes its candidate the newer model."""
+    columns = ["creative", "token", "coeff"]
+    both = incumbents.select(*columns, "model_time").unionByName(candidates.select(columns), allowMissingColumns=True)
+    scorer = side_by_side(both, ["creative"], candidate="model_time IS NULL", incumbent="model_time IS NOT NULL")
+    losses = {f"{role}_log_loss": f"sum(copies * {log_loss(role)}) / sum(copies)" for role in scorer.logits}
+    tested = scorer.score(held_out).groupBy("creative").agg(*named(test_rows="sum(copies)", **losses))
+    contested = both.where("token = 'bias'").groupBy("creative").agg(*named(serving_since="max(model_time)"))
+    return contested.join(tested, "creative", "left").selectExpr(
+        "creative",
+        "coalesce(test_rows, 0) AS test_rows",
+        *losses,
+        """CASE WHEN serving_since IS NULL THEN 'first'
+                WHEN candidate_log_loss < incumbent_log_loss THEN 'promoted'
+                ELSE 'kept' END AS decision""",
+        f"greatest(TIMESTAMP_NTZ '{day + timedelta(days=1)}', serving_since + INTERVAL 1 MICROSECOND) AS model_time",
+    )

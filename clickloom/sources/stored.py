@@ -51,9 +51,9 @@ class Journal:
         steps = self.steps()
         return self.table(steps[-1]) if steps else None
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, **facts) -> DataFrame:
         """Store ``rows`` as the next version."""
-        return self.record_table(f"{len(self.steps()):08d}", rows)
+        return self.record_table(f"{len(self.steps()):08d}", rows, **facts)
 
     def _note(self, step: str) -> str:
         return f"{self.folder}/finished/{step}.json"

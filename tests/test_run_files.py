@@ -11,6 +11,7 @@ from clickloom.sources import run_files
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.files import lines_in
+from tests.interruptions import stopped_at
 
 MODELS = "creative string, run_id string, token string, coeff double"
 
@@ -83,4 +84,24 @@ def test_publishing_twice_leaves_one_clean_file_per_creative(spark, request, tmp
     by_creative = {}
     for row in result.orderBy("line_no").collect():
         by_creative.setdefault(row.creative, []).append(row.line)
-    assert sorted(map(lines_in, tmp_path.glob("models_current/*/*.txt"))) == sorted(by_creative.values())
+    assert sorted(map(lines_in, tmp_path.glob("models_current*/*/*.txt"))) == sorted(by_creative.values())
+
+
+def test_a_stopped_publish_leaves_the_previous_files_to_serve(spark, tmp_path):
+    def publish(run_id: str, *creatives: str) -> None:
+        lines = [line for name in creatives for line in made_up.model_file(name, run_id, made_up.START, {"bias": 1})]
+        data_dir = made_up.write_data_dir(tmp_path / run_id, model_lines=lines)
+        registry.publish_current_models(spark, data_dir, str(tmp_path / "out"))
+
+    def served() -> dict:
+        folder = tmp_path / "out" / (tmp_path / "out/models_current.txt").read_text()
+        return {file.parent.name: lines_in(file) for file in folder.glob("*/*.txt")}
+
+    publish("A", "c1", "gone")
+    first = served()
+    with stopped_at(run_files, "write_models", after=True):
+        publish("B", "c1")
+    assert served() == first == {"model=lr_cr_c1_A": ["cr_c1#bias\t1.0"], "model=lr_cr_gone_A": ["cr_gone#bias\t1.0"]}
+    for run_id in "BC":
+        publish(run_id, "c1")
+        assert list(served()) == [f"model=lr_cr_c1_{run_id}"]

@@ -7,6 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from clickloom import storage
+from clickloom.operators.stored_models import current_models
 from clickloom.plans import inputs
 from clickloom.plans.artifacts_sql import CURRENT_MODELS
 from clickloom.plans.clicks import LabelTable, late_click_relabel
@@ -43,7 +44,7 @@ def test_the_registry_ends_the_same_in_any_order(spark, odd_dir, tmp_path):
     registry, lines = ModelRegistry(spark, str(tmp_path)), inputs.model_lines(spark, odd_dir)
 
     def merge(run_id: str) -> int:
-        return registry.merge(lines.where(F.col("run_id") == run_id))
+        return registry.merge(current_models(lines.where(F.col("run_id") == run_id)))
 
     assert merge("AA") == 2
     first_version = registry.read().collect()
@@ -58,6 +59,20 @@ def test_the_registry_ends_the_same_in_any_order(spark, odd_dir, tmp_path):
     assert_matches_sql(registry.read(), CURRENT_MODELS, odd_dir)
 
 
+def test_a_merge_writes_only_the_coefficients_that_it_takes_over(spark, odd_dir, tmp_path):
+    registry, models = ModelRegistry(spark, str(tmp_path)), storage.checkpoint(inputs.current_models(spark, odd_dir))
+    registry.merge(models)
+    before = snapshot(tmp_path)
+    newer = models.withColumn("model_time", F.expr("model_time + IF(creative = 'c1', 1, 0) * INTERVAL 1 DAY"))
+    assert registry.merge(newer) == 1
+
+    assert before.items() <= snapshot(tmp_path).items()
+    written = [str(file) for file in tmp_path.glob("coefficients/*/*.parquet") if file not in before]
+    taken_over = newer.where("creative = 'c1'").select("creative", "token", "coeff")
+    assert_same_rows(spark.read.parquet(*written).drop("part"), taken_over)
+    assert_same_rows(registry.read(), newer)
+
+
 def test_relabelling_goes_on_from_the_first_unfinished_day(spark, odd_dir, tmp_path):
     with stopped_at(Journal, "record", call=2):
         late_click_relabel(spark, odd_dir, str(tmp_path))
