@@ -10,7 +10,7 @@ from clickloom.concurrency import concurrently
 from clickloom.functions import named
 from clickloom.functions.times import filed_on, log_date
 from clickloom.operators.examples import MISSING
-from clickloom.operators.joins import Lookup, lookup
+from clickloom.operators.joins import Lookup
 from clickloom.operators.ordering import running_totals
 from clickloom.plans import inputs
 from clickloom.sources.stored import BatchTable, Journal
@@ -71,7 +71,10 @@ def click_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class LabelTable:
-    """Stored labels that are upserted one filing day at a time; a day writes only what it adds or corrects."""
+    """Stored labels that are upserted one filing day at a time; a day writes only what it adds or corrects.
+
+    Beside them, each clicked request is stored once, under the day of its first click.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.journal = spark, Journal(spark, folder)
@@ -87,19 +90,23 @@ class LabelTable:
         if finished and day.isoformat() < finished[-1]:
             raise ValueError(f"Days are applied in order, so {day} can't follow {finished[-1]}.")
 
-        batch = day.toordinal()
-        new_clicks = clicks.where(filed_on(day)).select("adrequestid", log_date()).dropna()
-        known = self.clicked.read(before=batch).drop("batch").union(new_clicks)
-        first_filed = known.groupBy("adrequestid").agg(*named(clicked_on="min(log_date)"))
-        loaded_unclicked = self.labels.read(before=batch).where("clicked_on IS NULL AND adrequestid IS NOT NULL")
-        new_impressions = impressions.where(filed_on(day)).select("line_id", "adrequestid", log_date())
-        candidates = loaded_unclicked.drop("clicked_on", "batch").union(new_impressions)
+        batch, request = day.toordinal(), ["adrequestid"]
+        shown = impressions.where(filed_on(day)).select("line_id", "adrequestid", log_date())
+        filed = clicks.where(filed_on(day)).select("adrequestid", log_date())
+        mentions = filed.union(shown.selectExpr("adrequestid", "NULL")).dropna(subset=request)
+        today = Lookup(mentions.groupBy(request).agg(*named(filed="min(log_date)")), request)
+        # Of the stored tables, only the rows of the day's own requests get past the scan.
+        earlier = today.join(self.clicked.read(before=batch), "left_semi").selectExpr(*request, "log_date AS stored")
+        first = today.table.join(earlier, request, "left").selectExpr(*request, "coalesce(stored, filed) AS clicked_on")
+        clicked = Lookup(first.dropna(), request)
+        is_new = f"clicked_on = DATE '{day}'"
 
         def upsert() -> None:
-            labelled = lookup(candidates, first_filed, ["adrequestid"])
-            self.labels.write(labelled.where(f"DATE '{day}' IN (log_date, clicked_on)"), batch)
+            waiting = self.labels.read(before=batch).where("clicked_on IS NULL").drop("clicked_on", "batch")
+            self.labels.write(clicked.join(shown).unionByName(clicked.join(waiting, "inner", where=is_new)), batch)
 
-        concurrently(self.spark, upsert, lambda: self.clicked.write(new_clicks.distinct(), batch))
+        newly_clicked = clicked.table.where(is_new).withColumnRenamed("clicked_on", "log_date")
+        concurrently(self.spark, upsert, lambda: self.clicked.write(newly_clicked, batch))
         self.journal.record(day.isoformat())
 
     def read(self) -> DataFrame:
