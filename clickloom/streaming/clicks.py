@@ -16,7 +16,7 @@ class FirstClicks:
     """One up-to-date row per clicked request, from a stream with retries and double clicks.
 
     No click is ever too late, so there is no watermark. The state has one small entry per distinct
-    click and one per request, never a list per request; use the RocksDB state store for long runs.
+    click and one per request, never a list per request. The library's own session keeps it in RocksDB.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -14,6 +14,7 @@ from clickloom.operators.examples import build_examples
 from clickloom.operators.joins import Lookup
 from clickloom.operators.scoring import CurrentModels, Scorer
 from clickloom.sources import run_files
+from clickloom.sources.model_store import ModelStore
 from clickloom.sources.stored import BatchTable, Journal
 from clickloom.storage import checkpoint
 from clickloom.streaming.batches import MAX_FILING_DELAY_MS, start_batches
@@ -109,7 +110,8 @@ class OnlineModels:
     ahead that no timely click can match the impression any more. Settled examples move their model
     against a pull back to it, which weighs ``inertia / 2`` per squared change against their summed
     log-loss. A handful of examples therefore changes little, and a flood of them a lot. Every example
-    is learnt from once, and only if it was served after the ``stored`` model was written.
+    is learnt from once, and only if it was served after the ``stored`` model was written. The others
+    go to ``unlearnt`` with the reason: 'no_model', 'before_model', or 'unconverged' if their fit failed.
     """
 
     # A click is at most an hour past its folder's hour, and later folders hold no older timely click
@@ -119,31 +121,34 @@ class OnlineModels:
     def __init__(self, spark: SparkSession, folder: str, stored: DataFrame, inertia: float = 25.0):
         self.folder, self.stored, self.inertia = folder, stored, inertia
         self.join = LabelJoin(spark, folder, {"creative": "string", "tokens": "array<string>"})
-        self.journal = Journal(spark, f"{folder}/versions")
+        self.models = ModelStore(spark, f"{folder}/current", "run_id string, model_time timestamp_ntz, learnt bigint")
+        self.unlearnt = BatchTable(spark, f"{folder}/unlearnt", "line_id bigint, creative string, reason string")
+        self.journal = Journal(spark, f"{folder}/settled")
 
     def start(self, impressions: DataFrame, clicks: DataFrame, every: str | None = None) -> StreamingQuery:
+        if not self.models.facts():
+            stored = checkpoint(self.stored)
+            heads = stored.where("token = 'bias'").selectExpr("creative", "run_id", "model_time", "0L AS learnt")
+            self.models.replace(heads, stored, run_id=None)
         return self.join.start(_examples(impressions), clicks, every, _MODEL_INPUT, then=self._learn)
 
     def read(self) -> DataFrame:
         """The models now: their coefficients, the run that last changed them and how many examples they ``learnt``."""
-        return self._models(max(self.journal.steps(), default=None)).drop("model_time")
-
-    def _models(self, step: str | None) -> DataFrame:
-        if step:
-            return self.journal.table(step)
-        return checkpoint(self.stored.selectExpr("creative", "token", "coeff", "run_id", "model_time", "0L AS learnt"))
+        return self.models.read().drop("model_time")
 
     def _learn(self, batch: LabelBatch) -> None:
         run_id = f"online-{batch.number:08d}"
-        if not self.journal.has(run_id):
-            previous = max(self.journal.steps(), default=None)
-            settled_before = self.journal.facts(previous)["settled_ms"] if previous else batch.first_ms
-            settled = max(settled_before, (batch.last_click_ms or 0) - self.SETTLING_MS)
-            examples = self._settled_examples(batch, settled_before, settled)
-            updated = self._update(self._models(previous), examples, run_id)
-            self.journal.record_table(run_id, updated, settled_ms=settled)
-        changed = self.journal.table(run_id).where(F.col("run_id") == run_id)
-        run_files.write_models(changed, self.folder, run_id)
+        if self.journal.has(run_id):
+            return
+        previous = max(self.journal.steps(), default=None)
+        settled_before = self.journal.facts(previous)["settled_ms"] if previous else batch.first_ms
+        settled = max(settled_before, (batch.last_click_ms or 0) - self.SETTLING_MS)
+        # A batch that is replayed after its models were stored only has to publish them.
+        is_stored = self.models.facts()["run_id"] == run_id
+        if is_stored or self._update(self._settled_examples(batch, settled_before, settled), batch.number, run_id):
+            changed = self.models.read(self.models.heads().where(F.col("run_id") == run_id))
+            run_files.write_models(changed, self.folder, run_id)
+        self.journal.record(run_id, settled_ms=settled)
 
     def _settled_examples(self, batch: LabelBatch, settled_before: int, settled: int) -> DataFrame:
         """The examples that settled in this batch, and those that arrived in it already settled."""
@@ -154,15 +159,24 @@ class OnlineModels:
         label = named(click="int(bool_or(became_click))", copies="1L")
         return changes.groupBy("line_id", "creative", "createdtime", "tokens").agg(*label)
 
-    def _update(self, models: DataFrame, examples: DataFrame, run_id: str) -> DataFrame:
-        heads = Lookup(models.where("token = 'bias'").select("creative", "model_time", "learnt"), ["creative"])
-        fresh = checkpoint(heads.join(examples, "inner").where(F.col("createdtime") >= to_epoch_ms("model_time")))
-        taught = Lookup(fresh.groupBy("creative").agg(*named(rows="count(*)")), ["creative"])
-        if not taught.rows:
-            return models
-        pull = F.expr(f"greatest({self.inertia}D / rows, 1e-4)")
-        refreshed = refresh_models(taught.join(models, "left_semi"), taught.join(fresh), pull)
-        renewed = taught.join(heads.join(refreshed)).selectExpr(
-            "creative", "token", "coeff", f"'{run_id}' AS run_id", "model_time", "learnt + rows AS learnt"
+    def _update(self, examples: DataFrame, batch: int, run_id: str) -> bool:
+        """Store the models that learn from ``examples``, and tell whether there are any."""
+        heads = Lookup(self.models.heads(), ["creative"])
+        reason = F.when(F.isnull("model_time"), "no_model").when(
+            F.col("createdtime") < to_epoch_ms("model_time"), "before_model"
         )
-        return renewed.unionByName(taught.join(models, "left_anti"))
+        judged = checkpoint(heads.join(examples).select(*examples.columns, reason.alias("reason")))
+        fresh, unlearnt = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
+        taught = Lookup(heads.join(fresh.groupBy("creative").agg(*named(rows="count(*)"))), ["creative"])
+        if taught.rows:
+            current, pull = self.models.read(taught.table), self.inertia / F.col("rows")
+            refreshed = checkpoint(refresh_models(current, taught.join(fresh), pull))
+            failed = Lookup(refreshed.where("token = 'bias' AND NOT converged").select("creative"), ["creative"])
+            if failed.rows:
+                unlearnt = unlearnt.unionByName(failed.join(fresh, "left_semi").fillna({"reason": "unconverged"}))
+                taught = Lookup(failed.join(taught.table, "left_anti"), ["creative"])
+        self.unlearnt.write(unlearnt, batch)
+        if taught.rows:
+            renewed = "creative", f"'{run_id}' AS run_id", "model_time", "learnt + rows AS learnt"
+            self.models.replace(taught.table.selectExpr(*renewed), taught.join(refreshed, "left_semi"), run_id=run_id)
+        return taught.rows > 0

@@ -1,27 +1,30 @@
 """Grow the vocabulary and its counts from the impression stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.tokens import tokens
 from clickloom.operators.examples import build_examples
 from clickloom.operators.joins import Lookup
 from clickloom.operators.vocabulary import append_tokens, count_tokens
-from clickloom.sources.stored import BatchTable
-from clickloom.storage import checkpoint
+from clickloom.sources.stored import BatchTable, Journal
+from clickloom.storage import checkpoint_with_totals
 from clickloom.streaming.batches import start_batches
 
 
 class GrowingVocabulary:
     """Counts tokens in Spark's state, and gives each the next free index in the batch that first brings it.
 
-    Indices never move, and after every batch they run from 0 without gaps.
+    Indices never move, and after every batch they run from 0 without gaps. A journal keeps the next free
+    one, so that a batch needs only the stored rows of its own tokens.
     """
 
     SCHEMA = "token string, index bigint, n bigint, first_hour timestamp_ntz, last_hour timestamp_ntz, is_new boolean"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder, self.table = folder, BatchTable(spark, f"{folder}/vocabulary", self.SCHEMA)
+        self.sizes = Journal(spark, f"{folder}/sizes")
 
     def start(self, impressions: DataFrame, every: str | None = None) -> StreamingQuery:
         examples = build_examples(impressions).select("log_hour", "copies", tokens())
@@ -32,8 +35,13 @@ class GrowingVocabulary:
         return self.table.latest(["token"]).drop("is_new")
 
     def _store(self, counts: DataFrame, batch: int) -> None:
-        given = Lookup(self.table.read(before=batch).where("is_new").select("token", "index"), ["token"])
-        indexed = given.join(checkpoint(counts))
-        added = append_tokens(indexed.where("index IS NULL").drop("index"), given.rows)
+        size = self.sizes.facts(str(batch - 1))["size"] if batch else 0
+        arrived = Lookup(counts, ["token"])
+        given = arrived.join(self.table.read(before=batch).where("is_new").select("token", "index"), "left_semi")
+        indexed, found = checkpoint_with_totals(arrived.table.join(given, "token", "left"), known=F.count("index"))
+
+        added = append_tokens(indexed.where("index IS NULL").drop("index"), size)
         updated = indexed.where("index IS NOT NULL").selectExpr("*", "FALSE AS is_new")
         self.table.write(updated.unionByName(added.selectExpr("*", "TRUE AS is_new")), batch)
+        if not self.sizes.has(str(batch)):
+            self.sizes.record(str(batch), size=size + arrived.rows - found["known"])

@@ -1,6 +1,8 @@
 """Each streaming job ends with the batch result, although it crashes after writing its second batch."""
 
 import math
+import os
+import time
 import zlib
 from collections.abc import Callable
 from datetime import timedelta
@@ -13,10 +15,10 @@ from clickloom.plans.ingest_sql import CLICK_RECORDS
 from clickloom.sources import run_files
 from clickloom.sources.stored import BatchTable
 from clickloom.streaming import jobs, jobs_sql
-from clickloom.streaming.models import ModelMonitor
+from clickloom.streaming.models import ModelMonitor, OnlineModels
 from tests import brute_force, made_up
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
-from tests.files import lines_in, with_relative_paths
+from tests.files import lines_in, snapshot, with_relative_paths
 from tests.interruptions import stopped_at
 from tests.made_up import HOUR, START, click, impression
 
@@ -76,6 +78,15 @@ def test_first_clicks(odd_dir, replay_tables):
     assert_matches_sql(replay_tables(jobs.stream_first_clicks, in_any_order), jobs_sql.STREAM_FIRST_CLICKS, odd_dir)
 
 
+def test_a_file_from_a_backlog_is_read_however_old_it_is(spark, tmp_path):
+    for request, age in (("fresh", 0), ("old", 30 * 86_400)):
+        file = tmp_path / f"inbox/ad_clicks/{request}.parquet"
+        made_up.write_table(file, "ad_clicks", [click(request)])
+        os.utime(file, (time.time() - age,) * 2)
+        result = jobs.stream_first_clicks(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
+    assert {row.adrequestid for row in result.collect()} == {"fresh", "old"}
+
+
 @pytest.mark.parametrize("order", [in_filing_order, in_any_order])
 def test_label_join(spark, odd_dir, replay_tables, tmp_path, order):
     labelled = assert_matches_sql(replay_tables(jobs.stream_label_join, order), jobs_sql.STREAM_LABEL_JOIN, odd_dir)
@@ -134,7 +145,7 @@ def test_a_late_click_is_held_against_the_model_that_scored_its_impression(spark
     assert_same_rows(result, [(start, "c1", 1, 1, 0.5, 0.25) for start in (START - 3 * HOUR, START)])
 
 
-def test_online_models_learn_from_each_settled_example_once(replay_tables, tmp_path):
+def test_online_models_learn_from_each_settled_example_once(spark, replay_tables, tmp_path):
     impressions, clicks = made_up.traffic(1_500, START, hours=57)
     wrong = {"bias": 0.0, "dev_Desk": -1.0, "cat_retired": 0.25}
     tables = {
@@ -164,3 +175,33 @@ def test_online_models_learn_from_each_settled_example_once(replay_tables, tmp_p
         f"cr_hot#{token}": coeff for token, coeff in models["hot"].items()
     }
     assert len(list(tmp_path.glob("out/models_online-*/*/*.txt"))) == DELIVERIES
+
+    settled_examples = [e for e in brute_force.loaded_examples(data_dir) if e.createdtime < settled]
+    others = sum(example.creative != "hot" for example in settled_examples)
+    unlearnt = spark.read.parquet(str(tmp_path / "out/unlearnt")).groupBy("reason").count()
+    assert dict(unlearnt.collect()) == {"no_model": others, "before_model": len(settled_examples) - others - learnt}
+    coefficients = spark.read.parquet(*map(str, tmp_path.glob("out/current/coefficients/*")))
+    assert coefficients.where("creative = 'idle'").count() == len(wrong)
+
+    before = snapshot(tmp_path / "out/current")
+    nothing_settles = {"ad_impressions": [impression(9000, "hot", START + 57 * HOUR)], "ad_clicks": []}
+    deliver_tables(tmp_path / "inbox", nothing_settles, lambda _: DELIVERIES, DELIVERIES)
+    jobs.stream_online_model_update(spark, str(tmp_path / "inbox"), str(tmp_path / "out"), data_dir)
+    assert snapshot(tmp_path / "out/current") == before
+
+
+def test_an_online_update_keeps_its_objective_when_examples_far_outweigh_the_pull(spark, tmp_path):
+    labels = [("dev_a", 1)] * 30 + [("dev_a", 0)] * 60 + [("dev_b", 1)] * 10
+    stored, inertia = {"bias": -1.0, "dev_b": 0.5}, 1e-3
+    online = OnlineModels(spark, str(tmp_path), stored=None, inertia=inertia)
+    online.models.replace(
+        spark.sql(f"SELECT 'c1' AS creative, 'OLD' AS run_id, TIMESTAMP_NTZ '{START}' AS model_time, 0L AS learnt"),
+        spark.createDataFrame([("c1", *weight) for weight in stored.items()], ["creative", "token", "coeff"]),
+    )
+    rows = [(i, "c1", made_up.millis(START), [token], label, 1) for i, (token, label) in enumerate(labels)]
+    schema = "line_id long, creative string, createdtime long, tokens array<string>, click int, copies long"
+    assert online._update(spark.createDataFrame(rows, schema), batch=0, run_id="NEW")
+
+    examples = [brute_force.Example((token,), label) for token, label in labels]
+    expected = brute_force.fit_ridge(examples, inertia / len(examples), stored)
+    assert dict(online.read().select("token", "coeff").collect()) == pytest.approx(expected, abs=5e-4)
