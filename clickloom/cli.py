@@ -10,7 +10,7 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,7 @@ from clickloom.plans import (
     log_checks,
     registry,
     scoring,
+    serving,
     training,
     vocabulary,
 )
@@ -50,6 +51,7 @@ JOB_MODULES = (
     registry,
     scoring,
     evaluation,
+    serving,
     streams,
 )
 
@@ -73,7 +75,8 @@ OPTION_HELP = {
     "on_incomplete": "what to do with examples that lack a required feature",
     "copy_per_click": "count an impression once for each of its clicks",
     "ridge_strength": "weight of a squared penalty on the coefficients",
-    "waves": "fit and write creatives in this many parts, each of which survives a stop",
+    "waves": "fit the creatives in this many parts, so that a stop costs only the fit of one",
+    "deliver": "also write the models as flat files that a server can open by name, with a manifest",
     "start_over": "do the run afresh and replace its files",
     "strength": "weight of the penalty",
     "steps": "number of gradient steps",
@@ -88,17 +91,17 @@ OPTION_HELP = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by the names of their subcommands."""
     return {
         name.replace("_", "-"): function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     result = common.add_argument_group("result").add_mutually_exclusive_group()
     result.add_argument("--save", metavar="FOLDER", help="write the job's result to this new Parquet folder")
@@ -106,7 +109,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="clickloom", description="Click models for every ad creative.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = re.sub(r":\w+:(?=`)|`", "", inspect.getdoc(job))
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description, parents=[common])
@@ -116,8 +119,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clickloom").setLevel(logging.INFO)

@@ -1,6 +1,7 @@
 """Reports on the 23 features: their values, their worth and their drift."""
 
 import math
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from clickloom.functions.times import log_date
 from clickloom.functions.tokens import FEATURES, breaks_lines, feature_of, value_of
 from clickloom.operators.examples import MISSING
 from clickloom.operators.joins import lookup
-from clickloom.operators.vocabulary import count_tokens
+from clickloom.operators.vocabulary import build_vocabulary, count_tokens, encode
 from clickloom.plans import inputs
 from clickloom.storage import checkpoint
 
@@ -58,6 +59,40 @@ def feature_information_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return gains.withColumn("rank", F.row_number().over(best_first))
 
 
+def feature_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each ``feature`` determines each ``other``, which would swell the vocabulary and blur the weights.
+
+    ``exceptions`` is the fewest examples without which it would do so entirely. ``unexplained`` is the share
+    of the other's entropy that remains once the feature is known; null if the other has only one value.
+    """
+    examples = checkpoint(inputs.examples(spark, data_dir).select("line_id", "copies", "tokens"))
+    # Values are paired as vocabulary slots, which are exact and far shorter than their text.
+    slots = encode(examples.drop("copies"), build_vocabulary(count_tokens(examples)))
+    first, second = zip(*combinations(range(len(FEATURES)), 2))
+    paired = slots.selectExpr("indices", f"inline(arrays_zip(array{first}, array{second})) AS (i, j)")
+    counts = paired.groupBy("i", "j", *named(a="indices[i]", b="indices[j]")).agg(*named(n="count(*)"))
+
+    both_ways = counts.selectExpr("n", "stack(2, i, j, a, j, i, b) AS (feature, other, value)")
+    values = both_ways.groupBy("feature", "other", "value").agg(
+        *named(n="sum(n)", partners="count(*)", commonest="max(n)", of_pairs="sum(n * ln(n))")
+    )
+    pairs = values.groupBy("feature", "other").agg(
+        *named(feature_values="count(*)", value_pairs="sum(partners)", exceptions="sum(n - commonest)"),
+        *named(entropy="ln(sum(n)) - sum(n * ln(n)) / sum(n)", remaining="sum(n * ln(n) - of_pairs) / sum(n)"),
+    )
+    # The other's own entropy stands in the row of the opposite direction.
+    opposite = """max_by(IF(feature_values > 1, entropy, NULL), {}feature)
+                  OVER (PARTITION BY least(feature, other), greatest(feature, other))"""
+    return pairs.selectExpr(
+        f"array{FEATURES}[feature] AS feature",
+        f"array{FEATURES}[other] AS other",
+        "feature_values",
+        "value_pairs",
+        "exceptions",
+        f"remaining / IF(other > feature, {opposite.format('')}, {opposite.format('-')}) AS unexplained",
+    )
+
+
 def daily_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each feature's mix of values differs from the day before; ``distance`` is the total variation."""
     counts = checkpoint(count_tokens(inputs.examples(spark, data_dir).select("*", log_date()), "log_date"))

@@ -47,3 +47,17 @@ FULL JOIN (SELECT log_date + 1 AS log_date, feature, value, share AS yesterday F
      USING (log_date, feature, value)
 GROUP BY log_date, feature
 HAVING count(share) > 0 AND count(yesterday) > 0"""
+
+FEATURE_REDUNDANCY = f"""
+WITH held AS (SELECT line_id, feature, dense_rank() OVER (ORDER BY token) AS value FROM ({EXAMPLE_TOKENS})),
+     pairs AS (SELECT one.feature, two.feature AS other, one.value, two.value AS other_value, count(*) AS n
+               FROM held one JOIN held two ON one.line_id = two.line_id AND one.feature != two.feature GROUP BY ALL),
+     shares AS (SELECT *, sum(n) OVER (PARTITION BY feature, other) AS total,
+                       sum(n) OVER (PARTITION BY other, value) AS of_value,
+                       sum(n) OVER (PARTITION BY feature, other_value) AS of_other_value,
+                       row_number() OVER (PARTITION BY other, value ORDER BY n DESC) AS place
+                FROM pairs)
+SELECT feature, other, count(DISTINCT value) AS feature_values, count(*) AS value_pairs,
+       sum(IF(place > 1, n, 0))::BIGINT AS exceptions,
+       sum(n * ln(of_value / n)) / nullif(sum(n * ln(total / of_other_value)), 0) AS unexplained
+FROM shares GROUP BY feature, other"""
