@@ -1,11 +1,15 @@
-"""Column expressions over documents, and joining results back to rows whatever columns these have."""
+"""Reading documents, column expressions over them, and joining results back whatever columns they have."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+
+
 def words(text: Column | str = "text") -> Column:
     """The words of a text; none for a null."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)

@@ -19,7 +19,7 @@ from clickloom.llm import (
     token_counts,
     url_filter,
 )
-from clickloom.llm.documents import words
+from clickloom.llm.documents import read, words
 
 MIX = {"weigh": mixing.cycled_weights([3, 1, 2]), "volume": 1.5, "max_copies": 2}
 SEQUENCES = {"tokenizer_file": "word_bpe_49k.json", "capacity": 4096, "end_id": 2}
@@ -39,10 +39,6 @@ SITE_RULES = {
 SPAM_WORDS = ("bets", "casino", "pills", "porn", "xxx")
 
 
-def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
-
-
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, in hexadecimal, and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read(spark, data_dir, "documents"))
@@ -79,7 +75,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those that it keeps."""
     cleaned = substrings.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words(), " "), 256).alias("kept_sha256"))
+    digest = F.sha2(F.array_join(words(), " "), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

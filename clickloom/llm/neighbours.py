@@ -235,7 +235,8 @@ class _Cell:
     def search(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
         query_ids, best = queries["vec_id"].to_numpy(), []
         for query, point, listed in zip(query_ids, self._space.matrix(queries["embedding"]), queries["buckets"]):
-            firsts, ends = (np.searchsorted(self._buckets, listed.values.to_numpy(), side) for side in ("left", "right"))
+            probed = listed.values.to_numpy()
+            firsts, ends = np.searchsorted(self._buckets, probed), np.searchsorted(self._buckets, probed, "right")
             fetched = np.sort(self._members[ranges(firsts, ends - firsts)])
             candidates = fetched[run_bounds(fetched)[:-1]]
             # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.

@@ -78,7 +78,13 @@ def likeliest_perturbations(hashes: int, count: int) -> np.ndarray:
 
 
 def fit_tables(
-    queries: np.ndarray, neighbours: list[np.ndarray], sample: np.ndarray, rows: int, tables: int, recall: float, seed: int
+    queries: np.ndarray,
+    neighbours: list[np.ndarray],
+    sample: np.ndarray,
+    rows: int,
+    tables: int,
+    recall: float,
+    seed: int,
 ) -> tuple[HashTables, float]:
     """The cheapest tables whose probes find ``recall`` of the queries' true ``neighbours``, and the share they find.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import from_binary, text_slices, to_binary
 from clickloom.llm.documents import draw, unwrap, wrap
-from clickloom.llm.quality_views import VIEWS, WIDTHS, features, page
+from clickloom.llm.quality_views import VIEWS, WIDTHS, features, has_words, page
 from clickloom.storage import LoopState
 
 _FOLDS = 3
@@ -39,8 +39,8 @@ class QualityModel:
         """Each page's probability of being good by each view, and by both."""
         found = features(pages)
         by_view = np.column_stack([_log_odds(found[view], self.views[view]) for view in VIEWS])
-        has_words = found["content"][:, :64].any(axis=1, keepdims=True)
-        return has_words * _probability(np.column_stack([by_view, _log_odds(by_view, self.combination)]))
+        chances = _probability(np.column_stack([by_view, _log_odds(by_view, self.combination)]))
+        return chances * has_words(found)[:, None]
 
 
 def co_train(
@@ -94,7 +94,7 @@ def co_train(
 
 
 def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """Add ``content_score``, ``metadata_score``, their combined ``score``, and ``kept``: whether it reaches ``threshold``.
+    """Add ``content_score``, ``metadata_score``, the joint ``score``, and ``kept`` if it reaches ``threshold``.
 
     This is one pass without a shuffle. A text without words, or null, scores 0, and long ones are read
     whole. A null source or language is one more value. Every row, repeated or not, is returned with its

@@ -21,13 +21,17 @@ _SOURCE_SLOTS = 32
 _LANGUAGE_SLOTS = 16
 _KNOTS = 9
 # Kinds of bytes. Those in none of these, as in letters beyond ASCII, are one more.
-_KINDS = (" ", string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:", "!?", "\"#$%&'()*+-/<=>@[\\]^_`{|}~")
+_SYMBOLS = "\"#$%&'()*+-/<=>@[\\]^_`{|}~"
+_KINDS = (" ", string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:", "!?", _SYMBOLS)
 _KIND_COUNT = len(_KINDS) + 1
 _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(_KINDS) if chr(byte) in members), len(_KINDS)) for byte in range(256)
 )
 
-WIDTHS = {"content": _KIND_COUNT**2 + _WORD_SLOTS + 2 * _KNOTS, "metadata": _SOURCE_SLOTS + _LANGUAGE_SLOTS + 6 * _KNOTS}
+WIDTHS = {
+    "content": _KIND_COUNT**2 + _WORD_SLOTS + 2 * _KNOTS,
+    "metadata": _SOURCE_SLOTS + _LANGUAGE_SLOTS + 6 * _KNOTS,
+}
 
 
 def page() -> Column:
@@ -45,6 +49,11 @@ def features(pages: pa.RecordBatch) -> dict[str, np.ndarray]:
     return {"content": _content(words).astype(np.float16), "metadata": _metadata(pages, words).astype(np.float16)}
 
 
+def has_words(views: dict[str, np.ndarray]) -> np.ndarray:
+    """Only a text without words has no pair of characters."""
+    return views["content"][:, : _KIND_COUNT**2].any(axis=1)
+
+
 def _content(words: Words) -> np.ndarray:
     """Which kinds of characters follow which, a hashed bag of words, and how often words and phrases recur."""
     rows, owners, hashes = len(words.counts), words.owners(), words.rolling_hashes(1)

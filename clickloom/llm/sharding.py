@@ -73,7 +73,7 @@ def with_shard(
 
 
 def shard_index(sharded: DataFrame, **facts: Column) -> DataFrame:
-    """Where each document lies: ``doc_id``, ``shard`` and ``slot``, its place in the shard from 0, with any ``facts``."""
+    """Each ``doc_id`` with any ``facts`` about it, its ``shard``, and its ``slot`` there, counted from 0."""
     described = F.struct(F.col("doc_id"), *(fact.alias(name) for name, fact in facts.items()))
     # Stored first, since range partitioning reads its input twice.
     entries = checkpoint(sharded.select(described.alias("facts"), "shard", _slot_order().alias("turn")))

@@ -24,12 +24,12 @@ from clickloom.llm.documents import text_bytes
 # How byte-level tokenizers split a text into pre-tokens.
 _PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Outside Latin, Greek, Cyrillic and common punctuation, versions of Unicode differ on what is a letter.
-_UNSETTLED = regex.compile("[^\x00-ԯ -⁯]")
+_UNSETTLED = r"[^\x00-\u052f\u2000-\u206f]"
 _NO_MERGE = np.iinfo(np.int32).max
 
 
 def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add ``n_bytes`` (UTF-8) and ``n_tokens``, as the ``tokenizers`` library counts them, in one pass without a shuffle.
+    """Add ``n_bytes`` (UTF-8) and ``n_tokens``, as the ``tokenizers`` library counts them. Nothing is shuffled.
 
     ``tokenizer_file`` is the JSON file of a plain byte-level BPE; any other kind raises a ``ValueError``.
     No special token is added, and the string of one inside a text counts as that one token.
@@ -112,7 +112,7 @@ class MergeTable:
 
 def _count_chunks(merges: MergeTable, chunks: list[str]) -> list[int]:
     special = regex.compile("|".join(map(regex.escape, merges.special)) or "(?!)")
-    unusual = regex.compile(f"{_UNSETTLED.pattern}|{special.pattern}")
+    unusual = regex.compile(f"{_UNSETTLED}|{special.pattern}")
     splitter = ByteLevel(add_prefix_space=False)
 
     def split_unusual(chunk: str) -> list[str]:

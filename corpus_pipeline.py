@@ -1,29 +1,41 @@
 """From raw documents to packed training sequences.
 
-Every stage takes all that the one before it kept. All but the last return the columns they were given.
-What a stage does with nulls, repeated rows and the like is stated by the operator that it calls.
+Every stage takes all that the one before it kept, reads even the longest texts whole, and gives no rows for no
+rows. All but the last return the columns they were given, extra ones of any name included. The operators
+that the stages call say more about nulls and ties.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm import jobs, mixing, packing, quality_classifier, simhash, substrings
-from clickloom.llm.documents import unwrap, wrap
+from clickloom.llm.documents import read, unwrap, wrap
 from clickloom.storage import output_folder, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, co-trained on the folder's ``labels``, rejects, and texts without words."""
-    return quality_classifier.keep_good(docs, quality_classifier.co_train(docs, jobs.read(spark, sf_dir, "labels")))
+    """Drop what a classifier, co-trained on the folder's ``labels``, rejects.
+
+    Null and blank texts go, and a score of exactly a half stays. Repeated rows, and null ids, sources and
+    languages, are judged like any other.
+    """
+    return quality_classifier.keep_good(docs, quality_classifier.co_train(docs, read(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and blank texts form one group. A null id comes last, equal ids are ordered by a hash of the text,
+    and a repeated row stays once.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document holds too, and correct ``n_chars``. A document that loses all its words goes."""
+    """Cut out what an earlier document holds too, and correct ``n_chars``. A document that loses all its words goes.
+
+    Null and blank texts lose nothing and stay. A null id comes last, and rows of one id cut nothing from each other.
+    """
     split = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     cleaned = substrings.remove_repeats(split.withColumn("row", F.col("row").withField("text", F.lit(""))))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -32,12 +44,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop whole documents, under their own ids, until the sources have their target weights."""
+    """Repeat or drop whole documents, under their own ids, until the sources have their target weights.
+
+    The null source is the last one. Null and blank texts weigh nothing, and repeated rows each count.
+    """
     return mixing.mix(docs, **jobs.MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or blank text is the end id alone. Every copy that mixing made is packed, under the same ``doc_id``.
+    """
     return jobs.with_checksum(packing.pack(docs, **jobs.SEQUENCES))
 
 
@@ -57,7 +75,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder on shared storage, and is read from there by the next.
     """
     folder = output_folder(spark, output_dir, "corpus")
-    docs = jobs.read(spark, sf_dir, "documents")
+    docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs

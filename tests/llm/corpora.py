@@ -14,7 +14,8 @@ ODD_TEXTS = (
 # Names that the operators use for their own columns.
 CLASHING = (
     "row", "key", "node", "root", "size", "count", "draw", "group", "receiver", "token", "words", "lines", "score",
-    "kept", "copies", "repeats", "n_words", "n_tokens", "shard", "point", "host", "ids", "_key", "_salt", "_block", "a.b",
+    "kept", "copies", "repeats", "n_words", "n_tokens", "shard", "point", "host", "ids",
+    "_key", "_salt", "_block", "a.b",
 )
 
 

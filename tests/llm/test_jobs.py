@@ -1,32 +1,30 @@
 """The corpus jobs and the pipeline on the sample tables, on odd rows and on no rows."""
 
-import inspect
-import re
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from clickloom import cli
 from clickloom.llm import jobs, jobs_sql, quality_classifier
+from clickloom.llm.documents import read
 from tests.compare import assert_same_rows
 from tests.llm import corpora, plain
 from tests.llm.corpora import document, junk, prose
 from tests.llm.test_tokens import WORD_LEVEL, ids_of
 
 TABLES = ("documents", "labels", "pages", "embeddings")
-JOBS = [
-    job for job in vars(jobs).values()
-    if inspect.isfunction(job) and list(inspect.signature(job).parameters) == ["spark", "data_dir"]
-]
+JOBS = list(cli.jobs([jobs]).values())
 
 
 @pytest.fixture(scope="module")
 def no_rows_dir(spark, sample_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("no-rows")
     for table in TABLES:
-        jobs.read(spark, sample_dir, table).limit(0).write.parquet(f"{folder}/{table}.parquet")
+        read(spark, sample_dir, table).limit(0).write.parquet(f"{folder}/{table}.parquet")
     return str(folder)
 
 
@@ -53,8 +51,8 @@ def test_no_rows_give_no_rows(spark, no_rows_dir, job):
 
 
 def test_held_out_accuracy_of_both_quality_filters(spark, sample_dir):
-    data_dir = re.sub(r"sf0\.001$", "sf0.01", sample_dir)
-    docs, labels = jobs.read(spark, data_dir, "documents"), jobs.read(spark, data_dir, "labels")
+    data_dir = str(Path(sample_dir).with_name("sf0.01"))
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     model = quality_classifier.co_train(docs, labels.where("doc_id % 2 = 0"))
     by_rules = jobs.rule_verdicts(spark, data_dir).where("n_words >= 50")
     for judged in (quality_classifier.with_quality(docs, model), by_rules):

@@ -1,6 +1,7 @@
 """Repeated passages against a dictionary of all windows."""
 
 import random
+from collections import defaultdict
 
 import pytest
 
@@ -14,10 +15,8 @@ from tests.llm.corpora import document, prose
 def rows() -> list[tuple]:
     """Passages of every length and alignment, one of them in a third of the rows, and texts of two distinct words."""
     draw, source = random.Random(0), prose(0, 400).split()
-    quoting = [
-        document(draw.randrange(-50, 400), f"{prose(seed, seed % 9)} {' '.join(source[seed * 4 :][: 5 + seed % 14])} end")
-        for seed in range(1, 90)
-    ]
+    quotes = {seed: " ".join(source[seed * 4 :][: 5 + seed % 14]) for seed in range(1, 90)}
+    quoting = [document(draw.randrange(-50, 400), f"{prose(seed, seed % 9)} {quotes[seed]} end") for seed in quotes]
     sharing = [document(seed, f"{prose(seed, seed % 8)}\n{prose(7, 30)} {prose(-seed, 5)}") for seed in range(500, 570)]
     binary = [document(seed, " ".join(draw.choices("ab", k=80))) for seed in range(600, 630)]
     # The quick hash of a word skips its middle, so these collide in the index without being equal.
@@ -31,20 +30,22 @@ def test_removed_words_and_their_sources(spark, rows, min_words, batch_bytes):
     found = [(row.doc_id, row.n_words, row.n_removed, plain.words(row.text)) for row in result]
     assert_same_rows(found, plain.without_repeats(rows, min_words))
 
-    texts = {}
+    def windows_at(doc_id: int | None, start: int) -> set[tuple]:
+        return {tuple(words[start : start + min_words]) for words in texts[doc_id]}
+
+    texts = defaultdict(list)
     for doc_id, text, *_ in rows:
-        texts.setdefault(doc_id, []).append(tuple(plain.words(text)))
+        texts[doc_id].append(plain.words(text))
     for row in result:
         for start, length, source_id, source_start in row.repeats:
             assert length >= min_words and (row.doc_id is None or source_id < row.doc_id)
             for ahead in range(length - min_words + 1):
-                own = {words[start + ahead : start + ahead + min_words] for words in texts[row.doc_id]}
-                assert own & {words[source_start + ahead : source_start + ahead + min_words] for words in texts[source_id]}
+                assert windows_at(row.doc_id, start + ahead) & windows_at(source_id, source_start + ahead)
 
 
 def test_a_repeat_is_maximal_and_the_rest_keeps_its_white_space(spark):
     passage = prose(1, 60)
-    texts = [f"Once {passage} upon", f" Öne\ttwo\n\n{passage}\n three  \n", f"{prose(2, 20)} {prose(2, 20)}\n", None, ""]
+    texts = [f"Once {passage} upon", f" Öne\ttwo\n\n{passage}\n three  \n", f"{prose(2, 20)}\n" * 2, None, ""]
     docs = corpora.frame(spark, [document(*numbered) for numbered in enumerate(texts)])
     cleaned = remove_repeats(docs)
     expected = [(text, []) for text in texts]

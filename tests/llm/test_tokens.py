@@ -22,8 +22,9 @@ from tests.llm.corpora import document, prose
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 PIECES = (
-    *"aastZ19 \n\t\r'.,!<>|_-", "  ", "'s", "'ll", "the", "\u00a0", "\u2003", "\u3000", "\u1680", "\x85", "\x1c", "\x00",
-    "é", "\u0301", "\u0338", "Σ", "İ", "日本", "、", "\U0001f381", "\u0558", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>",
+    *"aastZ19 \n\t\r'.,!<>|_-", "  ", "'s", "'ll", "the", "\u00a0", "\u2003", "\u3000", "\u1680", "\x85",
+    "\x1c", "\x00", "é", "\u0301", "\u0338", "Σ", "İ", "日本", "、", "\U0001f381", "\u0558",
+    "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>",
 )
 garbled = st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=25).map("".join), max_size=6)
 repeatable = settings(max_examples=400, deadline=None, derandomize=True, database=None)
@@ -132,7 +133,8 @@ def test_sequences_are_gapless_and_nearly_full(pack, rows):
         joined[row.sequence_id] += row.ids
     assert max(map(len, joined.values())) == 1024 and sum(map(len, joined.values())) > 0.98 * 1024 * len(joined)
 
-    padded = {key: ids if len(ids).bit_count() == 1 else (ids + b"\7\0\0\0" * 256)[:1024] for key, ids in joined.items()}
+    padding = b"\7\0\0\0" * 256
+    padded = {key: ids if len(ids).bit_count() == 1 else (ids + padding)[:1024] for key, ids in joined.items()}
     sequences = packing.padded_sequences(pieces, 256, pad_id=7).collect()
     assert {row.sequence_id: row.ids for row in sequences} == padded
     assert all(4 * sum(row.lengths) == len(joined[row.sequence_id]) for row in sequences)

@@ -61,7 +61,7 @@ def test_random_rules(spark, shuffled_joins):
     urls = [address(["a", "b", "ab", "-"]) for _ in range(400)] + [("a", "/a")] * 200
     expected = []
     for host, path in urls:
-        fitting = [(len("".join(rule)), verdict, "".join(rule)) for rule, verdict in rules.items() if fits(rule, host, path)]
+        fitting = [(len("".join(rule)), rules[rule], "".join(rule)) for rule in rules if fits(rule, host, path)]
         expected.append((host, path, *max(fitting, default=(0, "allow", None))[1:]))
 
     listed = [("".join(rule), verdict, 0) for rule, verdict in rules.items()] * 2 + [(None, "block", 1), ("a", None, 1)]
@@ -73,6 +73,7 @@ def test_random_rules(spark, shuffled_joins):
 
 def test_a_rule_is_indexed_by_its_rarest_whole_token(spark):
     rules = url_filter.url_rules(spark, dict.fromkeys(["shop.com/en/rare", "com/de/", "*odd*"], "block"))
-    seen = spark.range(1).select(F.explode(F.lit(["com"] * 5 + ["shop"] * 3 + ["/en"] * 2 + ["/de"] * 9)).alias("token"))
+    tokens = ["com"] * 5 + ["shop"] * 3 + ["/en"] * 2 + ["/de"] * 9
+    seen = spark.range(1).select(F.explode(F.lit(tokens)).alias("token"))
     index = url_filter.index_rules(rules, seen).select("pattern", "token")
     assert dict(index.collect()) == {"shop.com/en/rare": "/en", "com/de/": "com", "*odd*": ""}
