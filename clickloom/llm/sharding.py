@@ -17,8 +17,8 @@ from clickloom.storage import LoopState, checkpoint, checkpoint_with_totals
 
 TARGET_BYTES = 1 << 30
 
-# The share of a shard up to which equal texts are kept together.
-_GROUP_SHARE = 0.01
+# The share of a shard up to which a group of equal texts is never divided.
+_GROUP_SHARE = 0.02
 
 
 def stored_size() -> Column:
@@ -41,9 +41,9 @@ def with_shard(
 
     A node is split along the widest of its numeric ``dimensions``, at the median weighted by bytes, until
     leaves have ``target_bytes``, or an equal share if ``shards`` is given. A node that is to have an odd
-    number of leaves is split in proportion. Equal texts stay together, at the least of their coordinates;
-    a group that exceeds a hundredth of a shard is divided by id into parts of that size. A cut so misses
-    its median by at most half of such a part, or of one document.
+    number of leaves is split in proportion. Equal texts stay together, at the least of their coordinates,
+    unless a median falls among them and they exceed a fiftieth of a shard. They are then divided by id, in
+    parts of about that size. A cut so misses its median by at most half of such a part, or of one document.
 
     A null text takes one byte, and a long one is never cut. Null and NaN coordinates count as 0, and ties
     go by a hash of the text. Rows that repeat both id and text share a shard. Every row is returned with
@@ -57,9 +57,12 @@ def with_shard(
     shards = shards or math.ceil(total / target_bytes)
 
     parts = F.ceil(F.sum("size") / (_GROUP_SHARE * total / shards)).alias("parts")
-    large_groups = Lookup(rows.groupBy("digest").agg(parts).where("parts > 1"), ["digest"])
-    point = F.xxhash64("digest", F.pmod("member", "parts")).alias("point")
-    points = large_groups.join(rows).groupBy(point).agg(F.sum("size").alias("size"), F.min("place").alias("place"))
+    groups = rows.groupBy("digest").agg(parts, F.min("place").alias("group_place"))
+    large_groups = Lookup(groups.where("parts > 1"), ["digest"])
+    point = F.struct("digest", F.coalesce(F.pmod("member", "parts"), F.lit(0)).alias("part")).alias("point")
+    points = large_groups.join(rows).groupBy(point).agg(
+        F.sum("size").alias("size"), F.min(F.coalesce("group_place", "place")).alias("place")
+    )
 
     state = LoopState(docs.sparkSession)
     points = points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
