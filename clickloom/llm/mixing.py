@@ -23,6 +23,8 @@ from clickloom.storage import checkpoint, checkpoint_with_totals
 # Adds a column ``weight`` to a table with one row per ``source``.
 Weigh = Callable[[DataFrame], DataFrame]
 
+FAN_IN = 512
+
 _ROWS_PER_GROUP = 100_000
 
 
@@ -48,7 +50,7 @@ def cycled_weights(weights: Sequence[float]) -> Weigh:
 
 
 def with_copies(
-    docs: DataFrame, weigh: Weigh, volume: float, max_copies: int, seed: int = 0, fan_in: int = 512
+    docs: DataFrame, weigh: Weigh, volume: float, max_copies: int, seed: int = 0, fan_in: int = FAN_IN
 ) -> DataFrame:
     """Add each document's ``size`` in words, its ``source_size``, its source's ``target`` and its ``copies``.
 
@@ -62,6 +64,16 @@ def with_copies(
     Every row is returned with its other columns, except for any named like the added ones. No rows
     give no rows.
     """
+    return unwrap(_plan(docs, weigh, volume, max_copies, seed, fan_in), "size", "source_size", "target", "copies")
+
+
+def mix(docs: DataFrame, weigh: Weigh, volume: float, max_copies: int, seed: int = 0) -> DataFrame:
+    """The mix itself: each row, unchanged, as often as :func:`with_copies` says."""
+    planned = _plan(docs, weigh, volume, max_copies, seed, FAN_IN)
+    return unwrap(planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))))
+
+
+def _plan(docs: DataFrame, weigh: Weigh, volume: float, max_copies: int, seed: int, fan_in: int) -> DataFrame:
     keyed = wrap(docs, key=document_key(F.isnull("source"), "source", "text"))
     size = F.size(words("row.text")).cast("long")
     sized = keyed.select("key", F.struct("row.source").alias("origin"), size.alias("size"))
@@ -79,15 +91,7 @@ def with_copies(
     rounded = _round_copies(aimed, found["units"] or 0, found["most_units"] or 0, seed, fan_in)
 
     turn = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
-    shared = keyed.join(rounded, "key").withColumn("copies", F.floor((F.col("copies") + turn) / F.col("repeats")))
-    return unwrap(shared, "size", "source_size", "target", "copies")
-
-
-def mix(docs: DataFrame, weigh: Weigh, volume: float, max_copies: int, seed: int = 0) -> DataFrame:
-    """The mix itself: each row, unchanged, as often as :func:`with_copies` says."""
-    wrapped = wrap(docs, doc_id=F.col("doc_id"), source=F.col("source"), text=F.col("text"))
-    planned = with_copies(wrapped, weigh, volume, max_copies, seed)
-    return unwrap(planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))))
+    return keyed.join(rounded, "key").withColumn("copies", F.floor((F.col("copies") + turn) / F.col("repeats")))
 
 
 def _with_target(sources: DataFrame, total: float, max_copies: int) -> DataFrame:
