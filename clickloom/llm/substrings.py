@@ -4,8 +4,9 @@ A passage of ``min_words`` always covers one whole block of half that length, wh
 
 1. Every document's non-overlapping blocks are indexed as anchors, and every rolling window of a
    block's length probes that index.
-2. Hits, and the anchors they hit, are extended to ``min_words`` in every way. Equal extensions meet by
-   their 128-bit digest, so that a popular anchor is never paired with each of its hits.
+2. Hits, and the anchors they hit, are extended to ``min_words`` in every way. Equal extensions meet by a
+   digest of all their bytes, so that a popular anchor is never paired with each of its hits. With 96 bits
+   beside those that pick its bucket, the odds of even one false match in 100 TB are below one in a billion.
 3. Matches that continue one another in the same source are joined into maximal repeats, and cut out.
 
 Texts are shuffled once, into batches of bounded size, which all three steps read. A batch names a block
@@ -15,6 +16,7 @@ travel as one row of packed arrays per sender and receiver, at about four bytes
 
 import math
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +27,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom import settings
-from clickloom.llm.arrays import Words, bounds_of, from_binary, run_bounds, sums, to_binary
+from clickloom.llm.arrays import Words, from_binary, ranges, run_bounds, sums, to_binary
 from clickloom.llm.documents import text_bytes, unwrap, wrap
 
 MIN_WORDS = 13
 BATCH_BYTES = 6 << 20
 
 _ROW_BYTES = 100
-_ADDRESS = "receiver long, sender long"
+_BATCHES_PER_TASK = 32
+_DIGEST = np.dtype([("bucket", np.uint32), ("rest", "S12")])
+_ADDRESS = "receiver int, sender long"
 _PROBES = f"{_ADDRESS}, codes binary, anchored boolean"
 _HITS = f"{_ADDRESS}, codes binary"
+_EXTENSIONS = f"{_ADDRESS}, digests binary, ids binary, starts binary, first_number long"
 _SOURCES = f"{_ADDRESS}, numbers binary, ids binary, starts binary"
-_EXTENSIONS = f"{_SOURCES}, digests binary"
 _FINDINGS = """text string, n_words long, n_removed long,
     repeats array<struct<start:long,length:long,source_id:long,source_start:long>>"""
 
@@ -51,20 +55,21 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, batch_bytes: int
     it doesn't change the result, and larger batches make for fewer shuffled rows.
 
     Null and empty texts have no words and stay as they are; long ones are read whole. Repeats within one
-    document stay, and so do those between rows of the same id. A null id counts as the largest. Every row
-    is returned with its other columns, except for any named like the added ones. No rows give no rows.
+    document stay, and so do those between rows of the same id, which count as one source. A null id counts
+    as the largest. Every row is returned with its other columns, except for any named like the added ones.
+    No rows give no rows.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(text_bytes() + _ROW_BYTES)).first()[0] or 0
     count = max(math.ceil(size / batch_bytes), spark.sparkContext.defaultParallelism)
-    tasks = settings.shuffle_partitions(spark)
+    tasks = min(count, max(settings.shuffle_partitions(spark), count // _BATCHES_PER_TASK))
 
     def delivered(rows: DataFrame):
-        return rows.repartition(tasks, "receiver").groupBy("receiver")
+        return rows.repartitionById(tasks, "receiver").groupBy("receiver")
 
     wrapped = wrap(docs, doc_id=F.col("doc_id").cast("long"), text=F.col("text"))
     dealt = wrapped.withColumn("row", F.col("row").withField("text", F.lit(""))).withColumn(
-        "receiver", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
+        "receiver", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
     )
     batches = delivered(dealt)
     probes = batches.applyInArrow(lambda batch: _Batch(batch, min_words, count).probes(), _PROBES)
@@ -81,6 +86,16 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, batch_bytes: int
     return unwrap(restored, "n_words", "n_removed", "repeats")
 
 
+class _Extensions(NamedTuple):
+    """Where a batch's extensions start, and which of the distinct ones each is. Those are numbered by bucket."""
+
+    places: np.ndarray
+    numbers: np.ndarray
+    first_places: np.ndarray
+    buckets: np.ndarray
+    digests: np.ndarray
+
+
 class _Batch:
     """Some documents in a fixed order, by id, so that every step and every retry numbers their words alike."""
 
@@ -107,23 +122,15 @@ class _Batch:
 
     def extensions(self, hits: pa.Table) -> pa.Table:
         """Every distinct extension of a hit, with where this batch has it first."""
-        places, digests = self._extend(hits)
-        _, firsts = _number_distinct(digests)
-        places, digests = places[firsts], digests[firsts]
-        return _parcels(
-            digests.view(np.int64)[::2] % self.buckets,
-            self.number,
-            numbers=np.arange(len(places), dtype=np.int32),
-            ids=self.ids[self.owner[places]],
-            starts=self.position[places],
-            digests=digests,
-        )
+        found = self._extend(hits)
+        ids, starts = self.ids[self.owner[found.first_places]], self.position[found.first_places]
+        parcels = _parcels(found.buckets, self.number, digests=found.digests, ids=ids, starts=starts)
+        return parcels.append_column("first_number", pa.array(run_bounds(found.buckets)[:-1]))
 
     def cleaned(self, mail: pa.Table) -> pa.Table:
         """The documents without their repeats, given the hits and the sources found in other batches."""
-        places, digests = self._extend(mail)
-        numbers, firsts = _number_distinct(digests)
-        ids, starts = self.ids[self.owner[places[firsts]]], self.position[places[firsts]].astype(np.int64)
+        places, numbers, first_places, *_ = self._extend(mail)
+        ids, starts = self.ids[self.owner[first_places]], self.position[first_places].astype(np.int64)
         elsewhere = _opened(mail, "numbers", np.int32)
         ids[elsewhere], starts[elsewhere] = _opened(mail, "ids", np.int64), _opened(mail, "starts", np.int32)
 
@@ -151,15 +158,21 @@ class _Batch:
         hashes = self.words.rolling_hashes(self.block_words)
         return (((hashes >> 32) * self.buckets >> 32 << 32) | (hashes & 0xFFFFFFFF)).view(np.int64)
 
-    def _extend(self, hits: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the digest of every run of ``min_words`` that holds a hit."""
+    def _extend(self, hits: pa.Table) -> _Extensions:
+        """Every run of ``min_words`` that holds a hit."""
         keys = _senders(hits, "codes") << 32 | _opened(hits, "codes", np.uint32)
         found = np.flatnonzero(_is_in(self._block_keys(), keys))
         slack = self.min_words - self.block_words
         around = _covered(found, slack + 1, len(self.owner) + slack)[slack:]
         places = np.flatnonzero(around & (self.remaining >= self.min_words))
-        digests = map(xxhash.xxh3_128_digest, self.words.phrases(places, self.min_words))
-        return places, np.fromiter(digests, "S16", len(places))
+        digests = np.fromiter(map(xxhash.xxh3_128_digest, self.words.phrases(places, self.min_words)), "S16")
+        numbers, firsts = _number_distinct(digests)
+        distinct = digests[firsts].view(_DIGEST)
+        buckets = distinct["bucket"] % self.buckets
+        order = _stable_order(buckets)
+        renumbered = np.empty_like(order)
+        renumbered[order] = np.arange(len(order))
+        return _Extensions(places, renumbered[numbers], places[firsts[order]], buckets[order], distinct["rest"][order])
 
     def _maximal_repeats(self, places: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
         """Join the matches that advance word by word in both the document and its source; a list per document."""
@@ -192,14 +205,14 @@ def _find_sources(mail: pa.Table) -> pa.Table:
     """Tell each batch where those of its extensions first occur that another batch has under a smaller id."""
     ids, starts = _opened(mail, "ids", np.int64), _opened(mail, "starts", np.int32)
     order = np.lexsort((starts, ids))
-    numbers, firsts = _number_distinct(_opened(mail, "digests", "S16")[order])
+    numbers, firsts = _number_distinct(_opened(mail, "digests", _DIGEST["rest"])[order])
     sources = order[firsts][numbers]
     is_later = ids[sources] < ids[order]
     later, sources = order[is_later], sources[is_later]
     return _parcels(
-        _senders(mail, "numbers")[later],
+        _senders(mail, "starts")[later],
         mail["receiver"][0].as_py(),
-        numbers=_opened(mail, "numbers", np.int32)[later],
+        numbers=ranges(mail["first_number"].to_numpy(), _entries(mail, "starts"))[later].astype(np.int32),
         ids=ids[sources],
         starts=starts[sources],
     )
@@ -207,9 +220,9 @@ def _find_sources(mail: pa.Table) -> pa.Table:
 
 def _parcels(receivers: np.ndarray, sender: int, **entries: np.ndarray) -> pa.Table:
     """One row per receiver, with its share of each array packed into a binary column."""
-    order = np.argsort(receivers.astype(np.min_scalar_type(receivers.max(initial=0))), kind="stable")
+    order = _stable_order(receivers)
     bounds = run_bounds(receivers[order])
-    address = {"receiver": receivers[order[bounds[:-1]]], "sender": np.full(len(bounds) - 1, sender)}
+    address = {"receiver": receivers[order[bounds[:-1]]].astype(np.int32), "sender": np.full(len(bounds) - 1, sender)}
     return pa.table(address | {name: to_binary(values[order], bounds) for name, values in entries.items()})
 
 
@@ -217,9 +230,18 @@ def _opened(mail: pa.Table, name: str, dtype) -> np.ndarray:
     return from_binary(mail[name], dtype)[0]
 
 
+def _entries(mail: pa.Table, name: str) -> np.ndarray:
+    """How many entries each parcel has in a column of 32-bit numbers."""
+    return pc.binary_length(mail[name]).fill_null(0).to_numpy() // 4
+
+
 def _senders(mail: pa.Table, name: str) -> np.ndarray:
-    """The sender of each entry in a column of 32-bit numbers."""
-    return np.repeat(mail["sender"].to_numpy(), pc.binary_length(mail[name]).fill_null(0).to_numpy() // 4)
+    return np.repeat(mail["sender"].to_numpy(), _entries(mail, name))
+
+
+def _stable_order(values: np.ndarray) -> np.ndarray:
+    """In the narrowest type that holds them, numpy can sort small numbers by radix."""
+    return np.argsort(values.astype(np.min_scalar_type(values.max(initial=0))), kind="stable")
 
 
 def _at_most(ordered: np.ndarray, times: int) -> np.ndarray:
