@@ -10,7 +10,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom import settings
 from clickloom.llm.arrays import bounds_of, ranges, run_bounds, scramble
 from clickloom.llm.documents import draw
 from clickloom.llm.probing import HashTables, fit_tables
@@ -200,32 +198,27 @@ def _search(queries: DataFrame, vectors: DataFrame, layout: _Layout, k: int) ->
         return rows.mapInArrow(partial(layout.route, asks), schema).withColumn("asks", F.lit(asks))
 
     together = routed(vectors, False).unionByName(routed(queries, True))
-    by_cell = together.repartition(settings.shuffle_partitions(vectors.sparkSession), "cell")
-    lists = by_cell.sortWithinPartitions("cell", "asks").mapInArrow(partial(_search_cells, layout.space, k), _BEST)
-    return _merge(lists, layout.cells, k)
+    by_cell = together.repartitionById(layout.cells, F.col("cell").cast("int")).sortWithinPartitions("asks")
+    return _merge(by_cell.mapInArrow(partial(_search_cell, layout.space, k), _BEST), layout.cells, k)
 
 
-def _search_cells(space: _Sphere, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer the queries of each cell in turn. They follow its vectors, which alone are held in memory."""
-
-    def runs() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = 2 * batch["cell"].to_numpy() + batch["asks"].to_numpy(zero_copy_only=False)
-            yield from (batch.slice(first, last - first) for first, last in pairwise(run_bounds(sides)))
-
-    loaded = None
-    for (cell, asks), parts in groupby(runs(), lambda run: (run["cell"][0].as_py(), run["asks"][0].as_py())):
-        if not asks:
-            loaded = _Cell(cell, pa.Table.from_batches(parts), space)
-        elif loaded and loaded.number == cell:
-            yield from (loaded.search(queries, k) for queries in parts)
+def _search_cell(space: _Sphere, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer the queries of one cell. They follow its vectors, which alone are held in memory."""
+    held, cell = [], None
+    for batch in batches:
+        vectors = batch["asks"].false_count
+        if vectors:
+            held.append(batch[:vectors])
+        if held and vectors < len(batch):
+            cell = cell or _Cell(pa.Table.from_batches(held), space)
+            yield cell.search(batch[vectors:], k)
 
 
 class _Cell:
     """The vectors of some buckets."""
 
-    def __init__(self, number: int, rows: pa.Table, space: _Sphere):
-        self.number, self._space = number, space
+    def __init__(self, rows: pa.Table, space: _Sphere):
+        self._number, self._space = rows["cell"][0].as_py(), space
         self._ids, self._vectors = rows["vec_id"].to_numpy(), space.matrix(rows["embedding"])
         listed = rows["buckets"].combine_chunks()
         order = np.argsort(listed.flatten().to_numpy())
@@ -242,7 +235,7 @@ class _Cell:
             # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
             scores = np.einsum("ij,j->i", self._vectors.take(candidates, axis=0), point)
             best.append(_top(query, self._ids[candidates], scores, k))
-        return _best_rows(query_ids, self.number, best)
+        return _best_rows(query_ids, self._number, best)
 
 
 def _top(query: int, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
