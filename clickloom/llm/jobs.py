@@ -91,9 +91,9 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``law`` is that shards have nearly equal bytes. A tree for one more shard is cut anew, so no
     ``grown_shard`` is promised.
     """
-    sharded = sharding.with_shard(read(spark, data_dir, "documents"), shards=SHARDS)
-    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    index = sharding.shard_index(sharded, size=sharding.stored_size(), text_crc32=checksum)
+    facts = {"size": sharding.stored_size(), "text_crc32": F.crc32(F.coalesce("text", F.lit("")).cast("binary"))}
+    sharded = sharding.with_shard(read(spark, data_dir, "documents").withColumns(facts), shards=SHARDS)
+    index = sharding.with_slot(sharded.select("doc_id", *facts, "shard", "turn"))
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return index.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 

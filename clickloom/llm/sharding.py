@@ -37,7 +37,7 @@ def with_shard(
     shards: int | None = None,
     dimensions: Sequence[Column] | None = None,
 ) -> DataFrame:
-    """Add each document's ``shard``, a number from 0.
+    """Add each document's ``shard``, a number from 0, and its ``turn``, a hash that orders it there.
 
     A node is split along the widest of its numeric ``dimensions``, at the median weighted by bytes, until
     leaves have ``target_bytes``, or an equal share if ``shards`` is given. A node that is to have an odd
@@ -47,7 +47,7 @@ def with_shard(
 
     A null text takes one byte, and a long one is never cut. Null and NaN coordinates count as 0, and ties
     go by a hash of the text. Rows that repeat both id and text share a shard. Every row is returned with
-    its other columns, except for one named ``shard``. No rows give no rows.
+    its other columns, except for any named like the added ones. No rows give no rows.
     """
     dimensions = dimensions or default_dimensions()
     place = F.array(*(F.coalesce(F.nanvl(value.cast("double"), F.lit(0.0)), F.lit(0.0)) for value in dimensions))
@@ -68,29 +68,24 @@ def with_shard(
     points = points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
     for _ in range((shards - 1).bit_length()):
         points = _split(state.store(points), len(dimensions))
-    leaves = Lookup(points.select("point", "shard"), ["point"])
+    leaves = checkpoint(points.select("point", "shard"))
     state.close()
 
-    located = large_groups.join(wrapped, keys_like=rows).select("row", point)
-    return unwrap(leaves.join(located, keys_like=large_groups.join(rows).select(point)), "shard")
+    turn = F.xxhash64("member", "digest").alias("turn")
+    located = large_groups.join(wrapped, keys_like=rows).select("row", point, turn)
+    return unwrap(located.join(leaves, "point"), "shard", "turn")
 
 
-def shard_index(sharded: DataFrame, **facts: Column) -> DataFrame:
-    """Each ``doc_id`` with any ``facts`` about it, its ``shard``, and its ``slot`` there, counted from 0."""
-    described = F.struct(F.col("doc_id"), *(fact.alias(name) for name, fact in facts.items()))
-    # Stored first, since range partitioning reads its input twice.
-    entries = checkpoint(sharded.select(described.alias("facts"), "shard", _slot_order().alias("turn")))
-    return number_rows(entries, ["shard"], ["turn"], "slot").select("facts.*", "shard", "slot")
+def with_slot(sharded: DataFrame) -> DataFrame:
+    """Add each document's ``slot``, its place in its shard from 0. The rows are stored, so leave out their texts."""
+    entries = checkpoint(wrap(sharded, shard=F.col("shard"), turn=F.col("turn")))
+    return unwrap(number_rows(entries, ["shard"], ["turn"], "slot"), "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write one Parquet file per shard, in the order of its slots, to the new folders ``<path>/shard=<n>``."""
-    sharded.repartition("shard").sortWithinPartitions("shard", _slot_order()).write.partitionBy("shard").parquet(path)
-
-
-def _slot_order() -> Column:
-    """A shuffled order, which keeps equal texts from following one another."""
-    return F.xxhash64("doc_id", "text")
+    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "turn")
+    ordered.drop("turn").write.partitionBy("shard").parquet(path)
 
 
 def _split(points: DataFrame, dimensions: int) -> DataFrame:

@@ -51,7 +51,7 @@ def test_files_hold_every_row_in_the_slot_that_the_index_names(spark, tmp_path):
     rows = [*(document(i, prose(i, 300)) for i in range(100)), *corpora.odd_documents()]
     docs = corpora.frame(spark, rows)
     sharded = sharding.with_shard(docs, shards=2)
-    corpora.assert_keeps_columns(sharded, docs, "shard")
+    corpora.assert_keeps_columns(sharded, docs, "shard", "turn")
 
     sharding.write_shards(sharded, str(tmp_path / "shards"))
     stored = []
@@ -59,4 +59,5 @@ def test_files_hold_every_row_in_the_slot_that_the_index_names(spark, tmp_path):
         [file] = tmp_path.glob(f"shards/shard={shard}/*.parquet")
         stored += [(*row.values(), shard, slot) for slot, row in enumerate(pq.ParquetFile(file).read().to_pylist())]
     assert_same_rows([row[:5] for row in stored], rows)
-    assert_same_rows(sharding.shard_index(sharded, text=F.col("text")), [row[:2] + row[-2:] for row in stored])
+    index = sharding.with_slot(sharded).select("doc_id", "text", "shard", "slot")
+    assert_same_rows(index, [row[:2] + row[-2:] for row in stored])
