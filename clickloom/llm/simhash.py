@@ -67,9 +67,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
 
 def _with_leader(docs: DataFrame, shingle_words: int, radius: int, tile_rows: int, lane_rows: int) -> DataFrame:
     texts = docs.select(document_key("text").alias("key"), "text")
+    # With the key's exact type, a join on it needs no cast, and its partitioning can be used again.
+    schema = texts.select("key").schema.add("node", "long")
     prints, found = checkpoint_with_totals(
-        texts.mapInArrow(partial(_fingerprints, shingle_words), "key struct<doc_id:long,digest:long>, node long"),
-        distinct=F.approx_count_distinct("node"),
+        texts.mapInArrow(partial(_fingerprints, shingle_words), schema), distinct=F.approx_count_distinct("node")
     )
     lanes = _lanes(found["distinct"], radius, lane_rows)
     links = _links(prints.select("node").distinct().withColumn("lane", F.explode(lanes)), radius, tile_rows)

@@ -64,9 +64,13 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert_same_rows(component_roots(spark.createDataFrame(links, "node long, parent long")), expected)
 
 
-def test_one_row_of_each_group_stays(spark, rows):
+def test_one_row_of_each_group_stays(spark, rows, shuffled_joins, capsys):
     docs = corpora.frame(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     leaders = {row for row, (doc_id, _, first, _) in zip(rows, plain.simhash_groups(rows)) if doc_id == first}
     assert_same_rows([row[:5] for row in kept.collect()], leaders)
+
+    kept.explain()
+    after_the_join, _ = capsys.readouterr().out.split("Join", 1)
+    assert "Exchange" not in after_the_join
