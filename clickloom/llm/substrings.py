@@ -9,8 +9,9 @@ A passage of ``min_words`` always covers one whole block of half that length, wh
    beside those that pick its bucket, the odds of even one false match in 100 TB are below one in a billion.
 3. Matches that continue one another in the same source are joined into maximal repeats, and cut out.
 
-Texts are shuffled once, into batches of bounded size, which all three steps read. A batch names a block
-at most twice and an extension once, so a passage in a third of all documents makes no hot key. Entries
+Texts are shuffled once, into batches of bounded size, which all three steps read. Copies and near copies
+mostly share a batch, which settles them by itself; only what several batches hold is extended between them.
+A batch names a block or an extension once, so a passage in a third of all documents makes no hot key. Entries
 travel as one row of packed arrays per sender and receiver, at about four bytes per probe.
 """
 
@@ -29,12 +30,16 @@ from pyspark.sql.types import StructType
 from clickloom import settings
 from clickloom.llm.arrays import Words, from_binary, ranges, run_bounds, sums, to_binary
 from clickloom.llm.documents import text_bytes, unwrap, wrap
+from clickloom.operators.joins import lookup
+from clickloom.storage import checkpoint_with_totals
 
 MIN_WORDS = 13
 BATCH_BYTES = 6 << 20
 
 _ROW_BYTES = 100
 _BATCHES_PER_TASK = 32
+# The share of a batch up to which a family of similar texts stays together.
+_FAMILY_SHARE = 1 / 8
 _DIGEST = np.dtype([("bucket", np.uint32), ("rest", "S12")])
 _ADDRESS = "receiver int, sender long"
 _PROBES = f"{_ADDRESS}, codes binary, anchored boolean"
@@ -59,18 +64,12 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, batch_bytes: int
     as the largest. Every row is returned with its other columns, except for any named like the added ones.
     No rows give no rows.
     """
-    spark = docs.sparkSession
-    size = docs.agg(F.sum(text_bytes() + _ROW_BYTES)).first()[0] or 0
-    count = max(math.ceil(size / batch_bytes), spark.sparkContext.defaultParallelism)
-    tasks = min(count, max(settings.shuffle_partitions(spark), count // _BATCHES_PER_TASK))
+    dealt, count = _deal(docs, batch_bytes)
+    tasks = min(count, max(settings.shuffle_partitions(docs.sparkSession), count // _BATCHES_PER_TASK))
 
     def delivered(rows: DataFrame):
         return rows.repartitionById(tasks, "receiver").groupBy("receiver")
 
-    wrapped = wrap(docs, doc_id=F.col("doc_id").cast("long"), text=F.col("text"))
-    dealt = wrapped.withColumn("row", F.col("row").withField("text", F.lit(""))).withColumn(
-        "receiver", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    )
     batches = delivered(dealt)
     probes = batches.applyInArrow(lambda batch: _Batch(batch, min_words, count).probes(), _PROBES)
     hits = delivered(probes).applyInArrow(_find_hits, _HITS)
@@ -86,6 +85,26 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, batch_bytes: int
     return unwrap(restored, "n_words", "n_removed", "repeats")
 
 
+def _deal(docs: DataFrame, batch_bytes: int) -> tuple[DataFrame, int]:
+    """The wrapped documents, each with its batch as ``receiver``, and the number of batches.
+
+    Texts whose lines have the same least hash are a family; a few edits seldom change that hash. A large
+    family is divided by id over consecutive batches. This decides where repeats are found, never whether.
+    """
+    family = F.array_min(F.transform(F.array_remove(F.split("text", "\n"), ""), lambda line: F.xxhash64(line)))
+    wrapped = wrap(docs, doc_id=F.col("doc_id").cast("long"), text=F.col("text"), family=F.coalesce(family, F.lit(0)))
+    sizes = wrapped.groupBy("family").agg(F.sum(text_bytes() + _ROW_BYTES).alias("size"))
+    sizes, found = checkpoint_with_totals(sizes, size=F.sum("size"))
+    total = found["size"] or 1
+    count = max(math.ceil(total / batch_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+
+    parts = sizes.select("family", F.ceil(F.col("size") / (_FAMILY_SHARE * total / count)).alias("parts"))
+    part = F.coalesce(F.pmod(F.xxhash64("doc_id", "text"), "parts"), F.lit(0))
+    receiver = ((F.pmod("family", F.lit(count)) + part) % count).cast("int").alias("receiver")
+    others = F.col("row").withField("text", F.lit("")).alias("row")
+    return lookup(wrapped, parts.where("parts > 1"), ["family"]).select(others, "doc_id", "text", receiver), count
+
+
 class _Extensions(NamedTuple):
     """Where a batch's extensions start, and which of the distinct ones each is. Those are numbered by bucket."""
 
@@ -108,34 +127,28 @@ class _Batch:
         self.owner = self.words.owners().astype(np.int32)
         self.position = (np.arange(len(self.owner)) - self.words.bounds[self.owner]).astype(np.int32)
         self.remaining = self.words.counts.astype(np.int32)[self.owner] - self.position
+        self.keys, whole = self._block_keys(), self.remaining >= self.block_words
+        self.is_window, self.is_anchor = whole, whole & (self.position % self.block_words == 0)
 
     def probes(self) -> pa.Table:
-        """The anchors, and the rolling windows between them, for the buckets of the index."""
-        keys, whole = self._block_keys(), self.remaining >= self.block_words
-        aligned = self.position % self.block_words == 0
+        """The distinct anchors, and the other distinct rolling windows, for the buckets of the index."""
+        anchors, windows = _distinct(self.keys[self.is_anchor]), _distinct(self.keys[self.is_window])
         parcels = []
-        for anchored, times in ((True, 2), (False, 1)):
-            chosen = _at_most(np.sort(keys[whole & (aligned == anchored)]), times)
-            parcel = _parcels(chosen >> 32, self.number, codes=chosen.astype(np.uint32))
+        for anchored, keys in ((True, anchors), (False, windows[~_is_in(windows, anchors)])):
+            parcel = _parcels(keys >> 32, self.number, codes=keys.astype(np.uint32))
             parcels.append(parcel.append_column("anchored", pa.array(np.full(len(parcel), anchored))))
         return pa.concat_tables(parcels)
 
     def extensions(self, hits: pa.Table) -> pa.Table:
-        """Every distinct extension of a hit, with where this batch has it first."""
-        found = self._extend(hits)
+        """Every distinct extension of a hit that another batch shares, with where this batch has it first."""
+        found = self._extend(self._holds(_hit_keys(hits)))
         ids, starts = self.ids[self.owner[found.first_places]], self.position[found.first_places]
         parcels = _parcels(found.buckets, self.number, digests=found.digests, ids=ids, starts=starts)
         return parcels.append_column("first_number", pa.array(run_bounds(found.buckets)[:-1]))
 
     def cleaned(self, mail: pa.Table) -> pa.Table:
         """The documents without their repeats, given the hits and the sources found in other batches."""
-        places, numbers, first_places, *_ = self._extend(mail)
-        ids, starts = self.ids[self.owner[first_places]], self.position[first_places].astype(np.int64)
-        elsewhere = _opened(mail, "numbers", np.int32)
-        ids[elsewhere], starts[elsewhere] = _opened(mail, "ids", np.int64), _opened(mail, "starts", np.int32)
-
-        repeated = ids[numbers] < self.ids[self.owner[places]]
-        places, numbers = places[repeated], numbers[repeated]
+        places, ids, starts = self._matches(mail)
         removed = _covered(places, self.min_words, len(self.owner))
         n_removed = sums(removed, self.words.bounds)
         texts = self.rows["text"].cast(pa.binary()).to_pylist()
@@ -149,7 +162,7 @@ class _Batch:
                 "text": pa.array(texts, pa.binary()).view(pa.string()),
                 "n_words": self.words.counts,
                 "n_removed": n_removed,
-                "repeats": self._maximal_repeats(places, ids[numbers], starts[numbers]),
+                "repeats": self._maximal_repeats(places, ids, starts),
             }
         )
 
@@ -158,13 +171,38 @@ class _Batch:
         hashes = self.words.rolling_hashes(self.block_words)
         return (((hashes >> 32) * self.buckets >> 32 << 32) | (hashes & 0xFFFFFFFF)).view(np.int64)
 
-    def _extend(self, hits: pa.Table) -> _Extensions:
-        """Every run of ``min_words`` that holds a hit."""
-        keys = _senders(hits, "codes") << 32 | _opened(hits, "codes", np.uint32)
-        found = np.flatnonzero(_is_in(self._block_keys(), keys))
+    def _matches(self, mail: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """In order, where the runs of ``min_words`` start that a smaller id holds, with that id and its word.
+
+        A run's words alone decide whether it holds a shared hit. If not, no other batch has it.
+        """
+        shared = self._holds(_hit_keys(mail))
+        matches = []
+        for chosen, replies in ((shared, mail), (self._holds(self._own_hits()) & ~shared, mail[:0])):
+            places, numbers, first_places, *_ = self._extend(chosen)
+            ids, starts = self.ids[self.owner[first_places]], self.position[first_places].astype(np.int64)
+            elsewhere = _opened(replies, "numbers", np.int32)
+            ids[elsewhere], starts[elsewhere] = _opened(replies, "ids", np.int64), _opened(replies, "starts", np.int32)
+            repeated = ids[numbers] < self.ids[self.owner[places]]
+            matches.append((places[repeated], ids[numbers[repeated]], starts[numbers[repeated]]))
+        places, ids, starts = map(np.concatenate, zip(*matches))
+        order = np.argsort(places, kind="stable")
+        return places[order], ids[order], starts[order]
+
+    def _own_hits(self) -> np.ndarray:
+        """The anchors that another window of this batch equals."""
+        windows, anchors = np.sort(self.keys[self.is_window]), self.keys[self.is_anchor]
+        return anchors[_is_in(anchors, windows[1:][windows[1:] == windows[:-1]])]
+
+    def _holds(self, hits: np.ndarray) -> np.ndarray:
+        """Which words start a run of ``min_words`` that holds one of the blocks ``hits``."""
         slack = self.min_words - self.block_words
-        around = _covered(found, slack + 1, len(self.owner) + slack)[slack:]
-        places = np.flatnonzero(around & (self.remaining >= self.min_words))
+        around = _covered(np.flatnonzero(_is_in(self.keys, hits)), slack + 1, len(self.owner) + slack)[slack:]
+        return around & (self.remaining >= self.min_words)
+
+    def _extend(self, chosen: np.ndarray) -> _Extensions:
+        """The runs of ``min_words`` from the ``chosen`` words on."""
+        places = np.flatnonzero(chosen)
         digests = np.fromiter(map(xxhash.xxh3_128_digest, self.words.phrases(places, self.min_words)), "S16")
         numbers, firsts = _number_distinct(digests)
         distinct = digests[firsts].view(_DIGEST)
@@ -192,7 +230,7 @@ class _Batch:
 
 
 def _find_hits(mail: pa.Table) -> pa.Table:
-    """Probe one bucket of the index. Anchors probe it too, so one that is listed twice is a hit."""
+    """Probe one bucket of the index. Anchors probe it too, so one that two batches list is a hit."""
     anchors = np.sort(_opened(mail.filter(mail["anchored"]), "codes", np.uint32))
     probes = _opened(mail.filter(pc.invert(mail["anchored"])), "codes", np.uint32)
     hits = np.concatenate([probes[_is_in(probes, anchors)], anchors[1:][anchors[1:] == anchors[:-1]]])
@@ -239,14 +277,18 @@ def _senders(mail: pa.Table, name: str) -> np.ndarray:
     return np.repeat(mail["sender"].to_numpy(), _entries(mail, name))
 
 
+def _hit_keys(mail: pa.Table) -> np.ndarray:
+    return _senders(mail, "codes") << 32 | _opened(mail, "codes", np.uint32)
+
+
 def _stable_order(values: np.ndarray) -> np.ndarray:
     """In the narrowest type that holds them, numpy can sort small numbers by radix."""
     return np.argsort(values.astype(np.min_scalar_type(values.max(initial=0))), kind="stable")
 
 
-def _at_most(ordered: np.ndarray, times: int) -> np.ndarray:
-    """Sorted values, none more than ``times`` times."""
-    return np.concatenate([ordered[:times], ordered[times:][ordered[times:] != ordered[:-times]]])
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[run_bounds(ordered)[:-1]]
 
 
 def _is_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:

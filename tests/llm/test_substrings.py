@@ -1,11 +1,11 @@
 """Repeated passages against a dictionary of all windows."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from clickloom.llm.substrings import remove_repeats
+from clickloom.llm.substrings import _deal, remove_repeats
 from tests.compare import assert_same_rows
 from tests.llm import corpora, plain
 from tests.llm.corpora import document, prose
@@ -54,6 +54,23 @@ def test_a_repeat_is_maximal_and_the_rest_keeps_its_white_space(spark):
     corpora.assert_keeps_columns(cleaned, docs, "n_words", "n_removed", "repeats")
 
 
+def test_near_copies_share_a_batch_unless_they_would_crowd_it(spark):
+    texts = [prose(seed, 400) for seed in range(200)]
+    rows = [document(*numbered) for numbered in enumerate(texts)]
+    rows += [document(200 + seed, f"{prose(-seed, seed % 7)} {text}") for seed, text in enumerate(texts)]
+    rows += [document(400 + copy, prose(999, 400)) for copy in range(200)]
+    docs = corpora.frame(spark, rows)
+
+    dealt, count = _deal(docs, batch_bytes=100_000)
+    batch = dict(dealt.select("doc_id", "receiver").collect())
+    assert sum(batch[seed] == batch[200 + seed] for seed in range(200)) > 160
+    assert max(Counter(batch[400 + copy] for copy in range(200)).values()) < 2 * 200 / count
+
+    result = remove_repeats(docs, batch_bytes=100_000).collect()
+    found = [(row.doc_id, row.n_words, row.n_removed, plain.words(row.text)) for row in result]
+    assert_same_rows(found, plain.without_repeats(rows))
+
+
 def test_texts_are_shuffled_once(spark, sample_dir, capsys):
     cleaned = remove_repeats(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     cleaned.collect()
