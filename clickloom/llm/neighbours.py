@@ -2,8 +2,9 @@
 
 One more coordinate puts all vectors on a sphere, where the largest inner product is the smallest distance.
 Every vector goes into one bucket per hash table, and a query visits its own buckets and the likeliest ones
-around them. Buckets are dealt to cells of bounded size, a crowded one to several. A cell holds its vectors
-while the queries stream past, merges the candidates of its buckets and reranks them exactly.
+around them. The index is cut into cells of bounded size, by bucket or by vector, whichever moves fewer rows.
+A cell holds its vectors while the queries stream past, merges the candidates of its buckets and reranks
+them exactly. Either cut gives the same candidates.
 """
 
 import math
@@ -20,12 +21,14 @@ from pyspark.sql.types import StructType
 from clickloom.llm.arrays import bounds_of, ranges, run_bounds, scramble
 from clickloom.llm.documents import draw
 from clickloom.llm.probing import HashTables, fit_tables
+from clickloom.operators.hot_keys import each_below
 from clickloom.storage import checkpoint_with_totals
 
 # A bucket only counts as crowded beyond this share of all entries, which bounds their list to 16 MB.
 _MAX_CROWDED = 1 << 20
 _SAMPLED_VECTORS = 2000
 _MERGED_AT_ONCE = 256
+_QUERIES_AT_ONCE = 256
 _ENTRIES_AT_ONCE = 1 << 17
 _BEST = "query_id long, part long, best array<struct<loss:double,vec_id:long>>"
 
@@ -58,6 +61,10 @@ def nearest_neighbours(
     answers = [_ranked(vectors.sparkSession.createDataFrame([], _BEST).limit(0), 1.0)]
     waiting, exhaustive = asked["rows"] if held["rows"] else 0, held["rows"] <= k + 1
 
+    def search(queries: DataFrame, count: int, hashing: HashTables) -> DataFrame:
+        cut = _cheaper_cut(count, held["rows"], hashing, cell_rows)
+        return _search(queries, vectors, cut.of(vectors, held["rows"], space, hashing, cell_rows), k)
+
     while waiting and not exhaustive:
         sample = _sample(queries, waiting, sampled_queries)
         truth = [space.lift(found) for found in _true_neighbours(sample, vectors, space, k)]
@@ -65,17 +72,14 @@ def nearest_neighbours(
         hashing, measured = fit_tables(points, truth, space.lift(others), held["rows"], tables, recall, seed)
 
         is_full = F.size("best") == k
-        lists = _search(queries, vectors, _Layout.of(vectors, held["rows"], space, hashing, cell_rows), k)
-        lists, found = checkpoint_with_totals(lists, full=F.count_if(is_full))
+        lists, found = checkpoint_with_totals(search(queries, waiting, hashing), full=F.count_if(is_full))
         answers.append(_ranked(lists.where(is_full), measured))
         queries = queries.join(lists.where(is_full).selectExpr("query_id AS vec_id"), "vec_id", "anti")
         waiting -= found["full"]
         exhaustive = not sampled_queries < waiting < found["full"]
 
     if waiting:
-        one_bucket = HashTables.exhaustive(space.dimensions + 1)
-        layout = _Layout.of(vectors, held["rows"], space, one_bucket, cell_rows)
-        answers.append(_ranked(_search(queries, vectors, layout, k), 1.0))
+        answers.append(_ranked(search(queries, waiting, HashTables.exhaustive(space.dimensions + 1)), 1.0))
     return reduce(DataFrame.union, answers)
 
 
@@ -102,8 +106,33 @@ class _Sphere:
 
 
 @dataclass(frozen=True)
-class _Layout:
-    """Which cells hold a bucket: one, or for each of the sorted ``crowded`` buckets as many as its ``ways``."""
+class _ByVector:
+    """Cells that each hold all tables for some of the vectors. A vector moves once, and a query to every cell."""
+
+    space: _Sphere
+    hashing: HashTables
+    cells: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame, rows: int, space: _Sphere, hashing: HashTables, cell_rows: int) -> "_ByVector":
+        return cls(space, hashing, _cell_count(vectors, rows, cell_rows))
+
+    def deal(self, rows: DataFrame, asks: bool) -> DataFrame:
+        cells = F.lit(self.cells).cast("long")
+        return rows.withColumn("cell", each_below(cells) if asks else F.pmod(F.xxhash64("vec_id"), cells))
+
+    def buckets(self, rows: pa.RecordBatch, asks: bool) -> pa.ListArray:
+        """The buckets of a cell that each of its rows lies in, or probes if it ``asks``."""
+        found = _buckets(self.space, self.hashing, rows, asks)
+        return pa.ListArray.from_arrays(found.shape[1] * np.arange(len(rows) + 1, dtype=np.int32), found.ravel())
+
+
+@dataclass(frozen=True)
+class _ByBucket:
+    """Cells that each hold some of the buckets. A vector moves once per table, and a query at most once per probe.
+
+    A bucket lies in one cell, but each of the sorted ``crowded`` ones in as many as its ``ways``.
+    """
 
     space: _Sphere
     hashing: HashTables
@@ -112,7 +141,7 @@ class _Layout:
     ways: np.ndarray
 
     @classmethod
-    def of(cls, vectors: DataFrame, rows: int, space: _Sphere, hashing: HashTables, cell_rows: int) -> "_Layout":
+    def of(cls, vectors: DataFrame, rows: int, space: _Sphere, hashing: HashTables, cell_rows: int) -> "_ByBucket":
         """Count every bucket, and split those that would fill more than a quarter of a cell."""
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,13 +150,20 @@ class _Layout:
                 yield pa.record_batch({"bucket": buckets, "count": counts})
 
         entries = len(hashing.table_codes) * rows
-        cells = max(math.ceil(entries / cell_rows), vectors.sparkSession.sparkContext.defaultParallelism)
+        cells = _cell_count(vectors, entries, cell_rows)
         ways = F.ceil(F.sum("count") / max(cell_rows / 4, entries / _MAX_CROWDED)).alias("ways")
         split = vectors.mapInArrow(tally, "bucket long, count long").groupBy("bucket").agg(ways).where("ways > 1")
         crowded = split.toArrow().sort_by("bucket")
         return cls(space, hashing, cells, crowded["bucket"].to_numpy(), np.minimum(crowded["ways"].to_numpy(), cells))
 
-    def route(self, asks: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(self, rows: DataFrame, asks: bool) -> DataFrame:
+        schema = StructType([*rows.schema, *StructType.fromDDL("cell long, buckets array<long>")])
+        return rows.mapInArrow(partial(self._route, asks), schema)
+
+    def buckets(self, rows: pa.RecordBatch, asks: bool) -> pa.ListArray:
+        return rows["buckets"]
+
+    def _route(self, asks: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each row once per cell that it goes to, with its buckets there.
 
         A vector goes to one of a bucket's cells, and a query, which ``asks``, to all of them.
@@ -136,12 +172,11 @@ class _Layout:
         step = max(1, _ENTRIES_AT_ONCE // per_row)
         for rows in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
             owners = np.repeat(np.arange(len(rows)), per_row)
+            buckets = _buckets(self.space, self.hashing, rows, asks).ravel()
             if asks:
-                buckets = self.hashing.probes(self.space.aim(rows["embedding"])).ravel()
                 ways = self._ways_of(buckets)
                 owners, buckets, way = np.repeat(owners, ways), np.repeat(buckets, ways), ranges(0 * ways, ways)
             else:
-                buckets = self.hashing.buckets(self.space.lift(rows["embedding"])).ravel()
                 way = _spread(rows["vec_id"].to_numpy())[owners] % self._ways_of(buckets)
             visits = owners * self.cells + (_spread(buckets) + way) % self.cells
             order = np.argsort(visits)
@@ -157,6 +192,26 @@ class _Layout:
         return np.where(self.crowded[places] == buckets, self.ways[places], 1)
 
 
+_Layout = _ByVector | _ByBucket
+
+
+def _cheaper_cut(queries: int, rows: int, hashing: HashTables, cell_rows: int) -> type[_Layout]:
+    """The cut that moves fewer rows: by vector, until a query would visit more cells than it probes buckets."""
+    tables, cells = len(hashing.table_codes), math.ceil(rows / cell_rows)
+    by_bucket = tables * (rows + queries * min(len(hashing.perturbations), cells))
+    return _ByVector if rows + queries * cells <= by_bucket else _ByBucket
+
+
+def _cell_count(vectors: DataFrame, entries: int, cell_rows: int) -> int:
+    return max(math.ceil(entries / cell_rows), vectors.sparkSession.sparkContext.defaultParallelism)
+
+
+def _buckets(space: _Sphere, hashing: HashTables, rows: pa.RecordBatch, asks: bool) -> np.ndarray:
+    """For each row, the buckets that it lies in, or all that it probes if it ``asks``."""
+    vectors = rows["embedding"]
+    return (hashing.probes(space.aim(vectors)) if asks else hashing.buckets(space.lift(vectors))).reshape(len(rows), -1)
+
+
 def _usable(rows: DataFrame) -> tuple[DataFrame, dict]:
     """The rows that take part, with their number, most dimensions and largest norm."""
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
@@ -192,17 +247,13 @@ def _true_neighbours(sample: pa.Table, vectors: DataFrame, space: _Sphere, k: in
 
 def _search(queries: DataFrame, vectors: DataFrame, layout: _Layout, k: int) -> DataFrame:
     """Each query's ``best`` candidates from all the buckets that it probes."""
-
-    def routed(rows: DataFrame, asks: bool) -> DataFrame:
-        schema = StructType([*rows.schema, *StructType.fromDDL("cell long, buckets array<long>")])
-        return rows.mapInArrow(partial(layout.route, asks), schema).withColumn("asks", F.lit(asks))
-
-    together = routed(vectors, False).unionByName(routed(queries, True))
+    held, asking = layout.deal(vectors, asks=False), layout.deal(queries, asks=True)
+    together = held.withColumn("asks", F.lit(False)).unionByName(asking.withColumn("asks", F.lit(True)))
     by_cell = together.repartitionById(layout.cells, F.col("cell").cast("int")).sortWithinPartitions("asks")
-    return _merge(by_cell.mapInArrow(partial(_search_cell, layout.space, k), _BEST), layout.cells, k)
+    return _merge(by_cell.mapInArrow(partial(_search_cell, layout, k), _BEST), layout.cells, k)
 
 
-def _search_cell(space: _Sphere, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_cell(layout: _Layout, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer the queries of one cell. They follow its vectors, which alone are held in memory."""
     held, cell = [], None
     for batch in batches:
@@ -210,28 +261,37 @@ def _search_cell(space: _Sphere, k: int, batches: Iterator[pa.RecordBatch]) -> I
         if vectors:
             held.append(batch[:vectors])
         if held and vectors < len(batch):
-            cell = cell or _Cell(pa.Table.from_batches(held), space)
-            yield cell.search(batch[vectors:], k)
+            cell = cell or _Cell(pa.concat_batches(held), layout)
+            for first in range(vectors, len(batch), _QUERIES_AT_ONCE):
+                yield cell.search(batch.slice(first, _QUERIES_AT_ONCE), k)
 
 
 class _Cell:
-    """The vectors of some buckets."""
-
-    def __init__(self, rows: pa.Table, space: _Sphere):
-        self._number, self._space = rows["cell"][0].as_py(), space
-        self._ids, self._vectors = rows["vec_id"].to_numpy(), space.matrix(rows["embedding"])
-        listed = rows["buckets"].combine_chunks()
-        order = np.argsort(listed.flatten().to_numpy())
-        self._buckets = listed.flatten().to_numpy()[order]
+    """Some vectors, with the members of each of their sorted buckets laid end to end."""
+
+    def __init__(self, rows: pa.RecordBatch, layout: _Layout):
+        self._number, self._layout = rows["cell"][0].as_py(), layout
+        self._ids, self._vectors = rows["vec_id"].to_numpy(), layout.space.matrix(rows["embedding"])
+        listed = layout.buckets(rows, asks=False)
+        buckets = listed.flatten().to_numpy()
+        order = np.argsort(buckets)
+        self._bounds = run_bounds(buckets[order])
+        self._buckets = buckets[order[self._bounds[:-1]]]
         self._members = np.repeat(np.arange(len(rows)), listed.value_lengths().to_numpy())[order]
 
+    def candidates(self, probed: np.ndarray) -> np.ndarray:
+        """The rows in any of the ``probed`` buckets, each once."""
+        probed = np.sort(probed)
+        places = np.minimum(np.searchsorted(self._buckets, probed), len(self._buckets) - 1)
+        filled = places[self._buckets[places] == probed]
+        fetched = np.zeros(len(self._ids), bool)
+        fetched[self._members[ranges(self._bounds[filled], self._bounds[filled + 1] - self._bounds[filled])]] = True
+        return np.flatnonzero(fetched)
+
     def search(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
-        query_ids, best = queries["vec_id"].to_numpy(), []
-        for query, point, listed in zip(query_ids, self._space.matrix(queries["embedding"]), queries["buckets"]):
-            probed = listed.values.to_numpy()
-            firsts, ends = np.searchsorted(self._buckets, probed), np.searchsorted(self._buckets, probed, "right")
-            fetched = np.sort(self._members[ranges(firsts, ends - firsts)])
-            candidates = fetched[run_bounds(fetched)[:-1]]
+        query_ids, points, best = queries["vec_id"].to_numpy(), self._layout.space.matrix(queries["embedding"]), []
+        for query, point, probed in zip(query_ids, points, self._layout.buckets(queries, asks=True)):
+            candidates = self.candidates(probed.values.to_numpy())
             # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
             scores = np.einsum("ij,j->i", self._vectors.take(candidates, axis=0), point)
             best.append(_top(query, self._ids[candidates], scores, k))
