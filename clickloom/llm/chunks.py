@@ -7,12 +7,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from clickloom.llm.arrays import from_binary, is_blank
 
-# Memory for remembered chunks in one task, and what Python needs per chunk besides its bytes.
-_MEMO_BYTES = 96 << 20
-_ENTRY_BYTES = 140
+# Memory for the remembered chunks of one task and their results.
+_MEMO_BYTES = 24 << 20
 
 
 def tokenizer_definition(file: str) -> str:
@@ -24,36 +24,42 @@ def tokenizer_definition(file: str) -> str:
 
 
 class ChunkMemo:
-    """Applies ``work``, a function from a list of chunks to a list of results, to the chunks of many texts.
+    """Applies ``work``, a function from a list of chunks to an array of results, to the chunks of many texts.
 
     A chunk starts at the last blank before a word, and at ASCII punctuation after an ASCII letter, except
     inside a ``protected`` string. Tokenizers that split words from white space and punctuation start a new
     pre-token at these places anyway, so a text's tokens are those of its chunks.
     """
 
-    def __init__(self, work: Callable[[list[str]], list], protected: Iterable[str]):
-        self._work = work
+    def __init__(self, work: Callable[[list[str]], pa.Array], protected: Iterable[str], max_bytes: int = _MEMO_BYTES):
+        self._work, self._max_bytes = work, max_bytes
         self._uncut = [256 * before + after for text in protected for before, after in pairwise(text.encode())]
-        self._known: dict[bytes, object] = {}
-        self._bytes = 0
+        self._known = self._worked_out(pa.array([], pa.large_binary()))
 
-    def apply(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
+    def apply(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The results for the distinct chunks, which of them each chunk has, and each text's bounds in the chunks."""
         data, text_bounds = from_binary(texts)
         cuts = self._cuts(data, text_bounds)
         encoded = pa.Array.from_buffers(
             pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         ).dictionary_encode()
-        chunks = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return self._results(encoded.dictionary), encoded.indices.to_numpy(), np.searchsorted(cuts, text_bounds)
 
-        if self._bytes > _MEMO_BYTES:
-            self._known, self._bytes = {}, 0
-        results = list(map(self._known.get, chunks))
-        new = [number for number, result in enumerate(results) if result is None]
-        for number, result in zip(new, self._work([chunks[number].decode(errors="replace") for number in new])):
-            results[number] = self._known[chunks[number]] = result
-            self._bytes += 2 * len(chunks[number]) + _ENTRY_BYTES
-        return results, encoded.indices.to_numpy(), np.searchsorted(cuts, text_bounds)
+    def _results(self, distinct: pa.Array) -> pa.Array:
+        # Frequent chunks tend to be met early, so it is the later half that is forgotten.
+        while len(self._known) and self._known.nbytes > self._max_bytes:
+            self._known = self._known[: len(self._known) // 2]
+        asked_as = pc.index_in(self._known["chunk"], distinct)
+        places = np.full(len(distinct), -1)
+        places[asked_as.drop_null().to_numpy()] = pc.indices_nonzero(asked_as.is_valid()).to_numpy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_batches([self._known, self._worked_out(distinct.take(new))])
+        return self._known["result"].take(places)
+
+    def _worked_out(self, chunks: pa.Array) -> pa.RecordBatch:
+        texts = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
+        return pa.record_batch({"chunk": chunks, "result": self._work(texts)})
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         letter = (data | 0x20) - ord("a") < 26

@@ -9,7 +9,7 @@ import os
 from array import array
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from itertools import batched
 
 import numpy as np
@@ -25,7 +25,7 @@ from clickloom.llm.documents import text_bytes
 GROUP_BYTES = 8 << 20
 
 _ROW_BYTES = 100
-_ENCODED_AT_ONCE = 4096
+_ENCODED_AT_ONCE = 256
 _PROBE_TEXT = "It's one thing,  and  another:\n\n\tTwo (2) things-in-all. Three!"
 _CUT = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -99,13 +99,10 @@ class _Encoder:
     """Turns texts into ids, in the narrowest type that holds them, asking the tokenizer once per distinct chunk."""
 
     def __init__(self, definition: str, end_id: int):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end_id = end_id
+        self._tokenizer, self._end_id = _load_tokenizer(definition), end_id
         self.dtype = np.dtype(np.uint16 if max(self._tokenizer.get_vocab_size(), end_id) < 1 << 16 else np.uint32)
         added = self._tokenizer.get_added_tokens_decoder().values()
-        encode = partial(_encode_chunks, self._tokenizer, self.dtype.char)
+        encode = partial(_encode_chunks, self._tokenizer, self.dtype)
         self._memo = ChunkMemo(encode, [token.content for token in added])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,12 +118,22 @@ class _Encoder:
             raise ValueError("The tokenizer must split words from white space and punctuation.")
 
 
-def _encode_chunks(tokenizer: Tokenizer, type_code: str, chunks: list[str]) -> list[bytes]:
-    return [
-        array(type_code, encoding.ids).tobytes()
-        for some in batched(chunks, _ENCODED_AT_ONCE)
-        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
-    ]
+@lru_cache(maxsize=1)
+def _load_tokenizer(definition: str) -> Tokenizer:
+    """One tokenizer serves all tasks of a worker, which would otherwise grow with each that it builds."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _encode_chunks(tokenizer: Tokenizer, dtype: np.dtype, chunks: list[str]) -> pa.Array:
+    ids, bounds = array(dtype.char), [0]
+    for some in batched(chunks, _ENCODED_AT_ONCE):
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+            bounds.append(len(ids))
+    return to_binary(np.array(ids, dtype), np.array(bounds))
 
 
 def _cut(definition: str, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

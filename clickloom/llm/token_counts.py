@@ -45,7 +45,7 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         memo = ChunkMemo(partial(_count_chunks, merges), merges.special)
         for texts in columns:
             counted = (memo.apply(batch["text"]) for batch in text_slices([pa.record_batch({"text": texts})]))
-            totals = [sums(np.array(counts, np.int64)[chunks], bounds) for counts, chunks, bounds in counted]
+            totals = [sums(counts.to_numpy()[chunks], bounds) for counts, chunks, bounds in counted]
             yield pa.chunked_array(totals, pa.int64()).combine_chunks()
 
     return docs.withColumns({"n_bytes": text_bytes(), "n_tokens": count_tokens("text")})
@@ -110,7 +110,7 @@ class MergeTable:
         return np.where(is_last[places], _NO_MERGE, ranks[distinct.indices.to_numpy()])
 
 
-def _count_chunks(merges: MergeTable, chunks: list[str]) -> list[int]:
+def _count_chunks(merges: MergeTable, chunks: list[str]) -> pa.Array:
     special = regex.compile("|".join(map(regex.escape, merges.special)) or "(?!)")
     unusual = regex.compile(f"{_UNSETTLED}|{special.pattern}")
     splitter = ByteLevel(add_prefix_space=False)
@@ -123,7 +123,7 @@ def _count_chunks(merges: MergeTable, chunks: list[str]) -> list[int]:
 
     split = [split_unusual(chunk) if unusual.search(chunk) else _PRE_TOKEN.findall(chunk) for chunk in chunks]
     counts = merges.count(*from_binary(pa.array(list(chain.from_iterable(split)), pa.large_string())))
-    return sums(counts, bounds_of(list(map(len, split)))).tolist()
+    return pa.array(sums(counts, bounds_of(list(map(len, split)))))
 
 
 def _without_overlaps(places: np.ndarray) -> np.ndarray:

@@ -77,6 +77,21 @@ def test_chunks_encode_like_whole_texts(encoder, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:])[:-1]] == [[*ids_of(file, text), 2] for text in texts]
 
 
+@pytest.mark.parametrize("max_bytes, forgets", [(0, True), (2000, True), (1 << 20, False)])
+def test_a_full_memo_forgets_chunks_but_gives_the_same_results(max_bytes, forgets):
+    asked = []
+
+    def shout(chunks: list[str]) -> pa.Array:
+        asked.extend(chunks)
+        return pa.array([chunk.upper() for chunk in chunks], pa.string())
+
+    memo = ChunkMemo(shout, [], max_bytes)
+    for text in [prose(seed % 3, 200) for seed in range(6)]:
+        distinct, chunks, _ = memo.apply(pa.array([text]))
+        assert "".join(distinct.take(chunks).to_pylist()) == text.upper()
+    assert (len(set(asked)) < len(asked)) == forgets
+
+
 def test_counts_of_odd_documents(spark):
     rows = corpora.odd_documents()
     docs = corpora.frame(spark, rows)
