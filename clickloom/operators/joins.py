@@ -44,27 +44,35 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return Lookup(table, on).join(rows, how)
 
 
-def as_of_join(rows: DataFrame, terms: DataFrame, key: str, time: str) -> DataFrame:
-    """Add to each row the one of its key's ``terms`` that was in force at its ``time``, if any.
+class AsOfLookup:
+    """Adds to rows the one of their key's ``terms`` that was in force at their ``time``, if any.
 
     A term lasts from ``since`` up to, but without, ``until``, which is null for a key's last one.
     Time is cut into about as many periods as a key has terms, and a row is only compared with the
     terms that reach into its own period, however long the history grows.
     """
-    terms, found = checkpoint_with_totals(
-        terms, first=F.min("since"), last=F.max("since"), terms=F.count("*"), keys=F.count_if(F.isnull("until"))
-    )
-    first, last = found["first"] or 0, found["last"] or 0
-    length = (last - first) * found["keys"] // max(found["terms"], 1) + 1
-
-    def period(moment: str) -> str:
-        return f"(least(greatest({moment}, {first}L), {last}L) - {first}L) DIV {length}L"
 
-    start, end = period("since"), period(f"coalesce(until, {last}L)")
-    spans = terms.selectExpr("*", f"explode(sequence({start}, {end})) AS _period")
-    in_force = f"{time} >= since AND (until IS NULL OR {time} < until)"
-    joined = Lookup(spans, [key, "_period"]).join(rows.selectExpr("*", f"{period(time)} AS _period"), where=in_force)
-    return joined.drop("_period", "since", "until")
+    def __init__(self, terms: DataFrame, key: str, time: str):
+        terms, found = checkpoint_with_totals(
+            terms, first=F.min("since"), last=F.max("since"), terms=F.count("*"), keys=F.count_if(F.isnull("until"))
+        )
+        self._time, self._first, self._last = time, found["first"] or 0, found["last"] or 0
+        self._length = (self._last - self._first) * found["keys"] // max(found["terms"], 1) + 1
+        start, end = self._period("since"), self._period(f"coalesce(until, {self._last}L)")
+        self._spans = Lookup(terms.selectExpr("*", f"explode(sequence({start}, {end})) AS _period"), [key, "_period"])
+
+    def join(self, rows: DataFrame, keys_like: Sampler | None = None) -> DataFrame:
+        """A left join, for which hot keys are looked for as in :meth:`Lookup.join`."""
+        in_force = f"{self._time} >= since AND (until IS NULL OR {self._time} < until)"
+        sample = sampler(keys_like or rows)
+        joined = self._spans.join(self._placed(rows), "left", in_force, lambda share: self._placed(sample(share)))
+        return joined.drop("_period", "since", "until")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self._period(self._time)} AS _period")
+
+    def _period(self, moment: str) -> str:
+        return f"(least(greatest({moment}, {self._first}L), {self._last}L) - {self._first}L) DIV {self._length}L"
 
 
 def left_join_repeats(left: DataFrame, right: DataFrame, key: str, row_id: str) -> DataFrame:

@@ -10,7 +10,7 @@ from clickloom.functions.logistic import sigmoid
 from clickloom.functions.times import to_epoch_ms
 from clickloom.functions.tokens import feature_of
 from clickloom.operators import stored_models
-from clickloom.operators.joins import as_of_join
+from clickloom.operators.joins import AsOfLookup
 from clickloom.operators.scoring import CurrentModels, Scorer
 from clickloom.operators.segments import best_creatives
 from clickloom.operators.stored_models import MODEL_KEY
@@ -45,13 +45,15 @@ def score_as_of_serving_time(spark: SparkSession, data_dir: str) -> DataFrame:
         *MODEL_KEY, "model_time", to_epoch_ms("model_time").alias("since"), to_epoch_ms("replaced_at").alias("until")
     )
     examples = inputs.examples(spark, data_dir).select("line_id", "creative", "createdtime", "tokens")
-    served, scorer = concurrently(
+    in_force, scorer = concurrently(
         spark,
-        lambda: as_of_join(examples, terms, "creative", "createdtime"),
+        lambda: AsOfLookup(terms, "creative", "createdtime"),
         lambda: Scorer(stored_models.coefficients(lines), MODEL_KEY),
     )
-    shown = ["line_id", *MODEL_KEY, "model_time"]
-    return scorer.score(served.select(*shown, "tokens")).selectExpr(*shown, f"{sigmoid('logit')} AS probability")
+    shown, sample = ["line_id", *MODEL_KEY, "model_time"], inputs.example_sampler(spark, data_dir)
+    served = in_force.join(examples, sample).select(*shown, "tokens")
+    scored = scorer.score(served, lambda share: in_force.join(sample(share), sample))
+    return scored.selectExpr(*shown, f"{sigmoid('logit')} AS probability")
 
 
 def best_creatives_per_segment(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

@@ -11,6 +11,7 @@ from clickloom.functions.times import HOUR_MS, dates_between, from_epoch_ms, to_
 from clickloom.functions.tokens import tokens
 from clickloom.operators.adjusting import refresh_models
 from clickloom.operators.examples import build_examples
+from clickloom.operators.hot_keys import sampler
 from clickloom.operators.joins import Lookup
 from clickloom.operators.scoring import CurrentModels, Scorer
 from clickloom.sources import run_files
@@ -37,14 +38,14 @@ class LiveScores:
         self.unscored = BatchTable(spark, f"{folder}/unscored", example)
 
     def start(self, impressions: DataFrame, every: str | None = None) -> StreamingQuery:
-        examples = _examples(impressions).select("line_id", "creative", "tokens")
-        return start_batches(examples, self.folder, self._store, every)
+        return start_batches(impressions, self.folder, self._store, every)
 
     def read(self) -> DataFrame:
         return self.scores.read().drop("batch")
 
-    def _store(self, examples: DataFrame, batch: int) -> None:
-        scored = checkpoint(self.models.score(examples))
+    def _store(self, impressions: DataFrame, batch: int) -> None:
+        examples, sample = _examples(impressions).select("line_id", *_MODEL_INPUT), sampler(impressions)
+        scored = checkpoint(self.models.score(examples, lambda share: _examples(sample(share))))
         concurrently(
             examples.sparkSession,
             lambda: self.scores.write(scored.where("run_id IS NOT NULL"), batch),

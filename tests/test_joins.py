@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickloom import settings
 from clickloom.operators.attribution import delay_to_next_click
-from clickloom.operators.joins import Lookup, as_of_join, left_join_repeats, lookup
+from clickloom.operators.joins import AsOfLookup, Lookup, left_join_repeats, lookup
 from clickloom.operators.scoring import Scorer
 from clickloom.operators.token_lookup import TokenLookup
 from tests.compare import assert_same_rows
@@ -108,7 +108,7 @@ def test_as_of_join(spark, either_join):
 
     rows = spark.createDataFrame(events, "key string, time long")
     history = spark.createDataFrame(terms, "key string, term int, since long, until long")
-    joined = as_of_join(rows, history, "key", "time")
+    joined = AsOfLookup(history, "key", "time").join(rows)
     assert_same_rows(joined, [(*event, in_force(*event)) for event in events])
 
 
