@@ -120,10 +120,7 @@ def test_growing_vocabulary(spark, odd_dir, replay_tables, tmp_path):
         assert sorted(index for index, _ in slots) == list(range(len({token for _, token in slots})))
 
 
-@pytest.mark.parametrize("large_models", [False, True])
-def test_scores(spark, odd_dir, replay_tables, tmp_path, request, large_models):
-    if large_models:
-        request.getfixturevalue("shuffled_joins")
+def test_scores(spark, odd_dir, replay_tables, tmp_path, either_join):
     result = replay_tables(jobs.stream_score_impressions, in_any_order, data_dir=odd_dir)
     scored = assert_matches_sql(result, jobs_sql.STREAM_SCORE_IMPRESSIONS, odd_dir)
     unscored = spark.read.parquet(str(tmp_path / "out/unscored")).count()
