@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom import settings
+from clickloom.llm.copies import with_copy
 from clickloom.llm.documents import document_key, draw, unwrap, words, wrap
 from clickloom.operators.joins import lookup
 from clickloom.operators.ordering import number_rows
@@ -57,7 +58,8 @@ def with_copies(
     The sources share ``volume`` times all words by weight. No target exceeds ``max_copies`` times its
     source; the excess is shared again among the others, or is lost if none can take it. A source's copies
     miss its target by at most half of one document. Contents and ``seed`` alone decide the draw, not the
-    partitioning. A node of the tree joins about ``fan_in`` documents, so a large source is spread out.
+    partitioning. A node of the tree joins about ``fan_in`` documents, so a large source is spread out, and so
+    is a row that is repeated very often.
 
     Null and empty texts have size 0 and are rounded on their own; long ones are counted whole. The null
     source is a source. Null and reused ids are allowed, and repeated rows share their copies evenly.
@@ -74,7 +76,9 @@ def mix(docs: DataFrame, weigh: Weigh, volume: float, max_copies: int, seed: int
 
 
 def _plan(docs: DataFrame, weigh: Weigh, volume: float, max_copies: int, seed: int, fan_in: int) -> DataFrame:
-    keyed = wrap(docs, key=document_key(F.isnull("source"), "source", "text"))
+    content = F.struct(F.isnull("row.source"), "row.source", "row.text")
+    numbered = with_copy(wrap(docs, doc_id=F.col("doc_id")), content)
+    keyed = numbered.select("row", document_key(content, "copy").alias("key"))
     size = F.size(words("row.text")).cast("long")
     sized = keyed.select("key", F.struct("row.source").alias("origin"), size.alias("size"))
     units = checkpoint(sized.groupBy(*sized.columns).agg(F.count("*").alias("repeats")))

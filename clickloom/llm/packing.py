@@ -20,7 +20,8 @@ from tokenizers import Tokenizer
 
 from clickloom.llm.arrays import from_binary, ranges, text_slices, to_binary
 from clickloom.llm.chunks import ChunkMemo, tokenizer_definition
-from clickloom.llm.documents import text_bytes
+from clickloom.llm.copies import with_copy
+from clickloom.llm.documents import text_bytes, wrap
 
 GROUP_BYTES = 8 << 20
 
@@ -53,7 +54,9 @@ def pack(
     dtype = encoder.dtype
     groups = max(1, math.ceil((docs.agg(F.sum(text_bytes() + _ROW_BYTES)).first()[0] or 0) / group_bytes))
 
-    drawn = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+    numbered = with_copy(wrap(docs.select("doc_id", "text")), "row.text").select("row.*", "copy")
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text", "copy").alias("draw")
+    drawn = numbered.select(F.col("doc_id").cast("long"), "text", draw)
     pieces = drawn.mapInArrow(partial(_cut, definition, end_id, capacity), f"{_CUT}, draw long, copy long")
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("draw", "copy", "start"), F.lit(groups)))
     return dealt.groupBy("group").applyInArrow(
@@ -140,7 +143,7 @@ def _cut(definition: str, end_id: int, capacity: int, batches: Iterator[pa.Recor
     # A task has one core, so the library's own threads would only compete with other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = _Encoder(definition, end_id)
-    # Numbering equal rows spreads them over the groups, and gives the same pieces in whatever order they come.
+    # Numbering the few rows that still share a draw parts them too, whatever order they come in.
     seen = Counter()
     for batch in text_slices(batches):
         ids, bounds = encoder.encode(batch["text"])

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.llm.copies import with_copy
 from clickloom.llm.documents import draw, text_bytes, unwrap, wrap
 from clickloom.operators.joins import Lookup, lookup
 from clickloom.operators.ordering import number_rows, running_totals
@@ -46,12 +47,14 @@ def with_shard(
     parts of about that size. A cut so misses its median by at most half of such a part, or of one document.
 
     A null text takes one byte, and a long one is never cut. Null and NaN coordinates count as 0, and ties
-    go by a hash of the text. Rows that repeat both id and text share a shard. Every row is returned with
-    its other columns, except for any named like the added ones. No rows give no rows.
+    go by a hash of the text. A few rows that repeat both id and text share a shard; many are divided like
+    other equal texts. Every row is returned with its other columns, except for any named like the added
+    ones. No rows give no rows.
     """
     dimensions = dimensions or default_dimensions()
     place = F.array(*(F.coalesce(F.nanvl(value.cast("double"), F.lit(0.0)), F.lit(0.0)) for value in dimensions))
-    wrapped = wrap(docs, digest=F.xxhash64("text"), member=F.xxhash64("doc_id"), size=stored_size(), place=place)
+    numbered = with_copy(wrap(docs, digest=F.xxhash64("text"), size=stored_size(), place=place), "digest")
+    wrapped = numbered.withColumn("member", F.xxhash64("row.doc_id", "copy")).drop("copy")
     rows, found = checkpoint_with_totals(wrapped.drop("row"), size=F.sum("size"))
     total = found["size"] or 1
     shards = shards or math.ceil(total / target_bytes)

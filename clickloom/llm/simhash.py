@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from clickloom import settings
 from clickloom.llm.arrays import Words, ranges, text_slices
 from clickloom.llm.components import component_roots
+from clickloom.llm.copies import with_copy
 from clickloom.llm.documents import document_key, unwrap, wrap
 from clickloom.operators.hot_keys import each_below
 from clickloom.operators.joins import Lookup, lookup
@@ -61,8 +62,9 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One row of each of the :func:`near_duplicate_groups`, with all its columns: the one with the smallest id."""
+    keyed = with_copy(wrap(docs, key=document_key("text")), "key").where("copy IS NULL OR copy = 0").drop("copy")
     leaders = _with_leader(docs, shingle_words, radius, TILE_ROWS, LANE_ROWS).where("key = leader").select("key")
-    return unwrap(wrap(docs, key=document_key("text")).join(leaders, "key", "semi").dropDuplicates(["key"]))
+    return unwrap(keyed.join(leaders, "key", "semi").dropDuplicates(["key"]))
 
 
 def _with_leader(docs: DataFrame, shingle_words: int, radius: int, tile_rows: int, lane_rows: int) -> DataFrame:

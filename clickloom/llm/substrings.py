@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from clickloom import settings
 from clickloom.llm.arrays import Words, from_binary, ranges, run_bounds, sums, to_binary
+from clickloom.llm.copies import with_copy
 from clickloom.llm.documents import text_bytes, unwrap, wrap
 from clickloom.operators.joins import lookup
 from clickloom.storage import checkpoint_with_totals
@@ -89,17 +90,19 @@ def _deal(docs: DataFrame, batch_bytes: int) -> tuple[DataFrame, int]:
     """The wrapped documents, each with its batch as ``receiver``, and the number of batches.
 
     Texts whose lines have the same least hash are a family; a few edits seldom change that hash. A large
-    family is divided by id over consecutive batches. This decides where repeats are found, never whether.
+    family is divided over consecutive batches, even if its rows are all equal. This decides where repeats
+    are found, never whether.
     """
     family = F.array_min(F.transform(F.array_remove(F.split("text", "\n"), ""), lambda line: F.xxhash64(line)))
-    wrapped = wrap(docs, doc_id=F.col("doc_id").cast("long"), text=F.col("text"), family=F.coalesce(family, F.lit(0)))
+    numbered = with_copy(wrap(docs, doc_id=F.col("doc_id").cast("long")), "row.text").select("*", "row.text")
+    wrapped = numbered.withColumn("family", F.coalesce(family, F.lit(0)))
     sizes = wrapped.groupBy("family").agg(F.sum(text_bytes() + _ROW_BYTES).alias("size"))
     sizes, found = checkpoint_with_totals(sizes, size=F.sum("size"))
     total = found["size"] or 1
     count = max(math.ceil(total / batch_bytes), docs.sparkSession.sparkContext.defaultParallelism)
 
     parts = sizes.select("family", F.ceil(F.col("size") / (_FAMILY_SHARE * total / count)).alias("parts"))
-    part = F.coalesce(F.pmod(F.xxhash64("doc_id", "text"), "parts"), F.lit(0))
+    part = F.coalesce(F.pmod(F.xxhash64("doc_id", "text", "copy"), "parts"), F.lit(0))
     receiver = ((F.pmod("family", F.lit(count)) + part) % count).cast("int").alias("receiver")
     others = F.col("row").withField("text", F.lit("")).alias("row")
     return lookup(wrapped, parts.where("parts > 1"), ["family"]).select(others, "doc_id", "text", receiver), count

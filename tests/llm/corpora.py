@@ -15,7 +15,7 @@ ODD_TEXTS = (
 CLASHING = (
     "row", "key", "node", "root", "size", "count", "draw", "group", "receiver", "token", "words", "lines", "score",
     "kept", "copies", "repeats", "n_words", "n_tokens", "shard", "point", "host", "ids",
-    "_key", "_salt", "_block", "a.b",
+    "copy", "_id", "_key", "_salt", "_block", "a.b",
 )
 
 
