@@ -2,8 +2,8 @@
 
 ``models`` routes every model by its measured size. One that fits a task is solved there after a
 single shuffle. Any other, and any pooled one, goes to ``sharded``, which spreads its rows over the
-cluster, and its coefficients too unless ``central`` can broadcast them. All run the arithmetic of
-``solver`` and give the same result.
+cluster, and its coefficients too unless ``central`` can broadcast all but the ``rare`` ones. All run
+the arithmetic of ``solver`` and give the same result.
 """
 
 import sys
@@ -11,8 +11,9 @@ import sys
 from pyspark import cloudpickle
 
 from clickloom.operators.fitting.models import descend, fit_models, try_fit_models
+from clickloom.operators.fitting.solver import Variant
 
 # Task code travels with the job, so executors need only numpy and pyarrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__all__ = ["descend", "fit_models", "try_fit_models"]
+__all__ = ["Variant", "descend", "fit_models", "try_fit_models"]
