@@ -27,3 +27,12 @@ def test_fallback_scores_when_the_tokens_outgrow_the_optimizer(spark, odd_dir, c
     assert_same_rows(training.score_with_fallback(spark, odd_dir, strength=1.0), expected, tolerance=1e-4)
     all_tokens, common_tokens = held_centrally
     assert common_tokens < all_tokens
+
+
+@pytest.mark.parametrize("strength", [1.0, 30.0])
+def test_many_rare_weights_stay_with_the_rows_even_if_they_fit(spark, odd_dir, monkeypatch, held_centrally, strength):
+    expected = training.pooled_click_model(spark, odd_dir, strength=strength).collect()
+    monkeypatch.setattr(sharded, "_FEW_WEIGHTS", 10)
+    assert_same_rows(training.pooled_click_model(spark, odd_dir, strength=strength), expected, tolerance=1e-4)
+    all_tokens, common_tokens = held_centrally
+    assert common_tokens < all_tokens
