@@ -1,7 +1,6 @@
 """Reports on the 23 features: their values, their worth and their drift."""
 
 import math
-from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from clickloom.functions.times import log_date
 from clickloom.functions.tokens import FEATURES, breaks_lines, feature_of, value_of
 from clickloom.operators.examples import MISSING
 from clickloom.operators.joins import lookup
+from clickloom.operators.value_pairs import value_partners
 from clickloom.operators.vocabulary import build_vocabulary, count_tokens, encode
 from clickloom.plans import inputs
 from clickloom.storage import checkpoint
@@ -67,18 +67,15 @@ def feature_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     examples = checkpoint(inputs.examples(spark, data_dir).select("line_id", "copies", "tokens"))
     # Values are paired as vocabulary slots, which are exact and far shorter than their text.
-    slots = encode(examples.drop("copies"), build_vocabulary(count_tokens(examples)))
-    first, second = zip(*combinations(range(len(FEATURES)), 2))
-    paired = slots.selectExpr("indices", f"inline(arrays_zip(array{first}, array{second})) AS (i, j)")
-    counts = paired.groupBy("i", "j", *named(a="indices[i]", b="indices[j]")).agg(*named(n="count(*)"))
-
-    both_ways = counts.selectExpr("n", "stack(2, i, j, a, j, i, b) AS (feature, other, value)")
-    values = both_ways.groupBy("feature", "other", "value").agg(
-        *named(n="sum(n)", partners="count(*)", commonest="max(n)", of_pairs="sum(n * ln(n))")
-    )
+    vocabulary = checkpoint(build_vocabulary(count_tokens(examples)))
+    totals = vocabulary.groupBy("feature").agg(*named(size="count(*)", examples="sum(n)")).collect()
+    sizes, count = {row.feature: row.size for row in totals}, max((row.examples for row in totals), default=0)
+    slots = encode(examples.drop("copies"), vocabulary)
+    values = value_partners(slots, [sizes.get(feature, 0) for feature in FEATURES], count)
     pairs = values.groupBy("feature", "other").agg(
         *named(feature_values="count(*)", value_pairs="sum(partners)", exceptions="sum(n - commonest)"),
-        *named(entropy="ln(sum(n)) - sum(n * ln(n)) / sum(n)", remaining="sum(n * ln(n) - of_pairs) / sum(n)"),
+        *named(entropy="ln(sum(n)) - sum(n * ln(n)) / sum(n)"),
+        *named(remaining="sum(IF(partners = 1, 0, n * ln(n) - of_pairs)) / sum(n)"),
     )
     # The other's own entropy stands in the row of the opposite direction.
     opposite = """max_by(IF(feature_values > 1, entropy, NULL), {}feature)
