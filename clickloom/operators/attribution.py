@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import named
-from clickloom.operators.joins import lookup
+from clickloom.operators.joins import Lookup
 
 
 def delay_to_next_click(impressions: DataFrame, clicks: DataFrame, within_ms: int) -> DataFrame:
@@ -23,4 +23,15 @@ def delay_to_next_click(impressions: DataFrame, clicks: DataFrame, within_ms: in
     from_the_end = Window.partitionBy("adrequestid", "stretch").orderBy(F.desc("createdtime"))
     delays = moments.withColumn("delay_ms", F.min("click_time").over(from_the_end) - F.col("createdtime"))
     matches = delays.where(f"shown AND delay_ms <= {within_ms}").select("adrequestid", "createdtime", "delay_ms")
-    return lookup(impressions, matches, ["adrequestid", "createdtime"])
+    return _with_matches(impressions, Lookup(matches, ["adrequestid", "createdtime"]))
+
+
+def _with_matches(impressions: DataFrame, matches: Lookup) -> DataFrame:
+    """A left join. Most impressions have no click, and aren't shuffled while the keys' hashes can be broadcast."""
+    if not matches.is_small:
+        key_hash = F.xxhash64(*matches.on).alias("_key_hash")
+        hashes, hashed = Lookup(matches.table.select(key_hash), ["_key_hash"]), impressions.select("*", key_hash)
+        if hashes.is_small:
+            found = matches.join(hashes.join(hashed, "left_semi"))
+            return found.unionByName(hashes.join(hashed, "left_anti"), allowMissingColumns=True).drop("_key_hash")
+    return matches.join(impressions)

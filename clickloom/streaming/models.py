@@ -157,8 +157,13 @@ class OnlineModels:
         changes = recent.where(f"createdtime >= {settled_before} AND createdtime < {settled}").unionByName(
             batch.changes.where(f"is_new AND createdtime < {settled_before}")
         )
-        label = named(click="int(bool_or(became_click))", copies="1L")
-        return changes.groupBy("line_id", "creative", "createdtime", "tokens").agg(*label)
+        # Few labels are ever corrected, and only those have rows to merge. The others' tokens aren't shuffled.
+        changes = changes.withColumn("id_hash", F.xxhash64("line_id"))
+        repeated = Lookup(changes.groupBy("id_hash").count().where("count > 1").drop("count"), ["id_hash"])
+        example = ["line_id", "creative", "createdtime", "tokens"]
+        merged = repeated.join(changes, "left_semi").groupBy(*example).agg(*named(became_click="bool_or(became_click)"))
+        labelled = repeated.join(changes, "left_anti").select(merged.columns).union(merged)
+        return labelled.selectExpr(*example, "int(became_click) AS click", "1L AS copies")
 
     def _update(self, examples: DataFrame, batch: int, run_id: str) -> bool:
         """Store the models that learn from ``examples``, and tell whether there are any."""
