@@ -69,8 +69,9 @@ def best_creatives_per_segment(spark: SparkSession, data_dir: str, k: int = 3) -
 def model_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current model and feature, its mean effect on scores and how often traffic brings an unknown value."""
     models, examples = _models_and_examples(spark, data_dir)
-    counts = models.runs.join(count_tokens(examples, "creative"), "left_semi")
-    return models.scorer.coefficients.join(counts).groupBy("creative", feature_of()).agg(
+    sample = inputs.example_sampler(spark, data_dir)
+    counts = models.runs.join(count_tokens(examples, "creative"), "left_semi", keys_like=sample)
+    return models.scorer.coefficients.join_distinct(counts).groupBy("creative", feature_of()).agg(
         *named(
             n="sum(n)",
             unseen_rows="sum(IF(coeff IS NULL, n, 0))",
