@@ -68,3 +68,15 @@ def test_ablation_packs_each_training_row_once(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(central, "fit", count_and_fit)
     experiments.feature_ablation(spark, odd_dir)
     assert packed == [len(brute_force.side(brute_force.loaded_examples(odd_dir), "train"))]
+
+
+def test_cross_validation_hands_each_row_to_the_fit_once(spark, odd_dir, monkeypatch):
+    handed = []
+
+    def note_and_fit(rows, *keys, **options):
+        handed.extend(row.line_id for row in rows.collect())
+        return fit_models(rows, *keys, **options)
+
+    monkeypatch.setattr(experiments, "fit_models", note_and_fit)
+    experiments.regularization_search(spark, odd_dir)
+    assert len(handed) == len(set(handed)) > 0
