@@ -93,12 +93,13 @@ class LabelTable:
         batch, request = day.toordinal(), ["adrequestid"]
         shown = impressions.where(filed_on(day)).select("line_id", "adrequestid", log_date())
         filed = clicks.where(filed_on(day)).select("adrequestid", log_date())
-        mentions = filed.union(shown.selectExpr("adrequestid", "NULL")).dropna(subset=request)
-        today = Lookup(mentions.groupBy(request).agg(*named(filed="min(log_date)")), request)
-        # Of the stored tables, only the rows of the day's own requests get past the scan.
-        earlier = today.join(self.clicked.read(before=batch), "left_semi").selectExpr(*request, "log_date AS stored")
-        first = today.table.join(earlier, request, "left").selectExpr(*request, "coalesce(stored, filed) AS clicked_on")
-        clicked = Lookup(first.dropna(), request)
+        today = filed.union(shown.selectExpr("adrequestid", "NULL")).selectExpr("*", "TRUE AS is_today")
+        earlier = self.clicked.read(before=batch).selectExpr(*request, "log_date", "FALSE AS is_today")
+        # The day's requests are as many as its impressions, so only the clicked ones may become a lookup table.
+        first = today.union(earlier).dropna(subset=request).groupBy(request).agg(
+            *named(clicked_on="min(log_date)", is_today="bool_or(is_today)")
+        )
+        clicked = Lookup(first.where("is_today AND clicked_on IS NOT NULL").drop("is_today"), request)
         is_new = f"clicked_on = DATE '{day}'"
 
         def upsert() -> None:

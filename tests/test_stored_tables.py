@@ -7,6 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from clickloom import storage
+from clickloom.operators.joins import Lookup
 from clickloom.operators.stored_models import current_models
 from clickloom.plans import inputs
 from clickloom.plans.artifacts_sql import CURRENT_MODELS
@@ -97,3 +98,18 @@ def test_extending_a_vocabulary_again_adds_only_what_is_new(spark, odd_dir, tmp_
     later = extend_vocabulary(spark, later_dir, str(tmp_path / "out"))
     kept = [row[:2] for row in first]
     assert_same_rows(later.select("index", "token"), [*kept, (max(kept)[0] + 1, "city_Newtown")])
+
+
+def test_a_day_of_labels_looks_up_only_its_clicked_requests(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    def measured(*arguments) -> Lookup:
+        table = Lookup(*arguments)
+        sizes.append(table.rows)
+        return table
+
+    monkeypatch.setattr("clickloom.plans.clicks.Lookup", measured)
+    tables = {"ad_impressions": [made_up.impression(i) for i in range(50)], "ad_clicks": [made_up.click("r1")]}
+    labels = late_click_relabel(spark, made_up.write_data_dir(tmp_path / "data", **tables), str(tmp_path / "out"))
+    assert_same_rows(labels.select("line_id", "click"), [(i, int(i == 1)) for i in range(50)])
+    assert sizes == [1]
