@@ -2,7 +2,6 @@
 
 import time
 from contextlib import closing
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -32,8 +31,10 @@ def test_totals_of_a_checkpoint(spark, condition, expected):
     assert (totals["rows"], totals["ids"]) == expected
 
 
-def test_a_loop_keeps_only_its_latest_state(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+def test_a_loop_keeps_only_its_latest_state(spark, tmp_path, monkeypatch):
+    # The session's folder also holds the final states of other loops, which their results still read.
+    shared = tmp_path
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(shared))
     with closing(storage.LoopState(spark)) as loop:
         state = loop.store(spark.range(1))
         assert loop.store(state.selectExpr("id + 1 AS id")).collect() == [(1,)]
