@@ -3,9 +3,10 @@
 import pytest
 
 from clickloom import settings
-from clickloom.operators.fitting import central, sharded
+from clickloom.operators.fitting import central, fit_models, sharded
 from clickloom.plans import training
 from tests.compare import assert_same_rows
+from tests.shuffles import shuffled_rows
 
 
 @pytest.fixture
@@ -36,3 +37,25 @@ def test_many_rare_weights_stay_with_the_rows_even_if_they_fit(spark, odd_dir, m
     assert_same_rows(training.pooled_click_model(spark, odd_dir, strength=strength), expected, tolerance=1e-4)
     all_tokens, common_tokens = held_centrally
     assert common_tokens < all_tokens
+
+
+@pytest.mark.parametrize("lies_together", [False, True])
+def test_the_rows_of_a_large_pool_are_only_shuffled_if_they_lie_together(spark, configure, monkeypatch, lies_together):
+    tokens = "array(concat('dev_', id % 3), concat('zip_', id % 50)) AS tokens"
+    ids = spark.range(0, 1_200, numPartitions=1 if lies_together else 8)
+    rows = ids.selectExpr("id AS line_id", tokens, "int(id % 7 < id % 3) AS click", "1L AS copies")
+    expected, packed, pack = fit_models(rows, keys=(), l2=0.1).collect(), [], sharded.ShardedFit._pack_shards
+
+    def pack_and_note(fit, training):
+        fit.min_shards = 8
+        packed.append(pack(fit, training))
+        return packed[-1]
+
+    monkeypatch.setattr(sharded.ShardedFit, "_pack_shards", pack_and_note)
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    configure(settings.FIT_BYTES, 8_000)
+    assert_same_rows(fit_models(rows, keys=(), l2=0.1), expected, tolerance=1e-6)
+    assert shuffled_rows(packed[0], "tokens") == (1_200 if lies_together else 0)
+    numbers, sizes = zip(*packed[0].select("shard", "rows").collect())
+    assert len(set(numbers)) == len(numbers) and sum(sizes) == 1_200 and max(sizes) < 200
