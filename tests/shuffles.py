@@ -1,14 +1,23 @@
-"""Tell how many rows a result sent through shuffles."""
+"""Tell how much a result sent through shuffles."""
 
 from pyspark.sql import DataFrame
 
 
 def shuffled_rows(collected: DataFrame, column: str) -> int:
     """The rows with ``column`` that were shuffled when a frame was collected, with adaptive execution off."""
+    return _shuffled(collected, column, "shuffleRecordsWritten")
+
+
+def shuffled_bytes(collected: DataFrame, column: str) -> int:
+    """The size of the :func:`shuffled_rows` before compression."""
+    return _shuffled(collected, column, "dataSize")
+
+
+def _shuffled(collected: DataFrame, column: str, metric: str) -> int:
     total, nodes = 0, [collected._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
         nodes += [node.children().apply(i) for i in range(node.children().size())]
         if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
-            total += node.metrics().apply("shuffleRecordsWritten").value()
+            total += node.metrics().apply(metric).value()
     return total

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pytest
 
+from clickloom import settings
 from clickloom.plans.ingest_sql import CLICK_RECORDS
 from clickloom.sources import run_files
 from clickloom.sources.stored import BatchTable
@@ -133,6 +134,16 @@ def test_model_monitor(odd_dir, replay_tables):
     assert_matches_sql(result, jobs_sql.STREAM_MODEL_MONITOR, odd_dir)
 
 
+def test_model_monitor_with_too_many_models_to_broadcast(replay_tables, tmp_path, configure):
+    tables, weights = made_up.odd_tables(), {"bias": 0.5, "dev_Desk": -1.0}
+    idle = [line for i in range(200) for line in made_up.model_file(f"idle{i}", "RUN", START, weights)]
+    data_dir = made_up.write_data_dir(tmp_path / "data", **tables | {"model_lines": [*tables["model_lines"], *idle]})
+    configure(settings.LOOKUP_BYTES, 20_000)
+    crash = stopped_at(ModelMonitor, "_add", after=True)
+    result = replay_tables(jobs.stream_model_monitor, in_filing_order, crash, data_dir=data_dir)
+    assert assert_matches_sql(result, jobs_sql.STREAM_MODEL_MONITOR, data_dir)
+
+
 def test_a_late_click_is_held_against_the_model_that_scored_its_impression(spark, tmp_path):
     def run(number: int, bias: float, **arrived):
         lines = made_up.model_file("c1", "RUN", START, {"bias": bias})
