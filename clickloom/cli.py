@@ -65,6 +65,7 @@ OPTION_HELP = {
     "dump_dir": "folder of whole-file JSON dumps",
     "runs_dir": "folder with the files of earlier runs",
     "inbox_dir": "folder whose subfolders ad_impressions and ad_clicks receive Parquet files",
+    "impression_files": "folder or glob of Parquet impressions to read where they lie, instead of the inbox",
     "every": "keep running and take new files at this interval, such as '5 minutes'",
     "day": "the day that the records were filed under, as YYYY-MM-DD",
     "first_day": "leave out earlier days",

@@ -18,7 +18,7 @@ from clickloom.sources.tables import stream_table
 from clickloom.streaming.clicks import FirstClicks, HourlyClickRate
 from clickloom.streaming.ingest import LogIngest
 from clickloom.streaming.labels import LabelJoin
-from clickloom.streaming.models import LiveScores, ModelMonitor, OnlineModels
+from clickloom.streaming.models import LiveScores, ModelMonitor, OnlineModels, current_coefficients
 from clickloom.streaming.vocabulary import GrowingVocabulary
 
 
@@ -59,18 +59,29 @@ def stream_growing_vocabulary(
 
 
 def stream_score_impressions(
-    spark: SparkSession, inbox_dir: str, output_dir: str, data_dir: str, every: str | None = None
+    spark: SparkSession,
+    inbox_dir: str,
+    output_dir: str,
+    data_dir: str,
+    every: str | None = None,
+    impression_files: str | None = None,
 ) -> DataFrame:
-    """Score arriving impressions with the current models, and set those without a model aside."""
-    job = LiveScores(spark, output_dir, CurrentModels(inputs.model_lines(spark, data_dir)))
-    return _run(job, _streams(spark, inbox_dir, "ad_impressions"), every)
+    """Score arriving impressions with the current models, and set those without a model aside.
+
+    Impressions that are stored elsewhere needn't be copied to the inbox: ``impression_files``, a folder
+    or a glob, is then watched instead. A restart may widen the glob; no file is scored twice.
+    """
+    lines = inputs.model_lines(spark, data_dir)
+    job = LiveScores(spark, output_dir, CurrentModels(lines, current_coefficients(lines, output_dir)))
+    impressions = stream_table(spark, impression_files or f"{inbox_dir}/ad_impressions", "ad_impressions")
+    return _run(job, [impressions], every)
 
 
 def stream_model_monitor(
     spark: SparkSession, inbox_dir: str, output_dir: str, data_dir: str, every: str | None = None
 ) -> DataFrame:
     """Watch each current model's predicted against real clicks over sliding windows."""
-    job = ModelMonitor(spark, output_dir, inputs.current_models(spark, data_dir))
+    job = ModelMonitor(spark, output_dir, current_coefficients(inputs.model_lines(spark, data_dir), output_dir))
     return _run(job, _streams(spark, inbox_dir, "ad_impressions", "ad_clicks"), every)
 
 

@@ -9,6 +9,7 @@ from clickloom.functions import named
 from clickloom.functions.logistic import sigmoid
 from clickloom.functions.times import HOUR_MS, dates_between, from_epoch_ms, to_epoch_ms
 from clickloom.functions.tokens import tokens
+from clickloom.operators import stored_models
 from clickloom.operators.adjusting import refresh_models
 from clickloom.operators.examples import build_examples
 from clickloom.operators.hot_keys import sampler
@@ -28,6 +29,21 @@ def _examples(impressions: DataFrame) -> DataFrame:
     return build_examples(impressions).select("line_id", "log_hour", "adrequestid", "createdtime", "creative", tokens())
 
 
+def current_coefficients(parsed_lines: DataFrame, folder: str) -> DataFrame:
+    """``(creative, token, coeff)`` of each creative's newest model, kept in a job's ``folder``.
+
+    A job may restart for every batch, and would parse and shuffle all models each time. It finds them
+    again under a digest of all their lines, so any change to those takes effect at the next start.
+    """
+    journal = Journal(parsed_lines.sparkSession, f"{folder}/coefficients")
+    line_hash = F.xxhash64("file_path", "line_no", "line_text", "written_at", "run_id").cast("decimal(38, 0)")
+    lines, digest = parsed_lines.agg(F.count("*"), F.sum(line_hash)).first()
+    step = f"{lines}_{digest or 0}"
+    if journal.has(step):
+        return journal.table(step)
+    return journal.record_table(step, stored_models.current_models(parsed_lines).select("creative", "token", "coeff"))
+
+
 class LiveScores:
     """Appends each arriving example's score to ``scores``, or the example to ``unscored`` if it has no model."""
 

@@ -47,3 +47,21 @@ def test_scores_when_even_the_list_of_tokens_is_too_large(models, examples, conf
     configure(settings.LOOKUP_BYTES, 12_000)
     unused = examples.selectExpr("concat('d', line_id)", page("line_id"), "1D").limit(100)
     assert sorted(Scorer(models.union(unused)).score(examples).collect()) == expected
+
+
+@pytest.mark.parametrize(("known", "width"), [(255, 1), (257, 2), (65_537, 3)])
+def test_a_shuffled_token_takes_no_more_bytes_than_its_number_needs(spark, configure, known, width):
+    def token(number: str) -> str:
+        return f"IF({number} = 0, 'bias', format_string('t_%05d', {number}))"
+
+    weights = "concat('c', id % 3) AS creative", f"{token('id DIV 3')} AS token", "sin(id) AS coeff"
+    models = spark.range(3 * known).selectExpr(*weights)
+    tokens = f"transform(sequence(0, 22), i -> {token(f'{known - 1} - (id * 101 + i) % {known - 1}')}) AS tokens"
+    examples = spark.range(EXAMPLES).selectExpr("id AS line_id", "concat('c', id % 4) AS creative", tokens)
+    expected = sorted(Scorer(models).score(examples).collect())
+    configure("spark.sql.adaptive.enabled", "false")
+    configure(settings.LOOKUP_BYTES, 40 * known)
+    scored = Scorer(models).score(examples)
+    assert sorted(scored.collect()) == expected
+    assert shuffled_rows(scored, "line_id") == EXAMPLES
+    assert shuffled_bytes(scored, "line_id") <= (64 + 24 * width) * EXAMPLES
